@@ -20,11 +20,11 @@ def records(content: Column) -> Column:
 
 
 def fields(record: Column) -> Column:
-    """The values of one record, with their quoting removed."""
-    written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return F.transform(written, _unquote)
+    """The fields of one record, still quoted."""
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
 
 
-def _unquote(field: Column) -> Column:
-    inside = F.substr(field, F.lit(2))
-    return F.when(field.startswith('"'), F.regexp_replace(inside, '"("?)', "$1")).otherwise(field)
+def unquote(field: Column) -> Column:
+    """The text that a field stands for; '' for a field that the record lacks."""
+    inside = F.regexp_replace(F.substr(field, F.lit(2)), '"("?)', "$1")
+    return F.coalesce(F.when(field.startswith('"'), inside), field, F.lit(""))

@@ -13,6 +13,9 @@ _MARK = "\ufdd0"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Most pages quote their prices, and this test costs a third of the scan that it then spares.
+_MAY_HOLD_FRACTION = r"[:,\[]\s*+-?\d++[.eE]"
+
 # From the end of the last match, skip punctuation, strings and integers up to the next other number.
 _NEXT_FRACTION = r"""(?x) \G
     ( (?: [^"0-9-]++ | "[^"\\]*+(?:\\.[^"\\]*+)*+" | -?\d++(?![.eE]) )*+ )
@@ -24,7 +27,8 @@ def document(text: Column | str) -> Column:
 
     Strings that start with '{' get a mark too, so that `is_object` holds for extracted parts as well.
     """
-    marked = F.regexp_replace(text, _NEXT_FRACTION, f'$1"{_MARK}$2"')
+    disguised = F.regexp_replace(text, _NEXT_FRACTION, f'$1"{_MARK}$2"')
+    marked = F.coalesce(F.when(F.rlike(text, F.lit(_MAY_HOLD_FRACTION)), disguised), text)
     # The parser only reaches the closing element if nothing invalid stands before it.
     values = F.from_json(F.concat(F.lit("["), marked, F.lit(f',"{_MARK}"]')), "array<string>", _STRICT)
     starts_as_object = F.rlike(text, F.lit(r"\A\s*+\{"))
@@ -41,6 +45,7 @@ def is_object(value: Column) -> Column:
     return value.startswith("{").eqNullSafe(True)
 
 
-def leaf(value: Column | str) -> Column:
-    """A value extracted from a `document` as a string, with its numbers as they were written."""
-    return F.regexp_replace(value, f'"{_MARK}([-+.0-9eE]++)"|{_MARK}', "$1")
+def leaf(value: str) -> Column:
+    """The string that the SQL expression `value` extracts from a `document`, with its numbers as written."""
+    unmarked = f"""regexp_replace({value}, '"{_MARK}([-+.0-9eE]++)"|{_MARK}', '$1')"""
+    return F.expr(f"IF(contains({value}, '{_MARK}'), {unmarked}, {value})")

@@ -1,44 +1,37 @@
-"""Rounding rules.
+"""Rounding rules. All of them round half to even.
 
-Per-row differences are taken in doubles and rounded with `round_scaled`. Aggregates are computed
-in decimals, so that they don't depend on the order in which partitions are added up.
+Per-row differences are plain doubles, rounded with `round_scaled`. Aggregates work on whole
+`millionths` instead. Doubles add whole numbers exactly and in any order, and a quotient of two of
+them is a tie only if the decimal values are, so results don't depend on the partitioning.
 """
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Narrow enough for a quotient of two such values to keep 14 decimals.
-EXACT_TYPE = "decimal(24,8)"
+EXACT_DIGITS = 6
 
 
-def finite(value: Column) -> Column:
-    """Null in place of NaN and the infinities. Spark orders NaN above infinity."""
-    return F.when(F.abs(value) < math.inf, value)
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
 
 
 def round_scaled(value: Column, digits: int) -> Column:
-    """Scale a double, round it half-even and scale it back. Adding zero turns -0.0 into 0.0."""
+    """Scale a double, round it and scale it back. Adding zero turns -0.0 into 0.0."""
     scale = 10.0**digits
     return F.rint(value * scale) / scale + 0.0
 
 
-def exact(value: Column | str) -> Column:
-    """The decimal number that a double was written as: 0.1, not its binary neighbour."""
-    return (F.col(value) if isinstance(value, str) else value).try_cast(EXACT_TYPE)
-
-
-def round_exact(value: Column | str, digits: int) -> Column:
-    """Round half-even on the decimal value and return a double."""
-    return F.bround(value, digits).cast("double")
+def millionths(value: Column | str) -> Column:
+    """The decimal number that a double was written as, in whole millionths."""
+    return F.rint(_column(value) * 10.0**EXACT_DIGITS)
 
 
-def ratio(total: Column | str, count: Column | str, digits: int) -> Column:
-    """A quotient rounded with `round_exact`; null when the divisor is zero."""
-    return round_exact(F.try_divide(exact(total), exact(count)), digits)
+def from_millionths(total: Column | str, digits: int, divisor: Column | int = 1) -> Column:
+    """A number of `millionths` over `divisor` as a plain number with `digits` decimals; null over zero."""
+    step = divisor * 10.0 ** (EXACT_DIGITS - digits)
+    return F.rint(F.try_divide(total, F.lit(step))) / 10.0**digits + 0.0
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:
-    """`part` as a percentage of `whole`, with one decimal."""
-    return ratio(exact(part) * 100, whole, 1)
+    """One whole number as a percentage of another, with one decimal; null over zero."""
+    return F.rint(F.try_divide(_column(part) * 1000.0, whole)) / 10.0 + 0.0

@@ -1,12 +1,16 @@
-"""Typed values out of the free-form text that marketplaces show. Unreadable text gives null."""
+"""Typed values out of the free-form text that marketplaces show. Unreadable text gives null.
+
+Text is matched before it is cast. Spark's casts accept too much ('7d', 'nan', '2025-4'), and each
+one that fails costs an exception.
+"""
 
 import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelftide.functions.numbers import finite, round_scaled
-from shelftide.functions.text import fold, strip
+from shelftide.functions.numbers import round_scaled
+from shelftide.functions.text import SPACE_CLASS
 
 THAI_DIGITS = "๐๑๒๓๔๕๖๗๘๙"
 _DIGITS = "0-9๐-๙"
@@ -17,47 +21,52 @@ TRUE_WORDS = ["true", "yes", "y", "1"]
 # Count suffixes on sold badges, as powers of ten.
 COUNT_SUFFIXES = {"k": 3, "m": 6, "พัน": 3, "หมื่น": 4, "แสน": 5, "ล้าน": 6}
 
-# Spark's casts accept more than they should ('7d', 'nan', '2025-4'), so text is matched first.
-_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_PADDED = rf"\A[{SPACE_CLASS}]*+(%s)[{SPACE_CLASS}]*+\z"
+_NUMBER = _PADDED % r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _ISO_DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _WIDE_DECIMAL = "decimal(38,18)"
 
 
+def _match(text: Column | str, pattern: str, group: int = 1) -> Column:
+    """A group of an anchored pattern; null, not '', without a match."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)
+
+
 def _plain_digits(run: Column) -> Column:
     """ASCII digits in place of Thai ones, without thousands commas."""
     return F.translate(run, THAI_DIGITS + ",", "0123456789")
 
 
 def price(text: Column | str) -> Column:
-    """The first amount in a price text, whatever surrounds it. Zero means that no price was given."""
-    run = _plain_digits(F.regexp_extract(text, f"[{_DIGITS}.,]+", 0))
-    amount = F.substring_index(run, ".", 2).try_cast("double")
-    return F.nullif(F.nullifzero(amount), F.lit(math.inf))
+    """The first amount in a price text, up to a second dot. Zero means that no price was given."""
+    not_zero = r"(?=[0๐,]*+\.?[0๐,]*+[1-9๑-๙])"
+    amount = _match(text, rf"\A[^{_DIGITS}.,]*+{not_zero}([{_DIGITS},]*+\.?[{_DIGITS},]*+)")
+    return F.nullif(_plain_digits(amount).try_cast("double"), F.lit(math.inf))
 
 
 def sold_count(badge: Column | str) -> Column:
     """Units sold according to a cleaned badge such as '1.2K sold', rounded half-even."""
-    pattern = rf"(?i)([{_DIGITS},]+(?:\.[{_DIGITS}]+)?) ?({'|'.join(COUNT_SUFFIXES)})?"
-    exponents = F.str_to_map(F.lit(",".join(f"{suffix}:E{power}" for suffix, power in COUNT_SUFFIXES.items())))
-    exponent = F.try_element_at(exponents, F.lower(F.regexp_extract(badge, pattern, 2)))
-    scientific = F.concat_ws("", _plain_digits(F.regexp_extract(badge, pattern, 1)), exponent)
+    pattern = rf"(?i)\A[^{_DIGITS},]*+([{_DIGITS},]++(?:\.[{_DIGITS}]++)?) ?({'|'.join(COUNT_SUFFIXES)})?"
+    exponents = F.str_to_map(F.lit(",".join([":", *(f"{word}:E{power}" for word, power in COUNT_SUFFIXES.items())])))
+    exponent = F.try_element_at(exponents, F.lower(_match(badge, pattern, 2)))
+    scientific = F.concat(_plain_digits(_match(badge, pattern)), exponent)
     return F.bround(scientific.try_cast(_WIDE_DECIMAL)).try_cast("bigint")
 
 
 def count(text: Column | str) -> Column:
     """The first whole number in a text, which may have thousands commas."""
-    return _plain_digits(F.regexp_extract(text, f"[{_DIGITS}][{_DIGITS},]*", 0)).try_cast("bigint")
+    return _plain_digits(_match(text, rf"\A[^{_DIGITS}]*+([{_DIGITS},]++)")).try_cast("bigint")
 
 
 def rating(text: Column | str) -> Column:
     """A star rating with two decimals. The text must be nothing but a number in (0, 5]."""
-    stars = number(F.translate(text, THAI_DIGITS, "0123456789"))
-    return F.when((stars > 0) & (stars <= 5), round_scaled(stars, 2))
+    stars = _plain_digits(_match(text, _NUMBER.replace(r"\d", f"[{_DIGITS}]"))).try_cast("double")
+    return F.when(F.ceil(stars).isin(1, 2, 3, 4, 5), round_scaled(stars, 2))
 
 
 def flag(text: Column | str) -> Column:
     """True for the spellings in `TRUE_WORDS`; false for anything else, '0' and null included."""
-    return fold(text).isin(TRUE_WORDS).eqNullSafe(True)
+    return F.rlike(text, F.lit("(?i)" + _PADDED % "|".join(TRUE_WORDS))).eqNullSafe(True)
 
 
 def absolute_link(link: Column, site: Column) -> Column:
@@ -68,20 +77,21 @@ def absolute_link(link: Column, site: Column) -> Column:
 
 def number(text: Column | str) -> Column:
     """A finite double from text in decimal or exponent notation."""
-    return finite(F.regexp_extract(strip(text), _NUMBER, 0).try_cast("double"))
+    value = _match(text, _NUMBER).try_cast("double")
+    return F.when(F.abs(value) < math.inf, value)
 
 
 def whole_number(text: Column | str) -> Column:
     """A bigint from numeric text without a fractional part; spreadsheets save 340 as '340.0'."""
-    value = F.regexp_extract(strip(text), _NUMBER, 0).try_cast(_WIDE_DECIMAL)
-    return F.when(value % 1 == 0, value.try_cast("bigint"))
+    digits = _match(text, _NUMBER)
+    return F.when(digits.try_cast("double") % 1 == 0, digits.try_cast(_WIDE_DECIMAL).try_cast("bigint"))
 
 
 def iso_date(text: Column | str) -> Column:
-    """A real date written exactly as YYYY-MM-DD."""
-    return F.regexp_extract(text, rf"\A{_ISO_DATE}\z", 0).try_cast("date")
+    """A real date written as YYYY-MM-DD, with nothing but white space around it."""
+    return _match(text, _PADDED % _ISO_DATE).try_cast("date")
 
 
 def iso_timestamp(text: Column | str) -> Column:
     """A local time written exactly as YYYY-MM-DDTHH:MM:SS."""
-    return F.regexp_extract(text, rf"\A{_ISO_DATE}T\d\d:\d\d:\d\d\z", 0).try_cast("timestamp_ntz")
+    return _match(text, rf"\A({_ISO_DATE}T\d\d:\d\d:\d\d)\z").try_cast("timestamp_ntz")

@@ -1,6 +1,7 @@
 """Snapshots as CSV files in data folders: loading them, processing them and exporting them."""
 
 import logging
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 from shelftide.errors import NoDataError
 from shelftide.jobs.history import write_history_and_changes
 from shelftide.operators import csv_files
-from shelftide.operators.snapshots import observations, shelf_sort
-from shelftide.schema import SNAPSHOT, SNAPSHOT_COLUMNS, SNAPSHOT_TYPES
+from shelftide.operators.snapshots import join_lists, observations, shelf_sort
+from shelftide.schema import SNAPSHOT, SNAPSHOT_COLUMNS
 from shelftide.session import checkpoint, pin_small, run_together
 from shelftide.sources.store import Draft, Store
 
@@ -19,6 +20,7 @@ log = logging.getLogger(__name__)
 # Well below the 1,048,576 rows that a spreadsheet can open.
 ROWS_PER_FILE = 250_000
 
+LARGE_FILE_BYTES = 4 << 20
 MAX_LOGGED_FILES = 20
 
 _CSV_OPTIONS = {
@@ -39,64 +41,81 @@ def load_snapshots(draft: Draft, files: DataFrame) -> DataFrame:
     listed in `header_only_files`.
     """
     snapshots = csv_files.sound_snapshots(files)
-    if snapshots.isEmpty():
+    largest = snapshots.agg(F.max(F.length("content"))).first()[0]
+    if largest is None:
         raise NoDataError("no data folder holds a usable raw/*.csv snapshot")
-    records, _ = run_together(
+    records = checkpoint(csv_files.typed_records(csv_files.text_records(snapshots, spread=largest > LARGE_FILE_BYTES)))
+    run_together(
         draft.spark,
-        lambda: checkpoint(csv_files.typed_records(csv_files.text_records(snapshots))),
-        lambda: draft.write("header_only_files", csv_files.header_only(snapshots)),
+        lambda: draft.write("header_only_files", records.where("record_no IS NULL").select("path")),
+        lambda: draft.write("undated_records", records.where("record_no IS NOT NULL AND date IS NULL").drop("date")),
     )
-    draft.write("undated_records", records.where("date IS NULL").drop("date"))
     return records.where("date IS NOT NULL").drop("date_text")
 
 
-def refresh_from_folders(store: Store, files: DataFrame, allow_list: DataFrame) -> None:
-    """Publish the history and change log of all data folders that hold no damaged or forked file.
+def guarded_rows(draft: Draft, files: DataFrame) -> DataFrame:
+    """The raw snapshot rows of all data folders that hold no damaged or forked file.
 
     The other folders are left out whole, and the files to blame are listed in `offending_files`.
     """
     offending = pin_small(csv_files.offending_files(files))
     for file in offending.take(MAX_LOGGED_FILES):
         log.warning("refused data folder %s: %s (%s)", file.folder, file.path, file.reason)
+    records, _ = run_together(
+        draft.spark,
+        lambda: load_snapshots(draft, csv_files.outside_folders(files, offending)),
+        lambda: draft.write("offending_files", offending),
+    )
+    return csv_files.as_raw_rows(records)
+
+
+def refresh_from_folders(store: Store, files: DataFrame, allow_list: DataFrame) -> None:
+    """Publish the history and the change log of the `guarded_rows`."""
     with store.commit() as draft:
-        records, _ = run_together(
-            store.spark,
-            lambda: load_snapshots(draft, csv_files.outside_folders(files, offending)),
-            lambda: draft.write("offending_files", offending),
-        )
-        write_history_and_changes(draft, csv_files.as_raw_rows(records), allow_list)
+        write_history_and_changes(draft, guarded_rows(draft, files), allow_list)
+
+
+def write_csv(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write any flat table for spreadsheets, with 'yes' and 'no' for flags.
+
+    Every file starts with a header and with the byte order mark that spreadsheets need to show Thai.
+    """
+    table = join_lists(table)
+    cells = [f"IF({name}, 'yes', 'no') AS {name}" if kind == "boolean" else name for name, kind in table.dtypes]
+    first = next(name for name in table.columns if name not in partition_by)
+    marked = table.selectExpr(*cells).withColumnRenamed(first, "\ufeff" + first)
+    marked.write.partitionBy(*partition_by).options(**_CSV_OPTIONS).csv(path)
 
 
 def export_snapshots(store: Store, rows: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Publish `csv_export`, a data folder with the deduplicated `rows` in `raw/<date>-<platform>.csv`.
 
     A snapshot of more than `rows_per_file` rows is shared among tasks and goes on in
-    `<date>-<platform>~2.csv` and so forth. Every file starts with a header and with the byte order
-    mark that spreadsheets need to show Thai text.
+    `<date>-<platform>~2.csv` and so forth.
     """
     sizes = rows.groupBy(*SNAPSHOT).agg(F.ceil(F.approx_count_distinct("item_id") / rows_per_file).alias("files"))
     file = F.expr("concat_ws('~', date || '-' || url_encode(platform), nullif(pmod(xxhash64(item_id), files) + 1, 1))")
-    cells = [f"IF({name}, 'yes', 'no') AS {name}" if kind == "boolean" else name for name, kind in SNAPSHOT_TYPES.items()]
     lines = (
         observations(rows)
         .join(pin_small(sizes), SNAPSHOT)
         .withColumn("file", file)
-        .repartition(store.spark.sparkContext.defaultParallelism, "file")
+        .repartition("file")
         .sortWithinPartitions("file", *shelf_sort())
-        .selectExpr("file", *cells)
-        .withColumnRenamed(SNAPSHOT_COLUMNS[0], "﻿" + SNAPSHOT_COLUMNS[0])
+        .select("file", *SNAPSHOT_COLUMNS)
     )
     with store.commit() as draft:
-        raw = draft.new_folder("csv_export") + "/raw"
-        lines.write.partitionBy("file").options(**_CSV_OPTIONS).csv(raw)
-        for part in draft.files.glob(raw, "file=*/part-*"):
+        folder = draft.new_folder("csv_export")
+        write_csv(lines, f"{folder}/_parts", ["file"])
+        draft.files.make_folder(f"{folder}/raw")
+        for part in draft.files.glob(f"{folder}/_parts", "file=*/part-*"):
             name = unquote(part.split("/")[0].removeprefix("file="))
-            draft.files.rename(f"{raw}/{part}", f"{raw}/{name}.csv")
+            draft.files.rename(f"{folder}/_parts/{part}", f"{folder}/raw/{name}.csv")
 
 
 def read_export(store: Store) -> DataFrame:
     """The records of the published `csv_export` as text, with the `file_name` of their snapshot."""
-    reader = store.spark.read.format("binaryFile").option("pathGlobFilter", "*.csv")
-    records = csv_files.text_records(reader.load(store.locations("csv_export")[0] + "/raw"))
-    stored_name = F.regexp_replace(F.substring_index("path", "/", -1), r"~\d+(?=\.csv\z)", "")
-    return records.withColumn("file_name", F.url_decode(stored_name))
+    schema = ", ".join(f"{name} string" for name in SNAPSHOT_COLUMNS)
+    reader = store.spark.read.schema(schema).options(**_CSV_OPTIONS, multiLine=True)
+    records = reader.csv(store.locations("csv_export")[0] + "/raw")
+    escaped_name = F.regexp_replace(F.url_decode("_metadata.file_name"), r"~\d+(?=\.csv\z)", "")
+    return records.withColumn("file_name", F.url_decode(escaped_name)).fillna("")

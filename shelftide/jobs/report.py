@@ -33,6 +33,10 @@ def _sections(tables: Store, as_of: date) -> dict[str, Callable[[], DataFrame]]:
     charted = recent_dates(days, CHARTED_DATES)
     first_day, last_day = charted[0], charted[-1]
 
+    def meta() -> DataFrame:
+        dates = days.agg(F.sort_array(F.collect_set("date"))).scalar()
+        return quality.freshness(days, as_of).withColumns({"dates": dates, "as_of": F.lit(as_of)})
+
     def kpis() -> DataFrame:
         by_platform = rollups.platform_kpis(latest).agg(F.sort_array(F.collect_list(F.struct("*"))))
         return rollups.market_kpis(latest).withColumn("by_platform", by_platform.scalar())
@@ -41,7 +45,7 @@ def _sections(tables: Store, as_of: date) -> dict[str, Callable[[], DataFrame]]:
         return serving.leaderboard(tables.read(_BOARD_TABLES[name]), name, last_day)
 
     return {
-        "meta": lambda: quality.freshness(days, as_of),
+        "meta": meta,
         "kpis": kpis,
         "changeCounts": lambda: changes.change_counts(change_log).orderBy("status"),
         "variantSwitched": lambda: serving.variant_switches(master, first_day),

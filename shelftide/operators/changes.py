@@ -1,5 +1,8 @@
 """The change log: what moved, appeared or left between two collections."""
 
+from collections.abc import Callable
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,17 +42,17 @@ def label(history: DataFrame) -> DataFrame:
     return history.withColumns({"status": price_status(), "promo_event": promo_event()})
 
 
-def change_log(history: DataFrame, days: DataFrame) -> DataFrame:
-    """The changes into every date of `history`, whose `platform_days` are `days`.
+def change_log(history: DataFrame, successors: DataFrame) -> DataFrame:
+    """The changes into every date of `history`.
 
-    A listing is gone if its platform collected on the next collection date and didn't see it; a
-    platform that failed to collect loses no listings. Each observation yields its own change and its
-    departure in the same pass, so the history is computed only once.
+    `successors` are the `consecutive_collections`. A listing is gone if its platform collected on the
+    next collection date and didn't see it, so a platform that failed to collect loses no listings. Each
+    observation yields its own change and its departure in the same pass over the history.
     """
     followed = (
         label(history)
         .withColumn("seen_next", F.lead("date").over(by_listing()))
-        .join(pin_small(consecutive_collections(days)), SNAPSHOT, "left")
+        .join(pin_small(successors), SNAPSHOT, "left")
     )
     events = followed.selectExpr("*", "explode(array(false, true)) AS is_gone").where(
         "IF(is_gone, next_date IS NOT NULL AND seen_next IS DISTINCT FROM next_date, status <> 'unchanged')"
@@ -61,21 +64,26 @@ def change_log(history: DataFrame, days: DataFrame) -> DataFrame:
 
 def replay_changes(rows: DataFrame) -> DataFrame:
     """The change log of every collection date in raw snapshot rows."""
-    return change_log(build_history(rows), pin_small(platform_days(rows)))
+    return change_log(build_history(rows), consecutive_collections(platform_days(rows)))
+
+
+def _last_change_log(rows: DataFrame, history_from: Callable[[date], DataFrame]) -> DataFrame:
+    dates = recent_dates(rows, 2)
+    previous, latest = dates[0], dates[-1]
+    successors = platform_days(rows.where(F.col("date") > previous)).select(
+        F.lit(previous).alias("date"), "platform", F.col("date").alias("next_date")
+    )
+    return change_log(history_from(previous), successors).where(F.col("date") == latest)
 
 
 def latest_changes(rows: DataFrame) -> DataFrame:
     """The change log of the latest date in raw snapshot rows. Only two dates are read in full."""
-    days = pin_small(platform_days(rows))
-    dates = recent_dates(days, 2)
-    return change_log(history_since(rows, dates[0]), days).where(F.col("date") == dates[-1])
+    return _last_change_log(rows, lambda start: history_since(rows, start))
 
 
 def changes_from_history(history: DataFrame) -> DataFrame:
     """The change log of the latest date in a stored history."""
-    days = pin_small(platform_days(history))
-    dates = recent_dates(days, 2)
-    return change_log(history.where(F.col("date") >= dates[0]), days).where(F.col("date") == dates[-1])
+    return _last_change_log(history, lambda start: history.where(F.col("date") >= start))
 
 
 def _last_two_collections(rows: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -1,12 +1,12 @@
 """Snapshot CSV files, held as rows of `path` and `content`. A path starts with its data folder."""
 
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftide.functions import csv_text, parsing
-from shelftide.functions.text import strip
 from shelftide.schema import SNAPSHOT_COLUMNS, SNAPSHOT_TYPES
 
 # What file-sync tools put into the name of a forked copy. Loading one would count its day twice.
@@ -19,7 +19,7 @@ _SNAPSHOT_PATH = r"\A[^/]*/raw/[^/_.][^/]*\.csv\z"
 
 def inspect(files: DataFrame) -> DataFrame:
     """Add the per-file findings in `AUDIT_COLUMNS`. A complete file ends in a line feed; a half-synced one doesn't."""
-    is_blank = F.expr("length(btrim(content, X'090A0B0C0D20')) = 0")
+    is_blank = F.ltrim(F.col("content").cast("string"), F.lit(string.whitespace)) == ""
     return files.withColumns(
         {
             "folder": F.substring_index("path", "/", 1),
@@ -59,30 +59,28 @@ def sound_snapshots(files: DataFrame) -> DataFrame:
     return inspect(files).where("is_snapshot AND NOT (is_conflict OR is_blank OR is_truncated)").select(*files.columns)
 
 
-def header_only(snapshot_files: DataFrame) -> DataFrame:
-    """The paths of the files that hold no record."""
-    return snapshot_files.where(F.size(csv_text.records(F.col("content"))) <= 1).select("path")
-
-
-def text_records(files: DataFrame, columns: Sequence[str] = SNAPSHOT_COLUMNS) -> DataFrame:
+def text_records(files: DataFrame, columns: Sequence[str] = SNAPSHOT_COLUMNS, spread: bool = False) -> DataFrame:
     """One row per record, with `record_no` and the `columns` as text, aligned by header name.
 
     Unknown columns are ignored and absent ones are ''. Of two columns with one name, the last counts.
+    A file without records gives one row with a null `record_no`. With `spread`, records are dealt out
+    to all tasks before their fields are split, which pays when single files are large.
     """
     names = F.split(F.lit(",".join(columns)), ",")
-    from_end = F.transform(names, lambda name: F.nullifzero(F.array_position(F.reverse("header"), name)))
+    from_end = F.transform(names, lambda name: F.nullifzero(F.array_position("header", name)))
     places = F.transform(from_end, lambda distance: (F.size("header") - distance).cast("int"))
     records = (
         files.select("path", csv_text.records(F.col("content")).alias("records"))
-        .withColumn("header", csv_text.fields(F.get("records", 0)))
+        .withColumn("header", F.reverse(F.transform(csv_text.fields(F.get("records", 0)), csv_text.unquote)))
         .withColumn("places", places)
-        .selectExpr("path", "places", "posexplode(slice(records, 2, size(records))) AS (place, record)")
-        .withColumn("fields", csv_text.fields(F.col("record")))
+        .selectExpr("path", "places", "posexplode_outer(slice(records, 2, size(records))) AS (place, record)")
     )
-    return records.selectExpr(
-        "path",
-        "place + 1L AS record_no",
-        *[f"coalesce(get(fields, places[{index}]), '') AS {name}" for index, name in enumerate(columns)],
+    if spread:
+        records = records.hint("rebalance", "path", "place")
+    split = records.withColumn("fields", csv_text.fields(F.col("record")))
+    texts = F.transform(F.transform("places", lambda place: F.get("fields", place)), csv_text.unquote)
+    return split.withColumn("texts", texts).selectExpr(
+        "path", "place + 1L AS record_no", *[f"get(texts, {index}) AS {name}" for index, name in enumerate(columns)]
     )
 
 
@@ -91,7 +89,7 @@ def typed_field(name: str) -> Column:
     text = F.col(name)
     match SNAPSHOT_TYPES[name]:
         case "date":
-            return parsing.iso_date(strip(text))
+            return parsing.iso_date(text)
         case "timestamp_ntz":
             return parsing.iso_timestamp(text)
         case "double":

@@ -15,7 +15,7 @@ from shelftide.functions.text import has_text
 from shelftide.operators.calendar import latest_date
 from shelftide.operators.ranking import first_per
 from shelftide.operators.snapshots import VERSION, conform, deduplicate, newest_first, observations, union_snapshots
-from shelftide.schema import LISTING, OBSERVATION
+from shelftide.schema import BY_ITEM, LISTING, OBSERVATION
 
 # All that a row needs to know about its predecessor, and the column that each value comes from.
 PREVIOUS = {
@@ -31,7 +31,7 @@ BASELINE_COLUMNS = [*LISTING, *PREVIOUS.values(), *VERSION]
 
 def by_listing() -> WindowSpec:
     """A listing's observations from its first to its last."""
-    return Window.partitionBy(*LISTING).orderBy("date")
+    return Window.partitionBy(*BY_ITEM).orderBy("date")
 
 
 def compare(observed: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def build_history(rows: DataFrame) -> DataFrame:
 
 def baselines(rows: DataFrame) -> DataFrame:
     """Each listing's newest row, cut down to what a later observation is compared with."""
-    return first_per(rows.select(*BASELINE_COLUMNS), LISTING, newest_first("date", *VERSION))
+    return first_per(rows.select(*BASELINE_COLUMNS), BY_ITEM, newest_first("date", *VERSION))
 
 
 def history_since(rows: DataFrame, start: date) -> DataFrame:
@@ -95,9 +95,9 @@ def merge_observations(stored: DataFrame, stored_baselines: DataFrame, incoming:
     candidates = known.withColumn("_incoming", F.lit(False)).unionByName(incoming.withColumn("_incoming", F.lit(True)))
 
     # At most two candidates per listing and day, so one shuffle by listing can serve both windows.
-    contest = Window.partitionBy(*LISTING, "date").orderBy(*newest_first(*VERSION), "_incoming")
+    contest = Window.partitionBy(*BY_ITEM, "date").orderBy(*newest_first(*VERSION), "_incoming")
     winners = (
-        candidates.repartition(*LISTING)
+        candidates.repartition(*BY_ITEM)
         .withColumns({"_place": F.row_number().over(contest), "_rival": F.lead("date").over(contest)})
         .where("_place = 1")
     )

@@ -8,10 +8,10 @@ from datetime import date
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, Normalizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, IndexToString, Normalizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftide.functions import titles
@@ -58,40 +58,35 @@ def suggest_shelves(
     return naming.transform(model.transform(others)).select(*shown, "predicted_subcategory", confidence)
 
 
-def expected_prices(listings: DataFrame, cutoff: date, features: int = 1 << 15) -> DataFrame:
+def _log_scale(token: str, quantity: Column) -> Column:
+    """A token that occurs four times per doubling of `quantity`, so that its count is the logarithm."""
+    return F.array_repeat(F.lit(token), F.zeroifnull(F.rint(4 * F.log2(quantity))).cast("int"))
+
+
+def expected_prices(listings: DataFrame, cutoff: date, features: int = 1 << 16, shrinkage: float = 10.0) -> DataFrame:
     """Predict what the listings first seen from `cutoff` on should cost, from the prices of earlier ones.
 
-    This is a ridge regression of the log price on brand, shelf, platform, pack size and title terms.
-    Predictions stay within the range of the training prices.
+    This is a ridge regression of the log price on brand, shelf, platform, pack size and title terms. A
+    brand or term needs about `shrinkage` listings to get half of its apparent effect. Predictions stay
+    within the range of the training prices.
     """
     facts = [F.concat_ws("=", F.lit(name), name) for name in ("platform", "brand_name", "category", "subcategory")]
-    examples = checkpoint(
-        _with_title(listings.where("promo_price > 0")).select(
-            *LISTING,
-            "promo_price",
-            (F.col("first_date") < cutoff).alias("established"),
-            F.array(*facts).alias("facts"),
-            titles.terms(titles.without_quantities("title")).alias("terms"),
-            F.zeroifnull(F.ln(titles.unit_size("title"))).alias("log_size"),
-            F.isnull(titles.unit_size("title")).alias("size_unknown"),
-            F.ln(titles.pack_count("title")).alias("log_pack"),
-        )
+    tokens = F.concat(
+        F.array(*facts),
+        titles.terms(titles.without_quantities("title")),
+        _log_scale("size=", titles.unit_size("title")),
+        _log_scale("pack=", titles.pack_count("title")),
+    )
+    priced = _with_title(listings.where("promo_price > 0"))
+    examples = HashingTF(inputCol="tokens", outputCol="features", numFeatures=features).transform(
+        checkpoint(priced.select(*LISTING, "promo_price", "first_date", tokens.alias("tokens")))
     )
-    training = examples.where("established").withColumn("label", F.ln("promo_price"))
-    newcomers = examples.where("NOT established")
-    lowest, highest = training.agg(F.min("promo_price"), F.max("promo_price")).first()
+    training = examples.where(F.col("first_date") < cutoff).withColumn("label", F.ln("promo_price"))
+    newcomers = examples.where(F.col("first_date") >= cutoff)
+    size, lowest, highest = training.selectExpr("count(*)", "min(promo_price)", "max(promo_price)").first()
     if lowest == highest:
         return newcomers.select(*LISTING, "promo_price", F.lit(lowest).cast("double").alias("expected_price"))
 
-    stages = [
-        HashingTF(inputCol="facts", outputCol="fact_flags", numFeatures=features),
-        HashingTF(inputCol="terms", outputCol="counts", numFeatures=features),
-        Normalizer(inputCol="counts", outputCol="term_shares", p=1.0),
-        VectorAssembler(
-            inputCols=["log_size", "size_unknown", "log_pack", "fact_flags", "term_shares"], outputCol="features"
-        ),
-        LinearRegression(regParam=0.1, maxIter=20, tol=1e-4),
-    ]
-    predicted = F.exp("prediction")
-    expected = F.least(F.greatest(predicted, F.lit(lowest)), F.lit(highest)).alias("expected_price")
-    return Pipeline(stages=stages).fit(training).transform(newcomers).select(*LISTING, "promo_price", expected)
+    model = LinearRegression(solver="l-bfgs", regParam=shrinkage / size, standardization=False, maxIter=20).fit(training)
+    expected = F.least(F.greatest(F.exp("prediction"), F.lit(lowest)), F.lit(highest)).alias("expected_price")
+    return model.transform(newcomers).select(*LISTING, "promo_price", expected)

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelftide.functions.numbers import exact, percent, round_exact
+from shelftide.functions.numbers import from_millionths, millionths, percent
 from shelftide.functions.text import has_text, has_thai
 from shelftide.operators.calendar import on_latest_date
 from shelftide.operators.changes import lapsed_platforms
@@ -154,7 +154,7 @@ def run_summary(market: DataFrame, shrink_pct: float = 25) -> DataFrame:
     timeline = Window.partitionBy("platform").orderBy("date")
 
     def change(column: str, digits: int) -> Column:
-        return round_exact(exact(column) - exact(F.lag(column).over(timeline)), digits)
+        return from_millionths(millionths(column) - millionths(F.lag(column).over(timeline)), digits)
 
     skus, prev_skus = F.col("skus"), F.lag("skus").over(timeline)
     return market.select(

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelftide.functions.numbers import exact, percent, ratio, round_exact
+from shelftide.functions.numbers import EXACT_DIGITS, from_millionths, millionths, percent
 from shelftide.functions.text import has_text
 from shelftide.operators.summaries import Quantile, summarise
 from shelftide.schema import LISTING, SNAPSHOT
@@ -38,17 +38,25 @@ def organic(history: DataFrame) -> DataFrame:
     return history.where("is_sponsored IS NOT TRUE")
 
 
-def _revenue() -> Column:
-    """A row's price times its units sold since the last observation. A counter reset isn't a refund."""
-    return F.when(F.col("units_sold_delta") > 0, exact("promo_price") * F.col("units_sold_delta"))
+def _sales() -> Column:
+    """A row's price times its units sold since the last observation. A counter reset isn't a refund.
+
+    These millionths are decimals, since their sums outgrow the whole numbers that a double can hold.
+    """
+    price = millionths("promo_price").try_cast("bigint").cast("decimal(19,0)")
+    return F.expr("IF(units_sold_delta > 0, units_sold_delta, NULL)") * price
+
+
+def _revenue(sales: Column | str) -> Column:
+    return F.bround(F.zeroifnull(sales) / 10**EXACT_DIGITS, 2).cast("double").alias("revenue_proxy")
 
 
 def _mean_parts(column: str) -> dict[str, Column]:
-    return {f"{column}_sum": exact(column), f"{column}_count": F.expr(f"int({column} IS NOT NULL)")}
+    return {f"{column}_sum": millionths(column), f"{column}_count": F.expr(f"int({column} IS NOT NULL)")}
 
 
 def _mean(column: str, digits: int) -> Column:
-    return ratio(f"{column}_sum", f"{column}_count", digits)
+    return from_millionths(f"{column}_sum", digits, F.col(f"{column}_count"))
 
 
 def _discount_parts() -> dict[str, Column]:
@@ -80,7 +88,7 @@ def rollup(history: DataFrame, key: str, within: Sequence[str] = ("date",)) -> D
             "total_reviews": F.zeroifnull("review_count"),
             "units_sold_total": F.zeroifnull("units_sold"),
             "units_sold_delta": F.zeroifnull("units_sold_delta"),
-            "revenue": _revenue(),
+            "sales": _sales(),
         },
     )
     measures = groups.select(
@@ -95,7 +103,7 @@ def rollup(history: DataFrame, key: str, within: Sequence[str] = ("date",)) -> D
         "total_reviews",
         "units_sold_total",
         "units_sold_delta",
-        round_exact(F.zeroifnull("revenue"), 2).alias("revenue_proxy"),
+        _revenue("sales"),
         percent("promoted", "rows").alias("promo_penetration_pct"),
     )
     return _with_share(measures, key, within).select(*within, key, *ROLLUP_MEASURES)
@@ -162,7 +170,7 @@ def listing_revenue(history: DataFrame) -> DataFrame:
             F.count("*").alias("observations"),
             F.expr("sum(greatest(units_sold_delta, 0)) AS units_moved"),
             F.expr("count_if(units_sold_delta < 0) AS counter_resets"),
-            round_exact(F.zeroifnull(F.sum(_revenue())), 2).alias("revenue_proxy"),
+            _revenue(F.sum(_sales())),
         )
     )
 

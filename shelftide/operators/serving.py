@@ -1,13 +1,12 @@
 """The tables behind a dashboard: cards, price lines, the histogram, boards and search."""
 
 from datetime import date
-from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelftide.functions.numbers import exact, ratio, round_exact
+from shelftide.functions.numbers import EXACT_DIGITS, from_millionths, millionths
 from shelftide.functions.text import fold
 from shelftide.operators.ranking import number_rows, top
 from shelftide.operators.rollups import ROLLUP_MEASURES, rollup
@@ -46,7 +45,7 @@ def listing_cards(latest: DataFrame) -> DataFrame:
 
 def price_series(observed: DataFrame, start: date) -> DataFrame:
     """Each listing's prices by date from `start` on, if there are two points to draw a line through."""
-    point = F.struct("date", *[round_exact(price, 2).alias(price) for price in ("promo_price", "retail_price")])
+    point = F.struct("date", *[F.bround(price, 2).alias(price) for price in ("promo_price", "retail_price")])
     return (
         observed.where(F.col("date") >= start)
         .groupBy(*LISTING)
@@ -63,29 +62,26 @@ def variant_switches(history: DataFrame, start: date) -> DataFrame:
 
 def price_histogram(latest: DataFrame, bins: int = 12, span: tuple[float, float] = (0.02, 0.98)) -> DataFrame:
     """Equally wide bins of selling prices between two quantiles; outliers count in the end bins."""
-    prices = latest.select("promo_price").dropna()
-    ends = {name: Quantile("promo_price", fraction, digits=8) for name, fraction in zip(("low", "high"), span)}
-    bounds = summarise(prices, [], ends).first()
-    enough = (bounds.rows or 0) >= MIN_HISTOGRAM_PRICES
-    low, high = (Decimal(repr(end or 0.0)) for end in (bounds.low, bounds.high))
-    if low == high:
-        low, high = low - Decimal("0.5"), high + Decimal("0.5")
-
-    start, width = exact(F.lit(low)), exact(F.lit(high - low))
-    clipped = F.least(F.greatest("promo_price", F.lit(bounds.low)), F.lit(bounds.high))
-    offsets = prices.select(((exact(clipped) - start) * bins).alias("offset"), width.alias("width"))
-    counted = offsets.selectExpr(f"least(offset div width + 1, {bins}) AS bin", "1 AS listings")
-    empty_bins = latest.sparkSession.range(1, bins + 1, numPartitions=1).selectExpr("id AS bin", "0 AS listings")
-    histogram = counted.union(empty_bins).where(F.lit(enough)).groupBy("bin").agg(F.sum("listings").alias("listings"))
-    edges = {"lower_edge": F.col("bin") - 1, "upper_edge": F.col("bin")}
-    return histogram.select(
-        F.col("bin").cast("int"),
-        *[
-            ratio(start * bins + width * steps.cast("int"), F.lit(bins), 0).cast("bigint").alias(name)
-            for name, steps in edges.items()
-        ],
-        "listings",
+    prices, unit = latest.select("promo_price").dropna(), 10.0**EXACT_DIGITS
+    ends = {name: Quantile("promo_price", fraction, EXACT_DIGITS) for name, fraction in zip(("low", "high"), span)}
+    bounds = summarise(prices, [], ends).fillna(0).first()
+    low, high = round(bounds.low * unit, 0), round(bounds.high * unit, 0)
+    start, width = (low, high - low) if low < high else (low - unit / 2, unit)
+
+    clipped = F.least(F.greatest(millionths("promo_price"), F.lit(low)), F.lit(high))
+    own_bin = F.least(F.floor((clipped - start) * bins / width) + 1, F.lit(bins))
+    every_bin = latest.sparkSession.range(1, bins + 1, numPartitions=1).selectExpr("id AS bin", "0 AS listings")
+    histogram = (
+        every_bin.union(prices.select(own_bin, F.lit(1)))
+        .where(F.lit(bounds.rows >= MIN_HISTOGRAM_PRICES))
+        .groupBy("bin")
+        .agg(F.sum("listings").alias("listings"))
     )
+    edges = [
+        from_millionths(bins_below * width + start * bins, 0, bins).try_cast("bigint").alias(name)
+        for name, bins_below in (("lower_edge", F.col("bin") - 1), ("upper_edge", F.col("bin")))
+    ]
+    return histogram.select(F.col("bin").cast("int"), *edges, "listings")
 
 
 def _rank_boards(boards: DataFrame, top_sellers: int) -> DataFrame:

@@ -11,7 +11,7 @@ from shelftide.functions.text import clean
 from shelftide.operators.brands import resolve_brands
 from shelftide.operators.pages import raw_sightings
 from shelftide.operators.ranking import first_per
-from shelftide.schema import OBSERVATION, SNAPSHOT, SNAPSHOT_COLUMNS
+from shelftide.schema import BY_ITEM, SNAPSHOT, SNAPSHOT_COLUMNS
 from shelftide.session import checkpoint
 
 CURRENCY = "THB"
@@ -19,6 +19,8 @@ CURRENCY = "THB"
 # The address that relative links start from; %s stands for the lower-cased platform.
 SITE_TEMPLATE = "https://www.%s.example"
 
+ARCHIVE_KEY = [*BY_ITEM, "date"]
+
 # Specific shelves are listed before the catch-all search, so the first sighting has the best shelf.
 ARCHIVE_ORDER = ["priority", "page", "pos", "file_name"]
 
@@ -49,7 +51,7 @@ def clean_prices(raw: DataFrame) -> DataFrame:
 def reconcile_prices(priced: DataFrame) -> DataFrame:
     """Add the selling price, a list price that is never below it, and the discount between the two."""
     prices = priced.withColumns({"promo_price": F.col("price"), "retail_price": F.greatest("price", "original_price")})
-    discount = round_scaled(F.expr("100 * (retail_price - promo_price) / retail_price"), 1)
+    discount = round_scaled(F.expr("try_divide(100 * (retail_price - promo_price), retail_price)"), 1)
     return prices.withColumn("discount_pct", F.zeroifnull(discount))
 
 
@@ -108,14 +110,14 @@ def archive_sightings(pages: DataFrame, reshaped: bool = False) -> DataFrame:
 
 
 def first_per_bucket(
-    sightings: DataFrame, key: Sequence[str] = OBSERVATION, order: Sequence[str] = ARCHIVE_ORDER
+    sightings: DataFrame, key: Sequence[str] = ARCHIVE_KEY, order: Sequence[str] = ARCHIVE_ORDER
 ) -> DataFrame:
     """Each listing's first sighting in each bucket: all that `merge_sightings` needs besides the count."""
     return first_per(sightings, [*key, "bucket"], order)
 
 
 def merge_sightings(
-    sightings: DataFrame, key: Sequence[str] = OBSERVATION, order: Sequence[str] = ARCHIVE_ORDER
+    sightings: DataFrame, key: Sequence[str] = ARCHIVE_KEY, order: Sequence[str] = ARCHIVE_ORDER
 ) -> DataFrame:
     """One row per listing: its first sighting, the number of `sightings` and every bucket that found it.
 
@@ -137,11 +139,11 @@ def bucket_yield(pages: DataFrame) -> DataFrame:
     # A page is parsed by one task, so most of this count happens before the shuffle.
     on_page = (
         archive_sightings(pages)
-        .groupBy(*OBSERVATION, "priority", "page", "file_name")
+        .groupBy(*ARCHIVE_KEY, "priority", "page", "file_name")
         .agg(F.min("pos").alias("pos"), F.count("*").alias("rows_seen"))
     )
     on_page = checkpoint(on_page)
-    firsts = first_per(on_page, OBSERVATION, ARCHIVE_ORDER).selectExpr("file_name", "1 AS new_listings")
+    firsts = first_per(on_page, ARCHIVE_KEY, ARCHIVE_ORDER).selectExpr("file_name", "1 AS new_listings")
     counts = (
         on_page.select("file_name", "rows_seen")
         .unionByName(firsts, allowMissingColumns=True)

@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelftide.functions.numbers import finite
 from shelftide.operators.ranking import first_per, number_rows
-from shelftide.schema import LIST_SEPARATORS, LISTING, OBSERVATION, SNAPSHOT
+from shelftide.schema import BY_ITEM, LIST_SEPARATORS, LISTING, OBSERVATION, SNAPSHOT
 from shelftide.session import pin_small
 
 # Among repeats, the greatest value of these columns wins: the later run, then the later delivery.
@@ -20,13 +19,13 @@ def newest_first(*columns: str) -> list[Column]:
 
 def deduplicate(rows: DataFrame) -> DataFrame:
     """One row per listing and day, so that reruns and repeated deliveries aren't counted twice."""
-    return first_per(rows, OBSERVATION, newest_first(*VERSION))
+    return first_per(rows, [*BY_ITEM, "date"], newest_first(*VERSION))
 
 
 def count_repeats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The `columns` of each row that `deduplicate` keeps, with the number of rows that it displaced."""
     kept = F.max_by(F.struct(*columns), F.struct(*VERSION)).alias("kept")
-    groups = rows.groupBy(*OBSERVATION).agg(kept, (F.count("*") - 1).alias("rows_dropped"))
+    groups = rows.groupBy(*BY_ITEM, "date").agg(kept, (F.count("*") - 1).alias("rows_dropped"))
     return groups.select(*OBSERVATION, "kept.*", "rows_dropped")
 
 
@@ -38,10 +37,16 @@ def join_lists(rows: DataFrame) -> DataFrame:
 
 def conform(rows: DataFrame) -> DataFrame:
     """Give missing values one form: '' for text, false for flags and null, never NaN, for numbers."""
-    doubles = {name: finite(F.col(name)) for name, kind in rows.dtypes if kind == "double"}
-    rows = join_lists(rows).withColumns(doubles)
+    forms = {
+        "string": "coalesce({0}, '') AS {0}",
+        "boolean": "{0} IS TRUE AS {0}",
+        "double": "IF(abs({0}) < double('inf'), {0}, NULL) AS {0}",
+    }
+    rows = join_lists(rows)
     # The keys are never null, and left as they are they keep filters and partitioning usable.
-    return rows.fillna("", [name for name in rows.columns if name not in OBSERVATION]).fillna(False)
+    return rows.selectExpr(
+        *[forms[kind].format(name) if kind in forms and name not in OBSERVATION else name for name, kind in rows.dtypes]
+    )
 
 
 def observations(rows: DataFrame) -> DataFrame:
@@ -54,7 +59,7 @@ def listing_states(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     This is a single aggregation, so it runs on a stream as well. The calendar bounds the set of dates.
     """
-    states = rows.groupBy(*LISTING).agg(
+    states = rows.groupBy(*BY_ITEM).agg(
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
         F.size(F.collect_set("date")).cast("bigint").alias("days_seen"),

@@ -7,11 +7,12 @@ frequency table, one row per price point, is sorted per group, and the sort can
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelftide.functions.numbers import exact, round_exact
+from shelftide.functions.numbers import from_millionths, millionths
 
 
 @dataclass(frozen=True)
@@ -34,9 +35,9 @@ def summarise(
 
     `sums` maps names to the expressions to add up, `distinct` to the text columns to count.
     """
-    sums, distinct = sums or {}, distinct or {}
+    sums, distinct = {"rows": F.lit(1), **(sums or {})}, distinct or {}
     numbers = list(dict.fromkeys(quantile.column for quantile in quantiles.values()))
-    totals = [F.sum(name).alias(name) for name in ["rows", *sums]]
+    totals = [F.expr(f"sum({name}) AS {name}") for name in sums]
 
     # Each row gives one cell per measured column. Only the first cell carries the row's sums.
     cells = [f"'{column}', {column}, CAST(NULL AS STRING)" for column in numbers]
@@ -48,13 +49,13 @@ def summarise(
     first_cell = F.col("_column") == numbers[0]
     frequencies = stacked.groupBy(*keys, "_column", "_number", "_text").agg(
         F.count("_number").alias("_count"),
-        *[F.sum(F.when(first_cell, value)).alias(name) for name, value in {"rows": 1, **sums}.items()],
+        *[F.sum(F.when(first_cell, value)).alias(name) for name, value in sums.items()],
     )
     if distinct:
         weight = F.sum(F.nvl2("_text", F.lit(1), "_count")).alias("_count")
         frequencies = frequencies.groupBy(*keys, "_column", "_number").agg(weight, *totals)
 
-    ascending = Window.partitionBy(*keys, "_column").orderBy("_number")
+    ascending = Window.partitionBy(*keys, "_column").orderBy("_number").rowsBetween(Window.unboundedPreceding, 0)
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     running = frequencies.withColumns(
         {"_up_to": F.sum("_count").over(ascending), "_values": F.sum("_count").over(whole)}
@@ -67,14 +68,12 @@ def summarise(
 
 
 def _interpolate(quantile: Quantile) -> Column:
-    own = f"_column = '{quantile.column}'"
-    position = f"{quantile.fraction}BD * (_values - 1)"
-    below = F.expr(f"min(_number) FILTER (WHERE {own} AND _up_to > floor({position}))")
-    above = F.expr(f"min(_number) FILTER (WHERE {own} AND _up_to > ceil({position}))")
-    weight = F.expr(f"{quantile.fraction}BD * (max(_values) FILTER (WHERE {own}) - 1) % 1")
-    plain = below + (above - below) * weight
+    # Positions are counted in steps of 1 / `steps`, which keeps them whole numbers.
+    share, steps = Fraction(str(quantile.fraction)).as_integer_ratio()
+    own, position = f"_column = '{quantile.column}'", f"{share} * (_values - 1)"
+    below = F.expr(f"min(IF({own} AND _up_to * {steps} > {position}, _number, NULL))")
+    above = F.expr(f"min(IF({own} AND (_up_to - 1) * {steps} >= {position}, _number, NULL))")
+    beyond = F.expr(f"max(IF({own}, {position}, NULL)) % {steps}")
     if quantile.digits is None:
-        return plain
-    # A value too large for the decimal type has no decimals left to round.
-    low = exact(below)
-    return F.coalesce(round_exact(low + (exact(above) - low) * weight, quantile.digits), plain)
+        return (below * (steps - beyond) + above * beyond) / steps
+    return from_millionths(millionths(below) * (steps - beyond) + millionths(above) * beyond, quantile.digits, steps)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftide.functions.labels import PRICE_STEP, price_move, price_status
-from shelftide.functions.numbers import exact, percent, round_exact
+from shelftide.functions.numbers import from_millionths, millionths, percent
 from shelftide.functions.text import has_text
 from shelftide.operators.calendar import collection_dates
 from shelftide.operators.history import by_listing
@@ -105,7 +105,7 @@ def campaign_reversion(history: DataFrame, days: DataFrame, length: int = 3) ->
     Cuts across many sellers that all return to their old prices are a platform's campaign. `days` are
     the `platform_days` of the history; a cut day without a collection on its end date is left out.
     """
-    end_day = Window.partitionBy(*LISTING).orderBy(F.unix_date("date")).rangeBetween(length, length)
+    end_day = by_listing().orderBy(F.unix_date("date")).rangeBetween(length, length)
     end_price = F.max("promo_price").over(end_day)
     cuts = history.withColumn("end_price", end_price).where(price_status() == "price_drop")
     rose = f"end_price - promo_price >= {PRICE_STEP}"
@@ -150,7 +150,7 @@ def listing_movement(history: DataFrame, changed_only: bool = False) -> DataFram
             F.bool_or("variant_changed").alias("variant_switched"),
         )
         .where("days >= 2")
-        .withColumn("change", round_exact(exact("latest_price") - exact("first_price"), 2))
+        .withColumn("change", from_millionths(millionths("latest_price") - millionths("first_price"), 2))
     )
     movement = listings.select(
         *LISTING,
@@ -160,7 +160,7 @@ def listing_movement(history: DataFrame, changed_only: bool = False) -> DataFram
         "first_price",
         "latest_price",
         "change",
-        F.when(F.col("first_price") > 0, percent("change", "first_price")).alias("change_pct"),
+        F.when(F.col("first_price") > 0, percent(millionths("change"), millionths("first_price"))).alias("change_pct"),
         "low",
         "high",
         "variant_switched",

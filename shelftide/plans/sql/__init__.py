@@ -32,6 +32,8 @@ MACROS = {
     "PRICE": rf"nullif(try_cast(regexp_extract({_AMOUNT}, '^\d*(\.\d+)?') AS DOUBLE), 0)",
     # Whole ten-thousandths. Their sums are exact, and so is a tie in their quotients.
     "SCALED": "(<x> * 10000)::HUGEINT",
+    # A sum of scaled values, rounded half-even to cents without passing through a double.
+    "MONEY_SUM": "((sum(<x>) // 200 * 2 + round_even(sum(<x>) % 200 / 100, 0)::INT) || 'e-2')::DOUBLE",
 }
 
 

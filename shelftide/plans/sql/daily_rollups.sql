@@ -14,8 +14,7 @@ SELECT board, date, name, count(*) AS sku_count,
        coalesce(sum(review_count), 0)::BIGINT AS total_reviews,
        coalesce(sum(units_sold), 0)::BIGINT AS units_sold_total,
        coalesce(sum(units_sold_delta), 0)::BIGINT AS units_sold_delta,
-       round_even(coalesce(sum(@SCALED(promo_price) * greatest(units_sold_delta, 0)), 0) / 100, 0) / 100
-           AS revenue_proxy,
+       @MONEY_SUM(scaled_sales) AS revenue_proxy,
        round_even(1000 * count(*) / any_value(market_size), 0) / 10 AS share_of_shelf_pct,
        round_even(1000 * promo_sku_count / sku_count, 0) / 10 AS promo_penetration_pct
 FROM entries

@@ -5,6 +5,9 @@ SNAPSHOT = ["date", "platform"]
 OBSERVATION = ["date", "platform", "item_id"]
 RUN = ["collector_id", "run_date", "platform"]
 
+# The listing key for windows and aggregates. Spark sorts fastest when the first column tells rows apart.
+BY_ITEM = ["item_id", "platform"]
+
 UNBRANDED = "Unbranded"
 
 # The platform-neutral snapshot columns, in the order of the CSV exchange format.

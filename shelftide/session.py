@@ -18,6 +18,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
             "spark.ui.enabled": "false",
             "spark.sql.session.timeZone": "UTC",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            # The JVM doesn't compile longer methods, and interpreting them is slower than not fusing operators.
+            "spark.sql.codegen.hugeMethodLimit": "8000",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
         }

@@ -8,7 +8,7 @@ import zlib
 from collections.abc import Iterator, Sequence
 from datetime import date
 from pathlib import Path
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pandas as pd
 import pyarrow as pa
@@ -63,7 +63,7 @@ def read_data_folders(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     whole escaped location where two names are equal.
     """
     uris = list(dict.fromkeys(f.rstrip("/") if ":/" in f else Path(f).resolve().as_uri() for f in folders))
-    names = [uri.rsplit("/", 1)[-1] for uri in uris]
+    names = [unquote(uri).rsplit("/", 1)[-1] for uri in uris]
     labels = names if len(set(names)) == len(names) else [quote(uri, safe="") for uri in uris]
 
     def list_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -103,7 +103,7 @@ def read_aliases_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def _read_ordered_csv(spark: SparkSession, path: str, order: str, columns: list[str]) -> DataFrame:
     file = spark.read.format("binaryFile").load(path)
-    return text_records(file, columns).select(F.col("record_no").alias(order), *columns)
+    return text_records(file, columns).dropna().select(F.col("record_no").alias(order), *columns)
 
 
 def allow_list(spark: SparkSession, platforms: Sequence[str]) -> DataFrame:

@@ -7,6 +7,7 @@ a long query keeps the version that it started with. One job writes to a store a
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -18,6 +19,8 @@ from pyspark.sql.types import StringType, StructType
 from shelftide.session import fresh_folder
 from shelftide.sources.filesystem import FileSystem
 
+log = logging.getLogger(__name__)
+
 # A partition is identified by its values as text, for example ('2025-04-21', 'shop').
 Partition = tuple[str, ...]
 
@@ -49,6 +52,9 @@ class Store:
     def __contains__(self, name: str) -> bool:
         return name in self._entries
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(sorted(self._entries))
+
     def locations(self, name: str, only: Iterable[Partition] | None = None) -> list[str]:
         """The folders that hold a table, or just some of its partitions."""
         folders = self._entries[name]["folders"]
@@ -79,6 +85,7 @@ class Store:
         self.files.write_text(pending, json.dumps({"number": number, "entries": draft._entries}))
         self.files.rename(pending, f"{self.root}/_commits/{number:012d}.json")
         self._number, self._entries = number, draft._entries
+        log.info("published commit %d of %s", number, self.root)
 
 
 class Draft(Store):

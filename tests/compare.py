@@ -22,11 +22,16 @@ def run_sql(statement: str, data_dir: Path | str):
         return database.sql(statement).to_arrow_table()
 
 
-def _ordered(rows: list[dict]) -> list[dict]:
-    def exact_part(row: dict) -> str:
-        return repr([value + 0.0 if isinstance(value, float) else value for k, value in row.items() if k not in UNROUNDED])
+def _comparable(value: object) -> object:
+    """NaN as something that equals itself, and a single zero."""
+    if isinstance(value, float):
+        return "NaN" if math.isnan(value) else value + 0.0
+    return value
+
 
-    return sorted(rows, key=exact_part)
+def _ordered(rows: list[dict]) -> list[dict]:
+    rows = [{name: _comparable(value) for name, value in sorted(row.items())} for row in rows]
+    return sorted(rows, key=lambda row: repr([value for name, value in row.items() if name not in UNROUNDED]))
 
 
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:

@@ -4,6 +4,9 @@ from pathlib import Path
 import pytest
 
 from shelftide.session import build_session
+from shelftide.sources.store import Store
+from tests import awkward
+from tests.builders import write_tables
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -25,3 +28,24 @@ def spark():
 def data_root() -> Path:
     """The folder that holds the sample tables in several sizes."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables())
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request) -> str:
+    """Runs a test on the sample tables and again on the awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def store(spark, tmp_path) -> Store:
+    return Store(spark, str(tmp_path / "store"))
