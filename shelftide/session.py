@@ -20,6 +20,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             # The JVM doesn't compile longer methods, and interpreting them is slower than not fusing operators.
             "spark.sql.codegen.hugeMethodLimit": "8000",
+            # A daily run or a stream's batch generates more classes than the default cache keeps.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
         }

@@ -17,6 +17,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.leafNodeDefaultParallelism": "2",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
     }
     session = build_session("local[*]", settings)
