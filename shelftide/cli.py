@@ -109,7 +109,7 @@ class Run:
         """Re-parse archived result pages into stored snapshots."""
         sources, choices = (self._archive(), *self._lists()), (self.options.date, self.options.site)
         if self.options.refresh:
-            collected = self._table("snapshot_rows", "--tables")
+            collected = self._rows() if self.options.tables else None
             rebuild.rebuild_and_refresh(self._store(), *sources, collected, self._allow_list(), *choices)
         else:
             rebuild.rebuild_snapshots(self._store(), *sources, *choices)
@@ -167,7 +167,9 @@ class Run:
 
     def show(self) -> None:
         """Read a table of a store, or list what the store holds."""
-        if self.options.table:
+        if self.options.superseded:
+            print(*self._store().superseded(), sep="\n")
+        elif self.options.table:
             self._emit(self._store().read(self.options.table))
         else:
             print(*self._store(), sep="\n")
@@ -224,7 +226,9 @@ def _parser() -> argparse.ArgumentParser:
     querying = command(Run.query, inputs, output)
     querying.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
     querying.add_argument("--set", type=_parameter, action="append", default=[], metavar="NAME=VALUE")
-    command(Run.show, store, output).add_argument("table", nargs="?")
+    showing = command(Run.show, store, output)
+    showing.add_argument("table", nargs="?")
+    showing.add_argument("--superseded", action="store_true", help="list the folders that are no longer current")
     return parser
 
 

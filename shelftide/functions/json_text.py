@@ -37,6 +37,7 @@ def document(text: Column | str) -> Column:
         compact = F.replace(F.get(parsed, 0), F.lit('"{'), F.lit(f'"{_MARK}{{'))
         return F.when(F.get(parsed, 1) == _MARK, F.when(starts_as_object, compact).otherwise(""))
 
+    # Passing the parsed values through a lambda keeps Spark from parsing once per use.
     return F.transform(F.array(values), only_value)[0]
 
 

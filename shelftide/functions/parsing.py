@@ -22,7 +22,7 @@ TRUE_WORDS = ["true", "yes", "y", "1"]
 COUNT_SUFFIXES = {"k": 3, "m": 6, "พัน": 3, "หมื่น": 4, "แสน": 5, "ล้าน": 6}
 
 _PADDED = rf"\A[{SPACE_CLASS}]*+(%s)[{SPACE_CLASS}]*+\z"
-_NUMBER = _PADDED % r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+_NUMBER = _PADDED % r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,4})?"
 _ISO_DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _WIDE_DECIMAL = "decimal(38,18)"
 

@@ -28,7 +28,7 @@ _BOARD_TABLES = {"brands": "brand_daily", "sellers": "seller_daily", "subcats":
 
 def _sections(tables: Store, as_of: date) -> dict[str, Callable[[], DataFrame]]:
     """How to get each section's entries from the published tables."""
-    master, latest, change_log = (tables.read(name) for name in ("products_master", "latest", "price_changes"))
+    master, latest, change_log, brands = map(tables.read, ["products_master", "latest", "price_changes", "brand_daily"])
     days = pin_small(platform_days(master))
     charted = recent_dates(days, CHARTED_DATES)
     first_day, last_day = charted[0], charted[-1]
@@ -55,7 +55,7 @@ def _sections(tables: Store, as_of: date) -> dict[str, Callable[[], DataFrame]]:
         "series": lambda: serving.price_series(master, first_day),
         "changes": lambda: changes.change_feed(change_log).orderBy("rank"),
         **{name: lambda name=name: board(name).orderBy("rank") for name in _BOARD_TABLES},
-        "brandTrend": lambda: serving.top_brand_trend(tables.read("brand_daily"), last_day).orderBy("latest_rank", "date"),
+        "brandTrend": lambda: serving.top_brand_trend(brands, last_day).orderBy("latest_rank", "date"),
         "quality": lambda: tables.read("data_quality").orderBy(F.desc("flagged"), "metric"),
     }
 

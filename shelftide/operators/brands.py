@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelftide.functions import parsing
 from shelftide.functions.text import clean, has_text
 from shelftide.operators.ranking import first_per
-from shelftide.schema import UNBRANDED
+from shelftide.schema import BY_ITEM, UNBRANDED
 from shelftide.session import checkpoint, pin_small
 
 # What sellers type when they have no brand to give.
@@ -55,9 +55,8 @@ def map_aliases(listings: DataFrame, aliases: DataFrame) -> DataFrame:
         "resolved_by": F.when(is_alias, "alias").when(is_placeholder, "placeholder").otherwise("passthrough"),
     }
     typed = listings.withColumn("alias", F.lower("brand_raw"))
-    return typed.join(aliases.select("alias", "canonical"), "alias", "left").withColumns(resolution).drop(
-        "alias", "canonical"
-    )
+    looked_up = typed.join(aliases.select("alias", "canonical"), "alias", "left")
+    return looked_up.withColumns(resolution).drop("alias", "canonical")
 
 
 def resolve_brands(
@@ -135,14 +134,14 @@ def restate_brands(observed: DataFrame, aliases: DataFrame) -> DataFrame:
     span = [F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")]
     wordings = (
         observed.selectExpr("*", "brand_name AS old_brand", "date AS first_date", "date AS last_date")
-        .groupBy("platform", "item_id", "old_brand", "brand_raw", "product_name")
+        .groupBy(*BY_ITEM, "old_brand", "brand_raw", "product_name")
         .agg(F.count("*").alias("history_rows"), *span)
         .withColumns({name: clean(name) for name in ("brand_raw", "product_name")})
     )
     return (
         resolve_brands(wordings, aliases)
         .groupBy("old_brand", F.col("brand_name").alias("new_brand"))
-        .agg(F.sum("history_rows").alias("history_rows"), F.count_distinct("platform", "item_id").alias("listings"), *span)
+        .agg(F.sum("history_rows").alias("history_rows"), F.count_distinct(*BY_ITEM).alias("listings"), *span)
         .where("old_brand <> new_brand")
     )
 

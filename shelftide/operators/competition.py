@@ -108,7 +108,7 @@ def match_products(listings: DataFrame, aliases: DataFrame) -> DataFrame:
     existing = shortened.join(wordings.selectExpr("wording AS core", "uses"), "core")
     cores = checkpoint(first_per(existing, ["wording"], [F.desc("uses"), "core"]).select("wording", "core"))
     # A wording that others attach to stays where it is.
-    attached = cores.join(cores.selectExpr("core AS wording").distinct(), "wording", "left_anti")
+    attached = checkpoint(cores.join(cores.selectExpr("core AS wording").distinct(), "wording", "left_anti"))
 
     matched = checkpoint(
         offers.join(attached, "wording", "left").select(F.coalesce("core", "wording").alias("product_key"), *shown)
@@ -120,4 +120,4 @@ def match_products(listings: DataFrame, aliases: DataFrame) -> DataFrame:
         F.expr("min(promo_price) FILTER (WHERE promo_price > 0) AS lowest_price"),
     )
     premium = F.expr("IF(promo_price > 0, promo_price / lowest_price, NULL)")
-    return matched.join(groups, "product_key").withColumn("price_ratio", premium)
+    return matched.join(checkpoint(groups), "product_key").withColumn("price_ratio", premium)

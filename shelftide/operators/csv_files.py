@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelftide.functions import csv_text, parsing
 from shelftide.schema import SNAPSHOT_COLUMNS, SNAPSHOT_TYPES
+from shelftide.session import pin_small
 
 # What file-sync tools put into the name of a forked copy. Loading one would count its day twice.
 CONFLICT_MARKERS = ["conflict copy", "conflicted copy", "-desktop-", "_conflict"]
@@ -17,12 +18,16 @@ AUDIT_COLUMNS = ["path", "folder", "size_bytes", "is_snapshot", "is_conflict", "
 _SNAPSHOT_PATH = r"\A[^/]*/raw/[^/_.][^/]*\.csv\z"
 
 
+def _folder() -> Column:
+    return F.substring_index("path", "/", 1)
+
+
 def inspect(files: DataFrame) -> DataFrame:
     """Add the per-file findings in `AUDIT_COLUMNS`. A complete file ends in a line feed; a half-synced one doesn't."""
     is_blank = F.ltrim(F.col("content").cast("string"), F.lit(string.whitespace)) == ""
     return files.withColumns(
         {
-            "folder": F.substring_index("path", "/", 1),
+            "folder": _folder(),
             "size_bytes": F.expr("bigint(length(content))"),
             "is_snapshot": F.rlike("path", F.lit(_SNAPSHOT_PATH)),
             "is_conflict": F.lower(F.substring_index("path", "/", -1)).rlike("|".join(CONFLICT_MARKERS)),
@@ -44,14 +49,14 @@ def offending_files(files: DataFrame) -> DataFrame:
 
 def audit(files: DataFrame) -> DataFrame:
     """One row per file with its findings and whether its folder is refused."""
-    refused = offending_files(files).selectExpr("folder", "true AS folder_refused").distinct()
+    refused = pin_small(offending_files(files).selectExpr("folder", "true AS folder_refused").distinct())
     return inspect(files).join(refused, "folder", "left").select(*AUDIT_COLUMNS, "folder_refused").fillna(False)
 
 
 def outside_folders(files: DataFrame, offending: DataFrame) -> DataFrame:
     """The files of the folders that hold none of the `offending_files`."""
-    refused = offending.select("folder").distinct()
-    return inspect(files).join(refused, "folder", "left_anti").select(*files.columns)
+    refused = pin_small(offending.select("folder").distinct())
+    return files.join(refused, _folder() == refused.folder, "left_anti")
 
 
 def sound_snapshots(files: DataFrame) -> DataFrame:
@@ -104,7 +109,8 @@ def typed_field(name: str) -> Column:
 def typed_records(records: DataFrame) -> DataFrame:
     """Type all `text_records` columns. `date` is null where `date_text` isn't a valid date."""
     typed = {name: typed_field(name) for name, kind in SNAPSHOT_TYPES.items() if "string" not in kind}
-    return records.withColumns({**typed, "item_key": F.concat_ws(":", "platform", "item_id"), "date_text": F.col("date")})
+    added = {"item_key": F.concat_ws(":", "platform", "item_id"), "date_text": F.col("date")}
+    return records.withColumns(typed | added)
 
 
 def as_raw_rows(records: DataFrame) -> DataFrame:

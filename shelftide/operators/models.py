@@ -21,6 +21,9 @@ from shelftide.session import checkpoint
 
 CATCH_ALL_SHELF = "General Search"
 
+# The classifier has a weight per shelf and feature and goes to every task, so more shelves get fewer features.
+MAX_WEIGHTS = 1 << 23
+
 PRICE_INPUTS = ["product_name", "brand_name", "category", "subcategory"]
 
 
@@ -39,19 +42,21 @@ def suggest_shelves(
     labelled = has_text("subcategory") & (F.col("subcategory") != catch_all)
     role = F.when(~labelled, "unlabelled").when(F.col("first_date") < cutoff, "training").otherwise("test")
     terms = titles.terms(titles.without_quantities("title"))
-    examples = checkpoint(_with_title(listings).select(*LISTING, role.alias("role"), "subcategory", terms.alias("terms")))
+    titled = _with_title(listings)
+    examples = checkpoint(titled.select(*LISTING, role.alias("role"), "subcategory", terms.alias("terms")))
     training, others = examples.where("role = 'training'"), examples.where("role <> 'training'")
     shown = [*LISTING, "role", "subcategory"]
     if training.isEmpty():
         return others.selectExpr(*shown, "string(NULL) AS predicted_subcategory", "double(NULL) AS confidence")
 
+    shelves = StringIndexer(inputCol="subcategory", outputCol="label").fit(training)
+    features = min(features, MAX_WEIGHTS // len(shelves.labels))
     stages = [
         HashingTF(inputCol="terms", outputCol="counts", numFeatures=features),
         # Unit length keeps a title that is stuffed with keywords from outweighing the honest ones.
         Normalizer(inputCol="counts", outputCol="features"),
         NaiveBayes(smoothing=0.01),
     ]
-    shelves = StringIndexer(inputCol="subcategory", outputCol="label").fit(training)
     model = Pipeline(stages=stages).fit(shelves.transform(training))
     naming = IndexToString(inputCol="prediction", outputCol="predicted_subcategory", labels=shelves.labels)
     confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
@@ -87,6 +92,7 @@ def expected_prices(listings: DataFrame, cutoff: date, features: int = 1 << 16,
     if lowest == highest:
         return newcomers.select(*LISTING, "promo_price", F.lit(lowest).cast("double").alias("expected_price"))
 
-    model = LinearRegression(solver="l-bfgs", regParam=shrinkage / size, standardization=False, maxIter=20).fit(training)
+    ridge = LinearRegression(solver="l-bfgs", regParam=shrinkage / size, standardization=False, maxIter=20)
+    model = ridge.fit(training)
     expected = F.least(F.greatest(F.exp("prediction"), F.lit(lowest)), F.lit(highest)).alias("expected_price")
     return model.transform(newcomers).select(*LISTING, "promo_price", expected)

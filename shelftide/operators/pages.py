@@ -78,7 +78,7 @@ def raw_sightings(pages: DataFrame, keep: Sequence[str] = ("file_name",), reshap
     values["categories"] = "concat_ws('|', item.categories)"
     extra = []
     if reshaped:
-        moved = [f"({values[column]} IS NULL AND item.{field} IS NOT NULL)" for column, field in RESHAPED_FIELDS.items()]
+        moved = [f"{values[column]} IS NULL AND item.{field} IS NOT NULL" for column, field in RESHAPED_FIELDS.items()]
         extra.append(F.expr(f"{' OR '.join(moved)} AS used_fallback"))
         values |= {column: f"coalesce({values[column]}, item.{field})" for column, field in RESHAPED_FIELDS.items()}
     fields = [json_text.leaf(value).alias(column) for column, value in values.items()]

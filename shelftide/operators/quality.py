@@ -185,7 +185,7 @@ def _sheet(figures: DataFrame, *metrics: str) -> DataFrame:
 def _volume_sheet(rows: DataFrame) -> DataFrame:
     listings = rows.groupBy(*LISTING).agg(F.count("*").alias("delivered"), F.count_distinct("date").alias("kept"))
     return _sheet(
-        listings.selectExpr("zeroifnull(sum(delivered)) AS delivered", "zeroifnull(sum(kept)) AS kept", "count(*) AS n"),
+        listings.selectExpr("sum(delivered) AS delivered", "sum(kept) AS kept", "count(*) AS n").fillna(0),
         _metric("duplicate_rows_dropped", "delivered - kept", "'reruns and repeated deliveries, in scope'"),
         _metric("rows_in_master", "kept", "'one row per listing and collection date'"),
         _metric("unique_skus", "n", "'listings seen on any date'"),
@@ -232,13 +232,14 @@ def _latest_sheet(rows: DataFrame) -> DataFrame:
     def share(field: str) -> str:
         return f"bround(zeroifnull(try_divide(100 * no_{field}, n)), 1) || '% of the latest listings'"
 
+    tolerated_pct = 100 - REQUIRED_FILL_PCT
     return _sheet(
         figures,
         _metric("skus_in_latest", "n", "'listings on the latest date, adverts included'"),
         _metric("sponsored_in_latest", "sponsored", "'adverts, which the rollups leave out'"),
         _metric("platforms_in_latest", "names", "'platforms that collected on the latest date'"),
         *[
-            _metric(f"missing_{field}", f"no_{field}", share(field), f"100 * no_{field} > {100 - REQUIRED_FILL_PCT} * n")
+            _metric(f"missing_{field}", f"no_{field}", share(field), f"100 * no_{field} > {tolerated_pct} * n")
             for field in REQUIRED_FIELDS
         ],
         *[_metric(f"no_{field}_shown", f"no_{field}", share(field)) for field in OPTIONAL_FIELDS],

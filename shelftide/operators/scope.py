@@ -39,6 +39,12 @@ def platform_scope(rows: DataFrame, allowed: Column) -> DataFrame:
     )
 
 
+def with_repeats(scope: DataFrame, history: DataFrame) -> DataFrame:
+    """Add to `platform_scope` how many `repeated_rows` of each kept platform the `history` left out."""
+    sizes = history.groupBy(F.lower("platform").alias("platform")).agg(F.count("*").alias("history_rows"))
+    return scope.join(sizes, "platform", "left").withColumn("repeated_rows", F.expr("raw_rows - history_rows"))
+
+
 def require_rows(scope: DataFrame) -> None:
     """Raise unless a `platform_scope` result keeps at least one platform."""
     if not scope.where("kept").isEmpty():

@@ -48,8 +48,9 @@ def identity_groups(observed: DataFrame) -> DataFrame:
     uses = checkpoint(observed.where(has_text("seller_id")).select(account, name).distinct())
 
     named = uses.dropna(subset="name")
-    holders = named.groupBy("name").agg(F.min("node").alias("b"), F.count("*").alias("accounts")).where("accounts > 1")
-    components = connected_components(named.join(holders, "name").selectExpr("node AS a", "b"))
+    holders = named.groupBy("name").agg(F.min("node").alias("b"), F.count("*").alias("accounts"))
+    links = named.join(checkpoint(holders.where("accounts > 1")), "name")
+    components = connected_components(links.selectExpr("node AS a", "b"))
 
     accounts = checkpoint(
         uses.groupBy("node")
@@ -60,4 +61,5 @@ def identity_groups(observed: DataFrame) -> DataFrame:
     groups = accounts.groupBy("component").agg(
         F.min(F.concat_ws(":", "platform", "seller_id")).alias("group_key"), F.count("*").alias("group_size")
     )
-    return accounts.join(groups, "component").select("platform", "seller_id", "group_key", "group_size", "names")
+    grouped = accounts.join(checkpoint(groups), "component")
+    return grouped.select("platform", "seller_id", "group_key", "group_size", "names")

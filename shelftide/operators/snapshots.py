@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelftide.operators.calendar import platform_days
 from shelftide.operators.ranking import first_per, number_rows
 from shelftide.schema import BY_ITEM, LIST_SEPARATORS, LISTING, OBSERVATION, SNAPSHOT
 from shelftide.session import pin_small
@@ -82,9 +83,9 @@ def union_snapshots(*snapshots: DataFrame) -> DataFrame:
     return combined
 
 
-def overlay(stored: DataFrame, replacements: DataFrame, replaced: DataFrame) -> DataFrame:
-    """`stored` with `replacements` in place of the dates and platforms that `replaced` lists."""
-    return union_snapshots(stored.join(replaced, SNAPSHOT, "left_anti"), replacements)
+def overlay(stored: DataFrame, replacements: DataFrame) -> DataFrame:
+    """`stored`, with each snapshot in `replacements` in place of all rows of its date and platform."""
+    return union_snapshots(stored.join(pin_small(platform_days(replacements)), SNAPSHOT, "left_anti"), replacements)
 
 
 def shelf_sort() -> list[Column]:

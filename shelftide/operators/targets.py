@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelftide.functions import parsing
 from shelftide.functions.text import THAI_CLASS, clean, fold, has_text, strip
 from shelftide.operators.ranking import first_per
+from shelftide.session import checkpoint, pin_small
 
 TOKEN_LENGTH = 40
 
@@ -59,7 +60,8 @@ def parse_page_names(files: DataFrame) -> DataFrame:
 def _first_target(rows: DataFrame, active: DataFrame, on: list[str], columns: list[str]) -> DataFrame:
     """Add `columns` from the highest-priority target of the row's platform that agrees in `on`."""
     firsts = first_per(active, ["platform", *on], ["priority"]).selectExpr("platform AS _platform", *on, *columns)
-    return rows.withColumn("_platform", F.lower("platform")).join(firsts, ["_platform", *on], "left").drop("_platform")
+    keyed = rows.withColumn("_platform", F.lower("platform"))
+    return keyed.join(pin_small(firsts), ["_platform", *on], "left").drop("_platform")
 
 
 def match_pages(files: DataFrame, active: DataFrame) -> DataFrame:
@@ -87,9 +89,9 @@ def bucket_overlap(snapshots: DataFrame) -> DataFrame:
     bucket's size never multiplies rows, and every pair that is formed is a pair of the result.
     """
     buckets = F.sort_array(F.array_distinct(F.array_compact("query_bucket"))).alias("buckets")
-    sets = snapshots.groupBy("platform", buckets).agg(F.count("*").alias("observations"))
+    sets = checkpoint(snapshots.groupBy("platform", buckets).agg(F.count("*").alias("observations")))
     members = sets.selectExpr("*", "posexplode(buckets) AS (place, bucket_a)")
-    found = members.groupBy("platform", "bucket_a").agg(F.sum("observations").alias("found_a"))
+    found = pin_small(members.groupBy("platform", "bucket_a").agg(F.sum("observations").alias("found_a")))
     pairs = (
         members.selectExpr("*", "explode(slice(buckets, place + 2, size(buckets))) AS bucket_b")
         .groupBy("platform", "bucket_a", "bucket_b")

@@ -52,15 +52,17 @@ def matched_cohort(history: DataFrame) -> DataFrame:
     }
     snapshots = pin_small(carried_over(history, measures))
     matched = snapshots.where("cohort > 0").join(collection_dates(snapshots), ["date", "prev_date"], "left_semi")
-    return matched.selectExpr(*SNAPSHOT, "prev_date", "cohort", "cohort - falling - rising AS flat", "falling", "rising")
+    counts = ["cohort", "cohort - falling - rising AS flat", "falling", "rising"]
+    return matched.selectExpr(*SNAPSHOT, "prev_date", *counts)
 
 
 def assortment_churn(history: DataFrame) -> DataFrame:
     """Departures and arrivals between consecutive collections, for platforms that took part in both."""
-    snapshots = pin_small(carried_over(history, {"carried": F.count("*")})).withColumnRenamed("prev_date", "carried_from")
+    snapshots = pin_small(carried_over(history, {"carried": F.count("*")}))
     before = snapshots.selectExpr("date AS prev_date", "platform", "listings AS prev_listings")
     return (
-        snapshots.join(collection_dates(snapshots), "date")
+        snapshots.withColumnRenamed("prev_date", "carried_from")
+        .join(collection_dates(snapshots), "date")
         .join(before, ["prev_date", "platform"])
         .withColumn("stayed", F.expr("IF(carried_from = prev_date, carried, 0)"))
         .selectExpr(

@@ -82,7 +82,8 @@ def publish_tables(
 ) -> DataFrame:
     """Publish the eight daily tables and return each one's size and date range."""
     store = Store(spark, out_dir)
-    publish.publish(store, inputs.raw_rows(spark, data_dir), inputs.allow_list(spark, data_dir), as_of, with_report=False)
+    rows, allow_list = inputs.raw_rows(spark, data_dir), inputs.allow_list(spark, data_dir)
+    publish.publish(store, rows, allow_list, as_of, with_report=False)
 
     def measure(name: str) -> DataFrame:
         table = store.read(name)

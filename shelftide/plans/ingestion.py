@@ -97,9 +97,8 @@ def rebuild_and_refresh(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def response_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict for each logged response, so that a block page is never taken for an empty shelf."""
-    return responses.triage(inputs.request_log(spark, data_dir).select("response_id", *RUN, "http_status", "body")).drop(
-        "http_status"
-    )
+    triaged = responses.triage(inputs.request_log(spark, data_dir))
+    return triaged.select("response_id", *RUN, "verdict", "items")
 
 
 def collect_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

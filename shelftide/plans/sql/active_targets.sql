@@ -6,6 +6,6 @@ WITH enabled AS (
 SELECT priority, lower(@STRIP(platform)) AS platform, @CLEAN(category) AS category,
        @CLEAN(subcategory) AS subcategory, slug, query, slug || '|' || query AS bucket,
        if(@HAS_TEXT(pages), try_cast(regexp_extract(@STRIP(pages), '^[+-]?\d+$') AS INT), 1) AS pages,
-       array_to_string([coalesce(nullif(regexp_replace(part, '[^A-Za-z0-9\x{0E01}-\x{0E59}_-]+', '_', 'g')[:40], ''), 'x')
+       array_to_string([coalesce(nullif(regexp_replace(part, '[^\w\x{0E01}-\x{0E59}-]+', '_', 'g')[:40], ''), 'x')
                         FOR part IN [@CLEAN(slug), @CLEAN(query)]], '-') AS file_token
 FROM enabled

@@ -8,5 +8,6 @@ WITH files AS (
            NOT is_blank AND NOT ends_with(hex(content), '0A') AS is_truncated
     FROM snapshot_files
 )
-SELECT *, bool_or(is_conflict OR is_snapshot AND (is_blank OR is_truncated)) OVER (PARTITION BY folder) AS folder_refused
+SELECT *,
+       bool_or(is_conflict OR is_snapshot AND (is_blank OR is_truncated)) OVER (PARTITION BY folder) AS folder_refused
 FROM files

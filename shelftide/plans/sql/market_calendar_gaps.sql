@@ -1,6 +1,7 @@
 -- uses: market_daily
 WITH calendar AS (
-    SELECT platform, unnest(generate_series(min(min(date)) OVER (), max(max(date)) OVER (), INTERVAL 1 DAY))::DATE AS date
+    SELECT platform,
+           unnest(generate_series(min(min(date)) OVER (), max(max(date)) OVER (), INTERVAL 1 DAY))::DATE AS date
     FROM market_daily
     GROUP BY platform
 )

@@ -1,7 +1,7 @@
 WITH pages AS (
     SELECT file_name, if(json_valid(body), body, NULL)::JSON AS doc, coalesce(json_type(doc) = 'OBJECT', false) AS ok,
            [try_cast(replace(regexp_extract(@DIGITS(figure), '\d[\d,]*'), ',', '') AS BIGINT)
-            FOR figure IN json_extract_string(doc, ['$.mainInfo.totalResults', '$.mainInfo.pageSize', '$.mainInfo.page'])]
+            FOR figure IN json_extract_string(json_extract(doc, 'mainInfo'), ['totalResults', 'pageSize', 'page'])]
                AS figures
     FROM payload_files
 )

@@ -49,7 +49,11 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once into the shared folder, where it outlives any executor."""
+    """Compute `frame` once into the shared folder, where it outlives any executor.
+
+    This also prepares an aggregate to be joined back on a key that may be hot: adaptive execution
+    splits a skewed join only if both of its sides come straight from a shuffle.
+    """
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
@@ -59,11 +63,11 @@ def pin_small(frame: DataFrame, max_rows: int = PIN_MAX_ROWS) -> DataFrame:
 
     Spark can't tell that, say, the collection days of a huge table are few, and would shuffle the huge
     table to join them. A literal table has a known size, so the planner can broadcast it. A result
-    beyond `max_rows` comes back unchanged and is joined by a shuffle as usual.
+    beyond `max_rows` is checkpointed instead, and joined by a shuffle.
     """
     head = frame.limit(max_rows + 1).toArrow()
     if head.num_rows > max_rows:
-        return frame
+        return checkpoint(frame)
     return frame.sparkSession.createDataFrame(head, frame.schema)
 
 

@@ -22,6 +22,11 @@ class FileSystem:
         matches = self._fs.globStatus(self._path(f"{folder}/{pattern}")) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
+    def last(self, pattern: str) -> str | None:
+        """The path that sorts last among those that match `pattern`."""
+        matches = self._fs.globStatus(self._path(pattern))
+        return matches[len(matches) - 1].getPath().toString() if matches else None
+
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 

@@ -7,6 +7,7 @@ import gzip
 import zlib
 from collections.abc import Iterator, Sequence
 from datetime import date
+from functools import cache
 from pathlib import Path
 from urllib.parse import quote, unquote
 
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftide.operators.csv_files import text_records
+from shelftide.sources.tables import SCHEMAS
 
 
 def read_page_archive(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
@@ -66,28 +68,31 @@ def read_data_folders(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     names = [unquote(uri).rsplit("/", 1)[-1] for uri in uris]
     labels = names if len(set(names)) == len(names) else [quote(uri, safe="") for uri in uris]
 
-    def list_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for label, uri in batch.itertuples(index=False):
-                system, root = FileSystem.from_uri(uri)
-                found = system.get_file_info(FileSelector(root, recursive=True))
-                rows = [(label + f.path[len(root) :], uri, f.path, f.mtime.replace(tzinfo=None)) for f in found if f.is_file]
-                if rows:
-                    yield pd.DataFrame(rows, columns=["path", "uri", "location", "modified_at"])
-
-    def read_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for uri, files in batch.groupby("uri"):
-                system, _ = FileSystem.from_uri(uri)
-                for file in files.itertuples():
-                    with system.open_input_stream(file.location, compression=None) as stream:
-                        yield pd.DataFrame({"path": file.path, "content": [stream.read()], "modified_at": file.modified_at})
-
-    listed = spark.createDataFrame(pa.table({"label": labels, "uri": uris})).mapInPandas(
-        list_files, "path string, uri string, location string, modified_at timestamp_ntz"
+    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for folder in (row for batch in batches for row in batch.to_pylist()):
+            system, root = FileSystem.from_uri(folder["uri"])
+            files = [
+                {**folder, "inside": file.path.removeprefix(root), "modified_at": file.mtime.replace(tzinfo=None)}
+                for file in system.get_file_info(FileSelector(root, recursive=True))
+                if file.is_file
+            ]
+            if files:
+                yield pa.RecordBatch.from_pylist(files)
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        connect = cache(FileSystem.from_uri)
+        for file in (row for batch in batches for row in batch.to_pylist()):
+            system, root = connect(file["uri"])
+            with system.open_input_file(root + file["inside"]) as opened:
+                row = {"path": file["label"] + file["inside"], "content": opened.read()}
+            yield pa.RecordBatch.from_pylist([{**row, "modified_at": file["modified_at"]}])
+
+    return (
+        spark.createDataFrame(pa.table({"label": labels, "uri": uris}))
+        .mapInArrow(list_files, "label string, uri string, inside string, modified_at timestamp_ntz")
+        .repartition(spark.sparkContext.defaultParallelism, "uri", "inside")
+        .mapInArrow(read_files, SCHEMAS["snapshot_files"])
     )
-    dealt = listed.repartition(spark.sparkContext.defaultParallelism, "path")
-    return dealt.mapInPandas(read_files, "path string, content binary, modified_at timestamp_ntz")
 
 
 def read_targets_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -44,8 +44,8 @@ class Store:
         self.spark = spark
         self.root = (root or fresh_folder(spark, "store")).rstrip("/")
         self.files = FileSystem(spark, self.root)
-        commits = self.files.glob(self.root, "_commits/*.json")
-        newest = json.loads(self.files.read_text(f"{self.root}/{commits[-1]}")) if commits else {}
+        last_commit = self.files.last(f"{self.root}/_commits/*.json")
+        newest = json.loads(self.files.read_text(last_commit)) if last_commit else {}
         self._number = newest.get("number", 0)
         self._entries = newest.get("entries", {})
 
@@ -61,6 +61,18 @@ class Store:
         wanted = None if only is None else set(only)
         return [f"{self.root}/{name}/{folder}" for folder in folders if wanted is None or _partition(folder) in wanted]
 
+    def superseded(self) -> list[str]:
+        """The folders that earlier or failed runs left behind. They may be removed while no job is running."""
+        on_disk = (
+            f"{self.root}/{name}/{folder}"
+            for name, entry in self._entries.items()
+            for folder in self._folders(name, "version=*", entry["partition_by"])
+        )
+        return sorted(set(on_disk).difference(*map(self.locations, self)))
+
+    def _folders(self, name: str, version: str, partition_by: Sequence[str]) -> list[str]:
+        return self.files.glob(f"{self.root}/{name}", "/".join([version, *(f"{column}=*" for column in partition_by)]))
+
     def read(self, name: str, only: Iterable[Partition] | None = None) -> DataFrame:
         """Read a table, or just some of its partitions."""
         entry = self._entries[name]
@@ -94,7 +106,7 @@ class Draft(Store):
     def new_folder(self, name: str) -> str:
         """An unused folder to publish under `name`, for files that aren't a Parquet table."""
         version = self._new_version()
-        self._entries[name] = {"folders": [version]}
+        self._entries[name] = {"partition_by": [], "folders": [version]}
         return f"{self.root}/{name}/{version}"
 
     def withdraw(self, name: str) -> None:
@@ -148,10 +160,9 @@ class Draft(Store):
         return f"version=v{uuid.uuid4().hex}"
 
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str], keep: list[str]) -> None:
-        table, version = f"{self.root}/{name}", self._new_version()
-        rows.write.partitionBy(*partition_by).parquet(f"{table}/{version}")
-        written = self.files.glob(table, "/".join([version, *(f"{column}=*" for column in partition_by)]))
-        newest = {_partition(folder): folder for folder in keep + written}
+        version = self._new_version()
+        rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{name}/{version}")
+        newest = {_partition(folder): folder for folder in keep + self._folders(name, version, partition_by)}
         self._entries[name] = {
             "schema": rows.schema.toNullable().jsonValue(),
             "partition_by": list(partition_by),

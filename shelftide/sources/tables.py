@@ -44,7 +44,7 @@ def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if len(files) >= cores:
         return table
     size = sum(map(FileSystem(spark, data_dir).size, files))
-    return table.repartition(cores, table.columns[0]) if size < cores * _ROW_GROUP_BYTES else table
+    return table.repartition(cores) if size < cores * _ROW_GROUP_BYTES else table
 
 
 def stream_table(spark: SparkSession, landing_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -8,8 +8,9 @@ from tests.builders import alias_rows, at, body, day, listing, response, target
 
 PLATFORMS = ["shop", "Shop", "a/b=c %", "ตลาด", "left out"]
 
-TITLES = [None, "", " \t", "Matcha ชาเขียว 100g", "omega leafy", "ชาmegaดี", 'Say "hi",\r\nok \\', "ＭＥＧＡ we care", "zorvo tin"]
-BRANDS = [None, "", " ", "Leafy", "leafy", "Unbranded", "Unbranded", "Zorvo", "Zorvo", "Zorvo", "Mega Care", "🌿"]
+TITLES = [None, "", " \t", "Matcha ชาเขียว 100g", "omega leafy", "ชาmegaดี"]
+TITLES += ['Say "hi",\r\nok \\', "ＭＥＧＡ we care", "zorvo tin"]
+BRANDS = [None, "", "\u2003", "Leafy", "leafy", "Unbranded", "Unbranded", "Zorvo", "Zorvo", "Zorvo", "Mega Care", "🌿"]
 PRICES = [None, 0.0, 10.0, 10.0, 10.005, 10.015, 10.5, 10.49, 127.51, 128.01, 20_000_000.5, -3.0, math.nan, math.inf]
 
 ALIASES = alias_rows(
@@ -74,7 +75,7 @@ def _bodies(seed: int) -> list[str | None]:
         "brandName": [None, "", "N/A", "no brand", "Leafy", "Other"],
         "price": ["฿1,262.50", 19999999.5, 80, "๑๒", "0", "8.5.9", "approx. 3", 100.0],
         "originalPrice": [None, "200", 50, True],
-        "itemSoldCntShow": [None, "1.2K sold", "6.5", "ขาย 2 หมื่น", "hot, 12"],
+        "itemSoldCntShow": [None, "1.2K sold", "6.5", "ขาย\u00a02 หมื่น", "hot, 12"],
         "ratingScore": [None, " 4.975 ", 5, "5.1", "4d", "45e-1"],
         "review": [None, "(2,018)", -3, "9" * 30],
         "inStock": [True, "0", " YES\t"],
@@ -111,18 +112,24 @@ def payload_files() -> list[dict]:
 def fetch_responses() -> list[dict]:
     pick = random.Random(5).choice
     walls = ['{"ret": ["rgv587_error"]}', "ก" * 3991 + "x5secdata", "ก" * 3992 + "x5secdata"] * 12
+    statuses = [None, 503, *[200] * 8]
     rows = [
-        response(pick(range(1, 12)), text, pick([1, 2, 3]), http_status=pick([None, 503, *[200] * 8]), slug=pick(["green", "x"]))
+        response(pick(range(1, 12)), text, pick([1, 2, 3]), http_status=pick(statuses), slug=pick(["green", "x"]))
         for text in _bodies(seed=2) + walls
     ]
     return rows + rows[::9]
 
 
 def tables() -> dict[str, list[dict]]:
-    contents = {"a/raw/x.csv": b"date\n", "a/raw/_y.csv": b"", "b/raw/z.csv": "ชา".encode()[:-1], "loose_CONFLICT": b" \x0b"}
+    contents = {
+        "a/raw/x.csv": b"date\n",
+        "a/raw/_y.csv": b"",
+        "b/raw/z.csv": "ชา".encode()[:-1],
+        "loose_CONFLICT": b" \x0b",
+    }
     return {
         "snapshot_rows": snapshot_rows(),
-        "snapshot_files": [{"path": path, "content": content, "modified_at": at(1)} for path, content in contents.items()],
+        "snapshot_files": [{"path": path, "content": data, "modified_at": at(1)} for path, data in contents.items()],
         "payload_files": payload_files(),
         "fetch_responses": fetch_responses(),
         "targets": TARGETS,

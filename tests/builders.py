@@ -60,7 +60,8 @@ def target(priority: int, slug: str, query: str = "tea", **fields) -> dict:
 
 def alias_rows(*pairs: tuple) -> list[dict]:
     """Alias entries from (alias, canonical) or (alias, canonical, is_mine), in list order."""
-    return [dict(zip(("alias_order", "alias", "canonical", "is_mine"), (order, *pair))) for order, pair in enumerate(pairs)]
+    columns = ("alias", "canonical", "is_mine")
+    return [{"alias_order": order, **dict(zip(columns, pair))} for order, pair in enumerate(pairs)]
 
 
 def item(identifier: object, **fields) -> dict:
@@ -72,7 +73,8 @@ def body(*items: object) -> str:
 
 
 def page(on: int, slug: str, number: int, *items: object, platform: str = "shop") -> dict:
-    return {"file_name": f"{day(on)}-{platform}-{slug}-tea-p{number}.json.gz", "body": body(*items), "landed_at": at(on)}
+    name = f"{day(on)}-{platform}-{slug}-tea-p{number}.json.gz"
+    return {"file_name": name, "body": body(*items), "landed_at": at(on)}
 
 
 def response(on: int, text: str | None, collector: int = 1, **fields) -> dict:

@@ -10,7 +10,8 @@ BOTH_WAYS = pytest.mark.parametrize("max_pattern", [brands.MAX_PATTERN_ALIASES,
 
 
 def resolve(spark, aliases, cases, max_pattern):
-    listings = frame(spark, "brand_raw string, product_name string", [{"brand_raw": b, "product_name": t} for b, t in cases])
+    rows = [{"brand_raw": brand, "product_name": title} for brand, title in cases]
+    listings = frame(spark, "brand_raw string, product_name string", rows)
     table = brands.alias_table(frame(spark, "brand_aliases", alias_rows(*aliases)))
     resolved = brands.resolve_brands(listings, table, max_pattern=max_pattern).collect()
     assert len(resolved) == len(cases)
@@ -64,6 +65,6 @@ def test_title_search_equals_brute_force(spark, max_pattern):
 
 
 def test_targets_can_be_filtered_by_platform_and_text(spark):
-    listed = [target(1, "Green"), target(2, "black", "GREEN tea"), target(3, "green", platform="mall"), target(4, "red")]
+    listed = [target(1, "Green"), target(2, "dark", "GREEN tea"), target(3, "green", platform="mall"), target(4, "red")]
     chosen = targets.active_targets(frame(spark, "targets", listed), platform="SHOP", contains="gReen")
     assert sorted(row.priority for row in chosen.collect()) == [1, 2]

@@ -36,18 +36,21 @@ def raw(spark, *rows):
 def test_labels_at_their_thresholds(spark):
     rows = [listing(on, item, **move[on - 1]) for item, move in enumerate(MOVES) for on in (1, 2)]
     labelled = changes.label(history.latest_history(raw(spark, *rows))).collect()
-    assert {int(r.item_id): (r.status, r.promo_event) for r in labelled} == {i: move[2:] for i, move in enumerate(MOVES)}
+    labels = {int(row.item_id): (row.status, row.promo_event) for row in labelled}
+    assert labels == {item: move[2:] for item, move in enumerate(MOVES)}
 
 
 def test_a_returning_listing_is_compared_with_its_own_last_observation(spark):
     rows = raw(spark, listing(1, "a", 120), listing(2, "b"), listing(3, "b"), listing(4, "a", 90), listing(4, "b"))
     (change,) = changes.latest_changes(rows).collect()
-    assert (change.item_id, change.status, change.prev_date, change.promo_change_pct) == ("a", "price_drop", day(1), -25)
+    assert (change.item_id, change.status) == ("a", "price_drop")
+    assert (change.prev_date, change.promo_change_pct) == (day(1), -25)
 
 
 def test_a_platform_that_failed_to_collect_loses_no_listings(spark):
     rows = raw(spark, listing(1, "a"), listing(1, "b"), listing(1, "b", platform="mall"), listing(2, "a"))
-    assert [(r.platform, r.item_id, r.status) for r in changes.latest_changes(rows).collect()] == [("shop", "b", "gone")]
+    (change,) = changes.latest_changes(rows).collect()
+    assert (change.platform, change.item_id, change.status) == ("shop", "b", "gone")
     assert [(r.platform, r.listings_held_out) for r in changes.lapsed_platforms(rows).collect()] == [("mall", 1)]
 
 
@@ -69,7 +72,8 @@ def test_counts_are_taken_before_the_feed_is_capped(spark):
 def test_a_partial_history_equals_the_end_of_the_whole_one(spark, start):
     rows = raw(spark, *awkward.snapshot_rows())
     whole = history.build_history(rows).select(*HISTORY_COLUMNS)
-    assert_same_frames(history.history_since(rows, day(start)).select(*HISTORY_COLUMNS), whole[whole.date >= day(start)])
+    partial = history.history_since(rows, day(start)).select(*HISTORY_COLUMNS)
+    assert_same_frames(partial, whole.where(whole.date >= day(start)))
 
 
 def test_a_long_allow_list_keeps_the_same_platforms(spark):

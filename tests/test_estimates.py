@@ -102,7 +102,8 @@ def test_prices_are_predicted_better_than_by_the_median(spark, sample_dir):
 
     assert len(predicted) == len(priced) - len(training)
     error = statistics.mean(abs(math.log(row.expected_price / row.promo_price)) for row in predicted)
-    assert error <= 0.8 * statistics.mean(abs(math.log(statistics.median(training) / row.promo_price)) for row in predicted)
+    guess = statistics.median(training)
+    assert error <= 0.8 * statistics.mean(abs(math.log(guess / row.promo_price)) for row in predicted)
 
 
 def states(spark, rows):
@@ -128,7 +129,8 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain, star, ring, pair = groups
     edges = [*zip(chain, chain[1:]), *((star[7], leaf) for leaf in star), *zip(ring, [*ring[1:], ring[0]]), tuple(pair)]
     found = defaultdict(list)
-    for node, component in connected_components(frame(spark, "a int, b int", [{"a": a, "b": b} for a, b in edges])).collect():
+    graph = frame(spark, "a int, b int", [{"a": a, "b": b} for a, b in edges])
+    for node, component in connected_components(graph).collect():
         found[component].append(node)
     assert sorted(map(sorted, found.values())) == list(map(list, groups))
 
@@ -149,13 +151,15 @@ def test_rewordings_of_a_product_match_and_other_packs_do_not(spark):
     chance, rows, truth = random.Random(9), [], set()
     sizes = [["500g", "500 G", "0.5 kg"], ["500ml", "0.5 l", "５００ｍｌ"], ["50g", "50 g", "50กรัม"]]
     packs = [["", "", ""], ["x3", "pack of 3", "(3 pcs)"]]
+    sellers = [("LEAFY", "Leafy"), ("", "[Sale] ลีฟฟี่ของแท้"), ("Leafy", "fragrant")]
     for words in (["jasmine", "tea", "ชามะลิ"], ["smoked", "tea", "ชาดำ"], ["jasmine", "soap", "สบู่"]):
         for size in sizes:
             for pack in packs:
                 offers = []
-                for n, (brand, lead) in enumerate([("LEAFY", "Leafy"), ("", "[Sale] ลีฟฟี่ของแท้"), ("Leafy", "fragrant")]):
+                for n, (brand, lead) in enumerate(sellers):
                     title = " ".join([lead, *chance.sample(words, k=3), size[n], pack[n]])
-                    offers.append(listing(1, len(rows) + n, 10 + n, product_name=title, brand_raw=brand, platform=f"p{n}"))
+                    shown = {"product_name": title, "brand_raw": brand, "platform": f"p{n}"}
+                    offers.append(listing(1, len(rows) + n, 10 + n, **shown))
                 rival = {**offers[2], "item_id": f"rival{len(rows)}", "brand_raw": "Other"}
                 rows += [*offers, rival]
                 truth |= {frozenset(offer["item_id"] for offer in offers), frozenset([rival["item_id"]])}

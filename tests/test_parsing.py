@@ -64,7 +64,7 @@ CASES = {
         "NaN": None,
     },
     parsing.count: {"(1,234)": 1234, "1.2K": 1, "-3": 3, "๑๒": 12, "a, 007": 7, "none": None, "9" * 19: None},
-    parsing.flag: {"Y": True, "TRUE": True, "1": True, "\x1f yes\t": True, "0": False, "2": False, "": False, None: False},
+    parsing.flag: dict.fromkeys(["Y", "TRUE", "1", "\x1f yes\t"], True) | dict.fromkeys(["0", "2", "", None], False),
     parsing.number: {" 1.5 ": 1.5, "-2e3": -2000.0, "1,480.00": None, "nan": None, "7d": None, "1e999": None},
     parsing.whole_number: {"340.0": 340, "1e3": 1000, "0": 0, "-4": -4, "3.5": None, "1e30": None},
     parsing.iso_date: {" 2024-02-29 ": date(2024, 2, 29), "2025-02-29": None, "2025-4-1": None, "2025-04-01T08": None},
@@ -73,7 +73,7 @@ CASES = {
         "2025-04-01 08:30:00": None,
         "2025-04-01T25:00:00": None,
     },
-    has_text: {"a": True, " 0": True, "　\x1c\n": False, "": False, None: False},
+    has_text: {"a": True, " 0": True, "\u3000\x1c\n": False, "": False, None: False},
     titles.unit_size: {"tea 500g": 500.0, "0.5 kg": 500.0, "1,000 ml": 1000.0, "30gx2": 30.0, "2 gifts": None},
     titles.unit: {"1 l": "ml", "ชา 50กรัม": "g", "tea": None},
     titles.pack_count: {"50g x3": 3, "30gx2": 2, "6 x 250ml": 6, "pack of 12": 12, "(4 pcs)": 4, "max 9": 1, "x0": 1},
@@ -93,7 +93,7 @@ def test_known_values(spark, function):
 def test_cleaning_agrees_with_python_and_is_idempotent(spark):
     chance = random.Random(1)
     alphabet = [chr(code) for code in range(0x3400) if unicodedata.category(chr(code)) != "Cn"]
-    alphabet += list(" \t\n\x1f\x85\xa0 Ａｂ１ำ🌿é") * 300
+    alphabet += list(" \t\n\x1f\x85\xa0\u2028Ａｂ１ำ🌿é") * 300
     texts = {"".join(chance.choices(alphabet, k=chance.randrange(30))) for _ in range(2000)}
     expected = {text: " ".join(unicodedata.normalize("NFKC", text).split()) for text in texts} | {None: ""}
     assert evaluate(spark, clean, expected) == expected
@@ -101,7 +101,13 @@ def test_cleaning_agrees_with_python_and_is_idempotent(spark):
 
 
 def test_list_price_is_never_below_selling_price(spark):
-    cases = {(80, 100): (100, 20), (80, None): (80, 0), (80, 60): (80, 0), (None, 100): (100, 0), (None, None): (None, 0)}
+    cases = {
+        (80, 100): (100, 20),
+        (80, None): (80, 0),
+        (80, 60): (80, 0),
+        (None, 100): (100, 0),
+        (None, None): (None, 0),
+    }
     prices = frame(spark, "price double, original_price double", [{"price": a, "original_price": b} for a, b in cases])
     reconciled = sightings.reconcile_prices(prices).collect()
     assert {(r.price, r.original_price): (r.retail_price, r.discount_pct) for r in reconciled} == cases
@@ -123,7 +129,8 @@ def test_numbers_keep_their_spelling(spark):
 def test_only_wholly_valid_json_counts(spark):
     objects = ["{}", ' {"a": 1, "a": 2}\n', '{"a": "' + "x\\n" * 100_000 + '", "b": 1.5}']
     other_values = ["null", "[1.5]", '"{}"', "3.5", "true"]
-    invalid = ["", " ", "{'a': 1}", '{"a": NaN}', '{"a": 01.5}', "{1.5: 2}", "{} x", "{},{}", "{}]", '{"a": "\t"}', None]
+    invalid = [None, "", " ", "{'a': 1}", '{"a": NaN}', '{"a": 01.5}', '{"a": "\t"}', "{1.5: 2}"]
+    invalid += ["{} x", "{},{}", "{}]"]
     parsed = pages.parse_pages(bodies(spark, *objects, *other_values, *invalid)).collect()
     assert {row.body for row in parsed if row.is_object} == set(objects)
     assert {row.body for row in parsed if not row.is_json} == set(invalid)

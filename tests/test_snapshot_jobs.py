@@ -106,7 +106,8 @@ def test_only_good_runs_get_a_snapshot(spark, store, lists):
         (4, "rejected", 1),
         (5, "written", 0),
     ]
-    assert held(store, "collector_id", "item_id", "subcategory", "promo_price", "query_bucket", table="run_snapshots") == [
+    shown = ["collector_id", "item_id", "subcategory", "promo_price", "query_bucket"]
+    assert held(store, *shown, table="run_snapshots") == [
         (1, "a", "Black", 80, ["black|tea", "retired|tea"]),
         (1, "b", "", 80, ["retired|tea"]),
         (5, "c", "Green", 80, ["green|tea"]),
@@ -121,7 +122,8 @@ def test_merging_in_any_order_equals_a_rebuild(spark, store):
         history.backfill(store, frame(spark, "snapshot_rows", delivery))
 
     everything = frame(spark, "snapshot_rows", rows)
-    assert_same_frames(store.read("history").select(*HISTORY_COLUMNS), build_history(everything).select(*HISTORY_COLUMNS))
+    rebuilt = build_history(everything)
+    assert_same_frames(store.read("history").select(*HISTORY_COLUMNS), rebuilt.select(*HISTORY_COLUMNS))
     before = store.locations("history")
     assert history.backfill(store, everything).isEmpty()
     assert store.locations("history") == before
@@ -132,5 +134,6 @@ def test_a_late_row_rewrites_only_its_date_and_its_successor(spark, store):
     history.rebuild_history(store, frame(spark, "snapshot_rows", rows), allow_list(spark, []))
     before = store.locations("history")
     changed = history.backfill(store, frame(spark, "snapshot_rows", [listing(2, "a", 50)])).collect()
-    assert {(row.date, row.action, row.prev_promo) for row in changed} == {(day(2), "inserted", 100), (day(4), "recomputed", 50)}
+    actions = {row.date: (row.action, row.prev_promo) for row in changed}
+    assert actions == {day(2): ("inserted", 100), day(4): ("recomputed", 50)}
     assert [old == new for old, new in zip(before, store.locations("history"))] == [True, False, True, False, True]

@@ -5,7 +5,8 @@ from tests.builders import frame
 
 
 def table(spark, *rows):
-    return frame(spark, "shelf string, item int, price int", [dict(zip(("shelf", "item", "price"), row)) for row in rows])
+    records = [{"shelf": shelf, "item": item, "price": price} for shelf, item, price in rows]
+    return frame(spark, "shelf string, item int, price int", records)
 
 
 def stored(store, name="prices"):
@@ -54,11 +55,12 @@ def test_partition_values_survive_and_can_be_cleared(spark, store):
 def test_an_upsert_rewrites_only_its_partitions(spark, store):
     with store.commit() as draft:
         draft.upsert("prices", table(spark, ("a", 1, 10), ("a", 2, 10), ("b", 3, 10)), ["shelf", "item"], ["shelf"])
-    untouched = store.locations("prices", [("b",)])
+    replaced, untouched = (store.locations("prices", [(shelf,)]) for shelf in "ab")
     with store.commit() as draft:
         draft.upsert("prices", table(spark, ("a", 2, 20), ("c", 4, 20)), ["shelf", "item"], ["shelf"])
     assert stored(store) == [("a", 1, 10), ("a", 2, 20), ("b", 3, 10), ("c", 4, 20)]
     assert store.locations("prices", [("b",)]) == untouched
+    assert store.superseded() == replaced
 
 
 @pytest.mark.parametrize("partition_by", [[], ["shelf"]])

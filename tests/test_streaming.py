@@ -57,7 +57,8 @@ def test_a_stream_ends_like_the_batch_query(spark, awkward_dir, tmp_path, table)
     catch_up(Store(spark, root))
 
     columns = run_sql(sql.statement(statement), awkward_dir).column_names
-    assert_matches_sql(join_lists(Store(spark, root).read(table)).select(*columns), sql.statement(statement), awkward_dir)
+    stored = join_lists(Store(spark, root).read(table))
+    assert_matches_sql(stored.select(*columns), sql.statement(statement), awkward_dir)
 
 
 def test_a_late_row_withdraws_an_alert(spark, store, tmp_path):

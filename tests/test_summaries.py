@@ -70,16 +70,16 @@ def test_rows_are_numbered_across_partitions(spark, many_partitions):
     order = ["shelf", F.desc("score"), "id"]
     groups = {"overall": [], "on_shelf": ["shelf"]}
     expected = rows.withColumns(
-        {name: F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("bigint") for name, by in groups.items()}
+        {name: F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("long") for name, by in groups.items()}
     )
     assert_same_frames(number_rows(rows, order, groups), expected)
 
 
 def test_a_result_is_pinned_only_if_it_is_small(spark):
     rows = spark.range(10)
-    assert pin_small(rows, max_rows=9) is rows
-    assert pin_small(rows, max_rows=10).isLocal()
-    assert_same_frames(pin_small(rows), rows)
+    for max_rows in (9, 10):
+        assert pin_small(rows, max_rows).isLocal() == (max_rows == 10)
+        assert_same_frames(pin_small(rows, max_rows), rows)
 
 
 def test_blank_brands_count_towards_the_whole_and_adverts_do_not(spark):
@@ -91,9 +91,10 @@ def test_blank_brands_count_towards_the_whole_and_adverts_do_not(spark):
 
 
 def test_a_counter_reset_shows_in_the_delta_but_not_in_revenue(spark):
-    rows = [listing(1, "a", units_sold=100, is_sponsored=True), listing(2, "a", units_sold=40), listing(3, "a", units_sold=43)]
+    rows = [listing(on, "a", units_sold=sold, is_sponsored=on == 1) for on, sold in enumerate([100, 40, 43], start=1)]
     daily = rollups.rollup(history_of(spark, rows), "seller_name").collect()
-    assert {row.date: (row.units_sold_delta, row.revenue_proxy) for row in daily} == {day(2): (-60, 0), day(3): (3, 300)}
+    figures = {row.date: (row.units_sold_delta, row.revenue_proxy) for row in daily}
+    assert figures == {day(2): (-60, 0), day(3): (3, 300)}
 
 
 def test_histogram_of_equal_prices_is_one_unit_wide(spark):
@@ -117,5 +118,6 @@ def test_search_takes_its_text_literally_and_sorts_as_asked(spark):
     titles = ["100% Tea", "100 g tea", "Also 100% TEA", "100% tea, other brand"]
     brands = ["Leafy", "Leafy", "Leafy", "Other"]
     rows = [listing(1, n, product_name=titles[n], brand_name=brands[n], review_count=n) for n in range(4)]
-    found = serving.search_listings(history_of(spark, rows), "\t0% t ", "Leafy", sort_by="review_count", descending=True)
+    latest = history_of(spark, rows)
+    found = serving.search_listings(latest, "\t0% t ", "Leafy", sort_by="review_count", descending=True)
     assert {row.rank: row.item_id for row in found.collect()} == {1: "2", 2: "0"}
