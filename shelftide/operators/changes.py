@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftide.functions.labels import price_status, promo_event
+from shelftide.functions.numbers import percent
 from shelftide.operators.calendar import consecutive_collections, platform_days, recent_dates
 from shelftide.operators.history import build_history, by_listing, history_since
 from shelftide.operators.ranking import top
@@ -151,6 +152,17 @@ def price_alerts(history: DataFrame, cut_pct: float = 10.0) -> DataFrame:
     )
 
 
+def variant_switch_share(history: DataFrame) -> DataFrame:
+    """Per snapshot with price moves: how many of them were only another pack size coming on show."""
+    totals = status_totals(history).withColumn("apparent_moves", F.expr("price_drops + price_rises + variant_switches"))
+    return totals.where("apparent_moves > 0").select(
+        *SNAPSHOT,
+        "apparent_moves",
+        "variant_switches",
+        percent("variant_switches", "apparent_moves").alias("switch_pct"),
+    )
+
+
 def status_totals(history: DataFrame) -> DataFrame:
     """Per snapshot: its size, its number of each main status and the net units sold since before."""
     return (

@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftide.functions import json_text, parsing
+from shelftide.operators.calendar import platform_days
+from shelftide.operators.ranking import first_per
 from shelftide.operators.targets import parse_page_names
 from shelftide.schema import SNAPSHOT
-from shelftide.session import checkpoint
+from shelftide.session import checkpoint, pin_small
 
 # The columns of a raw sighting and the item fields that they come from.
 ITEM_FIELDS = {
@@ -85,7 +87,7 @@ def raw_sightings(pages: DataFrame, keep: Sequence[str] = ("file_name",), reshap
     return items.select(*keep, "pos", *fields, *extra)
 
 
-def page_log(files: DataFrame) -> DataFrame:
+def page_log(files: DataFrame, keep: Sequence[str] = ("file_name",)) -> DataFrame:
     """Per archived page: its item count, what the platform said about it and whether it was the last."""
 
     def reported(field: str) -> Column:
@@ -94,8 +96,8 @@ def page_log(files: DataFrame) -> DataFrame:
     def on_objects(value: Column, default: int) -> Column:
         return F.when(F.col("is_object"), F.coalesce(F.nullifzero(value), F.lit(default)))
 
-    pages = parse_pages(files).select(
-        "file_name",
+    pages = parse_pages(files.select(*keep, "body")).select(
+        *keep,
         F.zeroifnull(F.array_size("items")).alias("items"),
         reported("totalResults").alias("total_results"),
         on_objects(reported("pageSize"), DEFAULT_PAGE_SIZE).alias("page_size"),
@@ -112,6 +114,36 @@ def page_log(files: DataFrame) -> DataFrame:
     return pages.withColumns({"note": note, "is_last_page": F.expr("items < page_size")}).drop("is_object", "error")
 
 
+def sweep_coverage(files: DataFrame, active: DataFrame) -> DataFrame:
+    """Whether each target was swept to its end, on every day on which its platform archived any page.
+
+    The listings on a missing page look as if they had left. A sweep owes its planned pages, or those up
+    to the first short one. `status` is 'complete', 'cut_short', or 'not_swept' without any page.
+    """
+    named = parse_page_names(files).dropna(subset="date").withColumnRenamed("page", "number")
+    sweep = [*SNAPSHOT, "file_token"]
+    listed = first_per(active, ["platform", "file_token"], ["priority"]).withColumnRenamed("platform", "_platform")
+    days = pin_small(platform_days(named)).withColumn("_platform", F.lower("platform"))
+    planned = listed.join(days, "_platform").selectExpr(*sweep, "priority", "bucket", "pages AS planned_pages")
+
+    # A number that lies beyond the first short page doesn't make up for a missing one before it.
+    archived = page_log(named, [*sweep, "number"]).select(*sweep, "number", "is_last_page").distinct()
+    first_short = F.min(F.expr("IF(is_last_page, number, NULL)")).over(Window.partitionBy(*sweep))
+    return (
+        planned.join(archived.withColumn("first_short", first_short), sweep, "left")
+        .withColumn("owed_pages", F.least("planned_pages", "first_short"))
+        .groupBy(*SNAPSHOT, "priority", "bucket", "planned_pages", "owed_pages")
+        .agg(
+            F.expr("count(DISTINCT IF(is_last_page IS NULL OR number > owed_pages, NULL, number)) AS readable_pages"),
+            F.count("number").alias("any_pages"),
+        )
+        .selectExpr(
+            "* EXCEPT (any_pages)",
+            "IF(any_pages = 0, 'not_swept', IF(readable_pages >= owed_pages, 'complete', 'cut_short')) AS status",
+        )
+    )
+
+
 def field_drift(files: DataFrame) -> DataFrame:
     """How many items carry each field, per date and platform, to spot a platform reshaping its pages.
 

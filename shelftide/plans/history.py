@@ -65,6 +65,11 @@ def variant_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.history(spark, data_dir).select(*OBSERVATION, "prev_sku_id", "sku_id", "variant_changed")
 
 
+def variant_switch_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each day's apparent price movement is no repricing at all."""
+    return changes.variant_switch_share(inputs.history(spark, data_dir))
+
+
 def price_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observation's status, which tells repricings from pack-size switches."""
     labelled = changes.label(inputs.history(spark, data_dir))

@@ -41,6 +41,11 @@ def page_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.page_log(inputs.archive(spark, data_dir))
 
 
+def sweep_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which targets were swept to their end each day; a missing page makes its listings look gone."""
+    return pages.sweep_coverage(inputs.archive(spark, data_dir), active_targets(spark, data_dir))
+
+
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item fields that each day's pages carry, and the days on which that changed."""
     return pages.field_drift(inputs.archive(spark, data_dir))

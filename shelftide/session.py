@@ -22,6 +22,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
             "spark.sql.codegen.hugeMethodLimit": "8000",
             # A daily run or a stream's batch generates more classes than the default cache keeps.
             "spark.sql.codegen.cache.maxEntries": "2000",
+            # With isolation, each stream's cloned session has a class loader of its own and compiles them again.
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
         }

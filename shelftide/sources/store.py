@@ -142,16 +142,17 @@ class Draft(Store):
         partition_by: Sequence[str] = (),
         replaced: DataFrame | None = None,
     ) -> None:
-        """Put `rows` in place of the stored rows with the same keys, or with the keys in `replaced`.
+        """Put `rows` in place of the stored rows with the same keys.
 
-        Only the partitions of those keys are rewritten, so a key must determine its partition. The keys
-        are read more than once; checkpoint a costly DataFrame first.
+        Where a key has many rows or may have none, list each key once in `replaced`. Only the keys'
+        partitions are rewritten, so a key must determine its partition. The keys are read more than
+        once; checkpoint a costly DataFrame first.
         """
         replaced = rows if replaced is None else replaced
         touched = {()}
         if name in self:
             touched = partitions_of(replaced, partition_by) if partition_by else touched
-            others = self.read(name, touched).join(replaced.select(*key).distinct(), list(key), "left_anti")
+            others = self.read(name, touched).join(replaced.select(*key), list(key), "left_anti")
             rows = rows.unionByName(others)
         self.replace_partitions(name, rows, partition_by, clear=touched)
 
@@ -172,4 +173,6 @@ class Draft(Store):
 
 def _clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Few files per partition, while adaptive execution still splits a large partition among tasks."""
-    return rows.hint("rebalance", *partition_by) if partition_by else rows
+    if partition_by:
+        return rows.hint("rebalance", *partition_by)
+    return rows.coalesce(1) if rows.isLocal() else rows

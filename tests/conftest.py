@@ -1,4 +1,6 @@
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -48,6 +50,25 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def side_by_side(request):
+    """Run all selected cases of a parametrised test in threads; each case then waits for its own outcome.
+
+    On small inputs Spark mostly waits for itself, so several cases take little longer than one.
+    """
+    started = {}
+
+    def outcome(test: pytest.Function, check: Callable) -> None:
+        for case in request.session.items:
+            if case.function is test.function and case not in started:
+                started[case] = pool.submit(check, **case.callspec.params)
+        started[test].result()
+
+    with ThreadPoolExecutor(4) as pool:
+        yield outcome
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))

@@ -2,6 +2,7 @@
 
 import random
 from contextlib import contextmanager
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -38,10 +39,9 @@ class StopsAfterCommit(Store):
         raise OSError("stopped")
 
 
-@pytest.mark.parametrize("table", STREAMS)
-def test_a_stream_ends_like_the_batch_query(spark, awkward_dir, tmp_path, table):
+def check_stream(spark, awkward_dir, folder, table):
     follow, source, static, statement = STREAMS[table]
-    landing, root = tmp_path / "landing", str(tmp_path / "store")
+    landing, root = folder / table / "landing", str(folder / table / "store")
     rows = awkward.tables()[source]
     random.Random(8).shuffle(rows)
 
@@ -61,6 +61,11 @@ def test_a_stream_ends_like_the_batch_query(spark, awkward_dir, tmp_path, table)
     assert_matches_sql(stored.select(*columns), sql.statement(statement), awkward_dir)
 
 
+@pytest.mark.parametrize("table", STREAMS)
+def test_a_stream_ends_like_the_batch_query(spark, awkward_dir, tmp_path, side_by_side, request, table):
+    side_by_side(request.node, partial(check_stream, spark, awkward_dir, tmp_path))
+
+
 def test_a_late_row_withdraws_an_alert(spark, store, tmp_path):
     def alerts_after(*rows):
         land(tmp_path / "landing", "snapshot_rows", list(rows))
