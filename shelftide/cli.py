@@ -166,13 +166,16 @@ class Run:
         self._emit(all_queries()[self.options.name](self.spark, self.options.tables, **dict(self.options.set)))
 
     def show(self) -> None:
-        """Read a table of a store, or list what the store holds."""
+        """Read a table of a store, locate its report or export, or list what it holds."""
+        store, name = self._store(), self.options.table
         if self.options.superseded:
-            print(*self._store().superseded(), sep="\n")
-        elif self.options.table:
-            self._emit(self._store().read(self.options.table))
+            print(*store.superseded(), sep="\n")
+        elif name is None:
+            print(*store, sep="\n")
+        elif store.is_table(name):
+            self._emit(store.read(name))
         else:
-            print(*self._store(), sep="\n")
+            print(*store.locations(name))
 
 
 def _parameter(text: str) -> tuple[str, object]:

@@ -16,6 +16,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
+from shelftide.errors import NoDataError
 from shelftide.session import fresh_folder
 from shelftide.sources.filesystem import FileSystem
 
@@ -55,9 +56,13 @@ class Store:
     def __iter__(self) -> Iterator[str]:
         return iter(sorted(self._entries))
 
+    def is_table(self, name: str) -> bool:
+        """False for a folder of other files, such as the report."""
+        return "schema" in self._entry(name)
+
     def locations(self, name: str, only: Iterable[Partition] | None = None) -> list[str]:
         """The folders that hold a table, or just some of its partitions."""
-        folders = self._entries[name]["folders"]
+        folders = self._entry(name)["folders"]
         wanted = None if only is None else set(only)
         return [f"{self.root}/{name}/{folder}" for folder in folders if wanted is None or _partition(folder) in wanted]
 
@@ -70,12 +75,9 @@ class Store:
         )
         return sorted(set(on_disk).difference(*map(self.locations, self)))
 
-    def _folders(self, name: str, version: str, partition_by: Sequence[str]) -> list[str]:
-        return self.files.glob(f"{self.root}/{name}", "/".join([version, *(f"{column}=*" for column in partition_by)]))
-
     def read(self, name: str, only: Iterable[Partition] | None = None) -> DataFrame:
         """Read a table, or just some of its partitions."""
-        entry = self._entries[name]
+        entry = self._entry(name)
         schema = StructType.fromJson(entry["schema"])
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
         rows = reader.parquet(*self.locations(name, only)).to(schema)
@@ -99,6 +101,14 @@ class Store:
         self._number, self._entries = number, draft._entries
         log.info("published commit %d of %s", number, self.root)
 
+    def _entry(self, name: str) -> dict:
+        if name not in self:
+            raise NoDataError(f"{self.root} holds no {name}")
+        return self._entries[name]
+
+    def _folders(self, name: str, version: str, partition_by: Sequence[str]) -> list[str]:
+        return self.files.glob(f"{self.root}/{name}", "/".join([version, *(f"{column}=*" for column in partition_by)]))
+
 
 class Draft(Store):
     """A store with changes that only the running job can read so far."""
