@@ -15,7 +15,7 @@ from shelftide.functions.text import has_text
 from shelftide.operators.calendar import latest_date
 from shelftide.operators.ranking import first_per
 from shelftide.operators.snapshots import VERSION, conform, deduplicate, newest_first, observations, union_snapshots
-from shelftide.schema import BY_ITEM, LISTING, OBSERVATION
+from shelftide.schema import BY_ITEM, COMPARISON_COLUMNS, LISTING, OBSERVATION
 
 # All that a row needs to know about its predecessor, and the column that each value comes from.
 PREVIOUS = {
@@ -28,6 +28,9 @@ PREVIOUS = {
 }
 BASELINE_COLUMNS = [*LISTING, *PREVIOUS.values(), *VERSION]
 
+# Everything that `compare` adds.
+COMPARED = [*COMPARISON_COLUMNS, "prev_units_sold"]
+
 
 def by_listing() -> WindowSpec:
     """A listing's observations from its first to its last."""
@@ -77,25 +80,25 @@ def latest_history(rows: DataFrame) -> DataFrame:
     return history_since(rows, latest_date(rows))
 
 
-def merge_observations(stored: DataFrame, stored_baselines: DataFrame, incoming: DataFrame, start: date) -> DataFrame:
+def find_revisions(stored: DataFrame, stored_baselines: DataFrame, incoming: DataFrame, start: date) -> DataFrame:
     """The history rows that change when `incoming` observations, none before `start`, join `stored`.
 
-    `action` is 'inserted' for a new listing and day, 'replaced' where the incoming row wins and
-    'recomputed' where only the predecessor changed. A row that is already stored changes nothing.
+    Each has its new comparison and an `action`: 'inserted' for a new listing and day, 'replaced' where
+    the incoming row wins and 'recomputed' where only the predecessor changed. A row that is already
+    stored changes nothing.
 
-    No stored date before `start` is read. A listing's last row before it is either quoted in the
-    previous values of its next stored row or, if it has none, still in `stored_baselines`.
+    No text is read, and no stored date before `start`. A listing's last row before that is either quoted
+    in the previous values of its next stored row or, if it has none, still in `stored_baselines`.
     """
-    listings = incoming.select(*LISTING).distinct()
-    recent = stored.where(F.col("date") >= start).join(listings, LISTING, "left_semi")
+    recent = stored.where(F.col("date") >= start)
     quoted = recent.where(F.col("prev_date") < start).select(
         *LISTING, *[F.col(name).alias(source) for name, source in PREVIOUS.items()]
     )
-    known = union_snapshots(recent.select(*incoming.columns), quoted, stored_baselines.where(F.col("date") < start))
-    candidates = known.withColumn("_incoming", F.lit(False)).unionByName(incoming.withColumn("_incoming", F.lit(True)))
+    known = union_snapshots(recent.select(*BASELINE_COLUMNS), quoted, stored_baselines.where(F.col("date") < start))
+    candidates = union_snapshots(known, incoming.selectExpr(*BASELINE_COLUMNS, "true AS _incoming"))
 
     # At most two candidates per listing and day, so one shuffle by listing can serve both windows.
-    contest = Window.partitionBy(*BY_ITEM, "date").orderBy(*newest_first(*VERSION), "_incoming")
+    contest = Window.partitionBy(*BY_ITEM, "date").orderBy(*newest_first(*VERSION), F.asc_nulls_first("_incoming"))
     winners = (
         candidates.repartition(*BY_ITEM)
         .withColumns({"_place": F.row_number().over(contest), "_rival": F.lead("date").over(contest)})
@@ -106,5 +109,16 @@ def merge_observations(stored: DataFrame, stored_baselines: DataFrame, incoming:
         .when(F.col("_incoming"), "replaced")
         .when(F.lag("_incoming").over(by_listing()), "recomputed")
     )
-    changed = compare(winners.withColumn("action", action)).where("action IS NOT NULL")
-    return changed.select(*OBSERVATION, *[name for name in stored.columns if name not in OBSERVATION], "action")
+    revised = compare(winners.withColumn("action", action)).where("action IS NOT NULL")
+    return revised.select(*OBSERVATION, "action", "promo_price", *COMPARED)
+
+
+def apply_revisions(stored: DataFrame, incoming: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The `stored` history rows of the revised dates, as they are after `find_revisions`."""
+    updates = revisions.select(*OBSERVATION, "action", F.struct(*COMPARED).alias("_revised"))
+    candidates = union_snapshots(stored, incoming.withColumn("_incoming", F.lit(True)))
+    survivors = candidates.join(updates, OBSERVATION, "left").where(
+        "(_incoming IS TRUE) = ((action IN ('inserted', 'replaced')) IS TRUE)"
+    )
+    comparisons = {name: F.expr(f"IF(action IS NULL, {name}, _revised.{name})") for name in COMPARED}
+    return survivors.withColumns(comparisons).select(*stored.columns)
