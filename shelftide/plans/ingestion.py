@@ -11,23 +11,22 @@ from shelftide.operators.snapshots import join_lists
 from shelftide.plans import inputs
 from shelftide.schema import OBSERVATION, RUN, SNAPSHOT, SNAPSHOT_COLUMNS
 from shelftide.sources.store import Store
-from shelftide.sources.tables import read_table
 
 
 def _lists(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "targets"), read_table(spark, data_dir, "brand_aliases")
+    return inputs.target_list(spark, data_dir), inputs.alias_list(spark, data_dir)
 
 
 def active_targets(
     spark: SparkSession, data_dir: str, platform: str | None = None, contains: str | None = None
 ) -> DataFrame:
     """The shelves and keywords that are swept, optionally of one platform or containing some text."""
-    return targets.active_targets(read_table(spark, data_dir, "targets"), platform, contains)
+    return targets.active_targets(inputs.target_list(spark, data_dir), platform, contains)
 
 
 def payload_target_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each archived page's name says about it, and the target that it belongs to."""
-    matched = targets.match_pages(read_table(spark, data_dir, "payload_files"), active_targets(spark, data_dir))
+    matched = inputs.matched_archive(spark, data_dir)
     return matched.select("file_name", "status", *SNAPSHOT, "page", "priority", "category", "subcategory", "bucket")
 
 

@@ -8,6 +8,8 @@ from shelftide.operators import brands, pages, scope, targets
 from shelftide.operators.calendar import on_latest_date
 from shelftide.operators.history import build_history
 from shelftide.operators.snapshots import observations
+from shelftide.sources import folders
+from shelftide.sources.filesystem import FileSystem
 from shelftide.sources.tables import read_documents, read_table
 
 # Queries never read the clock, so that they are reproducible. The command line passes today's date.
@@ -47,19 +49,47 @@ def history(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_history(scoped_rows(spark, data_dir))
 
 
-def aliases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned alias table."""
-    return brands.alias_table(read_table(spark, data_dir, "brand_aliases"))
+def _has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return FileSystem(spark, data_dir).exists(f"{data_dir}/{name}.parquet")
+
+
+def target_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hand-edited targets, from their table or else from `targets.csv`."""
+    if _has_table(spark, data_dir, "targets"):
+        return read_table(spark, data_dir, "targets")
+    return folders.read_targets_csv(spark, f"{data_dir}/targets.csv")
+
+
+def alias_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hand-edited brand aliases, from their table or else from `brand_aliases.csv`."""
+    if _has_table(spark, data_dir, "brand_aliases"):
+        return read_table(spark, data_dir, "brand_aliases")
+    return folders.read_aliases_csv(spark, f"{data_dir}/brand_aliases.csv")
 
 
 def archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived result pages."""
-    return read_documents(spark, data_dir, "payload_files")
+    """The archived result pages, from their table or else from the gzip files in `payload_files/`."""
+    if _has_table(spark, data_dir, "payload_files"):
+        return read_documents(spark, data_dir, "payload_files")
+    return folders.read_page_archive(spark, f"{data_dir}/payload_files")
+
+
+def data_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files of the CSV data folders, from their table or else from the folders in `snapshot_files/`."""
+    if _has_table(spark, data_dir, "snapshot_files"):
+        return read_documents(spark, data_dir, "snapshot_files")
+    root = f"{data_dir}/snapshot_files"
+    return folders.read_data_folders(spark, [f"{root}/{name}" for name in FileSystem(spark, root).subfolders(root)])
+
+
+def aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned alias table."""
+    return brands.alias_table(alias_list(spark, data_dir))
 
 
 def matched_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived result pages with their targets."""
-    return targets.match_pages(archive(spark, data_dir), targets.active_targets(read_table(spark, data_dir, "targets")))
+    return targets.match_pages(archive(spark, data_dir), targets.active_targets(target_list(spark, data_dir)))
 
 
 def raw_sightings(spark: SparkSession, data_dir: str) -> DataFrame:

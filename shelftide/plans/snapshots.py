@@ -10,7 +10,6 @@ from shelftide.plans import inputs
 from shelftide.schema import OBSERVATION, SNAPSHOT, SNAPSHOT_COLUMNS
 from shelftide.session import pin_small
 from shelftide.sources.store import Store
-from shelftide.sources.tables import read_documents, read_table
 
 
 def dedupe_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,18 +65,18 @@ def snapshot_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blank, cut-off and sync-conflict files in the data folders."""
-    return csv_files.audit(read_table(spark, data_dir, "snapshot_files"))
+    return csv_files.audit(inputs.data_folders(spark, data_dir))
 
 
 def snapshot_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The snapshot CSV files, whatever their layout, as one typed table. What is set aside goes to the store."""
     with Store(spark, out_dir).commit() as draft:
-        return csv_folders.load_snapshots(draft, read_documents(spark, data_dir, "snapshot_files"))
+        return csv_folders.load_snapshots(draft, inputs.data_folders(spark, data_dir))
 
 
 def union_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collected rows and the CSV records in one table. `src_seq`, or `path` and `record_no`, trace each row."""
-    files = csv_files.sound_snapshots(read_documents(spark, data_dir, "snapshot_files"))
+    files = csv_files.sound_snapshots(inputs.data_folders(spark, data_dir))
     records = csv_files.typed_records(csv_files.text_records(files)).dropna(subset="date")
     combined = snapshots.union_snapshots(snapshots.conform(inputs.raw_rows(spark, data_dir)), records)
     return combined.select(*SNAPSHOT_COLUMNS, "src_seq", "path", "record_no")
@@ -86,6 +85,5 @@ def union_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_folder_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Process the sound CSV data folders and return the published change log."""
     store = Store(spark, out_dir)
-    files = read_documents(spark, data_dir, "snapshot_files")
-    csv_folders.refresh_from_folders(store, files, inputs.allow_list(spark, data_dir))
+    csv_folders.refresh_from_folders(store, inputs.data_folders(spark, data_dir), inputs.allow_list(spark, data_dir))
     return store.read("price_changes")

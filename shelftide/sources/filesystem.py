@@ -12,10 +12,17 @@ class FileSystem:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
     def size(self, path: str) -> int:
         """The length in bytes of a file that `DataFrame.inputFiles` listed."""
         return self._fs.getFileStatus(self._path(unquote(path))).getLen()
 
+    def subfolders(self, folder: str) -> list[str]:
+        """The names of the folders directly below `folder`."""
+        return [entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)) if entry.isDirectory()]
+
     def glob(self, folder: str, pattern: str) -> list[str]:
         """The sorted paths below `folder` that match `pattern`, relative to the folder."""
         depth = pattern.count("/") + 1

@@ -88,7 +88,7 @@ def read_data_folders(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
             yield pa.RecordBatch.from_pylist([{**row, "modified_at": file["modified_at"]}])
 
     return (
-        spark.createDataFrame(pa.table({"label": labels, "uri": uris}))
+        spark.createDataFrame(pa.table({"label": labels, "uri": uris}), "label string, uri string")
         .mapInArrow(list_files, "label string, uri string, inside string, modified_at timestamp_ntz")
         .repartition(spark.sparkContext.defaultParallelism, "uri", "inside")
         .mapInArrow(read_files, SCHEMAS["snapshot_files"])

@@ -40,14 +40,15 @@ def follow_pages(
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         pages = targets.match_pages(batch, active)
-        touched = partitions_of(pages.where("status = 'matched'"), SNAPSHOT)
+        names = checkpoint(pages.select("file_name", "status", *SNAPSHOT))
+        touched = partitions_of(names.where("status = 'matched'"), SNAPSHOT)
         seen = draft.with_stored("first_sightings", sightings.archive_sightings(pages), touched)
         firsts = checkpoint(sightings.first_per_bucket(seen))
         run_together(
             draft.spark,
             lambda: publish(draft, firsts, touched),
             lambda: draft.replace_partitions("first_sightings", firsts, SNAPSHOT),
-            lambda: draft.upsert("skipped_pages", targets.skipped_pages(pages), ["file_name"]),
+            lambda: draft.upsert("skipped_pages", targets.skipped_pages(names), ["file_name"]),
         )
 
     return commit_each_batch(files, store, "live_snapshots", apply, interval)
