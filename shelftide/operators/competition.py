@@ -1,12 +1,12 @@
 """Comparing prices between listings: against the shelf, and between offers of the same product."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftide.functions import titles
 from shelftide.functions.text import clean, has_text
 from shelftide.operators.brands import resolve_brands
-from shelftide.operators.ranking import first_per
+from shelftide.operators.ranking import accumulate, first_per
 from shelftide.operators.rollups import organic
 from shelftide.operators.summaries import Quantile, summarise
 from shelftide.schema import LISTING
@@ -33,13 +33,13 @@ def own_price_gaps(flagged: DataFrame) -> DataFrame:
     priced = organic(flagged).where((F.col("promo_price") > 0) & has_text("subcategory"))
     offers = checkpoint(priced.select(*shown, "is_mine"))
 
-    lower = Window.partitionBy(*shelf).orderBy("promo_price").rowsBetween(Window.unboundedPreceding, -1)
+    counts = offers.groupBy(*shelf, "promo_price").agg(
+        F.expr("count_if(NOT is_mine) AS rivals"), F.bool_or("is_mine").alias("has_ours")
+    )
     price_points = (
-        offers.groupBy(*shelf, "promo_price")
-        .agg(F.expr("count_if(NOT is_mine) AS rivals"), F.bool_or("is_mine").alias("has_ours"))
-        .withColumn("cheaper_rivals", F.sum("rivals").over(lower))
+        accumulate(counts, shelf, "promo_price", "rivals")
         .where("has_ours")
-        .select(*shelf, "promo_price", "cheaper_rivals")
+        .selectExpr(*shelf, "promo_price", "up_to - rivals AS cheaper_rivals")
     )
     medians = summarise(offers.where("NOT is_mine"), shelf, {"rival_median": Quantile("promo_price", 0.5, digits=None)})
     standings = price_points.join(medians, shelf, "left")
@@ -49,7 +49,7 @@ def own_price_gaps(flagged: DataFrame) -> DataFrame:
         .selectExpr(
             *shown,
             "zeroifnull(rows) AS rivals",
-            "zeroifnull(cheaper_rivals) AS cheaper_rivals",
+            "cheaper_rivals",
             "rival_median",
             "promo_price / rival_median AS price_ratio",
         )

@@ -1,4 +1,4 @@
-"""Picking and numbering rows without sending a large group to one task."""
+"""Picking, numbering and accumulating rows without sending a large group to one task."""
 
 from collections.abc import Mapping, Sequence
 
@@ -9,6 +9,9 @@ from shelftide.session import checkpoint, pin_small
 
 Order = Sequence[Column | str]
 
+# The largest group that one task accumulates alone.
+MAX_WINDOW_ROWS = 200_000
+
 
 def first_per(rows: DataFrame, key: Sequence[str], order: Order) -> DataFrame:
     """The first row of each key.
@@ -42,3 +45,30 @@ def number_rows(rows: DataFrame, order: Order, ranks: Mapping[str, Sequence[str]
         shifts = pin_small(sizes.select(*group, "_range", (rows_so_far - F.col("last_row")).alias(rank)))
         numbered = numbered.join(shifts, [*group, "_range"]).withColumn(rank, F.col(rank) + F.col("_row"))
     return numbered.select(*rows.columns, *ranks)
+
+
+def accumulate(
+    rows: DataFrame, group: Sequence[str], by: str, weight: str, max_rows: int = MAX_WINDOW_ROWS
+) -> DataFrame:
+    """Add `up_to`, the running total of `weight` in the order of `by`, and `group_total`.
+
+    `by` must be unique within a `group`, whose columns must not be null. If any group has more than
+    `max_rows` rows, all rows are cut into ranges, and each range starts from the total before it.
+    """
+
+    def running(within: Sequence[str], order: str) -> dict[str, Column]:
+        ordered = Window.partitionBy(*within).orderBy(order)
+        ends = {"up_to": Window.currentRow, "group_total": Window.unboundedFollowing}
+        frames = {name: ordered.rowsBetween(Window.unboundedPreceding, end) for name, end in ends.items()}
+        return {name: F.sum(weight).over(frame) for name, frame in frames.items()}
+
+    rows = checkpoint(rows)
+    if rows.groupBy(*group).count().where(F.col("count") > max_rows).isEmpty():
+        return rows.withColumns(running(group, by))
+
+    piece = [*group, "_range"]
+    ranges = checkpoint(rows.repartitionByRange(*group, by).withColumn("_range", F.spark_partition_id()))
+    totals = ranges.groupBy(*piece).agg(F.sum(weight).alias(weight)).withColumns(running(group, "_range"))
+    starts = pin_small(totals.selectExpr(*piece, f"up_to - {weight} AS _start", "group_total"))
+    up_to = F.col("_start") + running(piece, by)["up_to"]
+    return ranges.join(starts, piece).select(*rows.columns, up_to.alias("up_to"), "group_total")

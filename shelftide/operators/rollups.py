@@ -65,7 +65,6 @@ def _discount_parts() -> dict[str, Column]:
 
 def _with_share(groups: DataFrame, key: str, within: Sequence[str]) -> DataFrame:
     """Add `share_of_shelf_pct`. Groups with a blank name count towards the whole, then leave."""
-    groups = checkpoint(groups)
     wholes = pin_small(groups.groupBy(*within).agg(F.sum("sku_count").alias("whole")))
     named = groups.where(has_text(key)).join(wholes, list(within))
     return named.withColumn("share_of_shelf_pct", percent("sku_count", "whole")).drop("whole")
@@ -73,7 +72,8 @@ def _with_share(groups: DataFrame, key: str, within: Sequence[str]) -> DataFrame
 
 def share_of_shelf(observed: DataFrame, key: str) -> DataFrame:
     """Each value of `key` with its listings as a percentage of the date's organic listings."""
-    return _with_share(organic(observed).groupBy("date", key).agg(F.count("*").alias("sku_count")), key, ["date"])
+    groups = organic(observed).groupBy("date", key).agg(F.count("*").alias("sku_count"))
+    return _with_share(checkpoint(groups), key, ["date"])
 
 
 def rollup(history: DataFrame, key: str, within: Sequence[str] = ("date",)) -> DataFrame:

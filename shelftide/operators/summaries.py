@@ -1,18 +1,19 @@
 """Exact quantiles, distinct counts and sums per group, in one pass over the rows.
 
 Spark's `percentile` holds a group's values in memory, and one brand or platform can be a third of
-the market. Here the rows are first counted per distinct value, spread over all tasks. Only that
-frequency table, one row per price point, is sorted per group, and the sort can spill.
+the market. Here the rows are first counted per distinct value, spread over all tasks. The quantiles
+are then read off the running totals of that frequency table, which has one row per price point.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftide.functions.numbers import from_millionths, millionths
+from shelftide.operators.ranking import accumulate
 
 
 @dataclass(frozen=True)
@@ -55,11 +56,8 @@ def summarise(
         weight = F.sum(F.nvl2("_text", F.lit(1), "_count")).alias("_count")
         frequencies = frequencies.groupBy(*keys, "_column", "_number").agg(weight, *totals)
 
-    ascending = Window.partitionBy(*keys, "_column").orderBy("_number").rowsBetween(Window.unboundedPreceding, 0)
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    running = frequencies.withColumns(
-        {"_up_to": F.sum("_count").over(ascending), "_values": F.sum("_count").over(whole)}
-    )
+    group = keys if len(cells) == 1 else [*keys, "_column"]
+    running = accumulate(frequencies.drop("_text"), group, "_number", "_count")
     return running.groupBy(*keys).agg(
         *totals,
         *[_interpolate(quantile).alias(name) for name, quantile in quantiles.items()],
@@ -70,9 +68,9 @@ def summarise(
 def _interpolate(quantile: Quantile) -> Column:
     # Positions are counted in steps of 1 / `steps`, which keeps them whole numbers.
     share, steps = Fraction(str(quantile.fraction)).as_integer_ratio()
-    own, position = f"_column = '{quantile.column}'", f"{share} * (_values - 1)"
-    below = F.expr(f"min(IF({own} AND _up_to * {steps} > {position}, _number, NULL))")
-    above = F.expr(f"min(IF({own} AND (_up_to - 1) * {steps} >= {position}, _number, NULL))")
+    own, position = f"_column = '{quantile.column}'", f"{share} * (group_total - 1)"
+    below = F.expr(f"min(IF({own} AND up_to * {steps} > {position}, _number, NULL))")
+    above = F.expr(f"min(IF({own} AND (up_to - 1) * {steps} >= {position}, _number, NULL))")
     beyond = F.expr(f"max(IF({own}, {position}, NULL)) % {steps}")
     if quantile.digits is None:
         return (below * (steps - beyond) + above * beyond) / steps

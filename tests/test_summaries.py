@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelftide.operators import quality, rollups, serving
 from shelftide.operators.history import build_history
-from shelftide.operators.ranking import number_rows
+from shelftide.operators.ranking import accumulate, number_rows
 from shelftide.operators.summaries import Quantile, summarise
 from shelftide.session import pin_small
 from tests.builders import day, frame, listing
@@ -75,6 +75,15 @@ def test_rows_are_numbered_across_partitions(spark, many_partitions):
     assert_same_frames(number_rows(rows, order, groups), expected)
 
 
+@pytest.mark.parametrize("group", [[], ["shelf"]])
+def test_a_large_group_is_accumulated_range_by_range(spark, many_partitions, group):
+    rows = spark.range(5000).selectExpr("IF(id % 3 > 0, 7, id % 20) AS shelf", "nullif(id, 4) AS price", "id % 5 AS n")
+    in_ranges = accumulate(rows, group, "price", "n", max_rows=100)
+    assert_same_frames(in_ranges, accumulate(rows, group, "price", "n"))
+    shares = in_ranges.groupBy(F.spark_partition_id()).agg(F.count("up_to")).collect()
+    assert max(count for _, count in shares) < rows.where("shelf = 7").count()
+
+
 def test_a_result_is_pinned_only_if_it_is_small(spark):
     rows = spark.range(10)
     for max_rows in (9, 10):
