@@ -21,11 +21,15 @@ UNITS = {
     "มล": ("ml", 1),
 }
 
-_SIZE = rf"(?<![\d.,])(\d{{1,6}}(?:,\d{{3}})?(?:\.\d{{1,3}})?) ?({'|'.join(UNITS)})(?![a-wyz])"
-_PIECES = "pcs|pc|pieces|packs|pack|ชิ้น|แพ็ค|กล่อง|ซอง"
-_PACK = rf"(?:(?<![a-z])x|pack of|แพ็ค) ?\d{{1,4}}(?!\d)|(?<![\d.,a-z])\d{{1,4}}[ -]?(?:{_PIECES}|x)(?![a-z]| of)"
+# The leading lookaheads dismiss most positions before any lookbehind or alternative is tried.
+_SIZE = rf"(?=\d)(?<![\d.,])(\d{{1,6}}(?:,\d{{3}})?(?:\.\d{{1,3}})?) ?({'|'.join(UNITS)})(?![a-wyz])"
+_COUNT_AFTER = r"(?:(?<![a-z])x|pack of|แพ็ค) ?\d{1,4}(?!\d)"
+_COUNT_BEFORE = r"(?<![\d.,a-z])\d{1,4}[ -]?(?:pcs|pc|pieces|packs|pack|ชิ้น|แพ็ค|กล่อง|ซอง|x)(?![a-z]| of)"
+_PACK = rf"(?=[xpแ\d])(?:{_COUNT_AFTER}|{_COUNT_BEFORE})"
 
-_WORD = f"[\\p{{IsLatin}}0-9]+|[{THAI_CLASS}]+"
+# Digits and lower-case Latin letters, accented ones included.
+_LATIN = r"[a-z0-9ß-öø-ɏ]"
+_THAI = f"[{THAI_CLASS}]"
 
 
 def _unit_lookup(title: Column | str, part: int) -> Column:
@@ -57,11 +61,11 @@ def without_quantities(title: Column | str) -> Column:
 
 def words(title: Column | str) -> Column:
     """The distinct Latin words and runs of Thai, in order of appearance."""
-    return F.array_distinct(F.regexp_extract_all(title, F.lit(_WORD), 0))
+    return F.array_distinct(F.regexp_extract_all(title, F.lit(f"{_LATIN}+|{_THAI}+"), 0))
 
 
 def terms(title: Column | str) -> Column:
     """Distinct Latin words and, as Thai has no spaces between words, all four-letter stretches of Thai."""
-    latin = r"(?<![\p{IsLatin}0-9])[\p{IsLatin}0-9]+"
-    thai = f"[{THAI_CLASS}]{{4}}|(?<![{THAI_CLASS}])[{THAI_CLASS}]+"
-    return F.array_distinct(F.regexp_extract_all(title, F.lit(f"(?=({latin}|{thai}))"), 1))
+    term = f"(?<!{_LATIN}){_LATIN}+|{_THAI}{{4}}|(?<!{_THAI}){_THAI}+"
+    # A Latin word is then skipped whole, while Thai advances by one letter, so that its stretches overlap.
+    return F.array_distinct(F.regexp_extract_all(title, F.lit(f"(?=({term})){_LATIN}*+"), 1))

@@ -126,21 +126,23 @@ def sweep_coverage(files: DataFrame, active: DataFrame) -> DataFrame:
     days = pin_small(platform_days(named)).withColumn("_platform", F.lower("platform"))
     planned = listed.join(days, "_platform").selectExpr(*sweep, "priority", "bucket", "pages AS planned_pages")
 
-    # A number that lies beyond the first short page doesn't make up for a missing one before it.
-    archived = page_log(named, [*sweep, "number"]).select(*sweep, "number", "is_last_page").distinct()
-    first_short = F.min(F.expr("IF(is_last_page, number, NULL)")).over(Window.partitionBy(*sweep))
-    return (
-        planned.join(archived.withColumn("first_short", first_short), sweep, "left")
-        .withColumn("owed_pages", F.least("planned_pages", "first_short"))
-        .groupBy(*SNAPSHOT, "priority", "bucket", "planned_pages", "owed_pages")
-        .agg(
-            F.expr("count(DISTINCT IF(is_last_page IS NULL OR number > owed_pages, NULL, number)) AS readable_pages"),
-            F.count("number").alias("any_pages"),
-        )
-        .selectExpr(
-            "* EXCEPT (any_pages)",
-            "IF(any_pages = 0, 'not_swept', IF(readable_pages >= owed_pages, 'complete', 'cut_short')) AS status",
-        )
+    logged = page_log(named, [*sweep, "number"])
+    archived = checkpoint(logged.groupBy(*sweep, "number").agg(F.bool_or("is_last_page").alias("is_short")))
+    ends = archived.groupBy(*sweep).agg(F.expr("min(IF(is_short, number, NULL)) AS first_short"))
+    owed_pages = F.least("planned_pages", "first_short")
+    sweeps = checkpoint(planned.join(ends, sweep, "left").withColumn("owed_pages", owed_pages))
+
+    # A page beyond the owed ones doesn't make up for a missing one, and neither does an unreadable one.
+    readable = F.expr("count_if(is_short IS NOT NULL AND (number > owed_pages) IS NOT TRUE) AS readable")
+    found = archived.join(sweeps, sweep).groupBy(*SNAPSHOT, "priority").agg(readable)
+    return sweeps.join(found, [*SNAPSHOT, "priority"], "left").selectExpr(
+        *SNAPSHOT,
+        "priority",
+        "bucket",
+        "planned_pages",
+        "owed_pages",
+        "zeroifnull(readable) AS readable_pages",
+        "IF(readable IS NULL, 'not_swept', IF(readable >= owed_pages, 'complete', 'cut_short')) AS status",
     )
 
 

@@ -58,8 +58,8 @@ def profile(snapshots: DataFrame, keys: Sequence[str] = SNAPSHOT) -> DataFrame:
     )
 
 
-def judge(profiles: DataFrame) -> DataFrame:
-    """Add the gate's `failed_field` and `passed` to `profile` rows.
+def gate(profiles: DataFrame) -> DataFrame:
+    """Add `failed_field` and `passed` to `profile` rows.
 
     A platform that reshapes its pages yields rows that are well-formed but empty. A snapshot passes
     if at least half of its rows have a title and at least half have a price.
@@ -71,16 +71,16 @@ def judge(profiles: DataFrame) -> DataFrame:
     return profiles.withColumns({"failed_field": failed_field, "passed": failed_field.isNull()})
 
 
-def gate_verdicts(judged: DataFrame) -> DataFrame:
-    """The gate's part of `judge` rows."""
-    return judged.selectExpr(
+def gate_verdicts(verdicts: DataFrame) -> DataFrame:
+    """Just the verdicts of `gate` rows and the counts that they rest on."""
+    return verdicts.selectExpr(
         *SNAPSHOT, "listings", "filled_product_name AS named", "filled_promo_price AS priced", "failed_field", "passed"
     )
 
 
-def passing(snapshots: DataFrame, judged: DataFrame, keys: Sequence[str] = SNAPSHOT) -> DataFrame:
+def passing(snapshots: DataFrame, verdicts: DataFrame, keys: Sequence[str] = SNAPSHOT) -> DataFrame:
     """The rows of the snapshots that passed the gate."""
-    return snapshots.join(judged.where("passed").select(*keys), list(keys), "left_semi").select(*snapshots.columns)
+    return snapshots.join(verdicts.where("passed").select(*keys), list(keys), "left_semi").select(*snapshots.columns)
 
 
 def field_completeness(profiles: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 -- uses: logged_runs
 WITH items AS (
     SELECT collector_id, run_date, platform, response_id, generate_subscripts(items, 1) AS pos, unnest(items) AS item
-    FROM judged_responses
+    FROM triaged_responses
 ), fields AS (
     SELECT *, item->>'itemId' AS id, item->>'name' AS title, item->>'price' AS asked, item->>'originalPrice' AS listed,
            item->>'isSponsored' AS paid, item->>'adFlag' AS advert

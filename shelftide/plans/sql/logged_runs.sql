@@ -1,4 +1,4 @@
--- uses: judged_responses
+-- uses: triaged_responses
 SELECT collector_id, run_date, platform, count(*) AS requests, last(verdict ORDER BY response_id) = 'blocked' AS walled
-FROM judged_responses
+FROM triaged_responses
 GROUP BY ALL

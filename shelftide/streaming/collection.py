@@ -23,7 +23,7 @@ def follow_pages(
     """Keep `live_snapshots` equal to a rebuild from all result pages that have landed.
 
     Each page is parsed once. `first_sightings` keeps a listing's first sighting per bucket, which is
-    enough to give a late page its proper place. The gate judges a snapshot as a whole after every
+    enough to give a late page its proper place. The gate tests a snapshot as a whole after every
     batch, so it can also withdraw one; see `snapshot_verdicts` and `skipped_pages`.
     """
     active, aliases = pin_small(targets.active_targets(target_list)), alias_table(brand_aliases)
@@ -31,11 +31,11 @@ def follow_pages(
     def publish(draft: Draft, firsts: DataFrame, touched: set) -> None:
         listings = sightings.normalise(sightings.merge_sightings(firsts), aliases, site_template=site_template)
         snapshots = checkpoint(listings.select(*sightings.LISTING_COLUMNS))
-        judged = pin_small(quality.judge(quality.profile(snapshots)))
+        verdicts = pin_small(quality.gate(quality.profile(snapshots)))
         run_together(
             draft.spark,
-            lambda: draft.replace_partitions("live_snapshots", quality.passing(snapshots, judged), SNAPSHOT, touched),
-            lambda: draft.upsert("snapshot_verdicts", judged, SNAPSHOT),
+            lambda: draft.replace_partitions("live_snapshots", quality.passing(snapshots, verdicts), SNAPSHOT, touched),
+            lambda: draft.upsert("snapshot_verdicts", verdicts, SNAPSHOT),
         )
 
     def apply(draft: Draft, batch: DataFrame) -> None:

@@ -120,7 +120,7 @@ def test_histogram_bins_include_their_lower_edge(spark):
 @pytest.mark.parametrize(("priced", "failed_field"), [(5, None), (4, "promo_price")])
 def test_exactly_half_passes_the_gate(spark, priced, failed_field):
     rows = frame(spark, "snapshot_rows", [listing(1, item, 10 if item < priced else None) for item in range(10)])
-    assert quality.judge(quality.profile(rows)).first().failed_field == failed_field
+    assert quality.gate(quality.profile(rows)).first().failed_field == failed_field
 
 
 def test_search_takes_its_text_literally_and_sorts_as_asked(spark):
