@@ -7,9 +7,10 @@ headers differ in one scan. These expressions follow RFC 4180: quotes are double
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A quote is special only at the start of a field. Possessive loops keep long fields off the stack.
-_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-_FIELD = rf"(?:{_QUOTED})?+[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
+# A quote is special only at the start of a field, and one that is never closed runs to the end of the
+# file. Possessive loops keep long fields off the stack.
+_INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+'
 
 
 def records(content: Column) -> Column:
@@ -21,10 +22,11 @@ def records(content: Column) -> Column:
 
 def fields(record: Column) -> Column:
     """The fields of one record, still quoted."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf"\G,({_FIELD})"), 1)
 
 
 def unquote(field: Column) -> Column:
     """The text that a field stands for; '' for a field that the record lacks."""
-    inside = F.regexp_replace(F.substr(field, F.lit(2)), '"("?)', "$1")
-    return F.coalesce(F.when(field.startswith('"'), inside), field, F.lit(""))
+    inside, after = (F.regexp_extract(field, f'(?s)"({_INSIDE_QUOTES})"?+(.*)', group) for group in (1, 2))
+    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    return F.coalesce(F.when(field.startswith('"'), unquoted), field, F.lit(""))

@@ -2,7 +2,7 @@
 
 On its own, `from_json` ignores whatever follows the first value, and it passes numbers through a
 double, which turns the price 19999999.5 into '1.99999995E7'. So `document` checks the whole text and
-first disguises such numbers as marked strings; `leaf` takes the marks off the extracted values.
+first turns such numbers into marked strings; `leaf` takes the marks off the extracted values.
 """
 
 from pyspark.sql import Column
@@ -27,8 +27,8 @@ def document(text: Column | str) -> Column:
 
     Strings that start with '{' get a mark too, so that `is_object` holds for extracted parts as well.
     """
-    disguised = F.regexp_replace(text, _NEXT_FRACTION, f'$1"{_MARK}$2"')
-    marked = F.coalesce(F.when(F.rlike(text, F.lit(_MAY_HOLD_FRACTION)), disguised), text)
+    quoted = F.regexp_replace(text, _NEXT_FRACTION, f'$1"{_MARK}$2"')
+    marked = F.coalesce(F.when(F.rlike(text, F.lit(_MAY_HOLD_FRACTION)), quoted), text)
     # The parser only reaches the closing element if nothing invalid stands before it.
     values = F.from_json(F.concat(F.lit("["), marked, F.lit(f',"{_MARK}"]')), "array<string>", _STRICT)
     starts_as_object = F.rlike(text, F.lit(r"\A\s*+\{"))

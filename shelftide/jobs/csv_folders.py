@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from shelftide.operators import csv_files
 from shelftide.operators.snapshots import join_lists, observations, shelf_sort
 from shelftide.schema import SNAPSHOT, SNAPSHOT_COLUMNS
 from shelftide.session import checkpoint, pin_small, run_together
+from shelftide.sources.filesystem import FileSystem
 from shelftide.sources.store import Draft, Store
 
 log = logging.getLogger(__name__)
@@ -20,7 +22,9 @@ log = logging.getLogger(__name__)
 # Well below the 1,048,576 rows that a spreadsheet can open.
 ROWS_PER_FILE = 250_000
 
+# From this size on, one task shouldn't parse a file alone.
 LARGE_FILE_BYTES = 4 << 20
+
 MAX_LOGGED_FILES = 20
 
 _CSV_OPTIONS = {
@@ -106,10 +110,19 @@ def export_snapshots(store: Store, rows: DataFrame, rows_per_file: int = ROWS_PE
     with store.commit() as draft:
         folder = draft.new_folder("csv_export")
         write_csv(lines, f"{folder}/_parts", ["file"])
-        draft.files.make_folder(f"{folder}/raw")
-        for part in draft.files.glob(f"{folder}/_parts", "file=*/part-*"):
-            name = unquote(part.split("/")[0].removeprefix("file="))
-            draft.files.rename(f"{folder}/_parts/{part}", f"{folder}/raw/{name}.csv")
+        _name_files(draft.files, f"{folder}/_parts", f"{folder}/raw")
+
+
+def _name_files(files: FileSystem, written: str, target: str) -> None:
+    """Move the one file of each `file=<name>` partition to `<target>/<name>.csv`."""
+
+    def move(part: str) -> None:
+        name = unquote(part.split("/")[0].removeprefix("file="))
+        files.rename(f"{written}/{part}", f"{target}/{name}.csv")
+
+    files.make_folder(target)
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(move, files.glob(written, "file=*/part-*")))
 
 
 def read_export(store: Store) -> DataFrame:

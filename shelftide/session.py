@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -37,11 +38,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and context.master.split("[")[0] != "local":
+    configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir() or ""
+    if configured:
+        if not current.rpartition("/")[0].endswith(urlsplit(configured).path.rstrip("/") or configured.rstrip("/")):
+            context.setCheckpointDir(configured)
+    elif not current:
+        if context.master.split("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="shelftide-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="shelftide-"))
     return context.getCheckpointDir()
 
 

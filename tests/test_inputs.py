@@ -40,6 +40,12 @@ def test_data_folders_are_audited_like_their_table(spark, raw_dir, awkward_dir):
     assert_same_frames(snapshots.file_audit(spark, raw_dir), in_folders)
 
 
+def test_the_sessions_setting_names_the_shared_folder(spark, tmp_path):
+    configured = SimpleNamespace(conf={"spark.checkpoint.dir": tmp_path.as_uri()}, sparkContext=spark.sparkContext)
+    folder = shared_folder(configured)
+    assert str(tmp_path) in folder and shared_folder(configured) == folder
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
