@@ -83,7 +83,7 @@ def train_span_model(examples: DataFrame, max_examples: int = MAX_EXAMPLES, epoc
     """
     usable = examples.dropna(subset="text").selectExpr("text", "transform(spans, s -> (s.kind, s.start, s.end)) AS spans")
     sample = usable.orderBy(F.xxhash64("text", "spans")).limit(max_examples).collect()
-    rows = [(text, [tuple(span) for span in spans or () if None not in span]) for text, spans in sample]
+    rows = [(text, [span for span in map(tuple, spans or ()) if None not in span]) for text, spans in sample]
     return fit(rows, epochs)
 
 
