@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from shelftide.llm.corpus import documents, word_count
 from shelftide.llm.scratch import Stage, keep, scratch
 
+_QUEUE_ORDER = ["epoch", "draw", "doc_id"]
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -49,7 +51,7 @@ def mix_sources(
     A source ends within about a document of its target, and the same `seed` gives the same order.
 
     Null is a source of its own, and the last. A null or blank text has size 0, and a text of any length is
-    counted whole. Equal finish times go by epoch and id. Other columns are ignored, null and repeated ids
+    counted whole. Equal finish times keep their shuffled order. Other columns are ignored, null and repeated ids
     follow `corpus.documents`, and no rows give an empty mix.
     """
     if max_epochs < 1 or budget < 0:
@@ -64,11 +66,12 @@ def mix_sources(
         uses = _with_source(sizes, sources.where("weight > 0").select("source", "weight"))
         uses = uses.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(max_epochs))))
         uses = uses.withColumn("draw", F.xxhash64("doc_id", "epoch", F.lit(seed)))
-        queued = _running_totals(uses, ["epoch", "draw", "doc_id"], {"queued": F.col("size")}, stage, by_source=True)
+        queued = _running_totals(uses, _QUEUE_ORDER, {"queued": F.col("size")}, stage, by_source=True)
 
-        timed = queued.selectExpr("doc_id", "epoch", "size", "queued / weight AS finish")
-        served = _running_totals(timed, ["finish", "epoch", "doc_id"], {"position": F.lit(1), "spent": F.col("size")}, stage)
-        order = keep(served.where(F.col("spent") <= words).select("position", *timed.columns))
+        timed = queued.selectExpr(*_QUEUE_ORDER, "size", "queued / weight AS finish")
+        amounts = {"position": F.lit(1), "spent": F.col("size")}
+        served = _running_totals(timed, ["finish", *_QUEUE_ORDER], amounts, stage)
+        order = keep(served.where(F.col("spent") <= words).select("position", "doc_id", "epoch", "size", "finish"))
     return Mix(order, sources, sizes)
 
 
