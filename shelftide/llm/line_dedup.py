@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelftide.llm.corpus import as_bytes, documents, packed, unpacked
 from shelftide.llm.prefix_doubling import TASK_ROWS, earlier_copies
-from shelftide.llm.scratch import Stage, keep, scratch
+from shelftide.llm.scratch import Stage, keep_for_join, scratch
 from shelftide.llm.spans import SPANS, Span, list_spans, or_no_spans, outside, rewritten
 
 MIN_LINES = 1
@@ -40,7 +40,7 @@ def remove_repeated_lines(
     """
     docs = documents(docs)
     with scratch(docs.sparkSession) as stage:
-        repeats = keep(list_spans(_maximal_runs(docs, stage, task_rows)))
+        repeats = keep_for_join(list_spans(_maximal_runs(docs, stage, task_rows)))
     delete = partial(_delete_runs, min_lines=min_lines, min_chars=min_chars)
     edit = rewritten(as_bytes("row.text"), F.col("spans"), delete, f"struct<text: binary, lines: {SPANS}>")
     edited = packed(docs).join(repeats, "doc_id", "left").withColumn("edit", edit)

@@ -11,11 +11,14 @@ from contextlib import contextmanager
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelftide.session import fresh_folder
 
 Stage = Callable[[DataFrame], DataFrame]
 
+BROADCAST_BYTES = 32 << 20
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _lock = threading.Lock()
 _writers: Counter[SparkSession] = Counter()
@@ -49,6 +52,17 @@ def keep(frame: DataFrame, path: str | None = None, **options: object) -> DataFr
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def keep_for_join(frame: DataFrame) -> DataFrame:
+    """`keep` a table that is about to be joined to whole texts.
+
+    If its rows, measured one by one, fit in `BROADCAST_BYTES`, it is broadcast and the texts stay where they
+    are. A larger one is joined by a shuffle.
+    """
+    table = keep(frame)
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + 24)).first()[0]
+    return F.broadcast(table) if (size or 0) <= BROADCAST_BYTES else table.hint("merge")
+
+
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[Stage]:
     """Yield a function like `keep` whose tables last until the block ends.

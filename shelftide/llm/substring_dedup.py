@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from shelftide.llm.arrays import changes, find, mix, owners, portions, runs, spread
 from shelftide.llm.chunks import Columns, flattened, joined, map_chunks, map_groups, numbers
 from shelftide.llm.corpus import WORD, text_bytes
-from shelftide.llm.scratch import Stage, keep, scratch
+from shelftide.llm.scratch import Stage, keep_for_join, scratch
 from shelftide.llm.spans import Span, merge_spans, or_no_spans, outside, rewritten
 from shelftide.llm.words import split_words
 
@@ -53,7 +53,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, task_b
         hits = stage(_probe_index(texts, min_words, task_bytes))
         wanted = hits.groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
         contexts = stage(map_chunks(texts.join(wanted, "doc_id"), partial(_contexts, min_words=min_words), _CONTEXTS))
-        spans = keep(merge_spans(_extend(contexts, min_words, task_bytes, stage)))
+        spans = keep_for_join(merge_spans(_extend(contexts, min_words, task_bytes, stage)))
     remaining = F.coalesce(rewritten(F.col("text"), F.col("spans"), _without_words, "binary"), "text")
     return texts.join(spans, "doc_id", "left").select(
         "doc_id", or_no_spans("spans").alias("removed"), remaining.cast("string").alias("text")
