@@ -17,7 +17,7 @@ from shelftide.llm.line_dedup import remove_repeated_lines
 from shelftide.llm.minhash import near_duplicates
 from shelftide.llm.positional_index import PositionalIndex
 from shelftide.llm.queries import score_by_labels, standard_mix
-from shelftide.llm.scratch import keep, scratch
+from shelftide.llm.scratch import keep, keep_for_join, scratch
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +58,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null source is a source of its own, and a null text has no words.
     """
-    uses = packed(documents(docs)).join(standard_mix(docs).order, "doc_id")
+    order = keep_for_join(standard_mix(docs).order.select("doc_id", "position", "epoch"))
+    uses = packed(documents(docs)).join(order, "doc_id")
     return unpacked(uses, {"position": F.col("position"), "epoch": F.col("epoch")})
 
 
@@ -83,4 +84,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The other documents. The ids are written first, so that Spark broadcasts them if they are few."""
-    return packed(documents(docs)).join(keep(dropped.select("doc_id")), "doc_id", "left_anti").select("row.*")
+    return packed(documents(docs)).join(keep_for_join(dropped.select("doc_id")), "doc_id", "left_anti").select("row.*")
