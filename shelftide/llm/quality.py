@@ -34,14 +34,18 @@ _SHARD_FEATURES = 2_000_000
 
 @dataclass(frozen=True)
 class Ftrl:
-    """The learning rate (`alpha`, `beta`), the penalties, and the `passes` over a shard in each of the `sweeps`."""
+    """The learning rate (`alpha`, `beta`), the penalties, and the `passes` over a shard in each of the `sweeps`.
 
-    alpha: float = 2.0
-    beta: float = 0.2
-    l1: float = 0.02
+    A small shard is passed over until it has given `min_updates`; with fewer, its scores stay near the base rate.
+    """
+
+    alpha: float = 4.0
+    beta: float = 1.0
+    l1: float = 0.2
     l2: float = 0.01
     passes: int = 2
     sweeps: int = 2
+    min_updates: int = 2_000
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
         """The weights that minimise the regularised loss so far; exactly zero where the evidence is weak."""
@@ -97,7 +101,8 @@ def train_quality_model(
         for _ in range(ftrl.sweeps if shards else 0):
             start = spark.sparkContext.broadcast(state)
             sharded = examples.withColumn("shard", F.pmod("draw", F.lit(shards)))
-            steps = map_groups(sharded, "shard", partial(_sweep, start=start, ftrl=ftrl), "slot int, z double, n double")
+            sweep = partial(_sweep, start=start, ftrl=ftrl)
+            steps = map_groups(sharded, "shard", sweep, "slot int, z double, n double")
             total = steps.groupBy("slot").agg(F.sum("z").alias("z"), F.sum("n").alias("n")).toArrow()
             start.destroy()
             state[:, total["slot"].to_numpy()] += np.stack([total["z"].to_numpy(), total["n"].to_numpy()]) / shards
@@ -159,8 +164,8 @@ def _sweep(chunk: pa.RecordBatch, start: Broadcast, ftrl: Ftrl) -> Iterator[Colu
     shard, draw, label = numbers(chunk, "shard", "draw", "label")
     slots, values = (lists.to_numpy(zero_copy_only=False) for lists in (chunk["slots"], chunk["values"]))
     for rows in runs(shard):
-        state = start.value.copy()
-        for row in np.tile(rows.start + np.argsort(draw[rows]), ftrl.passes):
+        state, order = start.value.copy(), rows.start + np.argsort(draw[rows])
+        for row in np.tile(order, max(ftrl.passes, math.ceil(ftrl.min_updates / len(order)))):
             ftrl.learn(*state, slots[row].astype(np.intp), values[row].astype(float), label[row])
         z, n = state - start.value
         moved = np.flatnonzero(n)
