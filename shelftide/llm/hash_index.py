@@ -84,10 +84,11 @@ def exact_duplicates(
         directory, depth = _grow(directory, depth, keys, key_bits, bucket_bytes, stage)
         keep(_fill_buckets(rows, directory, depth, key_bits), f"{path}/buckets", partitionBy="bucket")
         keep(directory.select("slot", "bucket", "local_depth"), f"{path}/directory")
-    keep(spark.range(0, 1, 1, 1).select(F.lit(key_bits).alias("key_bits"), F.lit(depth).alias("depth")), f"{path}/header")
+    keep(spark.range(0, 1, 1, 1).selectExpr(f"{key_bits} AS key_bits", f"{depth} AS depth"), f"{path}/header")
 
     index = HashIndex.open(spark, path)
-    groups = _look_up(index, digests).selectExpr("doc_id", "keep_id", "group_size", "doc_id = keep_id AS kept", "text_sha256")
+    found = _look_up(index, digests)
+    groups = found.selectExpr("doc_id", "keep_id", "group_size", "doc_id = keep_id AS kept", "text_sha256")
     return groups, index
 
 
@@ -117,7 +118,8 @@ def _new(keys: DataFrame, key_bits: int, bucket_bytes: int) -> tuple[DataFrame,
     spark, total = keys.sparkSession, keys.agg(F.sum("stored")).first()[0] or 0
     tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), total // _SMALLEST_BUCKET_BYTES)
     depth = min(max(total // bucket_bytes, tasks, 1).bit_length() - 1, key_bits)
-    return spark.range(1 << depth).selectExpr("id AS slot", f"id + {1 << depth} AS bucket", f"{depth} AS local_depth"), depth
+    slots = spark.range(1 << depth)
+    return slots.selectExpr("id AS slot", f"id + {1 << depth} AS bucket", f"{depth} AS local_depth"), depth
 
 
 def _grow(

@@ -54,8 +54,9 @@ def _maximal_runs(docs: DataFrame, stage: Stage, task_rows: int) -> DataFrame:
     firsts = sequences.groupBy("symbols").agg(F.min(F.struct("doc_id", "start")).alias("first"))
     distinct = stage(firsts.select("first.*", "symbols", F.monotonically_increasing_id().alias("sequence")))
 
-    copies = sequences.selectExpr("doc_id", "start", "size(symbols) AS length").join(distinct, ["doc_id", "start"], "left_anti")
-    found = copies.union(earlier_copies(distinct, stage, task_rows)).selectExpr("doc_id", "start", "start + length AS end")
+    whole = sequences.selectExpr("doc_id", "start", "size(symbols) AS length")
+    copies = whole.join(distinct, ["doc_id", "start"], "left_anti").union(earlier_copies(distinct, stage, task_rows))
+    found = copies.selectExpr("doc_id", "start", "start + length AS end")
     new_end = ~F.col("end").eqNullSafe(F.lag("end").over(Window.partitionBy("doc_id").orderBy("start")))
     return found.withColumn("maximal", new_end).where("maximal")
 
@@ -63,7 +64,8 @@ def _maximal_runs(docs: DataFrame, stage: Stage, task_rows: int) -> DataFrame:
 def _line_sequences(docs: DataFrame, stage: Stage) -> DataFrame:
     """Each stretch of repeated lines: `doc_id`, its `start` among the non-blank lines, and the ids as `symbols`."""
     trimmed = F.transform(F.split(F.col("text").cast("string"), "\n"), lambda line: F.btrim(line, F.lit(_PADDING)))
-    lines = docs.select(F.col("doc_id").cast("long"), F.posexplode(F.array_remove(trimmed, "")).alias("position", "line"))
+    filled = F.posexplode(F.array_remove(trimmed, "")).alias("position", "line")
+    lines = docs.select(F.col("doc_id").cast("long"), filled)
     # Two hashes make 96 bits, enough to tell a trillion lines apart.
     lines = stage(lines.select("doc_id", "position", F.xxhash64("line").alias("high"), F.hash("line").alias("low")))
     repeated = lines.groupBy("high", "low").count().where("count > 1")

@@ -109,7 +109,7 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_bytes:
 
 
 def sketch(texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """For each row of `corpus.text_bytes`: `n_shingles`, a hash of the set, the packed `signature` and the `buckets`."""
+    """Per row of `corpus.text_bytes`: `n_shingles`, a hash of the set, the packed `signature` and the `buckets`."""
     sketches = map_chunks(texts, partial(_sketch, minhash=minhash), _SKETCHES, 1 << 19)
     return sketches.withColumn("buckets", F.when(F.col("n_shingles") > 0, F.col("buckets")))
 
@@ -188,7 +188,8 @@ def _sketch(chunk: pa.RecordBatch, minhash: MinHash) -> Iterator[Columns]:
 def _equal_sets(sketches: DataFrame, stage: Stage) -> DataFrame:
     """Each `doc_id` whose whole set an earlier document, the `original`, has too."""
     identity = ["n_shingles", "set_sum", "set_mix"]
-    sets = sketches.where("n_shingles > 0").groupBy(*identity).agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
+    filled = sketches.where("n_shingles > 0")
+    sets = filled.groupBy(*identity).agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
     return sketches.join(stage(sets.where("n > 1")), identity).where("doc_id <> original").select("doc_id", "original")
 
 
@@ -212,7 +213,8 @@ def _links_to_first(followers: DataFrame, candidates: DataFrame, minhash: MinHas
 
     pairs = with_both(followers.selectExpr("first AS a", "doc_id AS b").distinct(), "signature")
     estimate = estimated_similarity(F.col("a_signature"), F.col("b_signature"), minhash)
-    return map_chunks(with_both(pairs.where(estimate >= minhash.lowest_estimate).select("a", "b"), "text"), confirm, _LINKS)
+    plausible = pairs.where(estimate >= minhash.lowest_estimate).select("a", "b")
+    return map_chunks(with_both(plausible, "text"), confirm, _LINKS)
 
 
 def _labelled(members: DataFrame, labels: DataFrame) -> DataFrame:
@@ -226,7 +228,8 @@ def _tiles(members: DataFrame, candidates: DataFrame, block_bytes: int, stage: S
     A bucket's largest component and its other members are each cut into blocks, and a tile is two blocks.
     Those of the largest component needn't meet each other.
     """
-    members = stage(members.join(candidates.select("doc_id", (F.length("text") + _MEMBER_BYTES).alias("load")), "doc_id"))
+    load = (F.length("text") + _MEMBER_BYTES).alias("load")
+    members = stage(members.join(candidates.select("doc_id", load), "doc_id"))
     loads = members.groupBy("bucket", "component").agg(F.sum("load").alias("load")).groupBy("bucket")
     layout = loads.agg(
         F.max_by("component", "load").alias("largest"),
@@ -260,7 +263,8 @@ def _link_components(chunk: pa.RecordBatch, minhash: MinHash) -> Iterator[Column
             unequal = signatures[rows][others] ^ signatures[rows][member]
             for shift in _folds(minhash.bits):
                 unequal |= unequal >> shift
-            others = others[minhash.estimate(np.bitwise_count(unequal & _field_marks(minhash.bits)).sum(axis=1)) >= lowest]
+            differing = np.bitwise_count(unequal & _field_marks(minhash.bits)).sum(axis=1)
+            others = others[minhash.estimate(differing) >= lowest]
             if len(others):
                 sets = sets or _TileSets(chunk["text"][rows].to_pylist(), minhash)
                 reached = np.unique(label[sets.linked(member, others)])

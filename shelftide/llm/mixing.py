@@ -89,7 +89,8 @@ def _with_weights(sources: DataFrame, weights: DataFrame | Sequence[float], stag
         weighted = both.agg(F.max("source_size").alias("source_size"), F.max("weight").alias("weight"))
     else:
         pattern = F.array(*(F.lit(float(weight)) for weight in weights))
-        numbered = _running_totals(sources.selectExpr("*", "source IS NULL AS last"), ["last", "source"], {"n": F.lit(1)}, stage)
+        sources = sources.selectExpr("*", "source IS NULL AS last")
+        numbered = _running_totals(sources, ["last", "source"], {"n": F.lit(1)}, stage)
         weighted = numbered.withColumn("weight", pattern[((F.col("n") - 1) % len(weights)).cast("int")])
     return weighted.dropna(subset="source_size").selectExpr("source", "greatest(weight, 0D) AS weight", "source_size")
 

@@ -26,8 +26,14 @@ ENTITY_FORMS = {
         *("{w} at {w} dot com", "{w} dot {w} at {w} dot org", "{w} [at] {w} [dot] com", "{w}(at){w}(dot)net"),
         "{w} @ {w}.com",
     ],
-    "ip": ["{n}.{n}.{n}.{n}", "«{n}.{n}.{n}.{n}»:%###", "2001:{h3}:{h4}:{h4}:{h4}:{h4}:{h3}:{h4}", "fe80::{h4}:{h4}:{h4}:{h4}"],
-    "card": ["%###############", "%### #### #### ####", "%###-####-####-####", "3### ###### #####", "%###.####.####.####"],
+    "ip": [
+        *("{n}.{n}.{n}.{n}", "«{n}.{n}.{n}.{n}»:%###"),
+        *("2001:{h3}:{h4}:{h4}:{h4}:{h4}:{h3}:{h4}", "fe80::{h4}:{h4}:{h4}:{h4}"),
+    ],
+    "card": [
+        *("%###############", "%### #### #### ####", "3### ###### #####"),
+        *("%###-####-####-####", "%###.####.####.####"),
+    ],
     "phone": [
         *("+1 (%##) ###-####", "+%# ## #### ####", "+%# % ## ## ## ##", "+%##########", "+1-%##-###-####"),
         *("(%##) ###-####", "%##-###-####", "%##.###.####", "1-%##-###-####", "0%# #### ####", "0% ## ## ## ##"),
@@ -49,14 +55,19 @@ LEAD_INS = {
 LOOK_ALIKES = [
     *("%", "%#", "%##", "%###", "%####", "%#####", "%#######", "19##", "(20##)", "19##-20##", "[%#]", "%#th", "#.##"),
     *("20##-0%-1#", "1#/0%/20##", "1#.0%.20##", "1#:3#", "1#:2#:4#", "20##-1#-2# 1#:0#:3#", "May %, 20##"),
-    *("Version %.#.", "version %.", "v%.#.##", "%.#", "%.#.#", "%.#.#.#.#", "%#.#.%####.###", "{w}-{w} %.0.", "%.#####"),
-    *("$%,###.##", "%,###,###", "% ### ###", "%## kg", "%#-%#", "pp. %##-%##", "%# %# %# %# %#", "%## %## %##", "%###x%##"),
-    *("ISBN 978-#-###-#####-#", "978##########", "order %#########", "id=%####", "page={n}", "17########", "19## 19## 20##"),
-    *("commit {h40}", "sha256: {h64}", "md5 {h32}", "{h7}", "{h8}-{h4}-{h4}-{h4}-{h12}", "0x{h8}", "{u4}", "{w}#", "{w}_#"),
-    *("https://{w}.com/{w}/%###", "{w}.com", "@{w}", "{w} at {w}", "the dot {w}", "at % {w}", "a dot", "{w} = %##", "token {w} %"),
+    *("Version %.#.", "version %.", "v%.#.##", "%.#", "%.#.#", "%.#.#.#.#", "%#.#.%####.###", "{w}-{w} %.0."),
+    *("%.#####", "$%,###.##", "%,###,###", "% ### ###", "%## kg", "%#-%#", "pp. %##-%##", "%# %# %# %# %#"),
+    *("%## %## %##", "%###x%##", "ISBN 978-#-###-#####-#", "978##########", "order %#########", "id=%####"),
+    *("page={n}", "17########", "19## 19## 20##", "commit {h40}", "sha256: {h64}", "md5 {h32}", "{h7}"),
+    *("{h8}-{h4}-{h4}-{h4}-{h12}", "0x{h8}", "{u4}", "{w}#", "{w}_#", "https://{w}.com/{w}/%###", "{w}.com"),
+    *("@{w}", "{w} at {w}", "the dot {w}", "at % {w}", "a dot", "{w} = %##", "token {w} %"),
 ]
 
-_ALPHABETS = {"h": "0123456789abcdef", "u": string.ascii_uppercase + string.digits, "m": string.ascii_letters + string.digits}
+_ALPHABETS = {
+    "h": "0123456789abcdef",
+    "u": string.ascii_uppercase + string.digits,
+    "m": string.ascii_letters + string.digits,
+}
 _PASSAGE_WORDS = 8
 
 

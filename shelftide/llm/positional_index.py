@@ -82,7 +82,7 @@ class PositionalIndex:
         """
         if slop < 0:
             raise ValueError("slop must not be negative")
-        phrases = phrases.dropna(subset="phrase_id").select(F.col("phrase_id").cast("long"), as_bytes("text").alias("text"))
+        phrases = phrases.select(F.col("phrase_id").cast("long"), as_bytes("text").alias("text")).dropna()
         blocks = math.ceil((phrases.agg(F.sum(F.length("text") + 8)).first()[0] or 1) / block_bytes)
         found = []
         for number in range(blocks):

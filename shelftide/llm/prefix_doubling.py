@@ -32,7 +32,8 @@ def earlier_copies(sequences: DataFrame, stage: Stage, task_rows: int = TASK_ROW
     block_rows = _fair_share(suffixes, suffixes.count(), task_rows)
     blocks = suffixes.withColumns({"length": F.lit(0).cast("long"), "part": F.expr(f"rank DIV {block_rows}")})
     scanned = stage(map_groups(blocks, "part", _scan_intervals, _SCANNED))
-    across_blocks = map_groups(scanned.where("open").withColumn("part", F.col("symbol")), "part", _scan_intervals, _SCANNED)
+    undecided = scanned.where("open").withColumn("part", F.col("symbol"))
+    across_blocks = map_groups(undecided, "part", _scan_intervals, _SCANNED)
     return scanned.where("NOT open").union(across_blocks).where("length > 0").select("doc_id", "position", "length")
 
 
@@ -63,7 +64,8 @@ def suffix_array(sequences: DataFrame, stage: Stage, task_rows: int = TASK_ROWS)
             return reduce(DataFrame.unionByName, finished, rows).drop("ties", "settled")
         finished.append(rows.where("settled"))
         following = F.coalesce(F.lead("rank", depth).over(in_sequence), -1 - F.col("sequence"))
-        rows = rows.where("NOT settled").withColumns({"next": following, "settled": F.max("ties").over(whole_sequence) == 1})
+        settled = F.max("ties").over(whole_sequence) == 1
+        rows = rows.where("NOT settled").withColumns({"next": following, "settled": settled})
         depth *= 2
 
 
@@ -74,7 +76,8 @@ def common_prefixes(suffixes: DataFrame, stage: Stage) -> DataFrame:
     symbol more. Only the other pairs are compared, which takes n log n steps at most (Kärkkäinen et al., 2009).
     """
     suffixes = stage(suffixes)
-    previous = suffixes.selectExpr("rank + 1 AS rank", "symbol", "struct(doc_id, position, rest, depth, before) AS other")
+    other = "struct(doc_id, position, rest, depth, before) AS other"
+    previous = suffixes.selectExpr("rank + 1 AS rank", "symbol", other)
     pairs = stage(suffixes.join(previous, ["rank", "symbol"], "left"))
 
     bound = F.least("rest", "depth", "other.rest", "other.depth").alias("bound")
@@ -85,11 +88,13 @@ def common_prefixes(suffixes: DataFrame, stage: Stage) -> DataFrame:
     )
     for side, place in (("ours", ""), ("theirs", "other.")):
         symbols = suffixes.selectExpr("doc_id AS at_doc", "position AS at", f"symbol AS {side}")
-        steps = steps.join(symbols, F.expr(f"at_doc = {place}doc_id AND at = {place}position + step")).drop("at_doc", "at")
+        there = F.expr(f"at_doc = {place}doc_id AND at = {place}position + step")
+        steps = steps.join(symbols, there).drop("at_doc", "at")
     compared = steps.groupBy("doc_id", "position").agg(F.expr("position + min(if(ours = theirs, bound, step)) AS stop"))
 
     so_far = Window.partitionBy("doc_id").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    lcp = F.when(F.col("other").isNull(), 0).otherwise(F.last("stop", ignorenulls=True).over(so_far) - F.col("position"))
+    inherited = F.last("stop", ignorenulls=True).over(so_far) - F.col("position")
+    lcp = F.when(F.col("other").isNull(), 0).otherwise(inherited)
     filled = pairs.join(compared, ["doc_id", "position"], "left")
     return stage(filled.select("rank", "symbol", "doc_id", "position", lcp.alias("lcp")))
 
@@ -108,13 +113,15 @@ def _refine(tied: DataFrame, stage: Stage, task_rows: int) -> DataFrame:
 
 def _refine_in_ranges(tied: DataFrame, stage: Stage, task_rows: int) -> DataFrame:
     """`_refine` for groups of any size: count equal pairs first, and add the counts up in ranges of `next`."""
-    pairs = tied.groupBy("rank", "next").agg(F.count("*").alias("ties")).withColumn("range", F.expr(f"next DIV {task_rows}"))
+    pairs = tied.groupBy("rank", "next").agg(F.count("*").alias("ties"), F.expr(f"next DIV {task_rows} AS range"))
     in_group = F.sum("ties").over(Window.partitionBy("rank").orderBy("range")) - F.col("ties")
     in_range = F.sum("ties").over(Window.partitionBy("rank", "range").orderBy("next")) - F.col("ties")
-    ranges = pairs.groupBy("rank", "range").agg(F.sum("ties").alias("ties")).select("rank", "range", in_group.alias("skip"))
+    sums = pairs.groupBy("rank", "range").agg(F.sum("ties").alias("ties"))
+    ranges = sums.select("rank", "range", in_group.alias("skip"))
     moves = pairs.withColumn("move", in_range).join(ranges, ["rank", "range"])
     moves = stage(moves.selectExpr("rank", "next", "ties", "skip + move AS move"))
-    return tied.drop("ties").join(moves, ["rank", "next"]).withColumn("rank", F.col("rank") + F.col("move")).drop("move")
+    moved = tied.drop("ties").join(moves, ["rank", "next"])
+    return moved.withColumn("rank", F.col("rank") + F.col("move")).drop("move")
 
 
 def _scan_intervals(chunk: pa.RecordBatch) -> Iterator[Columns]:
@@ -125,7 +132,8 @@ def _scan_intervals(chunk: pa.RecordBatch) -> Iterator[Columns]:
     measured from the previous open suffix, and are scanned again together with those of the other blocks.
     """
     chunk = chunk.sort_by([("part", "ascending"), ("rank", "ascending")])
-    part, symbol, doc_id, position, lcp, length = numbers(chunk, "part", "symbol", "doc_id", "position", "lcp", "length")
+    part, symbol, doc_id, position = numbers(chunk, "part", "symbol", "doc_id", "position")
+    lcp, length = numbers(chunk, "lcp", "length")
     age = np.argsort(np.lexsort((position, doc_id)))
     lcp, length, is_open = lcp.copy(), length.copy(), np.zeros(len(part), bool)
     for rows in runs(part):
@@ -136,7 +144,8 @@ def _scan_intervals(chunk: pa.RecordBatch) -> Iterator[Columns]:
         edge = np.flatnonzero(from_left | from_right)
         is_open[rows.start + edge] = True
         lcp[rows.start + edge] = np.minimum.reduceat(lcp[rows], np.append(0, edge[:-1] + 1))
-    yield dict(rank=chunk["rank"], symbol=symbol, doc_id=doc_id, position=position, lcp=lcp, length=length, open=is_open)
+    suffixes = {name: chunk[name] for name in ("rank", "symbol", "doc_id", "position")}
+    yield {**suffixes, "lcp": lcp, "length": length, "open": is_open}
 
 
 def _longest_previous(ages: list[int], lcps: list[int]) -> list[int]:

@@ -81,7 +81,8 @@ def train_span_model(examples: DataFrame, max_examples: int = MAX_EXAMPLES, epoc
     depend on partitions. Null texts and spans are skipped, as is a span that overlaps an earlier one or is no
     candidate segment. Without any spans the model finds nothing.
     """
-    usable = examples.dropna(subset="text").selectExpr("text", "transform(spans, s -> (s.kind, s.start, s.end)) AS spans")
+    entities = "transform(spans, span -> (span.kind, span.start, span.end)) AS spans"
+    usable = examples.dropna(subset="text").selectExpr("text", entities)
     sample = usable.orderBy(F.xxhash64("text", "spans")).limit(max_examples).collect()
     rows = [(text, [span for span in map(tuple, spans or ()) if None not in span]) for text, spans in sample]
     return fit(rows, epochs)

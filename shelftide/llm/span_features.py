@@ -44,7 +44,8 @@ class Lattice:
         shapes, lowered = np.frombuffer(data.translate(SHAPES), np.uint8), data.lower()
 
         def count(shape: str) -> np.ndarray:
-            return np.bincount(np.searchsorted(ends, np.flatnonzero(shapes == ord(shape)), "right"), minlength=len(ends))
+            places = np.flatnonzero(shapes == ord(shape))
+            return np.bincount(np.searchsorted(ends, places, "right"), minlength=len(ends))
 
         tokens = Words(lowered, self.offsets, starts, ends, np.searchsorted(starts, self.offsets))
         word, digits = tokens.hashes(), count("9")
@@ -64,7 +65,9 @@ class Lattice:
         mixture = (digits > 0) + 2 * (capitals > 0) + 4 * (length > digits + capitals)
         literal = ~self.is_word | spelt[near]
         self.kind = np.where(literal, self.word, np.where(digits > 0, mixture, 4).astype(np.uint64))
-        self.form = _combined(self.kind, np.where(digits == length, np.minimum(length, 20), (digits > 0) * np.frexp(length)[1]))
+        # A number's form has its length, a mixture's the order of its length, and a word's neither.
+        scale = np.where(digits == length, np.minimum(length, 20), (digits > 0) * np.frexp(length)[1])
+        self.form = _combined(self.kind, scale)
         self.outline = np.where(literal, self.word, GOLDEN)
         # What precedes a token: another token, a space, or more such as a line break.
         self.gap = np.where(visible[self.starts - 1], 0, np.where(shapes[self.starts - 1] == ord(" "), 1, 2))
@@ -121,7 +124,8 @@ class Lattice:
         nearest = second = np.zeros(len(first), np.uint64)
         for step in range(-_CONTEXT_TOKENS, 0):
             is_word = self._beside(self.is_word, first, step) > 0
-            nearest, second = np.where(is_word, self._beside(self.word, first, step), nearest), np.where(is_word, nearest, second)
+            second = np.where(is_word, nearest, second)
+            nearest = np.where(is_word, self._beside(self.word, first, step), nearest)
         return nearest, second
 
     def _pattern(self, values: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:

@@ -220,12 +220,14 @@ def _extend_hits(chunk: pa.RecordBatch, min_words: int) -> Iterator[Columns]:
         pair = agreeing_before(left) * len(block) + agreeing_after(reach - left)
         _, passage = np.unique(pair, return_inverse=True)
         earliest = np.full(len(block), _NO_DOCUMENT)
-        np.minimum.at(earliest, passage, np.where((n_before >= left) & (n_after >= reach - left), reference, _NO_DOCUMENT))
+        whole = (n_before >= left) & (n_after >= reach - left)
+        np.minimum.at(earliest, passage[whole], reference[whole])
         repeats = earliest[passage[context]] < doc_id
         least_left[repeats & (most_left < 0)] = left
         most_left[repeats] = left
     found = most_left >= 0
-    yield {"doc_id": doc_id[found], "start": (position - most_left)[found], "end": (position - least_left + min_words)[found]}
+    start, end = position - most_left, position - least_left + min_words
+    yield {"doc_id": doc_id[found], "start": start[found], "end": end[found]}
 
 
 def _agreement(group: np.ndarray, sides: pa.Array, reach: int, backwards: bool) -> tuple[np.ndarray, Callable]:
@@ -267,10 +269,11 @@ def _extend_by_join(contexts: DataFrame, min_words: int, stage: Stage) -> DataFr
         .where(F.size("after") >= right)
         .select("block", passage.alias("passage"), "left", "reference", "doc_ids", "positions")
     )
-    earliest = stage(ways.dropna(subset="reference").groupBy("block", "passage").agg(F.min("reference").alias("earliest")))
+    references = ways.dropna(subset="reference").groupBy("block", "passage")
+    earliest = stage(references.agg(F.min("reference").alias("earliest")))
     return (
         ways.join(earliest, ["block", "passage"])
         .select("left", "earliest", F.inline(F.arrays_zip("doc_ids", "positions")).alias("doc_id", "position"))
         .where("doc_id > earliest")
-        .select("doc_id", (F.col("position") - left).alias("start"), (F.col("position") - left + min_words).alias("end"))
+        .selectExpr("doc_id", "position - left AS start", f"position - left + {min_words} AS end")
     )

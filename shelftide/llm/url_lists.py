@@ -94,7 +94,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     )
     deciding = ["action", "list_name", "pattern", "valid_from", "valid_to"]
     precedence = F.expr("struct(-labels AS a, -steps AS b, action = 'allow' AS c, list_name)")
-    verdicts = active.groupBy(question).agg(F.count("*").alias("n"), F.min_by(F.struct(*deciding), precedence).alias("entry"))
+    entry = F.min_by(F.struct(*deciding), precedence).alias("entry")
+    verdicts = active.groupBy(question).agg(F.count("*").alias("n"), entry)
     results = {
         "host": F.nullif(F.col("host"), F.lit("")),
         "blocked": F.col("entry.action").eqNullSafe("block"),

@@ -47,7 +47,8 @@ class Words:
         longer = np.flatnonzero(lengths > 8)
         for done in range(8, _LONG_WORD, 8):
             left = lengths[longer] - done
-            hashes[longer] = mix(hashes[longer] + (octets[self.starts[longer] + done] & _LOW_BYTES[np.minimum(left, 8)]))
+            following = octets[self.starts[longer] + done] & _LOW_BYTES[np.minimum(left, 8)]
+            hashes[longer] = mix(hashes[longer] + following)
             longer = longer[left > 8]
         for word in longer:
             hashes[word] = xxhash.xxh3_64_intdigest(data[self.starts[word] : self.ends[word]])

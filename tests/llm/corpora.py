@@ -38,7 +38,8 @@ def numbered(texts: Iterable[str | None], seed: int = 0) -> dict[int, str | None
 
 
 def prose(draw: random.Random, words: int, vocabulary: int = 5_000) -> list[str]:
-    return [f"{'wWé'[number % 3]}{number}{'long' * (number % 7 // 6 * 5)}" for number in draw.choices(range(vocabulary), k=words)]
+    numbers = draw.choices(range(vocabulary), k=words)
+    return [f"{'wWé'[number % 3]}{number}{'long' * (number % 7 // 6 * 5)}" for number in numbers]
 
 
 def edited(draw: random.Random, items: list[str], edits: int) -> list[str]:
@@ -59,7 +60,8 @@ def patchwork(seed: int, documents: int, longest: int, vocabulary: int = 5_000)
         start = draw.randrange(len(source))
         quote = source[start : start + draw.randint(1, longest)]
         own = [prose(draw, draw.choice([0, 3, longest // 3]), vocabulary) for _ in range(2)]
-        texts.append(draw.choice([own[0] + quote + own[1]] * 3 + [source, quote * 3, edited(draw, source * 2, 2) + quote]))
+        kinds = [own[0] + quote + own[1]] * 3 + [source, quote * 3, edited(draw, source * 2, 2) + quote]
+        texts.append(draw.choice(kinds))
     return texts
 
 

@@ -10,9 +10,11 @@ from shelftide.llm.chunks import map_groups
 from shelftide.llm.scratch import keep, scratch
 from shelftide.llm.words import split_words
 
+PARTS = [b" ", b"\v", b"\0", b"a", "é".encode(), b"abcdefgh", b"x" * 63]
+
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from([b" ", b"\v", b"\0", b"a", b"\xc3\xa9", b"abcdefgh", b"x" * 63])).map(b"".join)))
+@given(st.lists(st.lists(st.sampled_from(PARTS)).map(b"".join)))
 def test_words_are_split_like_bytes_and_equal_hashes_mean_equal_words(texts):
     words, expected = split_words(texts), [word for text in texts for word in text.split()]
     assert words.counts.tolist() == [len(text.split()) for text in texts]

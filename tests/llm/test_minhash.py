@@ -43,7 +43,10 @@ def around_the_threshold(seed):
 
 
 def test_it_equals_brute_force_also_where_buckets_are_cut_into_tiles(spark):
-    at_once(partial(check, spark, around_the_threshold(1)), partial(check, spark, around_the_threshold(2), block_bytes=15_000))
+    at_once(
+        partial(check, spark, around_the_threshold(1)),
+        partial(check, spark, around_the_threshold(2), block_bytes=15_000),
+    )
 
 
 def test_links_are_found_in_buckets_whose_first_member_links_with_nobody(spark):

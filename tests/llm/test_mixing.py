@@ -52,8 +52,11 @@ def test_sources_reach_their_reshared_targets_whatever_the_partitions(docs):
 def test_every_prefix_of_the_order_has_the_given_weights(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    docs = session.range(900).selectExpr("id AS doc_id", "nullif(string(id % 3), '0') AS source", "repeat('w ', int(id % 7)) AS text")
-    weights = table(session, [("1", 3.0), ("1", 2.0), (None, 1.0), ("2", None), ("absent", 9.0)], "source string, weight double")
+    docs = session.range(900).selectExpr(
+        "id AS doc_id", "nullif(string(id % 3), '0') AS source", "repeat('w ', int(id % 7)) AS text"
+    )
+    given = [("1", 3.0), ("1", 2.0), (None, 1.0), ("2", None), ("absent", 9.0)]
+    weights = table(session, given, "source string, weight double")
     order = sorted(rows_of(mix_sources(docs, weights, budget=0.8, max_epochs=2).order), key=lambda row: row["position"])
     assert [row["position"] for row in order] == list(range(1, len(order) + 1))
     served = Counter()

@@ -54,7 +54,8 @@ KEPT_BY_STAGE = {
 def folders(spark, tmp_path_factory):
     """A folder of odd tables, and one of empty tables. The address in them is made up for the test."""
     extras = {name: F.lit(name) for name in WORKING_NAMES} | {"dotted.name": F.create_map(F.lit(1), F.lit(2))}
-    tables = {"documents": ROWS, "labels": [(5, 1, None), (5, 1, 0)], "benchmark": [(1, "Second version"), (2, "first version")]}
+    items = [(1, "Second version"), (2, "first version")]
+    tables = {"documents": ROWS, "labels": [(5, 1, None), (5, 1, 0)], "benchmark": items}
     paths = {kind: str(tmp_path_factory.mktemp(kind)) for kind in ("odd", "empty")}
     for name, rows in tables.items():
         table(spark, rows, SCHEMAS[name]).withColumns(extras).write.parquet(f"{paths['odd']}/{name}.parquet")

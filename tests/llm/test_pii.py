@@ -20,7 +20,8 @@ from tests.llm.corpora import by_id, corpus, sample_texts, table
 
 
 def luhn(digits):
-    return sum([0, 2, 4, 6, 8, 1, 3, 5, 7, 9][int(d)] if i % 2 else int(d) for i, d in enumerate(digits[::-1])) % 10 == 0
+    doubled = [0, 2, 4, 6, 8, 1, 3, 5, 7, 9]
+    return (sum(map(int, digits[::-2])) + sum(doubled[int(digit)] for digit in digits[-2::-2])) % 10 == 0
 
 
 PLAIN_RULES = {
@@ -123,7 +124,8 @@ def test_the_model_adds_what_the_patterns_miss_and_leaves_look_alikes(spark, mod
 
 
 def test_odd_examples_are_skipped(spark):
-    rows = [(None, None), ("no cue", [("name", 0, 2)]), ("id 77", None), ("id 7 8", [None, ("n", 3, 6), ("n", 5, 6), ("n", None, 1)])]
+    muddled = [None, ("n", 3, 6), ("n", 5, 6), ("n", None, 1)]
+    rows = [(None, None), ("no cue", [("name", 0, 2)]), ("id 77", None), ("id 7 8", muddled)]
     model = train_span_model(table(spark, rows, "text string, spans array<struct<kind: string, start: int, end: int>>"))
     assert list(model.decode([b"", b"no cue", b"id 7 8"])) == [(2, "n", 3, 6)]
 

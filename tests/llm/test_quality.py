@@ -34,17 +34,19 @@ def test_features_have_unit_length_and_never_cross_texts():
 
 def test_held_out_accuracy_on_the_samples(spark, data_root):
     data_dir = str(data_root / "sf0.1")
-    rows = rows_of(queries.quality_scores(spark, data_dir).join(read_table(spark, data_dir, "labels"), "doc_id", "left"))
+    labels = read_table(spark, data_dir, "labels")
+    rows = rows_of(queries.quality_scores(spark, data_dir).join(labels, "doc_id", "left"))
     for row in rows:
         assert row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 5 == 0)
         assert 0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.3)
     for label, least in ((0, 0.7), (1, 0.98)):
-        assert np.mean([row["predicted"] == label for row in rows if row["held_out"] and row["quality"] == label]) > least
+        unseen = [row for row in rows if row["held_out"] and row["quality"] == label]
+        assert np.mean([row["predicted"] == label for row in unseen]) > least
 
 
 def test_scores_depend_neither_on_held_out_labels_nor_on_other_columns_or_partitions(spark, sample_dir):
     docs, labels = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
-    flipped = labels.withColumn("quality", F.when(held_out(F.col("doc_id")), 1 - F.col("quality")).otherwise(F.col("quality")))
+    flipped = labels.withColumn("quality", F.col("quality").bitwiseXOR(held_out(F.col("doc_id")).cast("int")))
     plain, changed = at_once(
         lambda: by_id(queries.score_by_labels(docs, labels), "score"),
         lambda: by_id(queries.score_by_labels(docs.select("doc_id", "text").repartition(3), flipped), "score"),

@@ -31,7 +31,8 @@ def brute_force(texts, length):
 
 
 def check(spark, texts, length, **options):
-    assert by_id(remove_repeated_bytes(corpus(spark, texts), length, **options), "removed", "kept") == brute_force(texts, length)
+    found = remove_repeated_bytes(corpus(spark, texts), length, **options)
+    assert by_id(found, "removed", "kept") == brute_force(texts, length)
 
 
 @settings(max_examples=150, deadline=None, database=None)

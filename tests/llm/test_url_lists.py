@@ -42,13 +42,15 @@ def test_it_equals_replaying_the_lists_for_each_capture(spark):
     entries = []
     for host, path in (address() for _ in range(500)):
         dated, action = draw.randrange(0, 400, 3), draw.choice(["block", "allow", "remove"])
-        entries.append((draw.choice("pq"), "/".join([host, *path]), action, dated, draw.choice([None, dated + draw.randint(-1, 90)])))
+        name, expires = draw.choice("pq"), draw.choice([None, dated + draw.randint(-1, 90)])
+        entries.append((name, "/".join([host, *path]), action, dated, expires))
     captures = [(*address(), draw.randint(-5, 500)) for _ in range(1_000)]
-    rows = [(number, f"https://{host}/{'/'.join(path)}", hour(time)) for number, (host, path, time) in enumerate(captures)]
+    rows = [(n, f"https://{host}/{'/'.join(path)}", hour(time)) for n, (host, path, time) in enumerate(captures)]
     judged = rows_of(judge_captures(table(spark, rows, f"number int, {CAPTURES}"), entries_of(spark, entries)))
     assert len(judged) == len(captures)
     for row in judged:
-        assert (row["n_active"], row["list_name"], row["pattern"], row["action"]) == replayed(entries, *captures[row["number"]])
+        verdict = row["n_active"], row["list_name"], row["pattern"], row["action"]
+        assert verdict == replayed(entries, *captures[row["number"]])
         assert row["blocked"] == (row["action"] == "block")
 
 
@@ -82,7 +84,8 @@ def test_odd_captures_clashing_columns_and_empty_tables(spark):
         (None, 5, False),
         ("", 5, False),
     ]
-    captures = table(spark, [(url, hour(time), blocked) for url, time, blocked in cases], f"{CAPTURES}, expected boolean")
+    rows = [(url, hour(time), blocked) for url, time, blocked in cases]
+    captures = table(spark, rows, f"{CAPTURES}, expected boolean")
     clashing = dict.fromkeys(["row", "host", "path", "time", "pattern", "entry", "day", "n"], F.lit("theirs"))
     entries = entries_of(spark, [("spam", "bad.test", "block", 5, 9)]).withColumn("day", F.lit("theirs"))
     judged, unlisted, nothing = at_once(
