@@ -34,11 +34,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     A shortened document gets a new `n_chars`. Texts that were null or blank before stay as they are.
     """
-    cleaned = remove_repeated_lines(packed(docs).select("doc_id", "row.text", F.col("row").withField("text", F.lit("")).alias("row")))
+    others = F.col("row").withField("text", F.lit("")).alias("row")
+    cleaned = remove_repeated_lines(packed(docs).select("doc_id", "row.text", others))
     shortened = F.size("removed_lines") > 0
     results = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        results["n_chars"] = F.when(shortened, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("row.n_chars"))
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        results["n_chars"] = F.when(shortened, length).otherwise(F.col("row.n_chars"))
     return unpacked(cleaned.where(~shortened | F.col("text").rlike(r"\S")), results)
 
 
