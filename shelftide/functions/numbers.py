@@ -1,14 +1,14 @@
 """Rounding rules. All of them round half to even.
 
-Per-row differences are plain doubles, rounded with `round_scaled`. Aggregates work on whole
-`millionths` instead. Doubles add whole numbers exactly and in any order, and a quotient of two of
-them is a tie only if the decimal values are, so results don't depend on the partitioning.
+Per-row differences are plain doubles, rounded with `round_scaled`. Aggregates work on the `exact`
+decimal that each double was written as, so they are rounded once and don't depend on the partitioning.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EXACT_DIGITS = 6
+# This holds every digit of a double from 0.01 up to 1e15, and leaves room for sums and interpolation.
+_EXACT = "decimal(33,18)"
 
 
 def _column(value: Column | str) -> Column:
@@ -21,15 +21,47 @@ def round_scaled(value: Column, digits: int) -> Column:
     return F.rint(value * scale) / scale + 0.0
 
 
-def millionths(value: Column | str) -> Column:
-    """The decimal number that a double was written as, in whole millionths."""
-    return F.rint(_column(value) * 10.0**EXACT_DIGITS)
+def exact(value: Column | str) -> Column:
+    """The decimal number that a double was written as; null for one so large that it has no cents."""
+    return _column(value).try_cast(_EXACT)
 
 
-def from_millionths(total: Column | str, digits: int, divisor: Column | int = 1) -> Column:
-    """A number of `millionths` over `divisor` as a plain number with `digits` decimals; null over zero."""
-    step = divisor * 10.0 ** (EXACT_DIGITS - digits)
-    return F.rint(F.try_divide(total, F.lit(step))) / 10.0**digits + 0.0
+def rounded(decimal: Column, approximate: Column, digits: int | None) -> Column:
+    """An exact result as a double with `digits` decimals, or the `approximate` one where it was too large."""
+    if digits is None:
+        return F.coalesce(decimal.cast("double"), approximate)
+    return F.coalesce(F.bround(decimal, digits).cast("double"), F.bround(approximate, digits))
+
+
+def difference(value: Column | str, earlier: Column | str, digits: int) -> Column:
+    """The exact difference of two doubles, rounded."""
+    return rounded(exact(value) - exact(earlier), _column(value) - _column(earlier), digits)
+
+
+def relative_change(change: Column | str, base: Column | str) -> Column:
+    """`change` as a percentage of `base`, with one decimal. The cast takes the division's noise off a tie."""
+    quotient = F.try_divide(_column(change) * 100, base)
+    return rounded(quotient.try_cast("decimal(38,11)"), quotient, 1)
+
+
+def summands(name: str, value: Column, times: Column | None = None) -> dict[str, Column]:
+    """Two columns whose sums give the `total` of a double, or of its products with a whole number.
+
+    The first is exact. The second takes the rare row that is too large for the first, so none is lost.
+    """
+    decimal = exact(value)
+    if times is not None:
+        usual = value.try_cast("decimal(27,15)") * times.try_cast("decimal(10,0)")
+        large = F.try_multiply(value.try_cast("decimal(38,6)"), times.cast("decimal(19,0)"))
+        decimal, value = F.coalesce(*(part.try_cast("decimal(33,15)") for part in (usual, large))), value * times
+    return {f"{name}_exact": decimal, f"{name}_huge": F.when(decimal.isNull(), value)}
+
+
+def total(name: str, digits: int, divisor: Column | int = 1) -> Column:
+    """The summed `summands` over a whole `divisor`, rounded; null without values."""
+    decimal, huge, divisor = F.col(f"{name}_exact"), F.col(f"{name}_huge"), F.lit(divisor)
+    approximate = F.try_divide(huge + F.zeroifnull(decimal), divisor)
+    return rounded(F.when(huge.isNull(), F.try_divide(decimal, divisor)), approximate, digits)
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelftide.functions.numbers import EXACT_DIGITS, from_millionths, millionths, percent
+from shelftide.functions.numbers import percent, summands, total
 from shelftide.functions.text import has_text
 from shelftide.operators.summaries import Quantile, summarise
 from shelftide.schema import LISTING, SNAPSHOT
@@ -38,25 +38,21 @@ def organic(history: DataFrame) -> DataFrame:
     return history.where("is_sponsored IS NOT TRUE")
 
 
-def _sales() -> Column:
-    """A row's price times its units sold since the last observation. A counter reset isn't a refund.
+def _sales() -> dict[str, Column]:
+    """A row's price times its units sold since the last observation. A counter reset isn't a refund."""
+    return summands("sales", F.expr("IF(units_sold_delta > 0, promo_price, NULL)"), F.col("units_sold_delta"))
 
-    These millionths are decimals, since their sums outgrow the whole numbers that a double can hold.
-    """
-    price = millionths("promo_price").try_cast("bigint").cast("decimal(19,0)")
-    return F.expr("IF(units_sold_delta > 0, units_sold_delta, NULL)") * price
 
-
-def _revenue(sales: Column | str) -> Column:
-    return F.bround(F.zeroifnull(sales) / 10**EXACT_DIGITS, 2).cast("double").alias("revenue_proxy")
+def _revenue() -> Column:
+    return F.zeroifnull(total("sales", 2)).alias("revenue_proxy")
 
 
 def _mean_parts(column: str) -> dict[str, Column]:
-    return {f"{column}_sum": millionths(column), f"{column}_count": F.expr(f"int({column} IS NOT NULL)")}
+    return {**summands(column, F.col(column)), f"{column}_count": F.expr(f"int({column} IS NOT NULL)")}
 
 
 def _mean(column: str, digits: int) -> Column:
-    return from_millionths(f"{column}_sum", digits, F.col(f"{column}_count"))
+    return total(column, digits, F.col(f"{column}_count"))
 
 
 def _discount_parts() -> dict[str, Column]:
@@ -88,7 +84,7 @@ def rollup(history: DataFrame, key: str, within: Sequence[str] = ("date",)) -> D
             "total_reviews": F.zeroifnull("review_count"),
             "units_sold_total": F.zeroifnull("units_sold"),
             "units_sold_delta": F.zeroifnull("units_sold_delta"),
-            "sales": _sales(),
+            **_sales(),
         },
     )
     measures = groups.select(
@@ -103,12 +99,19 @@ def rollup(history: DataFrame, key: str, within: Sequence[str] = ("date",)) -> D
         "total_reviews",
         "units_sold_total",
         "units_sold_delta",
-        _revenue("sales"),
+        _revenue(),
         percent("promoted", "rows").alias("promo_penetration_pct"),
     )
     return _with_share(measures, key, within).select(*within, key, *ROLLUP_MEASURES)
 
 
+def rollup_of(history: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
+    """The `rollup` rows of just these names. All other rows are only counted, as a blank name, for the shares."""
+    wanted = F.col(key).isin(list(names))
+    measured = {name: F.when(wanted, F.col(name)) for name in (key, "promo_price", "discount_pct", "rating")}
+    return rollup(history.withColumns(measured).fillna("", key), key)
+
+
 def market_daily(observed: DataFrame) -> DataFrame:
     """The market series: price quartiles, discounts and coverage per date and platform."""
     quantiles = {
@@ -170,8 +173,9 @@ def listing_revenue(history: DataFrame) -> DataFrame:
             F.count("*").alias("observations"),
             F.expr("sum(greatest(units_sold_delta, 0)) AS units_moved"),
             F.expr("count_if(units_sold_delta < 0) AS counter_resets"),
-            _revenue(F.sum(_sales())),
+            *[F.sum(part).alias(name) for name, part in _sales().items()],
         )
+        .select(*LISTING, "observations", "units_moved", "counter_resets", _revenue())
     )
 
 

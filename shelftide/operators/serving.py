@@ -1,15 +1,16 @@
 """The tables behind a dashboard: cards, price lines, the histogram, boards and search."""
 
+import math
 from datetime import date
+from fractions import Fraction
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelftide.functions.numbers import EXACT_DIGITS, from_millionths, millionths
-from shelftide.functions.text import fold
+from shelftide.functions.text import fold, has_text
 from shelftide.operators.ranking import number_rows, top
-from shelftide.operators.rollups import ROLLUP_MEASURES, rollup
+from shelftide.operators.rollups import ROLLUP_MEASURES, organic, rollup
 from shelftide.operators.summaries import Quantile, summarise
 from shelftide.schema import LISTING
 
@@ -62,32 +63,39 @@ def variant_switches(history: DataFrame, start: date) -> DataFrame:
 
 def price_histogram(latest: DataFrame, bins: int = 12, span: tuple[float, float] = (0.02, 0.98)) -> DataFrame:
     """Equally wide bins of selling prices between two quantiles; outliers count in the end bins."""
-    prices, unit = latest.select("promo_price").dropna(), 10.0**EXACT_DIGITS
-    ends = {name: Quantile("promo_price", fraction, EXACT_DIGITS) for name, fraction in zip(("low", "high"), span)}
+    prices = latest.select("promo_price").dropna()
+    ends = {name: Quantile("promo_price", fraction, digits=None) for name, fraction in zip(("low", "high"), span)}
     bounds = summarise(prices, [], ends).fillna(0).first()
-    low, high = round(bounds.low * unit, 0), round(bounds.high * unit, 0)
-    start, width = (low, high - low) if low < high else (low - unit / 2, unit)
+    low, high = Fraction(str(bounds.low)), Fraction(str(bounds.high))
+    start, width = (low, high - low) if low < high else (low - Fraction(1, 2), Fraction(1))
+    edges = [start + width * below / bins for below in range(bins + 1)]
 
-    clipped = F.least(F.greatest(millionths("promo_price"), F.lit(low)), F.lit(high))
-    own_bin = F.least(F.floor((clipped - start) * bins / width) + 1, F.lit(bins))
-    every_bin = latest.sparkSession.range(1, bins + 1, numPartitions=1).selectExpr("id AS bin", "0 AS listings")
+    clipped = F.least(F.greatest("promo_price", F.lit(bounds.low)), F.lit(bounds.high))
+    own_bin = sum(((clipped >= _least_double(edge)).cast("int") for edge in edges[1:-1]), F.lit(1))
+    every_bin = latest.sparkSession.range(1, bins + 1, numPartitions=1).selectExpr("int(id) AS bin", "0 AS listings")
     histogram = (
         every_bin.union(prices.select(own_bin, F.lit(1)))
         .where(F.lit(bounds.rows >= MIN_HISTOGRAM_PRICES))
         .groupBy("bin")
         .agg(F.sum("listings").alias("listings"))
     )
-    edges = [
-        from_millionths(bins_below * width + start * bins, 0, bins).try_cast("bigint").alias(name)
-        for name, bins_below in (("lower_edge", F.col("bin") - 1), ("upper_edge", F.col("bin")))
-    ]
-    return histogram.select(F.col("bin").cast("int"), *edges, "listings")
+    whole = F.array(*[F.lit(str(round(edge))).try_cast("bigint") for edge in edges])
+    lower, upper = F.get(whole, F.col("bin") - 1), F.get(whole, "bin")
+    return histogram.select("bin", lower.alias("lower_edge"), upper.alias("upper_edge"), "listings")
+
+
+def _least_double(edge: Fraction) -> float:
+    """The least double that, read as the decimal that it is written as, isn't below `edge`."""
+    nearest = float(edge)
+    return nearest if Fraction(str(nearest)) >= edge else math.nextafter(nearest, math.inf)
 
 
 def _rank_boards(boards: DataFrame, top_sellers: int) -> DataFrame:
-    ranked = number_rows(boards, ["board", F.desc("sku_count"), "name"], {"rank": ["board"]})
-    shown = (F.col("board") != "sellers") | (F.col("rank") <= top_sellers)
-    return ranked.where(shown).select("board", "rank", "name", *ROLLUP_MEASURES)
+    """Sellers far outnumber the rest, so each task keeps only its largest and the others are never sorted."""
+    order = [F.desc("sku_count"), "name"]
+    sellers = boards.where("board = 'sellers'").orderBy(*order).limit(top_sellers)
+    shown = boards.where("board <> 'sellers'").union(sellers)
+    return number_rows(shown, ["board", *order], {"rank": ["board"]}).select("board", "rank", "name", *ROLLUP_MEASURES)
 
 
 def leaderboards(latest: DataFrame, top_sellers: int = TOP_SELLERS) -> DataFrame:
@@ -103,6 +111,12 @@ def leaderboard(daily: DataFrame, board: str, day: date, top_sellers: int = TOP_
     return _rank_boards(entries, top_sellers)
 
 
+def largest_brands(latest: DataFrame, brands: int = 8) -> list[str]:
+    """The names of the brands with the most organic listings among one date's observations."""
+    sizes = organic(latest).where(has_text("brand_name")).groupBy("brand_name").count()
+    return [row.brand_name for row in sizes.orderBy(F.desc("count"), "brand_name").take(brands)]
+
+
 def top_brand_trend(brand_daily: DataFrame, day: date, brands: int = 8) -> DataFrame:
     """All daily rows of the brands that have the most listings on `day`."""
     leaders = top(brand_daily.where(F.col("date") == day), [F.desc("sku_count"), "brand_name"], brands, "latest_rank")

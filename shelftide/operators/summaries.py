@@ -12,18 +12,25 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelftide.functions.numbers import from_millionths, millionths
+from shelftide.functions.numbers import exact, rounded
 from shelftide.operators.ranking import accumulate
 
 
 @dataclass(frozen=True)
 class Quantile:
-    """The value at position `fraction * (n - 1)` of a column's n non-null values, interpolated linearly."""
+    """The value at position `fraction * (n - 1)` of a column's n non-null values, interpolated linearly.
+
+    The fraction is in whole percents, which keeps the interpolation exact.
+    """
 
     column: str
     fraction: float
     digits: int | None = 2
 
+    def __post_init__(self):
+        if round(self.fraction, 2) != self.fraction:
+            raise ValueError("a quantile's fraction must be in whole percents")
+
 
 def summarise(
     rows: DataFrame,
@@ -72,6 +79,6 @@ def _interpolate(quantile: Quantile) -> Column:
     below = F.expr(f"min(IF({own} AND up_to * {steps} > {position}, _number, NULL))")
     above = F.expr(f"min(IF({own} AND (up_to - 1) * {steps} >= {position}, _number, NULL))")
     beyond = F.expr(f"max(IF({own}, {position}, NULL)) % {steps}")
-    if quantile.digits is None:
-        return (below * (steps - beyond) + above * beyond) / steps
-    return from_millionths(millionths(below) * (steps - beyond) + millionths(above) * beyond, quantile.digits, steps)
+    part = beyond / steps
+    interpolated = exact(below) + (exact(above) - exact(below)) * part.cast("decimal(3,2)")
+    return rounded(interpolated, below * (1 - part) + above * part, quantile.digits)

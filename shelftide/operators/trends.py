@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftide.functions.labels import PRICE_STEP, price_move, price_status
-from shelftide.functions.numbers import from_millionths, millionths, percent
+from shelftide.functions.numbers import difference, percent, relative_change
 from shelftide.functions.text import has_text
-from shelftide.operators.calendar import collection_dates
+from shelftide.operators.calendar import collection_dates, platform_days
 from shelftide.operators.history import by_listing
-from shelftide.schema import LISTING, SNAPSHOT
-from shelftide.session import pin_small
+from shelftide.schema import LISTING, OBSERVATION, SNAPSHOT
+from shelftide.session import checkpoint, pin_small
 
 
 def same_variant() -> Column:
@@ -133,6 +133,73 @@ def campaign_reversion(history: DataFrame, days: DataFrame, length: int = 3) ->
     )
 
 
+def campaign_effect(history: DataFrame, min_share_pct: float = 10, min_listings: int = 3) -> DataFrame:
+    """Discounts and sales before, during and after each campaign, for listings that `cut` and that `held` their price.
+
+    A listing counts only while it shows the variant that it had when the campaign started.
+    """
+    compared = ["sku_id", "prev_sku_id", "prev_date", "promo_price", "prev_promo", "discount_pct", "units_sold_delta"]
+    history = checkpoint(history.select(*OBSERVATION, *compared))
+    cohorts = matched_cohort(history)
+    starts = detect_campaigns(cohorts, min_share_pct, min_listings).selectExpr("*", "start_date AS date")
+    campaigns = pin_small(starts.join(cohorts, SNAPSHOT).select(*SNAPSHOT, "prev_date", "start_date", "close_date"))
+
+    members = (
+        history.where(same_variant() & (price_move() < PRICE_STEP))
+        .join(campaigns, [*SNAPSHOT, "prev_date"])
+        .withColumn("cohort", F.when(price_move() <= -PRICE_STEP, "cut").otherwise("held"))
+        .selectExpr(*LISTING, "sku_id", "cohort", "prev_date AS eve", "start_date", "close_date")
+    )
+    phase = F.expr("""
+        CASE WHEN date = eve THEN 'before'
+             WHEN date = close_date THEN 'after'
+             WHEN date >= start_date AND (date > close_date) IS NOT TRUE THEN 'during' END
+    """)
+    sold, days = "greatest(units_sold_delta, 0)", "IF(units_sold_delta IS NULL, NULL, datediff(date, prev_date))"
+    return (
+        history.join(members, [*LISTING, "sku_id"])
+        .withColumn("phase", phase)
+        .dropna(subset="phase")
+        .groupBy("platform", "start_date", "cohort", "phase")
+        .agg(
+            F.count_distinct("item_id").alias("listings"),
+            F.count("*").alias("observations"),
+            F.avg("discount_pct").alias("avg_discount_pct"),
+            F.expr(f"sum(double({sold})) / sum({days}) AS units_per_day"),
+        )
+    )
+
+
+def absence_return_curve(rows: DataFrame) -> DataFrame:
+    """Per platform and number of `missed` collections: how many absent listings come back just then, and by then.
+
+    This is the Kaplan-Meier estimate. An absence that is still open counts for as long as it is known to have
+    lasted, so recent departures don't make returns look rarer. Only a platform's own collections count.
+    """
+    calendar = Window.partitionBy("platform")
+    number, last = F.row_number().over(calendar.orderBy("date")), F.count("*").over(calendar).cast("int")
+    collections = pin_small(platform_days(rows).withColumns({"number": number, "last": last}))
+    absences = (
+        rows.select(*OBSERVATION)
+        .distinct()
+        .join(collections, SNAPSHOT)
+        .withColumn("back", F.lead("number").over(by_listing()))
+        # An absence that is open at the last collection is known not to have ended one collection earlier.
+        .selectExpr("platform", "coalesce(back, last) - number - 1 AS watched", "back")
+        .where("watched > 0")
+        .groupBy("platform", "watched")
+        .agg(F.count("*").alias("absences"), F.count("back").alias("closed"))
+    )
+    still_away = F.product(1 - F.col("return_rate")).over(calendar.orderBy("missed"))
+    return (
+        absences.withColumn("missed", F.expr("explode(sequence(1, watched))"))
+        .groupBy("platform", "missed")
+        .agg(F.sum("absences").alias("at_risk"), F.expr("sum(IF(missed = watched, closed, 0)) AS returned"))
+        .withColumn("return_rate", F.expr("returned / at_risk"))
+        .withColumn("returned_share", 1 - still_away)
+    )
+
+
 def listing_movement(history: DataFrame, changed_only: bool = False) -> DataFrame:
     """First and latest price, low and high of each listing with two or more prices.
 
@@ -152,7 +219,7 @@ def listing_movement(history: DataFrame, changed_only: bool = False) -> DataFram
             F.bool_or("variant_changed").alias("variant_switched"),
         )
         .where("days >= 2")
-        .withColumn("change", from_millionths(millionths("latest_price") - millionths("first_price"), 2))
+        .withColumn("change", difference("latest_price", "first_price", 2))
     )
     movement = listings.select(
         *LISTING,
@@ -162,7 +229,7 @@ def listing_movement(history: DataFrame, changed_only: bool = False) -> DataFram
         "first_price",
         "latest_price",
         "change",
-        F.when(F.col("first_price") > 0, percent(millionths("change"), millionths("first_price"))).alias("change_pct"),
+        F.when(F.col("first_price") > 0, relative_change("change", "first_price")).alias("change_pct"),
         "low",
         "high",
         "variant_switched",

@@ -41,6 +41,16 @@ def campaign_reversion(spark: SparkSession, data_dir: str, length: int = 3) -> D
     return trends.campaign_reversion(build_history(rows), platform_days(rows), length)
 
 
+def campaign_effect(spark: SparkSession, data_dir: str, min_share_pct: float = 10, min_listings: int = 3) -> DataFrame:
+    """Discounts and sales around each campaign, for the listings that cut their price and those that held it."""
+    return trends.campaign_effect(inputs.history(spark, data_dir), min_share_pct, min_listings)
+
+
+def absence_return_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely a vanished listing is to be back after each number of missed collections."""
+    return trends.absence_return_curve(inputs.scoped_rows(spark, data_dir))
+
+
 def matched_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A price index chained from the day-to-day moves of matched listings."""
     return indexes.chained_price_index(inputs.history(spark, data_dir))

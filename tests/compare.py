@@ -7,18 +7,16 @@ import duckdb
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelftide.sources.tables import SCHEMAS
-
 # Results that involve logarithms or an unrounded mean may differ in their last bits. All others must be equal.
 UNROUNDED = {"link", "price_index", "elasticity", "median_discount_pct", "rival_median", "price_ratio"}
+UNROUNDED |= {"avg_discount_pct", "returned_share", "price_sum"}
 
 
 def run_sql(statement: str, data_dir: Path | str):
     """The statement's result as an Arrow table, with the tables in `data_dir` as views."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            if (path := Path(data_dir, f"{name}.parquet")).exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return database.sql(statement).to_arrow_table()
 
 

@@ -106,6 +106,24 @@ def test_a_counter_reset_shows_in_the_delta_but_not_in_revenue(spark):
     assert figures == {day(2): (-60, 0), day(3): (3, 300)}
 
 
+def test_aggregates_round_once_and_lose_no_huge_price(spark):
+    prices = {"fine": [1.0050004], "tie": [1.0050004, 1.0049996], "large": [1e13 + 0.25], "huge": [1e30, 2.0]}
+    rows = [
+        listing(on, f"{brand}{n}", price, brand_name=brand, rating=price, units_sold=on)
+        for brand, own in prices.items()
+        for n, price in enumerate(own)
+        for on in (1, 2)
+    ]
+    daily = rollups.rollup(history_of(spark, rows), "brand_name").where(F.col("date") == day(2))
+    shown = daily.select("brand_name", "median_promo_price", "min_promo_price", "avg_rating", "revenue_proxy")
+    assert {row.brand_name: row[1:] for row in shown.collect()} == {
+        "fine": (1.01, 1.01, 1.01, 1.01),
+        "tie": (1.0, 1.0, 1.0, 2.01),
+        "large": (1e13 + 0.25,) * 4,
+        "huge": (5e29, 2.0, 5e29, 1e30),
+    }
+
+
 def test_histogram_of_equal_prices_is_one_unit_wide(spark):
     bins = serving.price_histogram(history_of(spark, [listing(1, item) for item in range(5)])).orderBy("bin").collect()
     assert [row.listings for row in bins] == [0] * 6 + [5] + [0] * 5
