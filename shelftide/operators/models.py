@@ -1,28 +1,25 @@
 """Models that are learned from established listings and applied to the others.
 
-They take `listing_states` rows. Features are hashed, so a model's size doesn't grow with the
-vocabulary and predicting needs no shuffle.
+They take `listing_states` rows. The classifier's weights are a table, so it has the same features for any
+number of shelves. The price model has one weight per hashed feature, and predicts without a shuffle.
 """
 
+import logging
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, Normalizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftide.functions import titles
 from shelftide.functions.text import clean, has_text
 from shelftide.schema import LISTING
-from shelftide.session import checkpoint
+from shelftide.session import checkpoint, pin_small
 
-CATCH_ALL_SHELF = "General Search"
+log = logging.getLogger(__name__)
 
-# The classifier has a weight per shelf and feature and goes to every task, so more shelves get fewer features.
-MAX_WEIGHTS = 1 << 23
+CATCH_ALL_SHELF = "General Search"
 
 PRICE_INPUTS = ["product_name", "brand_name", "category", "subcategory"]
 
@@ -32,35 +29,66 @@ def _with_title(listings: DataFrame) -> DataFrame:
 
 
 def suggest_shelves(
-    listings: DataFrame, cutoff: date, catch_all: str = CATCH_ALL_SHELF, features: int = 1 << 15
+    listings: DataFrame, cutoff: date, catch_all: str = CATCH_ALL_SHELF, smoothing: float = 0.01
 ) -> DataFrame:
     """Predict shelves from titles with naive Bayes, trained on shelved listings first seen before `cutoff`.
 
     Returns all other listings. Their `role` is 'test' if they have a real shelf to check the
-    prediction against, and 'unlabelled' if only the catch-all search found them.
+    prediction against, and 'unlabelled' if only the catch-all search found them. The shelves that compete
+    for a title are those that know one of its terms; without any, it goes to the largest shelf.
     """
     labelled = has_text("subcategory") & (F.col("subcategory") != catch_all)
     role = F.when(~labelled, "unlabelled").when(F.col("first_date") < cutoff, "training").otherwise("test")
     terms = titles.terms(titles.without_quantities("title"))
     titled = _with_title(listings)
     examples = checkpoint(titled.select(*LISTING, role.alias("role"), "subcategory", terms.alias("terms")))
-    training, others = examples.where("role = 'training'"), examples.where("role <> 'training'")
+    training = examples.where("role = 'training'").withColumnRenamed("subcategory", "shelf")
+    others = examples.where("role <> 'training'").withColumn("wording", F.md5(F.array_join("terms", " ")))
     shown = [*LISTING, "role", "subcategory"]
     if training.isEmpty():
         return others.selectExpr(*shown, "string(NULL) AS predicted_subcategory", "double(NULL) AS confidence")
 
-    shelves = StringIndexer(inputCol="subcategory", outputCol="label").fit(training)
-    features = min(features, MAX_WEIGHTS // len(shelves.labels))
-    stages = [
-        HashingTF(inputCol="terms", outputCol="counts", numFeatures=features),
-        # Unit length keeps a title that is stuffed with keywords from outweighing the honest ones.
-        Normalizer(inputCol="counts", outputCol="features"),
-        NaiveBayes(smoothing=0.01),
-    ]
-    model = Pipeline(stages=stages).fit(shelves.transform(training))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_subcategory", labels=shelves.labels)
-    confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
-    return naming.transform(model.transform(others)).select(*shown, "predicted_subcategory", confidence)
+    mass = F.sum(F.sqrt(F.size("terms"))).alias("mass")
+    shelves = pin_small(training.groupBy("shelf").agg(F.count("*").alias("listings"), mass))
+    weight = F.log1p(F.sum("value") / smoothing).alias("weight")
+    weights = checkpoint(_term_values(training, "shelf").groupBy("term", "shelf").agg(weight))
+    best = _likeliest_shelves(others.select("wording", "terms").distinct(), weights, shelves, smoothing)
+
+    prior = shelves.selectExpr("min_by(shelf, struct(-listings, shelf))", "max(listings) / sum(listings)")
+    largest, share = prior.first()
+    return others.join(checkpoint(best), "wording", "left").select(
+        *shown,
+        F.coalesce("shelf", F.lit(largest)).alias("predicted_subcategory"),
+        F.coalesce("confidence", F.lit(share)).alias("confidence"),
+    )
+
+
+def _term_values(titled: DataFrame, key: str) -> DataFrame:
+    """One row per term. Unit length keeps a title that is stuffed with keywords from outweighing the honest ones."""
+    return titled.selectExpr(key, "try_divide(1, sqrt(size(terms))) AS value", "terms").selectExpr(
+        key, "value", "explode(terms) AS term"
+    )
+
+
+def _likeliest_shelves(wordings: DataFrame, weights: DataFrame, shelves: DataFrame, smoothing: float) -> DataFrame:
+    """Each `wording` with a known term, its best `shelf` and that shelf's share of the probability.
+
+    A shelf's score starts as if it had seen none of the known terms; a `weight` is the gain from one that it has seen.
+    """
+    vocabulary = checkpoint(weights.select("term").distinct())
+    title = Window.partitionBy("wording")
+    known = _term_values(wordings, "wording").join(vocabulary, "term").withColumn("known", F.sum("value").over(title))
+    gains = known.join(weights, "term").groupBy("wording", "shelf")
+    unseen = -F.ln(F.col("mass") / smoothing + vocabulary.count())
+    # Rounding takes off the noise from the order of the additions, so that ties go by name.
+    score = F.round(F.ln("listings") + F.col("known") * unseen + F.col("gain"), 9)
+    return (
+        gains.agg(F.max("known").alias("known"), F.expr("sum(value * weight) AS gain"))
+        .join(shelves, "shelf")
+        .withColumn("behind", F.max(score).over(title) - score)
+        .groupBy("wording")
+        .agg(F.expr("min_by(shelf, struct(behind, shelf)) AS shelf"), F.expr("1 / sum(exp(-behind)) AS confidence"))
+    )
 
 
 def _log_scale(token: str, quantity: Column) -> Column:
@@ -68,12 +96,20 @@ def _log_scale(token: str, quantity: Column) -> Column:
     return F.array_repeat(F.lit(token), F.zeroifnull(F.rint(4 * F.log2(quantity))).cast("int"))
 
 
-def expected_prices(listings: DataFrame, cutoff: date, features: int = 1 << 16, shrinkage: float = 10.0) -> DataFrame:
+def expected_prices(
+    listings: DataFrame,
+    cutoff: date,
+    features: int = 1 << 16,
+    shrinkage: float = 10.0,
+    tolerance: float = 1e-6,
+    max_steps: int = 2_000,
+) -> DataFrame:
     """Predict what the listings first seen from `cutoff` on should cost, from the prices of earlier ones.
 
     This is a ridge regression of the log price on brand, shelf, platform, pack size and title terms. A
     brand or term needs about `shrinkage` listings to get half of its apparent effect. Predictions stay
-    within the range of the training prices.
+    within the range of the training prices. The fit runs until the loss improves by less than `tolerance`;
+    one that hasn't got there after `max_steps` is reported with a warning.
     """
     facts = [F.concat_ws("=", F.lit(name), name) for name in ("platform", "brand_name", "category", "subcategory")]
     tokens = F.concat(
@@ -92,7 +128,9 @@ def expected_prices(listings: DataFrame, cutoff: date, features: int = 1 << 16,
     if lowest == highest:
         return newcomers.select(*LISTING, "promo_price", F.lit(lowest).cast("double").alias("expected_price"))
 
-    ridge = LinearRegression(solver="l-bfgs", regParam=shrinkage / size, standardization=False, maxIter=20)
-    model = ridge.fit(training)
+    ridge = LinearRegression(solver="l-bfgs", regParam=shrinkage / size, standardization=False)
+    model = ridge.setTol(tolerance).setMaxIter(max_steps).fit(training)
+    if model.summary.totalIterations >= max_steps:
+        log.warning("the price model did not converge in %d steps", max_steps)
     expected = F.least(F.greatest(F.exp("prediction"), F.lit(lowest)), F.lit(highest)).alias("expected_price")
     return model.transform(newcomers).select(*LISTING, "promo_price", expected)
