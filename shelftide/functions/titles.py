@@ -26,6 +26,7 @@ _SIZE = rf"(?=\d)(?<![\d.,])(\d{{1,6}}(?:,\d{{3}})?(?:\.\d{{1,3}})?) ?({'|'.join
 _COUNT_AFTER = r"(?:(?<![a-z])x|pack of|แพ็ค) ?\d{1,4}(?!\d)"
 _COUNT_BEFORE = r"(?<![\d.,a-z])\d{1,4}[ -]?(?:pcs|pc|pieces|packs|pack|ชิ้น|แพ็ค|กล่อง|ซอง|x)(?![a-z]| of)"
 _PACK = rf"(?=[xpแ\d])(?:{_COUNT_AFTER}|{_COUNT_BEFORE})"
+_PIECES = r"(?=\d)(?<![\d.,])(\d{1,5})[ -]?(?:(?:capsule|cap|softgel|tablet|tab|sachet)s?(?![a-wyz])|เม็ด|แคปซูล)"
 
 # Digits and lower-case Latin letters, accented ones included.
 _LATIN = r"[a-z0-9ß-öø-ɏ]"
@@ -48,20 +49,41 @@ def unit_size(title: Column | str) -> Column:
     return F.nullifzero((amount * _unit_lookup(title, 1).cast("decimal(7,3)")).cast("double"))
 
 
+def sizes(title: Column | str) -> Column:
+    """All the distinct sizes in the title, in their base units and sorted, such as a strength and a volume."""
+    each = F.transform(F.regexp_extract_all(title, F.lit(_SIZE), 0), lambda size: F.concat(unit_size(size), unit(size)))
+    return F.sort_array(F.array_distinct(each))
+
+
+def piece_count(title: Column | str) -> Column:
+    """The number of capsules, tablets or sachets in one unit; null if the title gives none."""
+    return F.regexp_extract(title, _PIECES, 1).try_cast("int")
+
+
+def _without_sizes(title: Column | str) -> Column:
+    return F.regexp_replace(F.regexp_replace(title, _SIZE, " "), _PIECES, " ")
+
+
 def pack_count(title: Column | str) -> Column:
     """The number of units in the pack, from 'x3', 'pack of 3' or '(3 pcs)'; 1 if the title gives none."""
-    phrase = F.regexp_extract(F.regexp_replace(title, _SIZE, " "), _PACK, 0)
+    phrase = F.regexp_extract(_without_sizes(title), _PACK, 0)
     return F.greatest(F.regexp_extract(phrase, r"\d+", 0).try_cast("int"), F.lit(1))
 
 
 def without_quantities(title: Column | str) -> Column:
-    """The title without its sizes and pack counts."""
-    return F.regexp_replace(F.regexp_replace(title, _SIZE, " "), _PACK, " ")
+    """The title without its sizes and its counts of pieces and packs."""
+    return F.regexp_replace(_without_sizes(title), _PACK, " ")
+
+
+def latin_words(title: Column | str) -> Column:
+    """The distinct Latin words and numbers, in order of appearance."""
+    return F.array_distinct(F.regexp_extract_all(title, F.lit(rf"{_LATIN}+(?:(?<=\d)[.,]\d{_LATIN}*)*"), 0))
 
 
-def words(title: Column | str) -> Column:
-    """The distinct Latin words and runs of Thai, in order of appearance."""
-    return F.array_distinct(F.regexp_extract_all(title, F.lit(f"{_LATIN}+|{_THAI}+"), 0))
+def other_letters(title: Column | str) -> Column:
+    """The letters of Thai and all other scripts, sorted, so that neither spaces nor the order of words count."""
+    letters = F.regexp_extract_all(title, F.lit(rf"(?!{_LATIN})[\p{{L}}\p{{M}}\p{{N}}]"), 0)
+    return F.array_join(F.sort_array(letters), "")
 
 
 def terms(title: Column | str) -> Column:

@@ -1,25 +1,24 @@
 """Comparing prices between listings: against the shelf, and between offers of the same product."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftide.functions import titles
 from shelftide.functions.text import clean, has_text
 from shelftide.operators.brands import resolve_brands
-from shelftide.operators.ranking import accumulate, first_per
+from shelftide.operators.ranking import accumulate
 from shelftide.operators.rollups import organic
 from shelftide.operators.summaries import Quantile, summarise
 from shelftide.schema import LISTING
-from shelftide.session import checkpoint
+from shelftide.session import checkpoint, pin_small
 
 # Sales talk, which says nothing about what the product is.
 SALES_WORDS = ["sale", "new", "hot", "best", "top", "pick", "promo", "official", "genuine"]
 THAI_SALES_PHRASES = ["ของแท้", "พร้อมส่ง", "ส่งฟรี", "ราคาพิเศษ", "ลดราคา", "แนะนํา", "ขายดี"]
 
-# A title with fewer words than this is too vague to stand for a longer one.
-MIN_CORE_WORDS = 2
-
-_PACK = ["brand", "unit_size", "unit", "pack_count"]
+# A word is filler if it is on at least this many shelves, and on at least this share of all shelves.
+FILLER_SHELVES = 3
+FILLER_SHARE = 0.5
 
 
 def own_price_gaps(flagged: DataFrame) -> DataFrame:
@@ -56,63 +55,60 @@ def own_price_gaps(flagged: DataFrame) -> DataFrame:
     )
 
 
-def _describe(listings: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Add the `brand`, the pack and the sorted `words` that say what the product is."""
-    cleaned = listings.withColumns({name: clean(name) for name in ("product_name", "brand_raw")})
-    branded = resolve_brands(cleaned, aliases, every_title=True)
-    plain = branded.withColumns({"title": F.lower("product_name"), "brand": F.lower("brand_name")})
+def _describe(listings: DataFrame, aliases: DataFrame | None) -> DataFrame:
+    """Add the `brand`, the pack, and the Latin `words` and other `letters` that say what the product is."""
+    branded = listings.withColumns({"product_name": clean("product_name"), "matched_alias": F.lit("")})
+    if aliases is not None:
+        cleaned = branded.drop("matched_alias").withColumn("brand_raw", clean("brand_raw"))
+        branded = resolve_brands(cleaned, aliases, every_title=True)
+    plain = branded.withColumns({"title": F.lower("product_name"), "brand": F.lower(clean("brand_name"))})
     unbranded_title = F.expr("replace(title, coalesce(matched_alias, ''), ' ')")
     wording = F.regexp_replace(titles.without_quantities(unbranded_title), "|".join(THAI_SALES_PHRASES), " ")
-    ignored = F.concat(titles.words("brand"), F.lit(SALES_WORDS))
-    return plain.withColumns(
+    ignored = F.concat(titles.latin_words("brand"), F.lit(SALES_WORDS))
+    return plain.withColumn("wording", wording).withColumns(
         {
+            "sizes": titles.sizes("title"),
             "unit_size": titles.unit_size("title"),
             "unit": titles.unit("title"),
+            "piece_count": titles.piece_count("title"),
             "pack_count": titles.pack_count("title"),
-            "words": F.sort_array(F.array_except(titles.words(wording), ignored)),
+            "words": F.array_except(titles.latin_words("wording"), ignored),
+            "letters": titles.other_letters(F.replace("wording", "brand")),
         }
     )
 
 
-def _fingerprint() -> Column:
-    """Two hashes of a set of words, from which any one word can be taken out again in constant time."""
-    return F.expr("""aggregate(words, array(0L, 0L),
-        (sum, word) -> array(sum[0] ^ xxhash64(0, word), sum[1] ^ xxhash64(1, word)))""")
-
-
-def _wording_key(fingerprint: str) -> Column:
-    return F.expr(f"md5(to_json(struct({', '.join(_PACK)}, {fingerprint} AS words)))")
+def filler_words(offers: DataFrame) -> DataFrame:
+    """Each `word` that is spread over so many shelves that it can't name a product. A number never is."""
+    shelved = offers.where(has_text("subcategory"))
+    least = max(FILLER_SHELVES, FILLER_SHARE * shelved.select("subcategory").distinct().count())
+    spread = shelved.select("subcategory", F.explode("words").alias("word")).where("word NOT RLIKE '[0-9]'").distinct()
+    return spread.groupBy("word").count().where(F.col("count") >= least).select("word")
 
 
-def match_products(listings: DataFrame, aliases: DataFrame) -> DataFrame:
+def match_products(listings: DataFrame, aliases: DataFrame | None = None) -> DataFrame:
     """Group listings of the same product and pack, and compare each one's price with the group's lowest.
 
-    Listings match if brand, unit size and pack count agree and their titles have the same words, in
-    any order and apart from sales talk. A title may also add one word to a shorter one. That step
-    isn't chained, so a run of similar titles never drags different products together. Everything is
-    found by equi-joins on hashed word sets; listings are never compared in pairs.
+    Listings match if brand, sizes, piece count and pack count agree and their titles say the same, in any order
+    and however their Thai is spaced. Only sales talk and `filler_words` are overlooked, so any other word, and
+    any number, makes another product. With `aliases`, brands are resolved afresh, also from the titles.
+    Listings are grouped by a key, and never compared in pairs.
     """
-    described = _describe(listings, aliases).withColumn("fingerprint", _fingerprint())
-    # A title without words says nothing, so its listing stands alone.
-    wording = F.when(F.size("words") > 0, _wording_key("fingerprint")).otherwise(F.md5(F.to_json(F.struct(*LISTING))))
-    shown = [*LISTING, "product_name", "brand_name", "seller_name", "unit_size", "unit", "pack_count", "promo_price"]
-    offers = checkpoint(described.select(*shown, "brand", "words", "fingerprint", wording.alias("wording")))
-
-    wordings = offers.groupBy("wording", *_PACK, "words", "fingerprint").agg(F.count("*").alias("uses"))
-    without_word = "array(fingerprint[0] ^ xxhash64(0, word), fingerprint[1] ^ xxhash64(1, word))"
-    shortened = (
-        wordings.where(F.size("words") > MIN_CORE_WORDS)
-        .withColumn("word", F.explode("words"))
-        .select("wording", _wording_key(without_word).alias("core"))
-    )
-    existing = shortened.join(wordings.selectExpr("wording AS core", "uses"), "core")
-    cores = checkpoint(first_per(existing, ["wording"], [F.desc("uses"), "core"]).select("wording", "core"))
-    # A wording that others attach to stays where it is.
-    attached = checkpoint(cores.join(cores.selectExpr("core AS wording").distinct(), "wording", "left_anti"))
-
-    matched = checkpoint(
-        offers.join(attached, "wording", "left").select(F.coalesce("core", "wording").alias("product_key"), *shown)
+    pack = ["unit_size", "unit", "piece_count", "pack_count"]
+    shown = [*LISTING, "product_name", "brand_name", "seller_name", *pack, "promo_price"]
+    described = _describe(listings, aliases)
+    offers = checkpoint(described.select(*shown, "subcategory", "brand", "sizes", "words", "letters"))
+    telling = (
+        offers.select(*LISTING, F.explode("words").alias("word"))
+        .join(pin_small(filler_words(offers)), "word", "left_anti")
+        .groupBy(*LISTING)
+        .agg(F.sort_array(F.collect_set("word")).alias("telling"))
     )
+    # A title that says nothing leaves its listing alone.
+    product = F.to_json(F.struct("brand", "sizes", "piece_count", "pack_count", "telling", "letters"))
+    says_something = F.expr("telling IS NOT NULL OR letters <> ''")
+    key = F.md5(F.when(says_something, product).otherwise(F.to_json(F.struct(*LISTING))))
+    matched = checkpoint(offers.join(telling, LISTING, "left").select(key.alias("product_key"), *shown))
     groups = matched.groupBy("product_key").agg(
         F.count("*").alias("listings"),
         F.count_distinct(F.when(has_text("seller_name"), F.col("seller_name"))).alias("sellers"),

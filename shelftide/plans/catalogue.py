@@ -56,5 +56,5 @@ def expected_price_model(spark: SparkSession, data_dir: str, cutoff: date = inpu
 
 def product_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing ever seen, grouped with the other offers of the same product and pack."""
-    listings = _newest(spark, data_dir, "product_name", "brand_raw", "seller_name", "promo_price")
-    return competition.match_products(listings, inputs.aliases(spark, data_dir))
+    listings = _newest(spark, data_dir, "product_name", "brand_name", "subcategory", "seller_name", "promo_price")
+    return competition.match_products(listings)

@@ -5,6 +5,7 @@ import random
 import statistics
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -95,7 +96,7 @@ def test_shelves_are_predicted_far_better_than_by_guessing(spark, sample_dir):
     assert accuracy >= statistics.mean(row.subcategory == training.most_common(1)[0][0] for row in held_out) + 0.5
 
 
-def test_prices_are_predicted_better_than_by_the_median(spark, sample_dir):
+def test_prices_are_predicted_better_than_by_the_median(spark, sample_dir, caplog):
     priced = [row for row in stated("newest_rows", sample_dir) if (row["promo_price"] or 0) > 0]
     training = [row["promo_price"] for row in priced if row["first_date"] < TRAINING_CUTOFF]
     predicted = catalogue.expected_price_model(spark, sample_dir).collect()
@@ -104,6 +105,7 @@ def test_prices_are_predicted_better_than_by_the_median(spark, sample_dir):
     error = statistics.mean(abs(math.log(row.expected_price / row.promo_price)) for row in predicted)
     guess = statistics.median(training)
     assert error <= 0.8 * statistics.mean(abs(math.log(guess / row.promo_price)) for row in predicted)
+    assert "did not converge" not in caplog.text
 
 
 def states(spark, rows):
@@ -124,6 +126,35 @@ def test_a_newcomers_own_shelf_and_price_never_count(spark, established):
         assert shelf == (None, None) and price is None
 
 
+@pytest.mark.parametrize("shelves", [10, 1_000])
+def test_the_classifier_is_as_accurate_with_many_shelves_as_with_few(spark, shelves):
+    chance = random.Random(shelves)
+
+    def offer(on, number):
+        shelf = number % shelves
+        words = [f"kind{shelf}of{word}" for word in chance.sample(range(5), 3)] + [f"common{chance.randrange(30)}"]
+        return listing(on, f"{on}-{number}", product_name=" ".join(words), subcategory=f"Shelf {shelf}")
+
+    rows = [offer(1, number) for number in range(4 * shelves)] + [offer(5, number) for number in range(1_000)]
+    predicted = models.suggest_shelves(states(spark, rows), day(5)).collect()
+    assert statistics.mean(row.predicted_subcategory == row.subcategory for row in predicted) > 0.99
+
+
+def test_the_classifier_equals_naive_bayes_worked_by_hand(spark):
+    known = [("leaf cup", "Tea"), ("leaf", "Tea"), ("cup", "Ware")]
+    rows = [listing(1, n, product_name=title, subcategory=shelf) for n, (title, shelf) in enumerate(known)]
+    rows.append(listing(5, "new", product_name="cup"))
+    (row,) = models.suggest_shelves(states(spark, rows), day(5), smoothing=1).collect()
+    tea, ware = 2 * (0.5**0.5 + 1) / (2**0.5 + 1 + 2), (1 + 1) / (1 + 2)
+    assert (row.predicted_subcategory, row.confidence) == ("Tea", pytest.approx(tea / (tea + ware)))
+
+
+def test_a_price_fit_that_is_cut_off_is_reported(spark, caplog):
+    rows = [listing(1, n, 10 + n**2, product_name=f"kind{n % 7} size{n % 3}") for n in range(30)]
+    models.expected_prices(states(spark, rows), day(5), max_steps=2)
+    assert "did not converge in 2 steps" in caplog.text
+
+
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     groups = [range(0, 400), range(1000, 1500), range(2000, 2030), range(3000, 3002)]
     chain, star, ring, pair = groups
@@ -158,7 +189,7 @@ def test_rewordings_of_a_product_match_and_other_packs_do_not(spark):
                 offers = []
                 for n, (brand, lead) in enumerate(sellers):
                     title = " ".join([lead, *chance.sample(words, k=3), size[n], pack[n]])
-                    shown = {"product_name": title, "brand_raw": brand, "platform": f"p{n}"}
+                    shown = {"product_name": title, "brand_raw": brand, "platform": f"p{n}", "subcategory": words[2]}
                     offers.append(listing(1, len(rows) + n, 10 + n, **shown))
                 rival = {**offers[2], "item_id": f"rival{len(rows)}", "brand_raw": "Other"}
                 rows += [*offers, rival]
@@ -171,6 +202,51 @@ def test_rewordings_of_a_product_match_and_other_packs_do_not(spark):
     }
 
 
+# Made-up titles. Each list is one product in one pack, and most have near misses in the lists next to them.
+PRODUCTS = {
+    "Supplements": [
+        ["Fish Oil 1000mg 30 capsules", "fish oil 1 g (30 Caps) premium", "Fish Oil 30 เม็ด 1,000 mg"],
+        ["Fish Oil 1000mg 300 capsules", "Oil, Fish: 300 softgels 1000mg"],
+        ["Fish Oil 1000mg capsules"],
+        ["Fish Oil 1000mg 30 capsules x2", "Fish Oil 1000mg 30capsx2"],
+        ["Omega 3 500mg", "Omega-3 500 mg SALE"],
+        ["Omega 3 6 500mg"],
+        ["Collagen 5000mg 100g"],
+        ["Collagen 5000mg 200g", "Collagen 200g 5000mg"],
+    ],
+    "Tea": [
+        ["Green Tea Powder 100g", "Premium Green Tea Powder 0.1kg", "Green Tea Powdr 100g"],
+        ["Green Tea Powder Decaf 100g", "Leafy decaf green tea powder 100 g"],
+        ["ชาเขียว มัทฉะ 50g", "ชาเขียวมัทฉะ 50g", "มัทฉะ ชาเขียวพร้อมส่ง 50 กรัม"],
+        ["ชาเขียว 50g"],
+        ["Black Tea 20 sachets"],
+        ["Black Tea 25 sachets"],
+    ],
+    "Bath": [
+        ["Green Tea Powder Soap 100g", "Green Tea Powder Soap premium 100g"],
+        ["Soap 2.5 in 1"],
+        ["Soap 5.2 in 1"],
+    ],
+}
+
+
+def test_precision_and_recall_on_labelled_near_misses(spark):
+    truth = [set(titles) for products in PRODUCTS.values() for titles in products]
+    rows = [
+        listing(1, title, product_name=title, subcategory=shelf)
+        for shelf, products in PRODUCTS.items()
+        for titles in products
+        for title in titles
+    ]
+
+    def pairs(groups):
+        return {pair for group in groups for pair in combinations(sorted(group), 2)}
+
+    found = pairs(grouped(competition.match_products(conform(frame(spark, "snapshot_rows", rows))).collect()))
+    assert found <= pairs(truth)
+    assert all("Powdr" in " ".join(pair) for pair in pairs(truth) - found) and len(found) >= 0.85 * len(pairs(truth))
+
+
 def test_matches_are_not_chained_and_blank_titles_stand_alone(spark):
     titles = {"a": "green tea", "b": "green tea cup", "c": "green tea cup holder", "d": None, "e": "500g", "f": "500g"}
     groups = grouped(match(spark, [listing(1, key, product_name=title) for key, title in titles.items()]))
