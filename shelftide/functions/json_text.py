@@ -8,17 +8,19 @@ first turns such numbers into marked strings; `leaf` takes the marks off the ext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A noncharacter, which Unicode reserves for a program's internal use.
-_MARK = "\ufdd0"
+# Two noncharacters, which Unicode reserves for a program's internal use. Where the text itself has the mark,
+# written out or as an escape sequence, the second is put after it.
+_MARK, _LITERALLY = "\ufdd0", "\ufdd1"
+_OWN_MARK = rf"{_MARK}|(?<!\\)(?:\\\\)*+\\u(?i:fdd0)"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Most pages quote their prices, and this test costs a third of the scan that it then spares.
-_MAY_HOLD_FRACTION = r"[:,\[]\s*+-?\d++[.eE]"
+_MAY_HOLD_FRACTION = r"[:,\[]\s*+(?:-0|-?\d++[.eE])"
 
-# From the end of the last match, skip punctuation, strings and integers up to the next other number.
+# From the end of the last match, skip punctuation, strings and integers up to the next other number or -0.
 _NEXT_FRACTION = r"""(?x) \G
-    ( (?: [^"0-9-]++ | "[^"\\]*+(?:\\.[^"\\]*+)*+" | -?\d++(?![.eE]) )*+ )
+    ( (?: [^"0-9-]++ | "[^"\\]*+(?:\\.[^"\\]*+)*+" | (?!-0)-?\d++(?![.eE]) )*+ )
     ( -?(?:0|[1-9]\d*+) (?:\.\d++)?+ (?:[eE][-+]?\d++)?+ ) (?=\s*+[,\]}])"""
 
 
@@ -27,8 +29,11 @@ def document(text: Column | str) -> Column:
 
     Strings that start with '{' get a mark too, so that `is_object` holds for extracted parts as well.
     """
-    quoted = F.regexp_replace(text, _NEXT_FRACTION, f'$1"{_MARK}$2"')
-    marked = F.coalesce(F.when(F.rlike(text, F.lit(_MAY_HOLD_FRACTION)), quoted), text)
+    text = F.col(text) if isinstance(text, str) else text
+    may_hold_mark = text.contains(_MARK) | text.contains("\\uf") | text.contains("\\uF")
+    escaped = F.when(may_hold_mark, F.regexp_replace(text, _OWN_MARK, f"$0{_LITERALLY}")).otherwise(text)
+    quoted = F.regexp_replace(escaped, _NEXT_FRACTION, f'$1"{_MARK}$2"')
+    marked = F.when(F.rlike(text, F.lit(_MAY_HOLD_FRACTION)), quoted).otherwise(escaped)
     # The parser only reaches the closing element if nothing invalid stands before it.
     values = F.from_json(F.concat(F.lit("["), marked, F.lit(f',"{_MARK}"]')), "array<string>", _STRICT)
     starts_as_object = F.rlike(text, F.lit(r"\A\s*+\{"))
@@ -48,5 +53,5 @@ def is_object(value: Column) -> Column:
 
 def leaf(value: str) -> Column:
     """The string that the SQL expression `value` extracts from a `document`, with its numbers as written."""
-    unmarked = f"""regexp_replace({value}, '"{_MARK}([-+.0-9eE]++)"|{_MARK}', '$1')"""
+    unmarked = f"""regexp_replace({value}, '"{_MARK}([-+.0-9eE]++)"|({_MARK}){_LITERALLY}|{_MARK}', '$1$2')"""
     return F.expr(f"IF(contains({value}, '{_MARK}'), {unmarked}, {value})")

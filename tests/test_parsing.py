@@ -118,7 +118,7 @@ def bodies(spark, *texts):
 
 
 def test_numbers_keep_their_spelling(spark):
-    written = ["19999999.5", "1.50", "1e3", "-0.0001", "100.0", "0.1234567890123456789", "9" * 50]
+    written = ["19999999.5", "1.50", "1e3", "-0", "-0.0001", "100.0", "0.1234567890123456789", "9" * 50]
     nested = '{"z":1.50,"a":["{x",": 2.50,"]}'
     items = ", ".join(f'{{"name": "a\\": 1.0, \\\\", "price" : {value} }}' for value in [*written, nested])
     seen = pages.raw_sightings(bodies(spark, f'{{"mods": {{"listItems": [{items}]}}}}')).orderBy("pos").collect()
@@ -126,6 +126,14 @@ def test_numbers_keep_their_spelling(spark):
     assert {row.name for row in seen} == {'a": 1.0, \\'}
 
 
+@pytest.mark.parametrize("escaped", [False, True])
+def test_text_that_looks_like_the_parsers_marks_survives(spark, escaped):
+    names = ["a\ufdd0b", "\ufdd0", "\ufdd0\ufdd1", "\ufdd01.5", '"\ufdd07"', "\\ufdd0", "\\\ufdd0", "{\ufdd0"]
+    text = json.dumps({"mods": {"listItems": [{"name": name, "price": 1.5} for name in names]}}, ensure_ascii=escaped)
+    assert [row.name for row in pages.raw_sightings(bodies(spark, text)).orderBy("pos").collect()] == names
+    assert pages.raw_sightings(bodies(spark, '{"mods": {"listItems": [{"review": -0}]}}')).first().review == "-0"
+
+
 def test_only_wholly_valid_json_counts(spark):
     objects = ["{}", ' {"a": 1, "a": 2}\n', '{"a": "' + "x\\n" * 100_000 + '", "b": 1.5}']
     other_values = ["null", "[1.5]", '"{}"', "3.5", "true"]
