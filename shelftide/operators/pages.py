@@ -37,6 +37,19 @@ RESHAPED_FIELDS = {"name": "cardTitle", "price": "priceInfo.now", "original_pric
 
 DEFAULT_PAGE_SIZE = 40
 
+# Text that identifies an anti-bot page, in HTML or in a valid JSON envelope.
+BLOCK_MARKERS = [
+    "_____tmd_____/punish",
+    "x5secdata",
+    "captcha-verify",
+    "FAIL_SYS_USER_VALIDATE",
+    "RGV587_ERROR",
+    "FAIL_SYS_ILLEGAL_ACCESS",
+]
+
+# A block page shows its marker within this many characters. Further down, it's some listing's text.
+BLOCK_MARKER_REACH = 4_000
+
 # Every leaf is read as text, since platforms mix quoted and bare values. Items are parsed one by one,
 # so that a malformed one can't take its page along.
 _PAGE_SCHEMA = """
@@ -52,6 +65,12 @@ def _bind(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def is_block_page() -> Column:
+    """Whether a row's `body` is an anti-bot page."""
+    opening = F.lower(F.substring("body", 1, BLOCK_MARKER_REACH))
+    return F.exists(F.lit([marker.lower() for marker in BLOCK_MARKERS]), lambda marker: opening.contains(marker))
+
+
 def parse_pages(pages: DataFrame, body: Column | str = "body") -> DataFrame:
     """Add `is_json`, `is_object`, the page's `items` as JSON texts (null without a list) and its `info`."""
     documents = _bind(pages, "_document", json_text.document(body))
@@ -75,7 +94,12 @@ def raw_sightings(pages: DataFrame, keep: Sequence[str] = ("file_name",), reshap
     With `reshaped`, a missing value is also looked for in `RESHAPED_FIELDS`, and `used_fallback` says
     whether one was found there.
     """
-    items = _explode_items(pages, keep).withColumn("item", F.from_json("item", _ITEM_SCHEMA))
+    return item_fields(_explode_items(pages, keep), keep, reshaped)
+
+
+def item_fields(items: DataFrame, keep: Sequence[str], reshaped: bool = False) -> DataFrame:
+    """`raw_sightings` from rows that hold one `item` each, as JSON text, and its `pos`."""
+    items = items.withColumn("item", F.from_json("item", _ITEM_SCHEMA))
     values = {column: f"item.{field}" for column, field in ITEM_FIELDS.items()}
     values["categories"] = "concat_ws('|', item.categories)"
     extra = []
@@ -89,6 +113,11 @@ def raw_sightings(pages: DataFrame, keep: Sequence[str] = ("file_name",), reshap
 
 def page_log(files: DataFrame, keep: Sequence[str] = ("file_name",)) -> DataFrame:
     """Per archived page: its item count, what the platform said about it and whether it was the last."""
+    return _page_facts(files, keep).drop("is_result")
+
+
+def _page_facts(files: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """`page_log`, and whether a page `is_result`: it has a list of items, which no error has left empty."""
 
     def reported(field: str) -> Column:
         return parsing.count(json_text.leaf(f"info.{field}"))
@@ -103,6 +132,7 @@ def page_log(files: DataFrame, keep: Sequence[str] = ("file_name",)) -> DataFram
         on_objects(reported("pageSize"), DEFAULT_PAGE_SIZE).alias("page_size"),
         on_objects(reported("page"), 1).alias("page"),
         "is_object",
+        F.isnotnull("items").alias("has_list"),
         json_text.leaf("info.errorMsg").alias("error"),
     )
     note = F.expr("""
@@ -111,14 +141,19 @@ def page_log(files: DataFrame, keep: Sequence[str] = ("file_name",)) -> DataFram
              WHEN error <> '' THEN error
              ELSE 'no listItems in payload' END
     """)
-    return pages.withColumns({"note": note, "is_last_page": F.expr("items < page_size")}).drop("is_object", "error")
+    is_result = F.expr("items > 0 OR (has_list AND nvl(error, '') = '')")
+    tests = {"is_last_page": F.expr("items < page_size"), "is_result": is_result}
+    return pages.withColumns({"note": note, **tests}).drop("is_object", "has_list", "error")
 
 
 def sweep_coverage(files: DataFrame, active: DataFrame) -> DataFrame:
     """Whether each target was swept to its end, on every day on which its platform archived any page.
 
     The listings on a missing page look as if they had left. A sweep owes its planned pages, or those up
-    to the first short one. `status` is 'complete', 'cut_short', or 'not_swept' without any page.
+    to the first short one. A block page or an error envelope is neither readable nor short.
+
+    `status` is 'complete', 'cut_short', or 'not_swept' without any page. `outcome` is the same, but tells
+    the complete sweeps apart: 'exhausted' ones read the results to their end, the others hit their 'page_limit'.
     """
     named = parse_page_names(files).dropna(subset="date").withColumnRenamed("page", "number")
     sweep = [*SNAPSHOT, "file_token"]
@@ -126,15 +161,17 @@ def sweep_coverage(files: DataFrame, active: DataFrame) -> DataFrame:
     days = pin_small(platform_days(named)).withColumn("_platform", F.lower("platform"))
     planned = listed.join(days, "_platform").selectExpr(*sweep, "priority", "bucket", "pages AS planned_pages")
 
-    logged = page_log(named, [*sweep, "number"])
-    archived = checkpoint(logged.groupBy(*sweep, "number").agg(F.bool_or("is_last_page").alias("is_short")))
+    logged = _page_facts(named.withColumn("blocked", is_block_page()), [*sweep, "number", "blocked"])
+    is_short = F.expr("bool_or(IF(is_result AND NOT blocked AND number > 0, is_last_page, NULL)) AS is_short")
+    archived = checkpoint(logged.groupBy(*sweep, "number").agg(is_short))
     ends = archived.groupBy(*sweep).agg(F.expr("min(IF(is_short, number, NULL)) AS first_short"))
     owed_pages = F.least("planned_pages", "first_short")
     sweeps = checkpoint(planned.join(ends, sweep, "left").withColumn("owed_pages", owed_pages))
 
     # A page beyond the owed ones doesn't make up for a missing one, and neither does an unreadable one.
     readable = F.expr("count_if(is_short IS NOT NULL AND (number > owed_pages) IS NOT TRUE) AS readable")
-    found = archived.join(sweeps, sweep).groupBy(*SNAPSHOT, "priority").agg(readable)
+    exhausted = F.expr("count_if(is_short IS NOT NULL AND number <= first_short) = min(first_short) AS exhausted")
+    found = archived.join(sweeps, sweep).groupBy(*SNAPSHOT, "priority").agg(readable, exhausted)
     return sweeps.join(found, [*SNAPSHOT, "priority"], "left").selectExpr(
         *SNAPSHOT,
         "priority",
@@ -143,6 +180,7 @@ def sweep_coverage(files: DataFrame, active: DataFrame) -> DataFrame:
         "owed_pages",
         "zeroifnull(readable) AS readable_pages",
         "IF(readable IS NULL, 'not_swept', IF(readable >= owed_pages, 'complete', 'cut_short')) AS status",
+        "IF(status = 'complete', IF(exhausted, 'exhausted', 'page_limit'), status) AS outcome",
     )
 
 

@@ -2,17 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftide.functions import parsing
 from shelftide.functions.numbers import round_scaled
 from shelftide.functions.text import clean
 from shelftide.operators.brands import resolve_brands
+from shelftide.operators.calendar import platform_days
+from shelftide.operators.history import by_listing
 from shelftide.operators.pages import raw_sightings
 from shelftide.operators.ranking import first_per
-from shelftide.schema import BY_ITEM, SNAPSHOT, SNAPSHOT_COLUMNS
-from shelftide.session import checkpoint
+from shelftide.schema import BY_ITEM, LISTING, OBSERVATION, SNAPSHOT, SNAPSHOT_COLUMNS
+from shelftide.session import checkpoint, pin_small
 
 CURRENCY = "THB"
 
@@ -152,3 +154,32 @@ def bucket_yield(pages: DataFrame) -> DataFrame:
     )
     matched = pages.where("priority IS NOT NULL").select("file_name", *SNAPSHOT, "priority", "bucket", "page")
     return matched.join(counts, "file_name", "left").fillna(0, ["rows_seen", "new_listings"])
+
+
+def departure_causes(sightings: DataFrame, sweeps: DataFrame) -> DataFrame:
+    """Why each listing among `archive_sightings` was missing on its platform's next date, going by `sweep_coverage`.
+
+    It 'left_results' if a target that had found it was read to the end without it. Otherwise it may only have been
+    missed: because of a 'sweep_cut_short' or, if all its sweeps were complete, by slipping past the 'page_limit'.
+    """
+    seen = checkpoint(sightings.groupBy(*ARCHIVE_KEY).agg(F.collect_set("priority").alias("priorities")))
+    next_date = F.lead("date").over(Window.partitionBy("platform").orderBy("date"))
+    departures = (
+        seen.withColumn("returned_on", F.lead("date").over(by_listing()))
+        .join(pin_small(platform_days(seen).withColumn("next_date", next_date)), SNAPSHOT)
+        .where("next_date IS DISTINCT FROM returned_on")
+        .withColumn("priority", F.explode("priorities"))
+        .selectExpr("next_date AS date", *LISTING, "date AS prev_date", "returned_on", "priority")
+    )
+    counts = ["targets", "exhausted_targets", "cut_targets"]
+    cause = "IF(exhausted_targets > 0, 'left_results', IF(cut_targets > 0, 'sweep_cut_short', 'page_limit')) AS cause"
+    return (
+        departures.join(sweeps, [*SNAPSHOT, "priority"], "left")
+        .groupBy(*OBSERVATION, "prev_date", "returned_on")
+        .agg(
+            F.count("*").alias("targets"),
+            F.expr("count_if(outcome = 'exhausted') AS exhausted_targets"),
+            F.expr("count_if(status IS DISTINCT FROM 'complete') AS cut_targets"),
+        )
+        .selectExpr(*OBSERVATION, "prev_date", *counts, cause, "returned_on")
+    )

@@ -60,7 +60,9 @@ def parse_page_names(files: DataFrame) -> DataFrame:
 def _first_target(rows: DataFrame, active: DataFrame, on: list[str], columns: list[str]) -> DataFrame:
     """Add `columns` from the highest-priority target of the row's platform that agrees in `on`."""
     firsts = first_per(active, ["platform", *on], ["priority"]).selectExpr("platform AS _platform", *on, *columns)
-    keyed = rows.withColumn("_platform", F.lower("platform"))
+    # Stray files have no platform and match nothing. Their names keep them from all sharing one null key.
+    stray = [F.col("file_name")] if "file_name" in rows.columns else []
+    keyed = rows.withColumn("_platform", F.coalesce(F.lower("platform"), *stray))
     return keyed.join(pin_small(firsts), ["_platform", *on], "left").drop("_platform")
 
 
