@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 
 from shelftide.functions import csv_text, parsing
 from shelftide.schema import SNAPSHOT_COLUMNS, SNAPSHOT_TYPES
-from shelftide.session import pin_small
+from shelftide.session import checkpoint, pin_small
 
 # What file-sync tools put into the name of a forked copy. Loading one would count its day twice.
 CONFLICT_MARKERS = ["conflict copy", "conflicted copy", "-desktop-", "_conflict"]
 
 AUDIT_COLUMNS = ["path", "folder", "size_bytes", "is_snapshot", "is_conflict", "is_blank", "is_truncated"]
 
+IS_SOUND = "is_snapshot AND NOT (is_conflict OR is_blank OR is_truncated)"
+
+# From this size on, one task shouldn't parse a file alone.
+LARGE_FILE_BYTES = 4 << 20
+
 _SNAPSHOT_PATH = r"\A[^/]*/raw/[^/_.][^/]*\.csv\z"
 
 
@@ -39,29 +44,62 @@ def inspect(files: DataFrame) -> DataFrame:
 
 def offending_files(files: DataFrame) -> DataFrame:
     """The files that get their whole data folder refused, with the `reason`."""
+    return offences(inspect(files))
+
+
+def offences(findings: DataFrame) -> DataFrame:
+    """`offending_files`, from the findings of `inspect`."""
     reason = F.expr("""
         CASE WHEN is_conflict THEN 'conflict'
              WHEN is_snapshot AND is_blank THEN 'blank'
              WHEN is_snapshot AND is_truncated THEN 'truncated' END
     """)
-    return inspect(files).select("folder", "path", reason.alias("reason")).dropna()
+    return findings.select("folder", "path", reason.alias("reason")).dropna()
 
 
 def audit(files: DataFrame) -> DataFrame:
     """One row per file with its findings and whether its folder is refused."""
-    refused = pin_small(offending_files(files).selectExpr("folder", "true AS folder_refused").distinct())
-    return inspect(files).join(refused, "folder", "left").select(*AUDIT_COLUMNS, "folder_refused").fillna(False)
+    findings = checkpoint(inspect(files).select(*AUDIT_COLUMNS))
+    refused = pin_small(offences(findings).selectExpr("folder", "true AS folder_refused").distinct())
+    return findings.join(refused, "folder", "left").select(*AUDIT_COLUMNS, "folder_refused").fillna(False)
 
 
 def outside_folders(files: DataFrame, offending: DataFrame) -> DataFrame:
-    """The files of the folders that hold none of the `offending_files`."""
-    refused = pin_small(offending.select("folder").distinct())
-    return files.join(refused, _folder() == refused.folder, "left_anti")
+    """The rows whose `path` lies in a folder that holds none of the `offending_files`."""
+    refused = pin_small(offending.selectExpr("folder AS _refused").distinct())
+    return files.join(refused, _folder() == F.col("_refused"), "left_anti")
 
 
 def sound_snapshots(files: DataFrame) -> DataFrame:
     """The snapshot files that are safe to load."""
-    return inspect(files).where("is_snapshot AND NOT (is_conflict OR is_blank OR is_truncated)").select(*files.columns)
+    return inspect(files).where(IS_SOUND).select(*files.columns)
+
+
+def inspect_and_parse(files: DataFrame, large_bytes: int = LARGE_FILE_BYTES) -> tuple[DataFrame, DataFrame]:
+    """The findings on all files and the `typed_records` of the sound snapshots, from one read of each file.
+
+    A small file is parsed where it is read. The records of a large one are set down whole, and are then
+    dealt out to all tasks.
+    """
+    findings = F.struct(*AUDIT_COLUMNS, F.expr(f"{IS_SOUND} AS is_sound"))
+    inspected = inspect(files).select("path", "content", F.explode(F.array(findings)).alias("findings"))
+    loadable = inspected.withColumn("content", F.expr("IF(findings.is_sound, content, NULL)"))
+    records = _records(loadable, SNAPSHOT_COLUMNS)
+    later = (F.col("findings.size_bytes") > large_bytes) & F.isnotnull("record")
+    marked = records.withColumns(
+        {
+            "findings": F.expr("IF(record_no > 1, NULL, findings)"),
+            "unsplit": F.when(later, F.struct("places", "record")),
+            "record": F.when(~later, F.col("record")),
+        }
+    )
+    read = checkpoint(typed_records(_split(marked, SNAPSHOT_COLUMNS)))
+    findings = checkpoint(read.where("findings IS NOT NULL").select("findings.*"))
+    parsed = read.where("unsplit IS NULL AND findings.is_sound IS NOT FALSE").drop("findings", "unsplit")
+    if not findings.where(F.col("is_sound") & (F.col("size_bytes") > large_bytes)).isEmpty():
+        rest = read.where("unsplit IS NOT NULL").select("path", "record_no", "unsplit.*")
+        parsed = parsed.unionByName(checkpoint(typed_records(_split(_dealt_out(rest), SNAPSHOT_COLUMNS))))
+    return findings, parsed
 
 
 def text_records(files: DataFrame, columns: Sequence[str] = SNAPSHOT_COLUMNS, spread: bool = False) -> DataFrame:
@@ -71,21 +109,35 @@ def text_records(files: DataFrame, columns: Sequence[str] = SNAPSHOT_COLUMNS, sp
     A file without records gives one row with a null `record_no`. With `spread`, records are dealt out
     to all tasks before their fields are split, which pays when single files are large.
     """
+    records = _records(files.select("path", "content"), columns)
+    return _split(_dealt_out(records) if spread else records, columns)
+
+
+def _records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """In place of `content`: each `record`, its `record_no`, and the `places` of the columns among its fields."""
+    keep = [name for name in files.columns if name != "content"]
     names = F.split(F.lit(",".join(columns)), ",")
     from_end = F.transform(names, lambda name: F.nullifzero(F.array_position("header", name)))
     places = F.transform(from_end, lambda distance: (F.size("header") - distance).cast("int"))
-    records = (
-        files.select("path", csv_text.records(F.col("content")).alias("records"))
+    return (
+        files.select(*keep, csv_text.records(F.col("content")).alias("records"))
         .withColumn("header", F.reverse(F.transform(csv_text.fields(F.get("records", 0)), csv_text.unquote)))
         .withColumn("places", places)
-        .selectExpr("path", "places", "posexplode_outer(slice(records, 2, size(records))) AS (place, record)")
+        .selectExpr(*keep, "places", "posexplode_outer(slice(records, 2, array_size(records))) AS (place, record)")
+        .selectExpr(*keep, "place + 1L AS record_no", "places", "record")
     )
-    if spread:
-        records = records.hint("rebalance", "path", "place")
+
+
+def _dealt_out(records: DataFrame) -> DataFrame:
+    return records.hint("rebalance", "path", "record_no")
+
+
+def _split(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    keep = [name for name in records.columns if name not in ("places", "record")]
     split = records.withColumn("fields", csv_text.fields(F.col("record")))
     texts = F.transform(F.transform("places", lambda place: F.get("fields", place)), csv_text.unquote)
     return split.withColumn("texts", texts).selectExpr(
-        "path", "place + 1L AS record_no", *[f"get(texts, {index}) AS {name}" for index, name in enumerate(columns)]
+        *keep, *[f"get(texts, {index}) AS {name}" for index, name in enumerate(columns)]
     )
 
 

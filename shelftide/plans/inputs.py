@@ -78,8 +78,7 @@ def data_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files of the CSV data folders, from their table or else from the folders in `snapshot_files/`."""
     if _has_table(spark, data_dir, "snapshot_files"):
         return read_documents(spark, data_dir, "snapshot_files")
-    root = f"{data_dir}/snapshot_files"
-    return folders.read_data_folders(spark, [f"{root}/{name}" for name in FileSystem(spark, root).subfolders(root)])
+    return folders.read_folders_below(spark, f"{data_dir}/snapshot_files")
 
 
 def aliases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Listing, renaming and small text files on whichever file system Spark is configured for."""
 
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +19,16 @@ class FileSystem:
         """The length in bytes of a file that `DataFrame.inputFiles` listed."""
         return self._fs.getFileStatus(self._path(unquote(path))).getLen()
 
+    def folder_size(self, folder: str) -> int:
+        """The bytes in all files below `folder`."""
+        return self._fs.getContentSummary(self._path(folder)).getLength()
+
+    def uri(self, path: str) -> str:
+        """The full, escaped URI of a path, by which executors can open it through Arrow."""
+        full = self._fs.makeQualified(self._path(path)).toUri()
+        scheme = {"s3a": "s3"}.get(full.getScheme(), full.getScheme())
+        return f"{scheme}://{full.getAuthority() or ''}{quote(full.getPath())}"
+
     def subfolders(self, folder: str) -> list[str]:
         """The names of the folders directly below `folder`."""
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)) if entry.isDirectory()]
@@ -34,9 +44,6 @@ class FileSystem:
         matches = self._fs.globStatus(self._path(pattern))
         return matches[len(matches) - 1].getPath().toString() if matches else None
 
-    def make_folder(self, path: str) -> None:
-        self._fs.mkdirs(self._path(path))
-
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

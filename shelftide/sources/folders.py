@@ -1,98 +1,173 @@
 """Folders of raw files as DataFrames with the same columns as the corresponding input tables.
 
-The functions that run on executors are local ones, so that they travel with the job.
+Spark's file sources hide empty files and names that start with '_' or '.', which are just what an audit must
+see, and one damaged archive would fail their job. So folders are listed and read through Arrow, which takes
+mounted paths and s3://, gs:// and hdfs:// URIs. A file is opened only if a query uses its content.
 """
 
 import gzip
+import json
+import sys
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date
 from functools import cache
-from pathlib import Path
 from urllib.parse import quote, unquote
 
-import pandas as pd
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow import fs
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 from shelftide.operators.csv_files import text_records
-from shelftide.sources.tables import SCHEMAS
+from shelftide.session import checkpoint
+from shelftide.sources.filesystem import FileSystem
 
+# The code in this module runs in Spark's workers, which needn't have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def read_page_archive(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
-    """The gzipped result pages in `folder`, or those of one day, like the `payload_files` table."""
-    return _unzip(spark.read.format("binaryFile").option("pathGlobFilter", f"{day}-*" if day else "*").load(folder))
+FILES_PER_TASK = 500
 
+_TASK_BYTES = 32 << 20
+_LISTING = "uri string, inside string, size bigint, modified bigint"
+_MODIFIED_AT = "CAST(timestamp_micros(modified) AS timestamp_ntz)"
 
-def stream_page_archive(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The gzipped result pages that land in `folder`, as a stream."""
-    reader = spark.readStream.format("binaryFile").schema(
-        "path string, modificationTime timestamp, length bigint, content binary"
-    )
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _unzip(reader.load(folder))
 
+def read_page_archive(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
+    """Every file in `folder`, or those of one day, like the `payload_files` table.
 
-def _unzip(files: DataFrame) -> DataFrame:
-    """Spark's text source would fail the job on one damaged archive; here that file gets a null body."""
+    A file that isn't gzipped text, such as an empty or cut-off one, has a null body.
+    """
+    return _as_pages(_list_folders(spark, [FileSystem(spark, folder).uri(folder)], False, f"{day}-" if day else ""))
 
-    def inflate(content: bytes) -> str | None:
-        try:
-            return gzip.decompress(content).decode("utf-8")
-        except (OSError, EOFError, zlib.error, UnicodeDecodeError):
-            return None
 
-    @F.pandas_udf("string")
-    def inflate_all(contents: pd.Series) -> pd.Series:
-        return contents.map(inflate)
+def stream_page_archive(spark: SparkSession, folder: str, ledger: str) -> DataFrame:
+    """`read_page_archive` for the files that land in `folder`, as a stream. A file that changes comes again.
 
-    return files.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        inflate_all("content").alias("body"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
-    )
+    `ledger` is a folder of the stream's own, in which it notes the files that it has found. It belongs with the
+    query's checkpoint.
+    """
+    spark.dataSource.register(_LandingFiles)
+    uris = {name: FileSystem(spark, path).uri(path) for name, path in {"folder": folder, "ledger": ledger}.items()}
+    return _as_pages(spark.readStream.format(_LandingFiles.name()).options(**uris).load())
 
 
 def read_data_folders(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     """Every file below the given data folders, like the `snapshot_files` table.
 
-    Spark's file sources hide empty files and names that start with '_' or '.', which are just what an
-    audit must see. So the executors list and read the folders through Arrow, which takes mounted paths
-    and s3://, gs:// and hdfs:// URIs. Each `path` starts with its folder's name, or with the folder's
-    whole escaped location where two names are equal.
+    Each `path` starts with its folder's name, or with the folder's whole escaped location where two names are equal.
     """
-    uris = list(dict.fromkeys(f.rstrip("/") if ":/" in f else Path(f).resolve().as_uri() for f in folders))
+    uris = list(dict.fromkeys(FileSystem(spark, folder).uri(folder) for folder in folders))
     names = [unquote(uri).rsplit("/", 1)[-1] for uri in uris]
     labels = names if len(set(names)) == len(names) else [quote(uri, safe="") for uri in uris]
+    named = spark.createDataFrame(pa.table({"label": labels, "uri": uris}), "label string, uri string")
+    return _as_files(_list_folders(spark, uris, True).join(named, "uri"), F.concat_ws("/", "label", "inside"))
+
+
+def read_folders_below(spark: SparkSession, root: str) -> DataFrame:
+    """`read_data_folders` for all the folders in `root`, however many there are."""
+    listing = _list_folders(spark, [FileSystem(spark, root).uri(root)], True)
+    return _as_files(listing.where(F.col("inside").contains("/")), F.col("inside"))
+
+
+def _as_files(listing: DataFrame, path: Column) -> DataFrame:
+    content = _contents(bytes).alias("content")
+    return listing.select(path.alias("path"), content, F.expr(f"{_MODIFIED_AT} AS modified_at"))
+
+
+def _as_pages(listing: DataFrame) -> DataFrame:
+    body = _contents(_inflate).cast("string").alias("body")
+    return listing.select(F.col("inside").alias("file_name"), body, F.expr(f"{_MODIFIED_AT} AS landed_at"))
+
+
+def _inflate(content: bytes) -> bytes | None:
+    try:
+        return gzip.decompress(content).decode("utf-8").encode() if content else None
+    except (OSError, EOFError, zlib.error, UnicodeDecodeError):
+        return None
+
+
+def _contents(convert: Callable[[bytes], bytes | None]) -> Column:
+    """The bytes of each listed file, converted."""
+
+    def read_files(uris: pa.Array, names: pa.Array) -> pa.Array:
+        connect, contents = cache(fs.FileSystem.from_uri), []
+        for uri, name in zip(uris.to_pylist(), names.to_pylist()):
+            system, root = connect(uri)
+            with system.open_input_file(f"{root}/{name}") as file:
+                contents.append(convert(file.read()))
+        return pa.array(contents, pa.binary())
+
+    # Spark doesn't repeat a non-deterministic call in a filter, so a file is read once per query.
+    return F.arrow_udf(read_files, "binary").asNondeterministic()("uri", "inside")
+
+
+def _files_in(uri: str, recursive: bool) -> Iterator[tuple[str, str, int, int]]:
+    """The `_LISTING` rows of a folder."""
+    system, root = fs.FileSystem.from_uri(uri)
+    for file in system.get_file_info(fs.FileSelector(root, recursive=recursive)):
+        if file.is_file:
+            yield uri, file.path.removeprefix(f"{root}/"), file.size, file.mtime_ns // 1000
+
+
+def _list_folders(spark: SparkSession, uris: list[str], recursive: bool, prefix: str = "") -> DataFrame:
+    """List the folders once, on the executors, and deal their files out in portions that suit a task."""
 
     def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for folder in (row for batch in batches for row in batch.to_pylist()):
-            system, root = FileSystem.from_uri(folder["uri"])
-            files = [
-                {**folder, "inside": file.path.removeprefix(root), "modified_at": file.mtime.replace(tzinfo=None)}
-                for file in system.get_file_info(FileSelector(root, recursive=True))
-                if file.is_file
-            ]
-            if files:
-                yield pa.RecordBatch.from_pylist(files)
-
-    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        connect = cache(FileSystem.from_uri)
-        for file in (row for batch in batches for row in batch.to_pylist()):
-            system, root = connect(file["uri"])
-            with system.open_input_file(root + file["inside"]) as opened:
-                row = {"path": file["label"] + file["inside"], "content": opened.read()}
-            yield pa.RecordBatch.from_pylist([{**row, "modified_at": file["modified_at"]}])
-
-    return (
-        spark.createDataFrame(pa.table({"label": labels, "uri": uris}), "label string, uri string")
-        .mapInArrow(list_files, "label string, uri string, inside string, modified_at timestamp_ntz")
-        .repartition(spark.sparkContext.defaultParallelism, "uri", "inside")
-        .mapInArrow(read_files, SCHEMAS["snapshot_files"])
-    )
+        for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
+            if files := [file for file in _files_in(uri, recursive) if file[1].startswith(prefix)]:
+                yield pa.record_batch(list(map(list, zip(*files))), ["uri", "inside", "size", "modified"])
+
+    folders = spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
+    listing = checkpoint(folders.mapInArrow(list_files, _LISTING))
+    files, size = listing.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
+    tasks = max(spark.sparkContext.defaultParallelism, files // FILES_PER_TASK, size // _TASK_BYTES)
+    return listing.repartition(tasks, "uri", "inside")
+
+
+class _LandingFiles(DataSource):
+    """A stream of the `_LISTING` rows of a folder's new and changed files."""
+
+    def schema(self) -> str:
+        return _LISTING
+
+    def streamReader(self, schema) -> DataSourceStreamReader:
+        return _LedgerReader(self.options["folder"], self.options["ledger"])
+
+
+class _LedgerReader(DataSourceStreamReader):
+    """Notes new files in numbered sheets of a ledger. An offset counts sheets, so a replayed batch is the same."""
+
+    def __init__(self, folder: str, ledger: str):
+        self.folder, self.ledger = folder, ledger
+        self.sheets, self.noted = 0, set()
+
+    def initialOffset(self) -> dict:
+        return {"sheets": 0}
+
+    def latestOffset(self) -> dict:
+        system, root = fs.FileSystem.from_uri(self.ledger)
+        system.create_dir(root)
+        while system.get_file_info(f"{root}/{self.sheets}.json").is_file:
+            self.noted.update(self.read(InputPartition(self.sheets)))
+            self.sheets += 1
+        landed = [file for file in _files_in(self.folder, False) if file not in self.noted]
+        starts = range(0, len(landed), FILES_PER_TASK)
+        for number, start in enumerate(starts, self.sheets):
+            with system.open_output_stream(f"{root}/{number}.unfinished") as sheet:
+                sheet.write(json.dumps(landed[start : start + FILES_PER_TASK]).encode())
+            system.move(f"{root}/{number}.unfinished", f"{root}/{number}.json")
+        return {"sheets": self.sheets + len(starts)}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        return [InputPartition(number) for number in range(start["sheets"], end["sheets"])]
+
+    def read(self, partition: InputPartition) -> Iterator[tuple]:
+        system, root = fs.FileSystem.from_uri(self.ledger)
+        with system.open_input_stream(f"{root}/{partition.value}.json") as sheet:
+            return map(tuple, json.loads(sheet.read()))
 
 
 def read_targets_csv(spark: SparkSession, path: str) -> DataFrame:
