@@ -2,14 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 PIN_MAX_ROWS = 50_000
+BROADCAST_MAX_BYTES = 32 << 20
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -69,14 +71,28 @@ def pin_small(frame: DataFrame, max_rows: int = PIN_MAX_ROWS) -> DataFrame:
 
     Spark can't tell that, say, the collection days of a huge table are few, and would shuffle the huge
     table to join them. A literal table has a known size, so the planner can broadcast it. A result
-    beyond `max_rows` is checkpointed instead, and joined by a shuffle.
+    beyond `max_rows`, or too large to broadcast, is checkpointed instead and joined by a shuffle.
     """
     head = frame.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
+    if head.num_rows > max_rows or head.nbytes > BROADCAST_MAX_BYTES:
         return checkpoint(frame)
     return frame.sparkSession.createDataFrame(head, frame.schema)
 
 
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether a flat table, measured row by row, is small enough to send to every executor."""
+    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in frame.dtypes if kind == "string"]
+    size = frame.agg(F.sum(sum(texts, F.lit(16 * len(frame.columns))))).first()[0]
+    return (size or 0) <= BROADCAST_MAX_BYTES
+
+
+def key_filter(batch: DataFrame, key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A function that narrows a table to the keys in `batch`, without shuffling the table if those are few."""
+    keys = checkpoint(batch.select(*key).distinct())
+    keys = F.broadcast(keys) if fits_broadcast(keys) else keys
+    return lambda table: table.join(keys, list(key), "left_semi")
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent actions at once, so that one's last tasks don't leave the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

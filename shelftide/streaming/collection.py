@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelftide.operators import quality, responses, sightings, targets
 from shelftide.operators.brands import alias_table
-from shelftide.schema import SNAPSHOT
-from shelftide.session import checkpoint, pin_small, run_together
+from shelftide.schema import OBSERVATION, SNAPSHOT
+from shelftide.session import checkpoint, key_filter, pin_small, run_together
 from shelftide.sources.store import Draft, Store, partitions_of
 from shelftide.streaming.sink import commit_each_batch
 
@@ -22,19 +22,28 @@ def follow_pages(
 ) -> StreamingQuery:
     """Keep `live_snapshots` equal to a rebuild from all result pages that have landed.
 
-    Each page is parsed once. `first_sightings` keeps a listing's first sighting per bucket, which is
-    enough to give a late page its proper place. The gate tests a snapshot as a whole after every
-    batch, so it can also withdraw one; see `snapshot_verdicts` and `skipped_pages`.
+    Each page is parsed once, and a batch cleans and writes only the listings on its pages. `first_sightings`
+    keeps a listing's first sighting per bucket, which is enough to give a late page its proper place, and
+    `live_listings` the merged rows. The gate tests a snapshot as a whole after every batch, so it can also
+    withdraw one; see `snapshot_verdicts` and `skipped_pages`.
     """
     active, aliases = pin_small(targets.active_targets(target_list)), alias_table(brand_aliases)
 
     def publish(draft: Draft, firsts: DataFrame, touched: set) -> None:
         listings = sightings.normalise(sightings.merge_sightings(firsts), aliases, site_template=site_template)
-        snapshots = checkpoint(listings.select(*sightings.LISTING_COLUMNS))
-        verdicts = pin_small(quality.gate(quality.profile(snapshots)))
+        changed = checkpoint(listings.select(*sightings.LISTING_COLUMNS))
+        draft.amend("live_listings", changed, OBSERVATION, SNAPSHOT)
+        verdicts = pin_small(quality.gate(quality.profile(draft.read("live_listings", touched))))
+
+        # A snapshot that is live already gets the changed rows; one that passes for the first time gets all of them.
+        earlier = draft.read("snapshot_verdicts") if "snapshot_verdicts" in draft else verdicts.limit(0)
+        staying = pin_small(quality.passing(verdicts, earlier))
+        admitted = partitions_of(verdicts.where("passed"), SNAPSHOT) - partitions_of(staying, SNAPSHOT)
+        live = quality.passing(changed, staying).unionByName(draft.read("live_listings", admitted))
+        draft.clear("live_snapshots", partitions_of(verdicts.where("NOT passed"), SNAPSHOT))
         run_together(
             draft.spark,
-            lambda: draft.replace_partitions("live_snapshots", quality.passing(snapshots, verdicts), SNAPSHOT, touched),
+            lambda: draft.amend("live_snapshots", live, OBSERVATION, SNAPSHOT),
             lambda: draft.upsert("snapshot_verdicts", verdicts, SNAPSHOT),
         )
 
@@ -42,13 +51,15 @@ def follow_pages(
         pages = targets.match_pages(batch, active)
         names = checkpoint(pages.select("file_name", "status", *SNAPSHOT))
         touched = partitions_of(names.where("status = 'matched'"), SNAPSHOT)
-        seen = draft.with_stored("first_sightings", sightings.archive_sightings(pages), touched)
-        firsts = checkpoint(sightings.first_per_bucket(seen))
+        firsts = checkpoint(sightings.first_per_bucket(sightings.archive_sightings(pages)))
+        if "first_sightings" in draft:
+            known = key_filter(firsts, OBSERVATION)(draft.read("first_sightings", touched))
+            firsts = checkpoint(sightings.first_per_bucket(firsts.unionByName(known)))
         run_together(
             draft.spark,
             lambda: publish(draft, firsts, touched),
-            lambda: draft.replace_partitions("first_sightings", firsts, SNAPSHOT),
-            lambda: draft.upsert("skipped_pages", targets.skipped_pages(names), ["file_name"]),
+            lambda: draft.amend("first_sightings", firsts, [*OBSERVATION, "bucket"], SNAPSHOT),
+            lambda: draft.amend("skipped_pages", targets.skipped_pages(names), ["file_name"]),
         )
 
     return commit_each_batch(files, store, "live_snapshots", apply, interval)

@@ -9,12 +9,13 @@ from shelftide.session import build_session
 from shelftide.sources.store import Store
 from tests import awkward
 from tests.builders import write_tables
+from tests.work import UNUSED_EVENTS
 
 pytest.register_assert_rewrite("tests.compare")
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
@@ -22,6 +23,14 @@ def spark():
         "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.leafNodeDefaultParallelism": "2",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
+        # `tests.work` reads the tasks' counts from the event log. It has no use for the text of the plans.
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": tmp_path_factory.mktemp("events").as_uri(),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+        "spark.eventLog.includeTaskMetricsAccumulators": "false",
+        "spark.eventLog.excludedPatterns": ",".join(UNUSED_EVENTS),
+        "spark.sql.ui.explainMode": "simple",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

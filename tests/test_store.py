@@ -63,6 +63,22 @@ def test_an_upsert_rewrites_only_its_partitions(spark, store):
     assert store.superseded() == replaced
 
 
+@pytest.mark.parametrize("partition_by", [[], ["shelf"]])
+def test_amendments_replace_rows_and_are_compacted_in_proportion(spark, store, monkeypatch, partition_by):
+    monkeypatch.setattr("shelftide.sources.store.MAX_AMENDMENTS", 2)
+    prices, bases = {}, []
+    for batch, size in enumerate([20_000, 3, 2, 1, 0, 20_000, 2]):
+        changed = {("a", item): item + batch for item in range(size)}
+        prices |= changed
+        with store.commit() as draft:
+            rows = table(spark, *[(*key, price) for key, price in changed.items()])
+            draft.amend("prices", rows, ["shelf", "item"], partition_by)
+        assert stored(store) == sorted((*key, price) for key, price in prices.items())
+        assert len(store.locations("prices")) <= 3
+        bases.append(store.locations("prices")[0])
+    assert len(set(bases[:5])) == 1 and bases[-1] != bases[0]
+
+
 @pytest.mark.parametrize("partition_by", [[], ["shelf"]])
 def test_an_empty_table_keeps_its_columns(spark, store, partition_by):
     with store.commit() as draft:

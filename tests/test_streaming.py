@@ -1,5 +1,6 @@
 """Each stream must end where the batch query does, whatever the arrival order, across restarts and replays."""
 
+import gzip
 import random
 from contextlib import contextmanager
 from functools import partial
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from shelftide.operators.snapshots import join_lists
 from shelftide.plans import sql
+from shelftide.sources.folders import stream_page_archive
 from shelftide.sources.store import Store
 from shelftide.sources.tables import read_table, stream_table
 from shelftide.streaming import collection, observations
@@ -91,3 +93,22 @@ def test_a_snapshot_that_passed_can_still_be_withdrawn(spark, store, tmp_path):
     assert listings_after(page(1, "green", 2, item("b", name=None), item("c", name=None))) == 0
     assert [row.failed_field for row in store.read("snapshot_verdicts").collect()] == ["product_name"]
     assert [row.status for row in store.read("skipped_pages").collect()] == ["no_target"]
+    assert listings_after(page(1, "green", 3, item("d"))) == 4
+
+
+def test_a_streamed_archive_sees_every_file_once_and_a_finished_upload_again(spark, tmp_path):
+    def catch_up(contents):
+        for name, content in contents.items():
+            (tmp_path / "pages" / name).write_bytes(content)
+        seen = []
+        pages = stream_page_archive(spark, str(tmp_path / "pages"), str(tmp_path / "ledger")).drop("landed_at")
+        writer = pages.writeStream.foreachBatch(lambda batch, _: seen.extend(map(tuple, batch.collect())))
+        writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+        return sorted(seen)
+
+    (tmp_path / "pages").mkdir()
+    packed = gzip.compress(b"{}")
+    # The last two files are damaged on purpose.
+    contents = {".x": packed, "_x": packed, "cut": packed[:-5], "empty": b""}
+    assert catch_up(contents) == [(".x", "{}"), ("_x", "{}"), ("cut", None), ("empty", None)]
+    assert catch_up({"empty": packed, "new": packed}) == [("empty", "{}"), ("new", "{}")]
