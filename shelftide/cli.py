@@ -15,15 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftide.errors import NoDataError
-from shelftide.jobs import collect, csv_folders, history, publish, rebuild, snapshots
+from shelftide.jobs import collect, csv_folders, daily, history, publish, rebuild, snapshots, spreadsheets
 from shelftide.operators import csv_files, scope
 from shelftide.operators.sightings import SITE_TEMPLATE
 from shelftide.plans import all_queries
 from shelftide.session import build_session, checkpoint
 from shelftide.sources import folders
+from shelftide.sources.filesystem import FileSystem
 from shelftide.sources.store import Store
 from shelftide.sources.tables import read_table, stream_table
 from shelftide.streaming import collection, observations
+from shelftide.streaming.sink import progress_folder
 
 log = logging.getLogger(__name__)
 
@@ -48,10 +50,17 @@ class Run:
     def _store(self) -> Store:
         return Store(self.spark, self.options.store)
 
+    def _collected(self) -> DataFrame | None:
+        """The raw rows in `--tables`, if it has any."""
+        tables = self.options.tables
+        given = tables and FileSystem(self.spark, tables).exists(f"{tables}/snapshot_rows.parquet")
+        return read_table(self.spark, tables, "snapshot_rows") if given else None
+
     def _rows(self) -> DataFrame:
-        if self.options.tables is None and "snapshots" in (store := self._store()):
-            return store.read("snapshots")
-        return self._table("snapshot_rows", "--tables, or a store that holds snapshots")
+        return snapshots.all_rows(self._store(), self._collected())
+
+    def _new_rows(self) -> DataFrame:
+        return self._table("snapshot_rows", "--tables") if self.options.tables else self._rows()
 
     def _csv_files(self) -> DataFrame:
         if self.options.csv:
@@ -75,11 +84,15 @@ class Run:
     def _allow_list(self) -> DataFrame:
         if self.options.platforms is None and self.options.tables:
             return read_table(self.spark, self.options.tables, "dashboard_platforms")
+        if self.options.platforms is None and "dashboard_platforms" in (store := self._store()):
+            return store.read("dashboard_platforms")
         return folders.allow_list(self.spark, self.options.platforms or [])
 
     def _emit(self, result: DataFrame) -> None:
         if self.options.to_csv:
-            csv_folders.write_csv(result, self.options.to_csv)
+            if FileSystem(self.spark, self.options.to_csv).exists(self.options.to_csv):
+                raise FileExistsError(f"{self.options.to_csv} exists already")
+            spreadsheets.write_csv(self.spark, {"rows.csv": result}, self.options.to_csv)
         elif self.options.to_parquet:
             result.write.parquet(self.options.to_parquet)
         else:
@@ -87,10 +100,13 @@ class Run:
 
     def publish(self) -> None:
         """The daily run: publish the eight tables and the dashboard's report."""
-        if self.options.csv:
-            publish.publish_from_folders(self._store(), self._csv_files(), self._allow_list(), self.options.as_of)
+        store, choices = self._store(), {"as_of": self.options.as_of, "with_csv": self.options.with_csv}
+        if self.options.from_history:
+            publish.publish_from_history(store, self._allow_list(), **choices)
+        elif self.options.csv:
+            publish.publish_from_folders(store, self._csv_files(), self._allow_list(), **choices)
         else:
-            publish.publish(self._store(), self._rows(), self._allow_list(), self.options.as_of)
+            publish.publish(store, self._rows(), self._allow_list(), **choices)
 
     def history(self) -> None:
         """Build the stored history from all raw rows."""
@@ -98,7 +114,7 @@ class Run:
 
     def backfill(self) -> None:
         """Merge new or late raw rows into the stored history."""
-        changed = history.backfill(self._store(), self._rows().where(scope.is_allowed(self._allow_list())))
+        changed = history.backfill(self._store(), self._new_rows().where(scope.is_allowed(self._allow_list())))
         changed.groupBy("action").count().show()
 
     def refresh_csv(self) -> None:
@@ -107,10 +123,11 @@ class Run:
 
     def rebuild(self) -> None:
         """Re-parse archived result pages into stored snapshots."""
-        sources, choices = (self._archive(), *self._lists()), (self.options.date, self.options.site)
+        sources = self._archive(), *self._lists()
+        choices = self.options.date, self.options.site, self.options.reshaped
         if self.options.refresh:
-            collected = self._rows() if self.options.tables else None
-            rebuild.rebuild_and_refresh(self._store(), *sources, collected, self._allow_list(), *choices)
+            publishing = self._collected(), self._allow_list(), self.options.as_of
+            daily.recover_and_publish(self._store(), *sources, *publishing, *choices)
         else:
             rebuild.rebuild_snapshots(self._store(), *sources, *choices)
 
@@ -119,7 +136,12 @@ class Run:
         request_log = self._table("fetch_responses", "--tables")
         if self.options.date:
             request_log = request_log.where(F.col("run_date") == self.options.date)
-        outcomes = collect.process_runs(self._store(), request_log, *self._lists(), self.options.site)
+        sources = self._store(), request_log, *self._lists()
+        if self.options.refresh:
+            publishing = self._collected(), self._allow_list(), self.options.as_of
+            outcomes = daily.collect_and_publish(*sources, *publishing, self.options.site)
+        else:
+            outcomes = collect.process_runs(*sources, self.options.site)
         worst = outcomes.agg(F.max("exit_code")).first()[0]
         if worst is None:
             raise NoDataError("the request log holds no run")
@@ -128,7 +150,7 @@ class Run:
 
     def store_runs(self) -> None:
         """Store raw rows as snapshots; a rerun replaces its day's snapshot."""
-        snapshots.store_runs(self._store(), self._rows())
+        snapshots.store_runs(self._store(), self._new_rows())
 
     def export_csv(self) -> None:
         """Export the snapshots as a CSV data folder."""
@@ -140,7 +162,7 @@ class Run:
         """Keep stored tables current from a folder in which files land."""
         kind, landing, interval = self.options.kind, self.options.landing, self.options.interval
         if kind == "pages":
-            pages = folders.stream_page_archive(self.spark, landing)
+            pages = folders.stream_page_archive(self.spark, landing, progress_folder(self._store(), "landed_pages"))
             query = collection.follow_pages(pages, *self._lists(), self._store(), self.options.site, interval)
         elif kind == "walls":
             request_log = stream_table(self.spark, landing, "fetch_responses")
@@ -214,13 +236,20 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
-    command(Run.publish, inputs, store).add_argument("--as-of", default=date.today(), help="default: today", **day)
+    dated = argparse.ArgumentParser(add_help=False)
+    dated.add_argument("--as-of", default=date.today(), help="the day to measure staleness on; default: today", **day)
+    refresh = argparse.ArgumentParser(add_help=False, parents=[dated])
+    refresh.add_argument("--refresh", action="store_true", help="then publish all tables and the report")
+
+    publishing = command(Run.publish, inputs, store, dated)
+    publishing.add_argument("--with-csv", action="store_true", help="also write each table as one CSV file")
+    publishing.add_argument("--from-history", action="store_true", help="use the history that the store keeps")
     for plain in (Run.history, Run.backfill, Run.refresh_csv, Run.store_runs, Run.export_csv):
         command(plain, inputs, store)
-    command(Run.collect, inputs, store).add_argument("--date", help="only this day's runs", **day)
-    rebuilding = command(Run.rebuild, inputs, store)
+    command(Run.collect, inputs, store, refresh).add_argument("--date", help="only this day's runs", **day)
+    rebuilding = command(Run.rebuild, inputs, store, refresh)
     rebuilding.add_argument("--date", help="only this day's pages", **day)
-    rebuilding.add_argument("--refresh", action="store_true", help="then rebuild the history and the change log")
+    rebuilding.add_argument("--reshaped", action="store_true", help="also read titles and prices of reshaped pages")
     following = command(Run.follow, inputs, store)
     following.add_argument("kind", choices=[*_ROW_STREAMS, "listing-states", "pages", "walls"])
     following.add_argument("landing", help="folder in which the new files land")

@@ -1,4 +1,4 @@
-"""Splitting of CSV text that is held in a column.
+"""Splitting and joining of CSV text that is held in a column.
 
 Spark's CSV source maps columns by position and doesn't number records, so it can't read files whose
 headers differ in one scan. These expressions follow RFC 4180: quotes are doubled, never backslashed.
@@ -30,3 +30,9 @@ def unquote(field: Column) -> Column:
     inside, after = (F.regexp_extract(field, f'(?s)"({_INSIDE_QUOTES})"?+(.*)', group) for group in (1, 2))
     unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
     return F.coalesce(F.when(field.startswith('"'), unquoted), field, F.lit(""))
+
+
+def quote(text: Column) -> Column:
+    """The field that stands for a text; empty for null. Outer spaces are quoted, as some readers trim them."""
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(F.when(text.rlike(r'[",\r\n]|\A\s|\s\z'), quoted), text, F.lit(""))

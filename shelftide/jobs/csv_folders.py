@@ -1,42 +1,25 @@
 """Snapshots as CSV files in data folders: loading them, processing them and exporting them."""
 
 import logging
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftide.errors import NoDataError
+from shelftide.jobs import spreadsheets
 from shelftide.jobs.history import write_history_and_changes
 from shelftide.operators import csv_files
-from shelftide.operators.snapshots import join_lists, observations, shelf_sort
-from shelftide.schema import SNAPSHOT, SNAPSHOT_COLUMNS
-from shelftide.session import checkpoint, pin_small, run_together
-from shelftide.sources.filesystem import FileSystem
+from shelftide.operators.calendar import platform_days
+from shelftide.operators.snapshots import observations, shelf_sort
+from shelftide.schema import SNAPSHOT_COLUMNS
+from shelftide.session import pin_small, run_together
+from shelftide.sources import text_files
 from shelftide.sources.store import Draft, Store
 
 log = logging.getLogger(__name__)
 
-# Well below the 1,048,576 rows that a spreadsheet can open.
-ROWS_PER_FILE = 250_000
-
-# From this size on, one task shouldn't parse a file alone.
-LARGE_FILE_BYTES = 4 << 20
-
 MAX_LOGGED_FILES = 20
 
-_CSV_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "emptyValue": "",
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss",
-}
-
 
 def load_snapshots(draft: Draft, files: DataFrame) -> DataFrame:
     """The typed records of all sound snapshot files. Raises `NoDataError` if there is no such file.
@@ -44,17 +27,7 @@ def load_snapshots(draft: Draft, files: DataFrame) -> DataFrame:
     Records without a valid date go to `undated_records` instead, and files without any record are
     listed in `header_only_files`.
     """
-    snapshots = csv_files.sound_snapshots(files)
-    largest = snapshots.agg(F.max(F.length("content"))).first()[0]
-    if largest is None:
-        raise NoDataError("no data folder holds a usable raw/*.csv snapshot")
-    records = checkpoint(csv_files.typed_records(csv_files.text_records(snapshots, spread=largest > LARGE_FILE_BYTES)))
-    run_together(
-        draft.spark,
-        lambda: draft.write("header_only_files", records.where("record_no IS NULL").select("path")),
-        lambda: draft.write("undated_records", records.where("record_no IS NOT NULL AND date IS NULL").drop("date")),
-    )
-    return records.where("date IS NOT NULL").drop("date_text")
+    return _dated_records(draft, csv_files.inspect_and_parse(files)[1])
 
 
 def guarded_rows(draft: Draft, files: DataFrame) -> DataFrame:
@@ -62,15 +35,27 @@ def guarded_rows(draft: Draft, files: DataFrame) -> DataFrame:
 
     The other folders are left out whole, and the files to blame are listed in `offending_files`.
     """
-    offending = pin_small(csv_files.offending_files(files))
+    findings, records = csv_files.inspect_and_parse(files)
+    offending = pin_small(csv_files.offences(findings))
     for file in offending.take(MAX_LOGGED_FILES):
         log.warning("refused data folder %s: %s (%s)", file.folder, file.path, file.reason)
-    records, _ = run_together(
+    dated, _ = run_together(
         draft.spark,
-        lambda: load_snapshots(draft, csv_files.outside_folders(files, offending)),
+        lambda: _dated_records(draft, csv_files.outside_folders(records, offending)),
         lambda: draft.write("offending_files", offending),
     )
-    return csv_files.as_raw_rows(records)
+    return csv_files.as_raw_rows(dated)
+
+
+def _dated_records(draft: Draft, records: DataFrame) -> DataFrame:
+    if records.isEmpty():
+        raise NoDataError("no data folder holds a usable raw/*.csv snapshot")
+    run_together(
+        draft.spark,
+        lambda: draft.write("header_only_files", records.where("record_no IS NULL").select("path")),
+        lambda: draft.write("undated_records", records.where("record_no IS NOT NULL AND date IS NULL").drop("date")),
+    )
+    return records.where("date IS NOT NULL").drop("date_text")
 
 
 def refresh_from_folders(store: Store, files: DataFrame, allow_list: DataFrame) -> None:
@@ -79,56 +64,31 @@ def refresh_from_folders(store: Store, files: DataFrame, allow_list: DataFrame)
         write_history_and_changes(draft, guarded_rows(draft, files), allow_list)
 
 
-def write_csv(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write any flat table for spreadsheets, with 'yes' and 'no' for flags.
-
-    Every file starts with a header and with the byte order mark that spreadsheets need to show Thai.
-    """
-    table = join_lists(table)
-    cells = [f"IF({name}, 'yes', 'no') AS {name}" if kind == "boolean" else name for name, kind in table.dtypes]
-    first = next(name for name in table.columns if name not in partition_by)
-    marked = table.selectExpr(*cells).withColumnRenamed(first, "\ufeff" + first)
-    marked.write.partitionBy(*partition_by).options(**_CSV_OPTIONS).csv(path)
-
-
-def export_snapshots(store: Store, rows: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> None:
+def export_snapshots(store: Store, rows: DataFrame) -> None:
     """Publish `csv_export`, a data folder with the deduplicated `rows` in `raw/<date>-<platform>.csv`.
 
-    A snapshot of more than `rows_per_file` rows is shared among tasks and goes on in
-    `<date>-<platform>~2.csv` and so forth.
+    Each snapshot is one file in shelf order, whatever its size.
     """
-    sizes = rows.groupBy(*SNAPSHOT).agg(F.ceil(F.approx_count_distinct("item_id") / rows_per_file).alias("files"))
-    file = F.expr("concat_ws('~', date || '-' || url_encode(platform), nullif(pmod(xxhash64(item_id), files) + 1, 1))")
-    lines = (
-        observations(rows)
-        .join(pin_small(sizes), SNAPSHOT)
-        .withColumn("file", file)
-        .repartition("file")
-        .sortWithinPartitions("file", *shelf_sort())
-        .select("file", *SNAPSHOT_COLUMNS)
-    )
-    with store.commit() as draft:
-        folder = draft.new_folder("csv_export")
-        write_csv(lines, f"{folder}/_parts", ["file"])
-        _name_files(draft.files, f"{folder}/_parts", f"{folder}/raw")
-
+    snapshots = observations(rows).select(*SNAPSHOT_COLUMNS)
+    ordered = snapshots.withColumn("file", F.md5(_file_name())).orderBy("file", *shelf_sort())
+    parts = text_files.write_parts(ordered.select("file", spreadsheets.record(snapshots)), ["file"])
 
-def _name_files(files: FileSystem, written: str, target: str) -> None:
-    """Move the one file of each `file=<name>` partition to `<target>/<name>.csv`."""
+    own_parts = F.concat(F.lit(f"{parts}/file="), F.md5(_file_name()))
+    pieces = F.array(F.struct(F.lit(spreadsheets.header(snapshots)), own_parts, F.lit(0))).cast(text_files.PIECES)
+    files = pin_small(platform_days(rows)).select(_file_name().alias("name"), pieces.alias("pieces"))
+    with store.commit() as draft:
+        text_files.assemble(files, draft.new_folder("csv_export") + "/raw")
 
-    def move(part: str) -> None:
-        name = unquote(part.split("/")[0].removeprefix("file="))
-        files.rename(f"{written}/{part}", f"{target}/{name}.csv")
 
-    files.make_folder(target)
-    with ThreadPoolExecutor() as pool:
-        list(pool.map(move, files.glob(written, "file=*/part-*")))
+def _file_name() -> Column:
+    """The name of a row's file. Only what a path can't hold is escaped, and a % that would look like that."""
+    platform = F.regexp_replace("platform", "%(?=25|2F|3A|00)", "%25")
+    for character in "/:\0":
+        platform = F.replace(platform, F.lit(character), F.lit(f"%{ord(character):02X}"))
+    return F.concat(F.col("date").cast("string"), F.lit("-"), platform, F.lit(".csv"))
 
 
 def read_export(store: Store) -> DataFrame:
-    """The records of the published `csv_export` as text, with the `file_name` of their snapshot."""
-    schema = ", ".join(f"{name} string" for name in SNAPSHOT_COLUMNS)
-    reader = store.spark.read.schema(schema).options(**_CSV_OPTIONS, multiLine=True)
-    records = reader.csv(store.locations("csv_export")[0] + "/raw")
-    escaped_name = F.regexp_replace(F.url_decode("_metadata.file_name"), r"~\d+(?=\.csv\z)", "")
-    return records.withColumn("file_name", F.url_decode(escaped_name)).fillna("")
+    """The records of the published `csv_export` as text, with the `file_name` that each lies in."""
+    records = spreadsheets.read_csv(store.spark, store.locations("csv_export")[0] + "/raw", SNAPSHOT_COLUMNS)
+    return records.withColumn("file_name", F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))"))

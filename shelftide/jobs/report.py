@@ -1,41 +1,55 @@
 """The JSON report that feeds a dashboard.
 
-The report is a folder. `report.json` is an object with one member per section. A section with an
-entry per listing, or one that outgrows `MAX_INLINE_ENTRIES`, is written by the executors as JSON
-lines in a subfolder, and its member is `{"folder": <name>}`.
+The report is a folder. `report.json` is an object with one member per section, and a section's shape
+depends on its name alone. Those with an entry per listing are JSON lines in a subfolder, and their member
+is `{"folder": <name>}`. The executors render all entries and stream them into the files.
 """
 
 import json
 from collections.abc import Callable
-from datetime import date
+from datetime import date, datetime
+from functools import partial, reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftide.operators import changes, quality, rollups, serving
-from shelftide.operators.calendar import CHARTED_DATES, platform_days, recent_dates
+from shelftide.operators.calendar import CHARTED_DATES, recent_dates
+from shelftide.operators.scope import absent_platforms
+from shelftide.operators.sightings import CURRENCY
 from shelftide.schema import SNAPSHOT
 from shelftide.session import pin_small, run_together
+from shelftide.sources import text_files
 from shelftide.sources.store import Draft, Store
 
-MAX_INLINE_ENTRIES = 20_000
+_PER_LISTING = ["variantSwitched", "skus", "series"]
+_SINGLE_ENTRY = ["meta", "kpis"]
+_ARRAYS = ["changeCounts", "hist", "daily", "changes", "brands", "sellers", "subcats", "brandTrend", "quality"]
+_NUMBERS = ["changesTotal", "changesShown"]
 
-_PER_LISTING = {"variantSwitched", "skus", "series"}
-_SINGLE_ENTRY = {"meta", "kpis"}
-_KEEP_NULLS = {"ignoreNullFields": "false"}
+_JSON_OPTIONS = {"ignoreNullFields": "false"}
 _BOARD_TABLES = {"brands": "brand_daily", "sellers": "seller_daily", "subcats": "subcategory_daily"}
 
 
 def _sections(tables: Store, as_of: date) -> dict[str, Callable[[], DataFrame]]:
     """How to get each section's entries from the published tables."""
     master, latest, change_log, brands = map(tables.read, ["products_master", "latest", "price_changes", "brand_daily"])
-    days = pin_small(platform_days(master))
+    counts = pin_small(tables.read("delivery_counts"))
+    days = counts.where("kept")
     charted = recent_dates(days, CHARTED_DATES)
     first_day, last_day = charted[0], charted[-1]
 
     def meta() -> DataFrame:
-        dates = days.agg(F.sort_array(F.collect_set("date"))).scalar()
-        return quality.freshness(days, as_of).withColumns({"dates": dates, "as_of": F.lit(as_of)})
+        absent = absent_platforms(counts)
+        facts = {
+            "generated_at": F.lit(datetime.now().isoformat(timespec="seconds")),
+            "today": F.lit(as_of),
+            "currency": F.lit(CURRENCY),
+            "dates": days.agg(F.sort_array(F.collect_set("date"))).scalar(),
+            **{name: absent.select(name).scalar() for name in absent.columns},
+        }
+        return quality.freshness(days, as_of).withColumns(facts)
 
     def kpis() -> DataFrame:
         by_platform = rollups.platform_kpis(latest).agg(F.sort_array(F.collect_list(F.struct("*"))))
@@ -60,43 +74,52 @@ def _sections(tables: Store, as_of: date) -> dict[str, Callable[[], DataFrame]]:
     }
 
 
-def write_report(draft: Draft, as_of: date, max_inline: int = MAX_INLINE_ENTRIES) -> None:
+def write_report(draft: Draft, as_of: date) -> None:
     """Add the `report` folder to a draft that holds the published tables."""
     folder = draft.new_folder("report")
     sections = _sections(draft, as_of)
 
-    def render(name: str) -> object:
+    def render(name: str) -> list[text_files.Piece]:
         entries = sections[name]()
-        lines = entries.select(F.to_json(F.struct(*entries.columns), _KEEP_NULLS))
-        if name not in _PER_LISTING and len(head := lines.take(max_inline + 1)) <= max_inline:
-            parsed = [json.loads(line) for (line,) in head]
-            return parsed[0] if name in _SINGLE_ENTRY else parsed
-        lines.write.text(f"{folder}/{name}")
-        return {"folder": name}
+        entry = F.to_json(F.struct(*entries.columns), _JSON_OPTIONS)
+        if name in _PER_LISTING:
+            entries.select(entry).write.text(f"{folder}/{name}")
+            return [(f',"{name}": {json.dumps({"folder": name})}\n', None, 0)]
+        # Every entry starts with a comma, and that of the first is skipped.
+        parts = text_files.write_parts(entries.select(F.concat(F.lit(","), entry)))
+        opening, closing = ("", "") if name in _SINGLE_ENTRY else "[]"
+        return [(f',"{name}": {opening}', parts, 1), (closing, None, 0)]
 
     *members, total = run_together(
-        draft.spark, *[lambda name=name: render(name) for name in sections], draft.read("price_changes").count
+        draft.spark, *[partial(render, name) for name in sections], draft.read("price_changes").count
     )
-    report = {**dict(zip(sections, members)), "changesTotal": total, "changesShown": min(total, changes.FEED_LENGTH)}
-    draft.files.write_text(f"{folder}/report.json", json.dumps(report, ensure_ascii=False, allow_nan=False) + "\n")
+    numbers = json.dumps(dict(zip(_NUMBERS, (total, min(total, changes.FEED_LENGTH)))))
+    pieces = [(numbers.removesuffix("}"), None, 0), *chain.from_iterable(members), ("}\n", None, 0)]
+    text_files.assemble_named(draft.spark, {"report.json": pieces}, folder)
 
 
 def read_report(store: Store) -> dict:
-    """The published `report.json`."""
+    """The published `report.json`, as a dashboard gets it."""
     return json.loads(store.files.read_text(f"{store.locations('report')[0]}/report.json"))
 
 
-def section_sizes(store: Store) -> dict[str, int]:
-    """How many entries each section of the published report has; a plain number counts as itself."""
+def read_members(store: Store, schema: str) -> DataFrame:
+    """One row with those members of the published `report.json` that `schema` names."""
+    path = f"{store.locations('report')[0]}/report.json"
+    return store.spark.read.json(path, schema, multiLine=True, mode="FAILFAST")
 
-    def size(member: object) -> int:
-        match member:
-            case {"folder": name}:
-                return store.spark.read.text(f"{store.locations('report')[0]}/{name}").count()
-            case dict():
-                return 1
-            case list():
-                return len(member)
-        return member
 
-    return {name: size(member) for name, member in read_report(store).items()}
+def section_sizes(store: Store) -> DataFrame:
+    """Each `section` of the published report with its number of `entries`; a plain number counts as itself."""
+    shapes = {
+        **dict.fromkeys(_SINGLE_ENTRY, ("string", "{} IS NOT NULL")),
+        **dict.fromkeys(_ARRAYS, ("array<string>", "size({})")),
+        **dict.fromkeys(_NUMBERS, ("bigint", "{}")),
+    }
+    members = read_members(store, ", ".join(f"{name} {kind}" for name, (kind, _) in shapes.items()))
+    cells = ", ".join(f"'{name}', bigint({size.format(name)})" for name, (_, size) in shapes.items())
+    folders = [
+        store.spark.read.text(f"{store.locations('report')[0]}/{name}").select(F.lit(name), F.count("*"))
+        for name in _PER_LISTING
+    ]
+    return reduce(DataFrame.union, folders, members.selectExpr(f"stack({len(shapes)}, {cells}) AS (section, entries)"))

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftide.functions.labels import price_status, promo_event
@@ -82,9 +82,9 @@ def latest_changes(rows: DataFrame) -> DataFrame:
     return _last_change_log(rows, lambda start: history_since(rows, start))
 
 
-def changes_from_history(history: DataFrame) -> DataFrame:
-    """The change log of the latest date in a stored history."""
-    return _last_change_log(history, lambda start: history.where(F.col("date") >= start))
+def changes_from_history(history: DataFrame, days: DataFrame) -> DataFrame:
+    """The change log of the latest date in a stored history, whose dates and platforms are those of `days`."""
+    return _last_change_log(days, lambda start: history.where(F.col("date") >= start))
 
 
 def _last_two_collections(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -114,10 +114,14 @@ def lapsed_platforms(rows: DataFrame) -> DataFrame:
     return sizes.join(pin_small(now.select("platform").distinct()), "platform", "left_anti")
 
 
+def urgent_first() -> list[Column | str]:
+    """The order of the change log: by status, and deepest price drops first."""
+    return [F.find_in_set("status", F.lit(",".join(STATUS_ORDER))), F.asc_nulls_last("promo_change_pct"), *LISTING]
+
+
 def change_feed(changes: DataFrame, limit: int = FEED_LENGTH) -> DataFrame:
-    """The most urgent changes, deepest price drops first."""
-    urgency = F.find_in_set("status", F.lit(",".join(STATUS_ORDER)))
-    return top(changes, [urgency, F.asc_nulls_last("promo_change_pct"), *LISTING], limit)
+    """The most urgent changes."""
+    return top(changes, urgent_first(), limit)
 
 
 def change_counts(changes: DataFrame, limit: int = FEED_LENGTH) -> DataFrame:

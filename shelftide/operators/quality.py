@@ -7,11 +7,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelftide.functions.numbers import from_millionths, millionths, percent
+from shelftide.functions.numbers import difference, percent
 from shelftide.functions.text import has_text, has_thai
-from shelftide.operators.calendar import on_latest_date
-from shelftide.operators.changes import lapsed_platforms
-from shelftide.operators.snapshots import deduplicate, observations
+from shelftide.operators.calendar import latest_date
+from shelftide.operators.scope import absent_platforms
+from shelftide.operators.snapshots import deduplicate, observations, union_snapshots
 from shelftide.schema import LISTING, SNAPSHOT, SNAPSHOT_TYPES
 
 # The fields that every listing should have.
@@ -31,6 +31,26 @@ REQUIRED_FILL_PCT = 90
 # Platforms show these only once a listing has some traction, so their absence is no fault.
 OPTIONAL_FIELDS = ["units_sold", "rating"]
 
+# The lines of the quality sheet, in the order in which it is read.
+METRICS = [
+    "raw_rows_read",
+    "duplicate_rows_dropped",
+    "rows_in_master",
+    "unique_skus",
+    "collection_dates",
+    "latest_date",
+    "days_since_collection",
+    "skus_in_latest",
+    "sponsored_in_latest",
+    "platforms_in_latest",
+    "platforms_excluded_by_config",
+    "platforms_missing_today",
+    *[f"missing_{field}" for field in REQUIRED_FIELDS],
+    *[f"no_{field}_shown" for field in OPTIONAL_FIELDS],
+    "unparsed_sold_strings",
+    "comparison_available",
+]
+
 _NAME_LIST = "array_join(sort_array(collect_set(platform)), ', ')"
 
 
@@ -83,12 +103,12 @@ def passing(snapshots: DataFrame, verdicts: DataFrame, keys: Sequence[str] = SNA
     return snapshots.join(verdicts.where("passed").select(*keys), list(keys), "left_semi").select(*snapshots.columns)
 
 
-def field_completeness(profiles: DataFrame) -> DataFrame:
+def field_completeness(profiles: DataFrame, keys: Sequence[str] = SNAPSHOT) -> DataFrame:
     """One row per snapshot and field with its fill rate; a poorly filled required field is flagged."""
     fields = REQUIRED_FIELDS + OPTIONAL_FIELDS
     cells = ", ".join(f"'{field}', {field in REQUIRED_FIELDS}, filled_{field}" for field in fields)
     counts = profiles.selectExpr(
-        *SNAPSHOT, f"stack({len(fields)}, {cells}) AS (field, required, filled)", "listings AS total"
+        *keys, f"stack({len(fields)}, {cells}) AS (field, required, filled)", "listings AS total"
     )
     flagged = F.expr(f"required AND 100 * filled < {REQUIRED_FILL_PCT} * total")
     return counts.withColumns({"filled_pct": percent("filled", "total"), "flagged": flagged})
@@ -154,7 +174,7 @@ def run_summary(market: DataFrame, shrink_pct: float = 25) -> DataFrame:
     timeline = Window.partitionBy("platform").orderBy("date")
 
     def change(column: str, digits: int) -> Column:
-        return from_millionths(millionths(column) - millionths(F.lag(column).over(timeline)), digits)
+        return difference(column, F.lag(column).over(timeline), digits)
 
     skus, prev_skus = F.col("skus"), F.lag("skus").over(timeline)
     return market.select(
@@ -182,25 +202,21 @@ def _sheet(figures: DataFrame, *metrics: str) -> DataFrame:
     return figures.selectExpr(f"inline(array({', '.join(metrics)}))").where("shown").drop("shown")
 
 
-def _volume_sheet(rows: DataFrame) -> DataFrame:
-    listings = rows.groupBy(*LISTING).agg(F.count("*").alias("delivered"), F.count_distinct("date").alias("kept"))
+def _volume_sheet(rows: DataFrame, counts: DataFrame) -> DataFrame:
+    if "prev_date" in rows.columns:
+        kept = rows.selectExpr("1L AS kept", "bigint(prev_date IS NULL) AS n")
+    else:
+        kept = rows.groupBy(*LISTING).agg(F.count_distinct("date").alias("kept")).selectExpr("kept", "1L AS n")
+    parts = union_snapshots(kept, counts.selectExpr("raw_rows", "IF(kept, raw_rows, 0) AS delivered"))
     return _sheet(
-        listings.selectExpr("sum(delivered) AS delivered", "sum(kept) AS kept", "count(*) AS n").fillna(0),
+        parts.agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in parts.columns]),
+        _metric("raw_rows_read", "raw_rows", "'all platforms, repeats included'"),
         _metric("duplicate_rows_dropped", "delivered - kept", "'reruns and repeated deliveries, in scope'"),
         _metric("rows_in_master", "kept", "'one row per listing and collection date'"),
         _metric("unique_skus", "n", "'listings seen on any date'"),
     )
 
 
-def _scope_sheet(scope: DataFrame) -> DataFrame:
-    held_out = scope.selectExpr("raw_rows", "IF(kept, NULL, platform) AS platform")
-    return _sheet(
-        held_out.selectExpr("zeroifnull(sum(raw_rows)) AS raw_rows", f"{_NAME_LIST} AS names"),
-        _metric("raw_rows_read", "raw_rows", "'all platforms, repeats included'"),
-        _metric("platforms_excluded_by_config", "names", "'not on the allow-list'", shown="names <> ''"),
-    )
-
-
 def _calendar_sheet(rows: DataFrame, as_of: date) -> DataFrame:
     last_five = "array_join(CAST(slice(dates, greatest(size(dates) - 4, 1), 5) AS array<string>), ', ')"
     return _sheet(
@@ -212,16 +228,18 @@ def _calendar_sheet(rows: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def _lapse_sheet(rows: DataFrame) -> DataFrame:
+def _absence_sheet(counts: DataFrame) -> DataFrame:
     note = "'absent on the latest date only; their listings do not count as gone'"
+    lists = [f"array_join({kind}_platforms, ', ') AS {kind}" for kind in ("excluded", "lapsed")]
     return _sheet(
-        lapsed_platforms(rows).selectExpr(f"{_NAME_LIST} AS names", "count(*) AS n"),
-        _metric("platforms_missing_today", "names", note, flagged="true", shown="n > 0"),
+        absent_platforms(counts).selectExpr("*", *lists),
+        _metric("platforms_excluded_by_config", "excluded", "'not on the allow-list'", shown="excluded <> ''"),
+        _metric("platforms_missing_today", "lapsed", note, flagged="true", shown="size(lapsed_platforms) > 0"),
     )
 
 
-def _latest_sheet(rows: DataFrame) -> DataFrame:
-    figures = observations(on_latest_date(rows)).agg(
+def _latest_sheet(latest: DataFrame) -> DataFrame:
+    figures = (latest if "prev_date" in latest.columns else observations(latest)).agg(
         F.count("*").alias("n"),
         F.count_if("is_sponsored").alias("sponsored"),
         F.expr(f"{_NAME_LIST} AS names"),
@@ -247,16 +265,17 @@ def _latest_sheet(rows: DataFrame) -> DataFrame:
     )
 
 
-def quality_report(rows: DataFrame, scope: DataFrame, as_of: date) -> DataFrame:
+def quality_report(rows: DataFrame, counts: DataFrame, as_of: date) -> DataFrame:
     """The quality sheet, as `metric`, `value`, `flagged` and `note`.
 
-    `rows` are the raw rows in scope and `scope` is `platform_scope` of all raw rows.
+    `counts` are the `delivery_counts` of all raw rows. `rows` are those in scope or, which spares their
+    shuffles, the history made from them.
     """
+    days = counts.where("kept")
     sheets = [
-        _scope_sheet(scope),
-        _volume_sheet(rows),
-        _calendar_sheet(rows, as_of),
-        _lapse_sheet(rows),
-        _latest_sheet(rows),
+        _volume_sheet(rows, counts),
+        _calendar_sheet(days, as_of),
+        _absence_sheet(counts),
+        _latest_sheet(rows.where(F.col("date") == latest_date(days))),
     ]
     return reduce(DataFrame.union, sheets)

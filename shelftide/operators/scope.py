@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from shelftide.errors import NoDataError
 from shelftide.functions.text import fold
+from shelftide.operators.calendar import recent_dates
+from shelftide.schema import SNAPSHOT
+from shelftide.session import pin_small
 
 MAX_LITERAL_PLATFORMS = 1_000
 
@@ -25,30 +28,49 @@ def is_allowed(allow_list: DataFrame, max_literals: int = MAX_LITERAL_PLATFORMS)
     return F.lower("platform").isin(head if len(head) <= max_literals else names)
 
 
-def platform_scope(rows: DataFrame, allowed: Column) -> DataFrame:
-    """Per lower-cased platform: whether it is kept, and how many rows and dates that concerns."""
-    return (
-        rows.groupBy(F.lower("platform").alias("platform"))
-        .agg(
-            F.count("*").alias("raw_rows"),
-            F.count_distinct("date").alias("dates"),
-            F.min("date").alias("first_date"),
-            F.max("date").alias("last_date"),
-        )
-        .select("platform", allowed.alias("kept"), "raw_rows", "dates", "first_date", "last_date")
+def delivery_counts(rows: DataFrame, allowed: Column) -> DataFrame:
+    """Per date and platform: its `raw_rows`, and whether it is `kept`.
+
+    This one pass over the rows also gives the scope, the calendar and the lapsed platforms.
+    """
+    return pin_small(rows.groupBy(*SNAPSHOT).agg(F.count("*").alias("raw_rows")).withColumn("kept", allowed))
+
+
+def platform_scope(counts: DataFrame) -> DataFrame:
+    """Per lower-cased platform in `delivery_counts`: whether it is kept, and how many rows and dates that concerns."""
+    return counts.groupBy(F.lower("platform").alias("platform"), "kept").agg(
+        F.sum("raw_rows").alias("raw_rows"),
+        F.count_distinct("date").alias("dates"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
     )
 
 
+def absent_platforms(counts: DataFrame) -> DataFrame:
+    """One row with two sorted lists from `delivery_counts`.
+
+    `lapsed_platforms` collected on the previous date but not on the latest; `excluded_platforms` aren't kept.
+    """
+    dates = recent_dates(counts.where("kept"), 2)
+    lapsed = F.col("kept") & (F.col("last_date") == dates[0]) & (F.col("last_date") < dates[-1])
+    names = {
+        "lapsed_platforms": F.when(lapsed, F.col("platform")),
+        "excluded_platforms": F.when(~F.col("kept"), F.lower("platform")),
+    }
+    platforms = counts.groupBy("platform", "kept").agg(F.max("date").alias("last_date"))
+    return platforms.agg(*[F.sort_array(F.collect_set(name)).alias(column) for column, name in names.items()])
+
+
 def with_repeats(scope: DataFrame, history: DataFrame) -> DataFrame:
     """Add to `platform_scope` how many `repeated_rows` of each kept platform the `history` left out."""
     sizes = history.groupBy(F.lower("platform").alias("platform")).agg(F.count("*").alias("history_rows"))
     return scope.join(sizes, "platform", "left").withColumn("repeated_rows", F.expr("raw_rows - history_rows"))
 
 
-def require_rows(scope: DataFrame) -> None:
-    """Raise unless a `platform_scope` result keeps at least one platform."""
-    if not scope.where("kept").isEmpty():
+def require_rows(counts: DataFrame) -> None:
+    """Raise unless the `delivery_counts` keep at least one row."""
+    if not counts.where("kept").isEmpty():
         return
-    if scope.isEmpty():
+    if counts.isEmpty():
         raise NoDataError("there are no snapshot rows")
     raise NoDataError("the platform allow-list removes every row; widen it, or leave it empty to keep all")

@@ -3,10 +3,10 @@
 from datetime import date
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelftide.jobs import publish, report
+from shelftide.jobs import daily, publish, report, spreadsheets
 from shelftide.operators import changes, rollups, serving
 from shelftide.operators.calendar import CHARTED_DATES, latest_date, recent_dates
 from shelftide.operators.history import build_history, history_since, latest_history
@@ -59,7 +59,9 @@ def leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_brand_trend(spark: SparkSession, data_dir: str, brands: int = 8) -> DataFrame:
     """The daily figures of the brands that are largest now."""
     rows = inputs.scoped_rows(spark, data_dir)
-    return serving.top_brand_trend(rollups.rollup(build_history(rows), "brand_name"), latest_date(rows), brands)
+    day = latest_date(rows)
+    leaders = serving.largest_brands(observations(rows.where(F.col("date") == day)), brands)
+    return serving.top_brand_trend(rollups.rollup_of(build_history(rows), "brand_name", leaders), day, brands)
 
 
 def change_feed(spark: SparkSession, data_dir: str, limit: int = changes.FEED_LENGTH) -> DataFrame:
@@ -104,5 +106,92 @@ def report_export(
     """Publish the dashboard's JSON report with the tables behind it and return each section's size."""
     store = Store(spark, out_dir)
     publish.publish(store, inputs.raw_rows(spark, data_dir), inputs.allow_list(spark, data_dir), as_of)
-    sizes = report.section_sizes(store)
-    return spark.createDataFrame(pa.table({"section": list(sizes), "entries": list(sizes.values())}))
+    return report.section_sizes(store)
+
+
+def report_meta(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = inputs.AS_OF
+) -> DataFrame:
+    """Publish the report and return its metadata: when it was made, its dates, and the platforms that it lacks."""
+    store = Store(spark, out_dir)
+    publish.publish(store, inputs.raw_rows(spark, data_dir), inputs.allow_list(spark, data_dir), as_of)
+    fields = """
+        generated_at timestamp_ntz, today date, currency string, dates array<string>, latest_date date, days_old int,
+        lapsed_platforms array<string>, excluded_platforms array<string>"""
+    meta = report.read_members(store, f"meta struct<{fields}>").select("meta.*")
+    return meta.withColumns({name: F.array_join(name, ", ") for name, kind in meta.dtypes if kind == "array<string>"})
+
+
+def publish_csv(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = inputs.AS_OF
+) -> DataFrame:
+    """Publish the eight tables as one ordered CSV file each, and return every record's date, label and price."""
+    store = Store(spark, out_dir)
+    rows, allow_list = inputs.raw_rows(spark, data_dir), inputs.allow_list(spark, data_dir)
+    publish.publish(store, rows, allow_list, as_of, with_report=False, with_csv=True)
+    labels = {**publish.ROLLUPS, "market_daily": "platform", "data_quality": "metric"}
+
+    def read_back(name: str) -> DataFrame:
+        records = spreadsheets.read_sheet(store, name)
+        return records.selectExpr(
+            f"'{name}.csv' AS file_name",
+            "record_no",
+            f"date({_first_of(records, 'date')}) AS date",
+            labels.get(name, "platform || ':' || item_id") + " AS label",
+            f"try_cast({_first_of(records, 'promo_price', 'median_promo_price')} AS double) AS price",
+        )
+
+    return reduce(DataFrame.union, map(read_back, publish.TABLES))
+
+
+def collect_and_publish(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = date(2025, 5, 1)
+) -> DataFrame:
+    """The whole daily run, from the request log to the tables and the report; returns their totals per date."""
+    store = Store(spark, out_dir)
+    daily.collect_and_publish(store, inputs.request_log(spark, data_dir), *_lists_and_rows(spark, data_dir), as_of)
+    return _published_totals(store)
+
+
+def recover_and_publish(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: date = date(2025, 4, 26),
+    day: date | None = None,
+) -> DataFrame:
+    """Recover the archived days, reshaped ones too, and publish everything again; returns the totals per date."""
+    store = Store(spark, out_dir)
+    daily.recover_and_publish(store, inputs.archive(spark, data_dir), *_lists_and_rows(spark, data_dir), as_of, day)
+    return _published_totals(store)
+
+
+def _lists_and_rows(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    readers = inputs.target_list, inputs.alias_list, inputs.raw_rows, inputs.allow_list
+    return [read(spark, data_dir) for read in readers]
+
+
+def _first_of(table: DataFrame, *columns: str) -> str:
+    return next((name for name in columns if name in table.columns), "NULL")
+
+
+def _published_totals(store: Store) -> DataFrame:
+    """Per published output and date: its rows, and the sums of its selling prices and of its units sold."""
+    outputs = {name: store.read(name) for name in publish.TABLES}
+    sheet_date = outputs["data_quality"].selectExpr("date(max(IF(metric = 'latest_date', value, NULL)))")
+    outputs["data_quality"] = outputs["data_quality"].withColumn("date", sheet_date.scalar())
+    report_date = report.read_members(store, "meta struct<latest_date: date>").select("meta.latest_date")
+    cards = store.spark.read.json(f"{store.locations('report')[0]}/skus", "promo double, sold_d bigint")
+    outputs["report"] = cards.withColumn("date", report_date.scalar())
+
+    def measured(name: str, rows: DataFrame) -> DataFrame:
+        price = _first_of(rows, "promo_price", "median_promo_price", "promo")
+        sold = _first_of(rows, "units_sold_delta", "sold_d")
+        return rows.selectExpr(f"'{name}' AS output", "date", f"double({price}) AS price", f"bigint({sold}) AS sold")
+
+    return (
+        reduce(DataFrame.union, map(measured, outputs, outputs.values()))
+        .groupBy("output", "date")
+        .agg(F.count("*").alias("row_count"), F.sum("price").alias("price_sum"), F.sum("sold").alias("sold_delta"))
+        .fillna(0)
+    )

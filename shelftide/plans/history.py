@@ -13,14 +13,15 @@ from shelftide.sources.store import Store
 
 def scope_platforms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which platforms the allow-list keeps, and how much data each has. Fails if it keeps none."""
-    _, platforms = checked_scope(inputs.raw_rows(spark, data_dir), inputs.allow_list(spark, data_dir))
-    return platforms
+    _, counts = checked_scope(inputs.raw_rows(spark, data_dir), inputs.allow_list(spark, data_dir))
+    return scope.platform_scope(counts)
 
 
 def excluded_platforms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collected platforms that the allow-list holds out."""
     allowed = scope.is_allowed(inputs.allow_list(spark, data_dir))
-    return scope.platform_scope(inputs.raw_rows(spark, data_dir).where(~allowed), allowed).drop("kept")
+    counts = scope.delivery_counts(inputs.raw_rows(spark, data_dir).where(~allowed), allowed)
+    return scope.platform_scope(counts).drop("kept")
 
 
 def collection_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from shelftide.jobs import collect, rebuild
 from shelftide.operators import changes, pages, responses, sightings, targets
 from shelftide.operators.calendar import platform_days
-from shelftide.operators.snapshots import join_lists
+from shelftide.operators.ranking import number_rows
+from shelftide.operators.snapshots import join_lists, shelf_sort
 from shelftide.plans import inputs
 from shelftide.schema import OBSERVATION, RUN, SNAPSHOT, SNAPSHOT_COLUMNS
-from shelftide.sources.store import Store
+from shelftide.sources.store import Store, partitions_of
 
 
 def _lists(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -45,6 +46,12 @@ def sweep_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.sweep_coverage(inputs.archive(spark, data_dir), active_targets(spark, data_dir))
 
 
+def departure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each listing vanished between two sweeps: it left the results, or the sweeps may have missed it."""
+    seen = sightings.archive_sightings(inputs.matched_archive(spark, data_dir))
+    return sightings.departure_causes(seen, sweep_coverage(spark, data_dir))
+
+
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item fields that each day's pages carry, and the days on which that changed."""
     return pages.field_drift(inputs.archive(spark, data_dir))
@@ -93,7 +100,8 @@ def rebuild_and_refresh(spark: SparkSession, data_dir: str, out_dir: str | None
     """Re-parse the archive, process everything again and return each snapshot's origin and totals."""
     store = Store(spark, out_dir)
     collection = inputs.raw_rows(spark, data_dir), inputs.allow_list(spark, data_dir)
-    rebuild.rebuild_and_refresh(store, inputs.archive(spark, data_dir), *_lists(spark, data_dir), *collection)
+    archive = inputs.archive(spark, data_dir)
+    rebuild.rebuild_and_refresh(store, archive, *_lists(spark, data_dir), *collection, as_of=inputs.AS_OF)
     totals = changes.status_totals(store.read("history"))
     origins = platform_days(store.read("snapshots")).selectExpr("*", "'rebuilt' AS origin")
     return origins.join(totals, SNAPSHOT, "right").fillna("stored", "origin")
@@ -112,6 +120,15 @@ def collect_run(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return store.read("run_outcomes").drop("started_at")
 
 
+def collected_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Pool all collectors' good runs into one stored snapshot per day and platform, and return those in shelf order."""
+    store = Store(spark, out_dir)
+    outcomes = collect.process_runs(store, inputs.request_log(spark, data_dir), *_lists(spark, data_dir))
+    pooled = store.read("snapshots", partitions_of(outcomes.where("outcome = 'written'"), ["run_date", "platform"]))
+    rows = join_lists(pooled).withColumnRenamed("src_seq", "collector_id")
+    return number_rows(rows, [*SNAPSHOT, *shelf_sort()], {"position": SNAPSHOT})
+
+
 def wall_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which a collector was blocked run after run."""
-    return responses.wall_streaks(responses.runs(responses.classify(inputs.request_log(spark, data_dir))))
+    return responses.wall_streaks(responses.runs(responses.screen(inputs.request_log(spark, data_dir))))

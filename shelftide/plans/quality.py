@@ -13,7 +13,7 @@ from shelftide.plans import inputs
 def quality_report(spark: SparkSession, data_dir: str, as_of: date = inputs.AS_OF) -> DataFrame:
     """Volume, repeats, freshness and missing fields on one sheet."""
     rows, allowed = inputs.raw_rows(spark, data_dir), scope.is_allowed(inputs.allow_list(spark, data_dir))
-    return quality.quality_report(rows.where(allowed), scope.platform_scope(rows, allowed), as_of)
+    return quality.quality_report(rows.where(allowed), scope.delivery_counts(rows, allowed), as_of)
 
 
 def freshness(spark: SparkSession, data_dir: str, as_of: date = inputs.AS_OF) -> DataFrame:

@@ -7,11 +7,13 @@ import pytest
 from shelftide.errors import NoDataError
 from shelftide.jobs import collect, history, rebuild, snapshots
 from shelftide.operators.history import build_history
+from shelftide.operators.pages import page_log
+from shelftide.plans import ingestion
 from shelftide.schema import HISTORY_COLUMNS, SNAPSHOT_COLUMNS
 from shelftide.sources.folders import allow_list, read_page_archive
 from shelftide.sources.store import Store
 from tests import awkward
-from tests.builders import body, day, frame, item, listing, page, response, target
+from tests.builders import at, body, day, frame, item, listing, page, response, target, write_tables
 from tests.compare import assert_same_frames
 
 # A made-up block page.
@@ -50,6 +52,26 @@ def test_a_rebuild_replaces_only_what_passes_and_reports_the_rest(spark, store,
     assert held(store, "status", table="skipped_pages") == [("bad_name",), ("no_target",)]
     assert store.read("field_completeness").count() == 2 * 11
 
+    mended = frame(spark, "payload_files", [page(2, "green", 1, item("x")), *pages[2:], *strays])
+    rebuild.rebuild_snapshots(store, mended, *lists, day=day(2))
+    assert held(store, "date", "reason", table="refused_snapshots") == [(day(3), "no listings")]
+    assert held(store, "date", "passed", table="snapshot_verdicts") == [(day(1), True), (day(2), True)]
+    assert (store.read("skipped_pages").count(), store.read("field_completeness").count()) == (2, 2 * 11)
+
+
+def test_empty_hidden_and_damaged_files_of_an_archive_are_logged(spark, store, lists, tmp_path):
+    good, empty, damaged = (page(1, "green", number, item("a"))["file_name"] for number in (1, 2, 3))
+    packed = gzip.compress(body(item("a")).encode())
+    (archive := tmp_path / "my pages").mkdir()
+    for name, content in {good: packed, empty: b"", damaged: packed[:-9], "_x": packed, ".x": b""}.items():
+        (archive / name).write_bytes(content)
+
+    files = read_page_archive(spark, str(archive))
+    logged = dict(page_log(files).select("file_name", "items").collect())
+    assert logged == {good: 1, empty: 0, damaged: 0, "_x": 1, ".x": 0}
+    rebuild.rebuild_snapshots(store, files, *lists)
+    assert held(store, "file_name", table="skipped_pages") == [(".x",), ("_x",)]
+
 
 def test_one_day_is_rebuilt_from_gzipped_pages_in_shelf_order(spark, store, lists, tmp_path):
     pages = [
@@ -113,6 +135,28 @@ def test_only_good_runs_get_a_snapshot(spark, store, lists):
         (5, "c", "Green", 80, ["green|tea"]),
     ]
     assert store.read("response_log").count() == 7
+    assert held(store, "item_id", "src_seq") == [("a", 1), ("b", 1), ("c", 5)]
+    assert held(store, "collector_id", table="run_completeness") == [(1,)] * 11 + [(5,)] * 11
+
+
+def test_the_latest_run_that_saw_a_listing_supplies_its_row(spark, tmp_path):
+    log = [
+        response(1, body(item("a", price="1"), item("b", price="1"), item("c", itemSoldCntShow="9")), collector=3),
+        response(1, body(item("a", price="2"), item("b", price="2")), collector=1, fetched_at=at(1, 9)),
+        response(1, None, collector=2, http_status=None, fetched_at=at(1, 9)),
+        response(1, body(item("b", price=None), item("d")), collector=2, fetched_at=at(1, 11), slug="black"),
+        response(1, body(item("a", name=None)), collector=4, fetched_at=at(1, 12)),
+    ]
+    data_dir = write_tables(tmp_path, fetch_responses=log + log[:2], targets=[target(1, "green"), target(2, "black")])
+    shown = ["position", "item_id", "collector_id", "promo_price", "query_bucket", "collected_at"]
+    pooled = ingestion.collected_snapshots(spark, data_dir)
+    assert pooled.columns == [*SNAPSHOT_COLUMNS, "collector_id", "position"]
+    assert sorted(map(tuple, pooled.select(*shown).collect())) == [
+        (1, "b", 2, None, "black|tea", at(1, 9)),
+        (2, "d", 2, 80, "black|tea", at(1, 9)),
+        (3, "c", 3, 80, "green|tea", at(1)),
+        (4, "a", 1, 2, "green|tea", at(1, 9)),
+    ]
 
 
 def test_merging_in_any_order_equals_a_rebuild(spark, store):
