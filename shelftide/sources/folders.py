@@ -104,27 +104,35 @@ def _contents(convert: Callable[[bytes], bytes | None]) -> Column:
     return F.arrow_udf(read_files, "binary").asNondeterministic()("uri", "inside")
 
 
-def _files_in(uri: str, recursive: bool) -> Iterator[tuple[str, str, int, int]]:
-    """The `_LISTING` rows of a folder."""
+def _entries(uri: str, below: str | None = None) -> Iterator[tuple[str, str, int | None, int | None]]:
+    """The `_LISTING` rows of a folder, where a subfolder has no size; or those of everything `below` a subfolder."""
     system, root = fs.FileSystem.from_uri(uri)
-    for file in system.get_file_info(fs.FileSelector(root, recursive=recursive)):
-        if file.is_file:
-            yield uri, file.path.removeprefix(f"{root}/"), file.size, file.mtime_ns // 1000
+    selector = fs.FileSelector(f"{root}/{below}", recursive=True) if below else fs.FileSelector(root)
+    for entry in system.get_file_info(selector):
+        facts = (entry.size, entry.mtime_ns // 1000) if entry.is_file else (None, None)
+        yield uri, entry.path.removeprefix(f"{root}/"), *facts
 
 
-def _list_folders(spark: SparkSession, uris: list[str], recursive: bool, prefix: str = "") -> DataFrame:
-    """List the folders once, on the executors, and deal their files out in portions that suit a task."""
+def _list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the folders among `_LISTING` rows by what they hold."""
+    for batch in batches:
+        yield batch.drop_null()
+        for folder in batch.filter(batch["size"].is_null()).to_pylist():
+            if entries := list(_entries(folder["uri"], folder["inside"])):
+                yield pa.record_batch(list(map(list, zip(*entries))), schema=batch.schema)
 
-    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
-            if files := [file for file in _files_in(uri, recursive) if file[1].startswith(prefix)]:
-                yield pa.record_batch(list(map(list, zip(*files))), ["uri", "inside", "size", "modified"])
 
+def _list_folders(spark: SparkSession, uris: list[str], recursive: bool, prefix: str = "") -> DataFrame:
+    """List the folders once, subfolders side by side, and deal their files out in portions that suit a task."""
+    cores = spark.sparkContext.defaultParallelism
     folders = spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
-    listing = checkpoint(folders.mapInArrow(list_files, _LISTING))
+    unlisted = folders.selectExpr("uri", "string(NULL) AS inside", "bigint(NULL) AS size", "bigint(NULL) AS modified")
+    listing = unlisted.mapInArrow(_list_files, _LISTING)
+    if recursive:
+        listing = listing.repartition(cores, "uri", "inside").mapInArrow(_list_files, _LISTING)
+    listing = checkpoint(listing.dropna().where(F.col("inside").startswith(prefix)))
     files, size = listing.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
-    tasks = max(spark.sparkContext.defaultParallelism, files // FILES_PER_TASK, size // _TASK_BYTES)
-    return listing.repartition(tasks, "uri", "inside")
+    return listing.repartition(max(cores, files // FILES_PER_TASK, size // _TASK_BYTES), "uri", "inside")
 
 
 class _LandingFiles(DataSource):
@@ -153,7 +161,7 @@ class _LedgerReader(DataSourceStreamReader):
         while system.get_file_info(f"{root}/{self.sheets}.json").is_file:
             self.noted.update(self.read(InputPartition(self.sheets)))
             self.sheets += 1
-        landed = [file for file in _files_in(self.folder, False) if file not in self.noted]
+        landed = [file for file in _entries(self.folder) if None not in file and file not in self.noted]
         starts = range(0, len(landed), FILES_PER_TASK)
         for number, start in enumerate(starts, self.sheets):
             with system.open_output_stream(f"{root}/{number}.unfinished") as sheet:
