@@ -65,6 +65,13 @@ def baselines(rows: DataFrame) -> DataFrame:
     return first_per(rows.select(*BASELINE_COLUMNS), BY_ITEM, newest_first("date", *VERSION))
 
 
+def counted_baselines(history: DataFrame) -> DataFrame:
+    """The `baselines` of a history, each with its listing's number of `history_rows`."""
+    newest = F.max_by(F.struct(*PREVIOUS.values(), *VERSION), "date").alias("newest")
+    listings = history.groupBy(*BY_ITEM).agg(newest, F.count("*").alias("history_rows"))
+    return listings.select(*LISTING, "newest.*", "history_rows")
+
+
 def history_since(rows: DataFrame, start: date) -> DataFrame:
     """The rows of `build_history` from `start` on.
 

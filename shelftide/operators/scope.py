@@ -61,9 +61,9 @@ def absent_platforms(counts: DataFrame) -> DataFrame:
     return platforms.agg(*[F.sort_array(F.collect_set(name)).alias(column) for column, name in names.items()])
 
 
-def with_repeats(scope: DataFrame, history: DataFrame) -> DataFrame:
-    """Add to `platform_scope` how many `repeated_rows` of each kept platform the `history` left out."""
-    sizes = history.groupBy(F.lower("platform").alias("platform")).agg(F.count("*").alias("history_rows"))
+def with_repeats(scope: DataFrame, listings: DataFrame) -> DataFrame:
+    """Add to `platform_scope` how many `repeated_rows` the history left out, going by each listing's `history_rows`."""
+    sizes = listings.groupBy(F.lower("platform").alias("platform")).agg(F.sum("history_rows").alias("history_rows"))
     return scope.join(sizes, "platform", "left").withColumn("repeated_rows", F.expr("raw_rows - history_rows"))
 
 
