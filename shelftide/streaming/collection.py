@@ -68,10 +68,18 @@ def follow_pages(
 def follow_walls(
     request_log: DataFrame, store: Store, window: str = "10 minutes", interval: str | None = None
 ) -> StreamingQuery:
-    """Keep `wall_monitor`: good, blocked and failed responses per time window, platform and transport."""
+    """Keep `wall_monitor`: good, blocked and failed responses per time window, platform and transport.
 
-    def apply(draft: Draft, changed: DataFrame) -> None:
-        draft.upsert("wall_monitor", checkpoint(changed), ["window_start", "platform", "transport"], ["day"])
+    `response_verdicts` holds each response once, however often it was logged, and the windows that a batch
+    touches are counted again from it. Copies are dropped before they are shuffled.
+    """
+
+    def apply(draft: Draft, batch: DataFrame) -> None:
+        day = F.col("window_start").cast("date")
+        verdicts = checkpoint(responses.timed_verdicts(batch, window).withColumn("day", day))
+        draft.amend("response_verdicts", verdicts, ["response_id"], ["day"])
+        known = draft.read("response_verdicts", partitions_of(verdicts, ["day"]))
+        counts = responses.verdict_counts(key_filter(verdicts, responses.MONITORED)(known))
+        draft.upsert("wall_monitor", checkpoint(counts.withColumn("day", day)), responses.MONITORED, ["day"])
 
-    counts = responses.verdict_counts(request_log, window).withColumn("day", F.col("window_start").cast("date"))
-    return commit_each_batch(counts, store, "wall_monitor", apply, interval)
+    return commit_each_batch(request_log, store, "wall_monitor", apply, interval)
