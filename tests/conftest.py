@@ -1,4 +1,5 @@
 import os
+import sys
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -13,6 +14,11 @@ from tests.work import UNUSED_EVENTS
 
 pytest.register_assert_rewrite("tests.compare")
 
+JVM_OPTIONS = "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+if sys.platform == "linux":
+    # Without Hadoop's native library, every file that Spark writes costs a chmod process; vfork starts it faster.
+    JVM_OPTIONS += " -Djdk.lang.Process.launchMechanism=vfork"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,7 +26,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.sql.leafNodeDefaultParallelism": "2",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
         # `tests.work` reads the tasks' counts from the event log. It has no use for the text of the plans.
