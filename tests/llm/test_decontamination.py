@@ -7,7 +7,8 @@ from shelftide.llm import queries
 from shelftide.llm.decontamination import find_contamination
 from shelftide.llm.positional_index import PositionalIndex
 from shelftide.llm.statements import BENCHMARK_LEAKS_SQL
-from tests.llm.corpora import ODD_TEXTS, assert_matches_statement, by_id, corpus, numbered, patchwork, table
+from tests.compare import assert_matches_sql
+from tests.llm.corpora import ODD_TEXTS, by_id, corpus, numbered, patchwork, table
 
 
 def words_of(text):
@@ -61,4 +62,4 @@ def test_windows_short_items_and_odd_items(spark):
 
 
 def test_the_report_equals_its_statement(spark, sample_dir):
-    assert_matches_statement(queries.benchmark_leaks(spark, sample_dir), BENCHMARK_LEAKS_SQL, sample_dir)
+    assert_matches_sql(queries.benchmark_leaks(spark, sample_dir), BENCHMARK_LEAKS_SQL, sample_dir)

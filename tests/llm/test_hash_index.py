@@ -6,8 +6,8 @@ from collections import Counter, defaultdict
 from shelftide.llm import queries
 from shelftide.llm.hash_index import HashIndex, exact_duplicates
 from shelftide.llm.statements import EXACT_COPIES_SQL
-from tests.compare import rows_of
-from tests.llm.corpora import ODD_TEXTS, assert_matches_statement, by_id, corpus, numbered
+from tests.compare import assert_matches_sql, rows_of
+from tests.llm.corpora import ODD_TEXTS, by_id, corpus, numbered
 
 COLUMNS = ("keep_id", "group_size", "kept", "text_sha256")
 
@@ -64,4 +64,4 @@ def test_an_extended_index_doubles_its_directory_and_splits_only_overfull_bucket
 
 
 def test_the_report_equals_its_statement(spark, sample_dir):
-    assert_matches_statement(queries.exact_copies(spark, sample_dir), EXACT_COPIES_SQL, sample_dir)
+    assert_matches_sql(queries.exact_copies(spark, sample_dir), EXACT_COPIES_SQL, sample_dir)

@@ -10,7 +10,8 @@ from shelftide.llm import queries
 from shelftide.llm.corpus import text_bytes
 from shelftide.llm.minhash import MinHash, estimated_similarity, near_duplicates, sketch
 from shelftide.llm.statements import NEAR_COPIES_SQL
-from tests.llm.corpora import ODD_TEXTS, assert_matches_statement, at_once, by_id, corpus, edited, numbered, prose
+from tests.compare import assert_matches_sql
+from tests.llm.corpora import ODD_TEXTS, at_once, by_id, corpus, edited, numbered, prose
 
 
 def brute_force(texts):
@@ -74,4 +75,4 @@ def test_the_corrected_estimate_is_unbiased_and_as_precise_as_theory_says(spark,
 
 
 def test_the_report_equals_its_statement(spark, sample_dir):
-    assert_matches_statement(queries.near_copies(spark, sample_dir), NEAR_COPIES_SQL, sample_dir)
+    assert_matches_sql(queries.near_copies(spark, sample_dir), NEAR_COPIES_SQL, sample_dir)

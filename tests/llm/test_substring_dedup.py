@@ -7,7 +7,8 @@ from shelftide.llm import queries, substring_dedup
 from shelftide.llm.corpus import text_bytes
 from shelftide.llm.statements import REPEATED_PASSAGES_SQL
 from shelftide.llm.substring_dedup import remove_repeated_passages
-from tests.llm.corpora import ODD_TEXTS, assert_matches_statement, at_once, by_id, corpus, numbered, patchwork, prose
+from tests.compare import assert_matches_sql
+from tests.llm.corpora import ODD_TEXTS, at_once, by_id, corpus, numbered, patchwork, prose
 
 
 def brute_force(texts, length):
@@ -67,4 +68,4 @@ def test_fifty_words_go_at_every_alignment_and_forty_nine_stay(spark):
 
 
 def test_the_report_equals_its_statement(spark, sample_dir):
-    assert_matches_statement(queries.repeated_passages(spark, sample_dir), REPEATED_PASSAGES_SQL, sample_dir)
+    assert_matches_sql(queries.repeated_passages(spark, sample_dir), REPEATED_PASSAGES_SQL, sample_dir)
