@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 
 from shelftide.llm.arrays import GOLDEN, changes, find, mix, offsets_of, owners, runs, spread, window_hashes
 from shelftide.llm.chunks import Columns, map_chunks, map_groups, numbers, row_lists
+from shelftide.llm.components import least_reachable
 from shelftide.llm.corpus import text_bytes
 from shelftide.llm.scratch import Stage, keep, scratch
 from shelftide.llm.words import split_words
-from shelftide.operators.sellers import connected_components
 
 BLOCK_BYTES = 4 << 20
 
@@ -97,12 +97,12 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_bytes:
 
         involved = followers.select(F.explode(F.array("doc_id", "first")).alias("doc_id")).distinct()
         candidates = stage(texts.join(sketches.select("doc_id", "signature").join(involved, "doc_id"), "doc_id"))
-        links = stage(_links_to_first(followers, candidates, minhash))
-        labels = stage(connected_components(links))
+        labels = least_reachable(_links_to_first(followers, candidates, minhash), stage)
         tiles = _tiles(_labelled(followers.where("members > 2"), labels), candidates, block_bytes, stage)
-        bridges = stage(map_groups(tiles, "tile", partial(_link_components, minhash=minhash), _LINKS))
+        merged = least_reachable(map_groups(tiles, "tile", partial(_link_components, minhash=minhash), _LINKS), stage)
 
-        groups = _least_ids(labels, connected_components(bridges), stage)
+        both = labels.join(merged.toDF("component", "whole"), "component", "left")
+        groups = both.selectExpr("node", "coalesce(whole, component) AS least").union(merged).distinct()
         sets = sketches.join(copies, "doc_id", "left").withColumn("node", F.coalesce("original", "doc_id"))
         grouped = sets.join(groups, "node", "left").withColumn("component_id", F.coalesce("least", "node"))
         return keep(grouped.selectExpr("doc_id", "n_shingles", "component_id", "doc_id = component_id AS kept"))
@@ -292,10 +292,3 @@ class _TileSets:
         held = self.marks[self.shingles[spread(self.first[others], self.counts[others])]] == member
         common = np.bincount(owners(self.counts[others])[held], minlength=len(others))
         return others[self.minhash.linked(common, self.sizes[others] + self.sizes[member])]
-
-
-def _least_ids(labels: DataFrame, merged: DataFrame, stage: Stage) -> DataFrame:
-    """Each linked `node` with the `least` id of its group, given its component and what those were merged into."""
-    both = labels.join(merged.toDF("component", "whole"), "component", "full")
-    nodes = stage(both.selectExpr("coalesce(node, component) AS node", "coalesce(whole, component) AS whole"))
-    return nodes.join(stage(nodes.groupBy("whole").agg(F.min("node").alias("least"))), "whole")
