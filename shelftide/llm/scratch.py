@@ -19,35 +19,40 @@ Stage = Callable[[DataFrame], DataFrame]
 
 BROADCAST_BYTES = 32 << 20
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WRITE_SETTINGS = {
+    # Once a table is written, the shuffle files behind it only take up disk.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work on a few megabytes at a time. Larger batches would only be buffered, on both sides of Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 _lock = threading.Lock()
-_writers: Counter[SparkSession] = Counter()
+_writers: Counter[tuple[SparkSession, str]] = Counter()
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a write's shuffle files when it ends, unless the session has its own setting for that."""
+def _write_settings(spark: SparkSession) -> Iterator[None]:
+    """Hold those `_WRITE_SETTINGS` that the session has no value for, until its last running write ends."""
     with _lock:
-        managed = spark in _writers or spark.conf.get(_SHUFFLE_CLEANUP, None) is None
-        if managed:
-            _writers[spark] += 1
-            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        held = [name for name in _WRITE_SETTINGS if (spark, name) in _writers or spark.conf.get(name, None) is None]
+        for name in held:
+            _writers[spark, name] += 1
+            spark.conf.set(name, _WRITE_SETTINGS[name])
     try:
         yield
     finally:
         with _lock:
-            if managed:
-                _writers[spark] -= 1
-                if not _writers[spark]:
-                    del _writers[spark]
-                    spark.conf.unset(_SHUFFLE_CLEANUP)
+            for name in held:
+                _writers[spark, name] -= 1
+                if not _writers[spark, name]:
+                    del _writers[spark, name]
+                    spark.conf.unset(name)
 
 
 def keep(frame: DataFrame, path: str | None = None, **options: object) -> DataFrame:
     """Write `frame` to `path`, which must be new and defaults to a fresh shared folder, and read it back."""
     spark = frame.sparkSession
     path = path or fresh_folder(spark, "result")
-    with _releasing_shuffles(spark):
+    with _write_settings(spark):
         frame.write.save(path, "parquet", **options)
     return spark.read.schema(frame.schema).parquet(path)
 
