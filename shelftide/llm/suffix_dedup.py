@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from shelftide.llm.arrays import changes, eight_bytes, mix, offsets_of, owners, spread, window_hashes
 from shelftide.llm.chunks import Columns, map_chunks, map_groups, numbers
 from shelftide.llm.corpus import text_bytes
-from shelftide.llm.scratch import Stage, keep, scratch
+from shelftide.llm.scratch import Stage, keep_for_join, scratch
 from shelftide.llm.spans import merge_spans, or_no_spans, outside, rewritten
 from shelftide.llm.suffix_sort import rank_suffixes
 
@@ -54,7 +54,8 @@ def remove_repeated_bytes(
     texts = text_bytes(docs)
     with scratch(docs.sparkSession) as stage:
         found = reduce(DataFrame.unionByName, _repeated_suffixes(texts, min_bytes, max_bucket_suffixes, stage))
-        spans = keep(merge_spans(found.withColumn("end", F.col("start") + F.col("suffixes") + (min_bytes - 1))))
+        ranges = found.withColumn("end", F.col("start") + F.col("suffixes") + (min_bytes - 1))
+        spans = keep_for_join(merge_spans(ranges))
     cut = rewritten(F.col("text"), F.col("spans"), lambda text, removed: b"".join(outside(text, removed)), "binary")
     return texts.join(spans, "doc_id", "left").select(
         "doc_id",
@@ -148,7 +149,8 @@ def _cut_pieces(chunk: pa.RecordBatch, depth: int, anchor_bytes: int) -> Iterato
     last = np.append(first[1:], len(starts)) - 1
     starts, ends, row = starts[first], ends[last], row[first]
 
-    content = [xxhash.xxh3_64_intdigest(data[low : high + depth - 1]) for low, high in zip(starts.tolist(), ends.tolist())]
+    bounds = zip(starts.tolist(), (ends + depth - 1).tolist())
+    content = [xxhash.xxh3_64_intdigest(data[low:high]) for low, high in bounds]
     doc_id, base, copies = numbers(chunk, "doc_id", "base", "copies")
     yield {
         "anchor": anchor[first].view(np.int64),
