@@ -9,7 +9,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 # Results that involve logarithms or an unrounded mean may differ in their last bits. All others must be equal.
 UNROUNDED = {"link", "price_index", "elasticity", "median_discount_pct", "rival_median", "price_ratio"}
-UNROUNDED |= {"avg_discount_pct", "returned_share", "price_sum"}
 
 
 def run_sql(statement: str, data_dir: Path | str):
@@ -27,15 +26,21 @@ def _comparable(value: object) -> object:
     return value
 
 
+def _unrounded(row: dict) -> set[str]:
+    """A row's unrounded columns. The mean discount is one only in the phases of a campaign."""
+    return (UNROUNDED | {"avg_discount_pct" if "phase" in row else "returned_share"}) & row.keys()
+
+
 def _ordered(rows: list[dict]) -> list[dict]:
     rows = [{name: _comparable(value) for name, value in sorted(row.items())} for row in rows]
-    return sorted(rows, key=lambda row: repr([value for name, value in row.items() if name not in UNROUNDED]))
+    inexact = _unrounded(rows[0]) if rows else set()
+    return sorted(rows, key=lambda row: repr([value for name, value in row.items() if name not in inexact]))
 
 
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     assert len(actual) == len(expected)
     for got, wanted in zip(_ordered(actual), _ordered(expected)):
-        for name in UNROUNDED & got.keys():
+        for name in _unrounded(got):
             if None not in (got[name], wanted[name]) and math.isclose(got[name], wanted[name], abs_tol=1e-9):
                 got[name] = wanted[name]
         assert got == wanted

@@ -80,7 +80,7 @@ def test_a_long_allow_list_keeps_the_same_platforms(spark):
     rows, names = raw(spark, *awkward.snapshot_rows()), allow_list(spark, [" SHOP", "ตลาด", "unseen"])
     by_join, by_literals = scope.is_allowed(names, max_literals=1), scope.is_allowed(names)
     assert_same_frames(rows.where(by_join), rows.where(by_literals))
-    assert_same_frames(scope.platform_scope(rows, by_join), scope.platform_scope(rows, by_literals))
+    assert_same_frames(scope.delivery_counts(rows, by_join), scope.delivery_counts(rows, by_literals))
 
 
 def test_nothing_to_process_is_an_error(spark):
