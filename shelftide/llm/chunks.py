@@ -1,5 +1,7 @@
 """Running NumPy code on a DataFrame a few megabytes at a time, however large its partitions are."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
@@ -53,6 +55,13 @@ def joined(blobs: pa.Array, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(blobs.to_pylist()), dtype)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. A Python worker outlives its task, and would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def _apply(frame: DataFrame, cut: Callable, kernel: Kernel, schema: str) -> DataFrame:
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
@@ -61,6 +70,7 @@ def _apply(frame: DataFrame, cut: Callable, kernel: Kernel, schema: str) -> Data
         for chunk in cut(batches):
             for columns in kernel(chunk):
                 yield pa.RecordBatch.from_pydict(dict(columns), layout)
+        release_memory()
 
     return frame.mapInArrow(run, fields)
 

@@ -25,7 +25,7 @@ from shelftide.llm.corpus import as_bytes, text_bytes
 from shelftide.llm.scratch import keep
 from shelftide.llm.words import LETTERS_AND_DIGITS, split_words
 
-SEGMENT_BYTES = 4 << 20
+SEGMENT_BYTES = 2 << 20
 PHRASE_BLOCK_BYTES = 16 << 20
 
 # A term is a run of ASCII letters and digits and of any characters beyond ASCII.

@@ -23,7 +23,7 @@ _WRITE_SETTINGS = {
     # Once a table is written, the shuffle files behind it only take up disk.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Tasks work on a few megabytes at a time. Larger batches would only be buffered, on both sides of Python.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
 }
 _lock = threading.Lock()
 _writers: Counter[tuple[SparkSession, str]] = Counter()

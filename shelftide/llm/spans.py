@@ -1,6 +1,7 @@
 """Half-open ranges of bytes, words or lines within a document."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import starmap
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from shelftide.llm.chunks import release_memory
+
 SPANS = "array<struct<start: bigint, end: bigint>>"
 
 Span = tuple[int, int]
@@ -65,4 +68,8 @@ def rewritten(text: Column, spans: Column, rewrite: Callable[[bytes, list[Span]]
             results[row] = rewrite(texts[row].as_py(), list(zip(starts.to_pylist(), ends.to_pylist())))
         return pa.array(results, layout)
 
-    return F.arrow_udf(rewrite_all, kind)(F.when(spans.isNotNull(), text), spans)
+    def rewrite_batches(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        yield from starmap(rewrite_all, batches)
+        release_memory()
+
+    return F.arrow_udf(rewrite_batches, kind)(F.when(spans.isNotNull(), text), spans)
