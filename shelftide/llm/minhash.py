@@ -7,7 +7,8 @@ a link possible are compared on their full sets.
 
 No bucket is expanded into pairs. Equal sets are merged first. Then each member of a bucket is compared
 with its first member, which connects a group of any size. Buckets that still hold several components are
-finished in tiles of bounded size, which report only links that join two components.
+finished in tiles of bounded size, which report only links that join two components. A bucket that needs
+several tiles is thinned out first, since boilerplate can fill it with documents that link with nothing.
 """
 
 import math
@@ -72,7 +73,7 @@ class MinHash:
         at_most = accumulate(math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n))
         return self.estimate(sum(chance < 1 - self.miss_rate for chance in at_most) + 0.5)
 
-    def linked(self, common: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    def linked(self, common: Column | np.ndarray, sizes: Column | np.ndarray) -> Column | np.ndarray:
         """Whether sets whose `sizes` add up as given reach the threshold, in exact arithmetic."""
         least = Fraction(str(self.threshold)).limit_denominator(10**6)
         return common * least.denominator >= (sizes - common) * least.numerator
@@ -98,7 +99,7 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_bytes:
         involved = followers.select(F.explode(F.array("doc_id", "first")).alias("doc_id")).distinct()
         candidates = stage(texts.join(sketches.select("doc_id", "signature").join(involved, "doc_id"), "doc_id"))
         labels = least_reachable(_links_to_first(followers, candidates, minhash), stage)
-        tiles = _tiles(_labelled(followers.where("members > 2"), labels), candidates, block_bytes, stage)
+        labels, tiles = _unsettled(followers.where("members > 2"), labels, candidates, minhash, block_bytes, stage)
         merged = least_reachable(map_groups(tiles, "tile", partial(_link_components, minhash=minhash), _LINKS), stage)
 
         both = labels.join(merged.toDF("component", "whole"), "component", "left")
@@ -217,35 +218,85 @@ def _links_to_first(followers: DataFrame, candidates: DataFrame, minhash: MinHas
     return map_chunks(with_both(plausible, "text"), confirm, _LINKS)
 
 
-def _labelled(members: DataFrame, labels: DataFrame) -> DataFrame:
-    known = members.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    return known.select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+def _unsettled(
+    followers: DataFrame, labels: DataFrame, candidates: DataFrame, minhash: MinHash, block_bytes: int, stage: Stage
+) -> tuple[DataFrame, DataFrame]:
+    """The `labels` once the crowded buckets are thinned out, and the tiles in which components may still link."""
+    members, layout = _lay_out(followers, labels, candidates, block_bytes, stage)
+    crowded = F.col("inner") + F.col("outer") > 2
+    if not layout.where(crowded).isEmpty():
+        hopeful = _thin_out(members.join(layout.where(crowded), "bucket", "left_semi"), candidates, minhash, stage)
+        further = _links_to_first(hopeful.where("apart"), candidates, minhash)
+        labels = least_reachable(further.union(labels.where("node <> component")), stage)
+        others = members.join(layout.where(~crowded), "bucket", "left_semi").select("bucket", "doc_id")
+        members, layout = _lay_out(others.union(hopeful.select(others.columns)), labels, candidates, block_bytes, stage)
+    return labels, _tiles(members, layout).join(candidates, "doc_id")
 
 
-def _tiles(members: DataFrame, candidates: DataFrame, block_bytes: int, stage: Stage) -> DataFrame:
-    """Deal out the buckets with several components so that any two members of different ones share a `tile`.
+def _lay_out(
+    members: DataFrame, labels: DataFrame, candidates: DataFrame, block_bytes: int, stage: Stage
+) -> tuple[DataFrame, DataFrame]:
+    """The members with their `component`, and the layout of each bucket that holds several.
 
-    A bucket's largest component and its other members are each cut into blocks, and a tile is two blocks.
-    Those of the largest component needn't meet each other.
+    Its `largest` component fills `inner` blocks, and its other members fill `outer` ones.
     """
     load = (F.length("text") + _MEMBER_BYTES).alias("load")
-    members = stage(members.join(candidates.select("doc_id", load), "doc_id"))
+    known = members.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    labelled = known.select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    members = stage(labelled.join(candidates.select("doc_id", load), "doc_id"))
     loads = members.groupBy("bucket", "component").agg(F.sum("load").alias("load")).groupBy("bucket")
     layout = loads.agg(
         F.max_by("component", "load").alias("largest"),
         F.ceil(F.max("load") / block_bytes).alias("inner"),
         F.ceil((F.sum("load") - F.max("load")) / block_bytes).alias("outer"),
     )
+    return members, stage(layout.where(F.col("outer") > 0))
+
+
+def _thin_out(members: DataFrame, candidates: DataFrame, minhash: MinHash, stage: Stage) -> DataFrame:
+    """The members that could link with another component, with a new `first` and whether they are `apart` from it.
+
+    A member's *own* shingles are those that no other component has. They are in every union and in no
+    intersection, so at best a partner has all its other shingles and the fewest own ones in the bucket. The new
+    first member is nearest to what the members share, as an original is among its edited copies.
+    """
+
+    def list_shingles(chunk: pa.RecordBatch) -> Iterator[Columns]:
+        shingles, first = shingle_sets(chunk["text"].to_pylist(), minhash.shingle_words)
+        row, (doc_id, component) = owners(np.diff(first)), numbers(chunk, "doc_id", "component")
+        yield {"doc_id": doc_id[row], "component": component[row], "shingle": shingles.view(np.int64)}
+
+    texts = stage(members.select("doc_id", "component").distinct().join(candidates.drop("signature"), "doc_id"))
+    shingles = map_chunks(texts, list_shingles, "doc_id long, component long, shingle long")
+    holders = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component) AS several"))
+    marked = shingles.join(stage(holders.where("several")), "shingle", "left").groupBy("doc_id")
+    sizes = marked.agg(F.count("several").alias("shared"), F.count_if(F.isnull("several")).alias("own"))
+
+    members = stage(members.join(sizes, "doc_id"))
+    centre = F.min_by(F.struct("doc_id", "component"), F.struct(F.col("own") - F.col("shared"), "doc_id"))
+    buckets = stage(members.groupBy("bucket").agg(F.min("own").alias("fewest"), centre.alias("centre")))
+    at_best = minhash.linked(F.col("shared"), F.expr("2 * shared + own + fewest"))
+    return stage(
+        members.join(buckets, "bucket")
+        .where(at_best & (F.col("doc_id") != F.col("centre.doc_id")))
+        .selectExpr("bucket", "doc_id", "centre.doc_id AS first", "component <> centre.component AS apart")
+    )
+
+
+def _tiles(members: DataFrame, layout: DataFrame) -> DataFrame:
+    """Deal out the buckets in the `layout` so that any two members of different components share a `tile`.
+
+    A tile is two blocks. Those of the largest component needn't meet each other.
+    """
     in_largest, draw = F.col("component") == F.col("largest"), F.xxhash64("doc_id")
     block = F.when(in_largest, F.col("outer") + F.pmod(draw, "inner")).otherwise(F.pmod(draw, "outer"))
     partners = F.sequence(F.lit(0), F.when(in_largest, F.col("outer")).otherwise(F.col("outer") + F.col("inner")) - 1)
     tile = F.xxhash64("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
     return (
-        members.join(stage(layout.where(F.col("outer") > 0)), "bucket")
+        members.join(layout, "bucket")
         .select("bucket", "doc_id", "component", block.alias("block"), F.explode(partners).alias("partner"))
         .where("block <> partner")
         .select(tile.alias("tile"), "doc_id", "component")
-        .join(candidates, "doc_id")
     )
 
 

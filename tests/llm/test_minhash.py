@@ -12,6 +12,7 @@ from shelftide.llm.minhash import MinHash, estimated_similarity, near_duplicates
 from shelftide.llm.statements import NEAR_COPIES_SQL
 from tests.compare import assert_matches_sql
 from tests.llm.corpora import ODD_TEXTS, at_once, by_id, corpus, edited, numbered, prose
+from tests.work import measured
 
 
 def brute_force(texts):
@@ -43,13 +44,36 @@ def around_the_threshold(seed):
     return numbered([*map(" ".join, chain + cloud), *short, *ODD_TEXTS * 2], seed)
 
 
+def on_a_template(draw, template_words, own_words):
+    template = prose(draw, template_words, 10**7)
+    return [" ".join(template + prose(draw, words, 10**7)) for words in own_words]
+
+
+def boilerplate():
+    """Three sites of 200 pages that just miss each other. The last page is the third site's bare template."""
+    draw = random.Random(5)
+    sites = [(60, [25] * 200), (80, [16] * 200), (80, [16] * 199 + [0])]
+    return dict(enumerate(page for site in sites for page in on_a_template(draw, *site)))
+
+
 def test_it_equals_brute_force_also_where_buckets_are_cut_into_tiles(spark):
+    # On a template of 75 shingles, pages with 12 and 13 words of their own are right at the threshold.
+    pages = on_a_template(random.Random(4), 79, [14, 30] * 15 + [13] * 10 + [12])
     at_once(
         partial(check, spark, around_the_threshold(1)),
         partial(check, spark, around_the_threshold(2), block_bytes=15_000),
+        partial(check, spark, dict(enumerate(pages)), block_bytes=2_000),
     )
 
 
+def test_pages_that_share_boilerplate_are_not_compared_with_each_other(spark):
+    texts = boilerplate()
+    with measured(spark) as work:
+        groups = by_id(near_duplicates(corpus(spark, texts), block_bytes=2_000), "component_id")
+    assert groups == {doc_id: min(doc_id, 400) for doc_id in texts}
+    assert work.shuffled < 250 * len(texts)
+
+
 def test_links_are_found_in_buckets_whose_first_member_links_with_nobody(spark):
     draw, texts = random.Random(3), {}
     for group in range(150):
