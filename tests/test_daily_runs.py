@@ -2,9 +2,10 @@ import pytest
 
 from shelftide.cli import main
 from shelftide.errors import NoDataError
+from shelftide.jobs.snapshots import all_rows, import_rows
 from shelftide.plans import dashboard
 from shelftide.sources.store import Store
-from tests.builders import alias_rows, body, day, item, listing, page, response, target, write_tables
+from tests.builders import alias_rows, body, day, frame, item, listing, page, response, target, write_tables
 
 ROLLUPS = ["brand_daily", "seller_daily", "subcategory_daily"]
 
@@ -61,3 +62,12 @@ def test_a_reshaped_day_is_recovered_and_changes_the_days_after_it(spark, tmp_pa
     assert totals(dashboard.recover_and_publish(spark, write_tables(tmp_path / "later", **tables), root)) == first
     imported = zip(store.locations("imported_rows"), Store(spark, root).locations("imported_rows"))
     assert [before == after for before, after in imported] == [False, True]
+
+
+def test_a_raw_row_that_is_corrected_in_place_is_imported_again(spark, store):
+    rows = [listing(1, "a"), listing(2, "a", None), listing(3, "a")]
+    corrected = [rows[0] | {"promo_price": 90.0}, rows[1] | {"retail_price": None, "promo_price": 200.0}, rows[2]]
+    for delivery in (rows, corrected):
+        with store.commit() as draft:
+            import_rows(draft, frame(spark, "snapshot_rows", delivery))
+    assert dict(all_rows(store).select("date", "promo_price").collect()) == {day(1): 90, day(2): 200, day(3): 100}
