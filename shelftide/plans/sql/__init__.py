@@ -1,7 +1,8 @@
 """The results of the ready-made queries, stated independently in DuckDB's SQL.
 
 Each file is one SELECT over the input tables. A line `-- uses: a, b` names other files that it
-reads as tables. `@NAME(column)` stands for one of the expressions in `MACROS`.
+reads as tables; with `a as b`, the files named after it read `a` in place of `b`. `@NAME(column)`
+stands for one of the expressions in `MACROS`.
 """
 
 import re
@@ -53,10 +54,11 @@ def expand(text: str) -> str:
 
     def include(using: str) -> None:
         for line in re.findall(r"^-- uses: (.*)$", using, re.MULTILINE):
-            for name in line.split(", "):
+            for name, *replaced in (entry.split(" as ") for entry in line.split(", ")):
                 if name not in steps:
                     include(_text(name))
                     steps[name] = _text(name)
+                steps.update(dict.fromkeys(replaced, f"SELECT * FROM {name}\n"))
 
     include(text)
     tables = ",\n".join(f"{name} AS (\n{body})" for name, body in {**steps, "result": text}.items())

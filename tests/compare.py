@@ -7,8 +7,8 @@ import duckdb
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-# Results that involve logarithms or an unrounded mean may differ in their last bits. All others must be equal.
-UNROUNDED = {"link", "price_index", "elasticity", "median_discount_pct", "rival_median", "price_ratio"}
+# Results that involve logarithms or an unrounded sum or mean may differ in their last bits. All others must be equal.
+UNROUNDED = {"link", "price_index", "elasticity", "median_discount_pct", "rival_median", "price_ratio", "price_sum"}
 
 
 def run_sql(statement: str, data_dir: Path | str):
