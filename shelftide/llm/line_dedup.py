@@ -3,8 +3,6 @@
 Each line that occurs more than once gets an id, and a document becomes sequences of ids; a line that occurs
 once can't be in a repeat and ends a sequence. Equal sequences are merged, and `prefix_doubling` builds the
 suffix array of the distinct ones. Its LCP intervals give the maximal runs that also stand earlier.
-
-Judging runs instead of lines removes a menu or a footer of many short lines, and leaves a lone "Yes." or "}".
 """
 
 from functools import partial
@@ -18,20 +16,18 @@ from shelftide.llm.prefix_doubling import TASK_ROWS, earlier_copies
 from shelftide.llm.scratch import Stage, keep_for_join, scratch
 from shelftide.llm.spans import SPANS, Span, list_spans, or_no_spans, outside, rewritten
 
-MIN_LINES = 1
-MIN_CHARS = 50
-
 _PADDING = " \t\v\f\r"
 
 
 def remove_repeated_lines(
-    docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS, task_rows: int = TASK_ROWS
+    docs: DataFrame, min_lines: int = 1, min_chars: int = 0, task_rows: int = TASK_ROWS
 ) -> DataFrame:
-    """Delete each run of at least `min_lines` lines and `min_chars` characters that also starts earlier.
+    """Delete each run of lines that also starts earlier, however short it is.
 
     Earlier means in a document with a smaller id or higher up in the same one, so the first copy of every
     line stays. Runs are judged on the input. Lines end at a line feed and are compared and measured without
-    the blanks around them. Blank lines don't count, and go only from inside a deleted run.
+    the blanks around them. Blank lines don't count, and go only from inside a deleted run. A caller who wants
+    a lone "Yes." or "}" to stay can spare the runs under `min_lines` lines or `min_chars` characters.
 
     Returns the documents with all their columns and the shortened `text`, and adds `removed_lines`, the spans
     of line numbers from 0, in place of any column of that name. A null text stays null, a full copy becomes

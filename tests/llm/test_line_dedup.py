@@ -2,6 +2,7 @@ import random
 from functools import partial
 from os.path import commonprefix
 
+import corpus_pipeline
 from shelftide.llm import queries
 from shelftide.llm.line_dedup import remove_repeated_lines
 from shelftide.llm.prefix_doubling import common_prefixes, suffix_array
@@ -56,15 +57,29 @@ def test_it_equals_brute_force_also_where_intervals_span_many_tasks(spark):
     )
 
 
-def test_a_menu_goes_as_a_whole_but_its_lines_stay_on_their_own(spark):
+def test_with_a_minimum_length_a_menu_goes_as_a_whole_but_its_lines_stay_on_their_own(spark):
     menu = ["Home", "Products and services", "About the company", "Contact", "Jobs"]
     texts = {1: "\n".join([*menu, "First."]), 2: "\n".join(["Second.", "", *menu, "", "End."]), 3: "Jobs\nHome\nThird."}
-    assert by_id(remove_repeated_lines(corpus(spark, texts)), "text", "removed_lines") == {
+    assert by_id(remove_repeated_lines(corpus(spark, texts), min_chars=50), "text", "removed_lines") == {
         1: (texts[1], []),
         2: ("Second.\n\n\nEnd.", [{"start": 2, "end": 7}]),
         3: (texts[3], []),
     }
 
 
+def test_a_short_line_stays_once_whether_hundreds_of_documents_share_it_or_two(spark, tmp_path):
+    footer = "A footer made up for the test."
+    own = {doc_id: f"Page {doc_id}." for doc_id in range(300)}
+    texts = {doc_id: f"{text}\n{footer}" for doc_id, text in own.items()} | {300: "a\n}", 301: "b\n}", 302: footer}
+    kept, folder = own | {0: texts[0], 300: "a\n}", 301: "b"}, str(tmp_path)
+    corpus(spark, texts).write.parquet(f"{folder}/documents.parquet")
+    report, stage = at_once(
+        lambda: by_id(queries.repeated_lines(spark, folder), "text"),
+        lambda: by_id(corpus_pipeline.drop_repeated_lines(spark, corpus(spark, texts), folder), "text"),
+    )
+    assert report == kept | {302: ""}
+    assert stage == kept
+
+
 def test_the_report_on_the_samples(spark, sample_dir):
-    assert by_id(queries.repeated_lines(spark, sample_dir), "text") == brute_force(sample_texts(sample_dir), 1, 50)
+    assert by_id(queries.repeated_lines(spark, sample_dir), "text") == brute_force(sample_texts(sample_dir), 1, 0)
