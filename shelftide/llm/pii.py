@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from shelftide.llm.chunks import Columns, map_chunks
 from shelftide.llm.corpus import text_bytes
 from shelftide.llm.span_crf import SpanModel
-from shelftide.llm.span_features import has_cue
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
 
@@ -49,17 +48,16 @@ def find_personal_data(docs: DataFrame, model: SpanModel, mask: bool = False) ->
 
     def inspect(chunk: pa.RecordBatch) -> Iterator[Columns]:
         texts = chunk["text"].to_pylist()
-        cued = [row for row, text in enumerate(texts) if has_cue(text)]
-        guessed = {row: [] for row in cued}
-        for index, *span in SpanModel(*shared.value).decode([texts[row] for row in cued]):
-            guessed[cued[index]].append((*span, False))
-
-        spans = [[]] * len(texts)
-        for row in cued:
-            found = _with_guesses(list(pattern_spans(texts[row])), guessed[row])
-            spans[row] = _in_code_points(texts[row], sorted(found, key=lambda span: (kinds.index(span[0]), span[1])))
+        guessed = [[] for _ in texts]
+        for row, *span in SpanModel(*shared.value).decode(texts):
+            guessed[row].append((*span, False))
+
+        spans = []
+        for row, text in enumerate(texts):
+            found = _with_guesses(list(pattern_spans(text)), guessed[row])
+            spans.append(_in_code_points(text, sorted(found, key=lambda span: (kinds.index(span[0]), span[1]))))
             if mask:
-                texts[row] = _masked(texts[row], found)
+                texts[row] = _masked(text, found)
         masked = {"text": pa.array(texts, pa.binary()).view(pa.string())} if mask else {}
         yield {"doc_id": chunk["doc_id"], "spans": spans, **masked}
 

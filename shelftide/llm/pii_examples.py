@@ -69,6 +69,8 @@ _ALPHABETS = {
     "m": string.ascii_letters + string.digits,
 }
 _PASSAGE_WORDS = 8
+# Letters with any marks around them, or marks alone: the model must also see the tables and markup that hold no entity.
+_HARMLESS = re.compile(r"[^\w@=]*+[^\W\d_]*+[^\w@=]*+")
 
 
 def planted_examples(docs: DataFrame, count: int = MAX_EXAMPLES, seed: int = 0) -> DataFrame:
@@ -83,7 +85,7 @@ def planted_examples(docs: DataFrame, count: int = MAX_EXAMPLES, seed: int = 0)
     def plant(chunk: pa.RecordBatch) -> Iterator[Columns]:
         examples = []
         for row in chunk.to_pylist():
-            words = [word for word in row["text"].decode(errors="replace").split() if word.rstrip(".,;:!?").isalpha()]
+            words = [word for word in row["text"].decode(errors="replace").split() if _HARMLESS.fullmatch(word)]
             draw = random.Random(f"{seed} {row['doc_id']}")
             examples += [example(words, draw) for _ in range(each)]
         yield dict(zip(("text", "spans"), zip(*examples)))

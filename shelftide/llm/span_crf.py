@@ -14,13 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftide.llm.arrays import find, portions
-from shelftide.llm.span_features import FEATURE_BITS, MAX_TOKENS, Lattice
+from shelftide.llm.span_features import FEATURE_BITS, JOINT_FEATURES, MAX_TOKENS, Lattice
 
 MAX_EXAMPLES = 3_000
 
 _BATCH_BYTES = 5_000
 _LEARNING_RATE = 0.4
 _IMPOSSIBLE = -1e30
+_TOKENS_AT_ONCE = 1 << 17
+# More than two sums of the same weights can differ by rounding.
+_ROUNDING = 1e-2
 
 # An entity's kind, and its start and end in code points.
 Entity = tuple[str, int, int]
@@ -39,17 +42,41 @@ class SpanModel:
         lattice, by_text = Lattice(texts), {}
         # An entity that scores less than its two transitions could add is never part of the best labelling.
         floor = -2 * self.transitions.max(initial=0)
-        for first, end in lattice.candidates():
+        for first, end in self._promising(lattice, floor):
             scores = _scores(self.weights, lattice.features(first, end))
             segment, kind = np.nonzero(scores > floor)
             columns = lattice.row[first[segment]], end[segment], first[segment], kind, scores[segment, kind]
             for row, *entity in zip(*(column.tolist() for column in columns)):
                 by_text.setdefault(row, []).append(entity)
-        for row, entities in by_text.items():
+        for row, entities in sorted(by_text.items()):
             offset = lattice.offsets[row]
             for first, end, kind in best_labelling(entities, self.transitions):
                 yield row, self.kinds[kind], int(lattice.starts[first] - offset), int(lattice.ends[end - 1] - offset)
 
+    def _promising(self, lattice: Lattice, floor: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The candidates from every token at which one starts whose score could exceed `floor` for some kind.
+
+        The bound adds the true scores of a segment's start, end and shape, which many segments share, and the
+        largest weight for each remaining feature. So leaving the others out never changes the best labelling.
+        """
+        needed = floor - JOINT_FEATURES * self.weights.max(axis=0) - _ROUNDING
+        total = len(lattice.starts) if self.kinds else 0
+        for start in range(0, total, _TOKENS_AT_ONCE):
+            stop = min(start + _TOKENS_AT_ONCE, total)
+            samples, group = lattice.alike(start, stop)
+            by_shape = np.full((MAX_TOKENS, len(samples), len(self.kinds)), -np.inf, np.float32)
+            for first, end in lattice.candidates(samples):
+                scores = _scores(self.weights, lattice.shape_features(first, end))
+                by_shape[end - first - 1, group[first - start]] = scores
+            by_start = _scores(self.weights, lattice.start_features(np.arange(start, stop)))
+            ends = np.minimum(np.arange(start + 1, stop + MAX_TOKENS), total)
+            by_end, lacking = _scores(self.weights, lattice.end_features(ends)), (needed - by_start).astype(np.float32)
+            possible = np.zeros(stop - start, bool)
+            for step in range(MAX_TOKENS):
+                reached = by_shape[step].take(group, axis=0) + by_end[step : step + stop - start] > lacking
+                possible[np.flatnonzero(reached) // len(self.kinds)] = True
+            yield from lattice.candidates(start + np.flatnonzero(possible))
+
 
 def best_labelling(entities: Sequence[Sequence], transitions: np.ndarray) -> list[tuple[int, int, int]]:
     """Viterbi decoding over scored entities (`end`, `first`, `kind`, `score`): the chosen (`first`, `end`, `kind`)."""

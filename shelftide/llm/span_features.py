@@ -1,7 +1,7 @@
 """The candidate segments of a text, and the features by which the semi-Markov model scores each as a whole.
 
-A token is a run of letters and digits, or one punctuation mark. An entity has at most `MAX_TOKENS` tokens,
-and at least one *cue* among them: a digit, an @, or the spelt-out dot of a disguised address.
+A token is a run of letters and digits, or one punctuation mark. Every segment of at most `MAX_TOKENS` tokens
+within one text is a candidate.
 """
 
 from collections.abc import Iterator, Sequence
@@ -9,32 +9,30 @@ from functools import reduce
 
 import numpy as np
 
-from shelftide.llm.arrays import GOLDEN, mix, offsets_of, owners, portions, spread
+from shelftide.llm.arrays import GOLDEN, changes, mix, offsets_of, owners, portions, spread, window_hashes
 from shelftide.llm.words import LETTERS_AND_DIGITS, NOT_BLANK, SHAPES, Words, concatenate, split_words
 
 MAX_TOKENS = 16
 FEATURE_BITS = 18
+# How many features pair a segment's outline with a word before it. All others are of its shape, start or end alone.
+JOINT_FEATURES = 2
 
-_CUE_WORD = b"dot"
-_CUE_BYTES = b"0123456789@"
+_SPELT_MARKS = b"at dot"
 _CANDIDATES_AT_ONCE = 1 << 15
 _CONTEXT_TOKENS = 4
 
 
-def has_cue(text: bytes) -> bool:
-    """A quick test that is false only for texts without any candidate."""
-    return any(byte in text for byte in _CUE_BYTES) or _CUE_WORD in text.lower()
+def _combined(*parts: np.ndarray) -> np.ndarray:
+    return reduce(lambda total, part: mix(total + part.astype(np.uint64, copy=False)), parts, GOLDEN)
 
 
-def _combined(*parts: np.ndarray) -> np.ndarray:
-    return reduce(lambda total, part: mix(total + part.astype(np.uint64)), parts, GOLDEN)
+def _slots(first_number: int, *templates: tuple[np.ndarray, ...]) -> np.ndarray:
+    hashes = [_combined(np.full(1, number), *parts) for number, parts in enumerate(templates, first_number)]
+    return (np.stack(hashes) >> (64 - FEATURE_BITS)).astype(np.int32).T
 
 
 class Lattice:
-    """The tokens of several texts that lie near a cue. A segment is the tokens from `first` up to `end`.
-
-    All other tokens are outside any entity and beyond the reach of the features.
-    """
+    """The tokens of several texts. A segment is the tokens from `first` up to `end`."""
 
     def __init__(self, texts: Sequence[bytes]):
         data, self.offsets = concatenate(texts)
@@ -48,22 +46,14 @@ class Lattice:
             return np.bincount(np.searchsorted(ends, places, "right"), minlength=len(ends))
 
         tokens = Words(lowered, self.offsets, starts, ends, np.searchsorted(starts, self.offsets))
-        word, digits = tokens.hashes(), count("9")
-        spelt = np.isin(word, split_words([b"at " + _CUE_WORD]).hashes())
-        cue = (digits > 0) | (shapes[starts] == ord("@")) | (spelt & (ends - starts == len(_CUE_WORD)))
-        cues, reach = offsets_of(cue), MAX_TOKENS + _CONTEXT_TOKENS
-        padded = np.pad(cues, reach, "edge")
-        near = np.flatnonzero(padded[2 * reach + 1 :] > padded[: -2 * reach - 1])
-
-        self.starts, self.ends, self.cue, self.word = starts[near], ends[near], cue[near], word[near]
-        self.row = np.searchsorted(self.offsets, self.starts, "right") - 1
-        self.first_of_row = np.searchsorted(self.starts, self.offsets)
-        digits, capitals, length = digits[near], count("A")[near], self.ends - self.starts
+        self.starts, self.ends, self.word, self.first_of_row = starts, ends, tokens.hashes(), tokens.first
+        self.row = owners(tokens.counts)
+        digits, capitals, length = count("9"), count("A"), ends - starts
         self.is_word, self.digits_before = letter[self.starts], offsets_of(digits)
 
         # A token's kind is the mark or spelt-out word itself, or which of digits, capitals and small letters it has.
         mixture = (digits > 0) + 2 * (capitals > 0) + 4 * (length > digits + capitals)
-        literal = ~self.is_word | spelt[near]
+        literal = ~self.is_word | np.isin(self.word, split_words([_SPELT_MARKS]).hashes())
         self.kind = np.where(literal, self.word, np.where(digits > 0, mixture, 4).astype(np.uint64))
         # A number's form has its length, a mixture's the order of its length, and a word's neither.
         scale = np.where(digits == length, np.minimum(length, 20), (digits > 0) * np.frexp(length)[1])
@@ -71,26 +61,41 @@ class Lattice:
         self.outline = np.where(literal, self.word, GOLDEN)
         # What precedes a token: another token, a space, or more such as a line break.
         self.gap = np.where(visible[self.starts - 1], 0, np.where(shapes[self.starts - 1] == ord(" "), 1, 2))
+        self.closing = np.append(self.gap[1:] > 0, True)
 
-    def candidates(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """All segments within one text that hold a cue, some thousands at a time and in the order of `first`."""
-        token = np.arange(len(self.cue))
-        next_cue = np.minimum.accumulate(np.where(self.cue, token, len(token))[::-1])[::-1]
-        counts = np.maximum(np.minimum(token + MAX_TOKENS, self.first_of_row[self.row + 1]) - next_cue, 0)
+    def candidates(self, tokens: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All candidates, or those that start at `tokens`, some thousands at a time and in the order of those."""
+        tokens = np.arange(len(self.starts)) if tokens is None else tokens
+        counts = self._room(tokens)
         for some in portions(counts, _CANDIDATES_AT_ONCE):
-            if counts[some].any():
-                yield some.start + owners(counts[some]), spread(next_cue[some] + 1, counts[some])
+            yield np.repeat(tokens[some], counts[some]), spread(tokens[some] + 1, counts[some])
+
+    def alike(self, start: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
+        """Group a range of tokens by the shapes of their candidates: a token of each group, and each token's group."""
+        ahead = slice(start, stop + MAX_TOKENS - 1)
+        digits = np.diff(self.digits_before[start : ahead.stop + 1])
+        shapes = _combined(self.form[ahead], 8 * digits + 2 * self.gap[ahead] + self.closing[ahead])
+        windows = window_hashes(np.pad(shapes, (0, ahead.stop - start - len(shapes))), MAX_TOKENS)
+        tokens = np.arange(start, stop)
+        distinct, group = np.unique(_combined(windows, self._room(tokens)), return_inverse=True)
+        samples = np.empty(len(distinct), np.int64)
+        samples[group] = tokens
+        return samples, group
 
     def features(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
         """The hash slots of each segment's features, one per column."""
+        outline = self._pattern(self.outline, first, end - first)
+        joint = _slots(17, *((keyword, outline) for keyword in self._words_before(first)))
+        return np.hstack([self.shape_features(first, end), self.start_features(first), self.end_features(end), joint])
+
+    def shape_features(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """The features that depend only on the forms of a segment's tokens and the gaps around them."""
         last, size = end - 1, end - first
         digits = np.minimum(self.digits_before[end] - self.digits_before[first], 24)
-        left, right = self._beside(self.kind, first, -1), self._beside(self.kind, last, 1)
-        opening, closing = self.gap[first] > 0, self._beside(self.gap == 0, last, 1) == 0
-        keyword, second_keyword = self._words_before(first)
         outline, kinds = self._pattern(self.outline, first, size), self._pattern(self.kind, first, size)
         form = self._pattern(self.form, first, size)
-        templates = [
+        return _slots(
+            0,
             (size,),
             (np.zeros_like(size),),
             (outline,),
@@ -98,21 +103,37 @@ class Lattice:
             (form,),
             (digits,),
             (kinds, digits),
-            (form, opening, closing),
+            (form, self.gap[first] > 0, self.closing[last]),
             (self.form[first], np.minimum(size, 2)),
             (self.form[last], np.minimum(size, 2)),
+        )
+
+    def start_features(self, first: np.ndarray) -> np.ndarray:
+        """The features that depend only on where a segment starts."""
+        opening, left = self.gap[first] > 0, self._beside(self.kind, first, -1)
+        keyword, _ = self._words_before(first)
+        return _slots(
+            10,
             (self.word[first],),
-            (self.word[last],),
             (opening, left, self.kind[first]),
-            (closing, right, self.kind[last]),
             (opening, left, self._beside(self.gap, first, -1), self._beside(self.kind, first, -2)),
-            (closing, right, self._beside(self.gap, last, 2), self._beside(self.kind, last, 2)),
             (keyword,),
-            (keyword, outline),
-            (second_keyword, outline),
-        ]
-        hashes = [_combined(np.full(1, number), *parts) for number, parts in enumerate(templates)]
-        return (np.stack(hashes, axis=1) >> (64 - FEATURE_BITS)).astype(np.int32)
+        )
+
+    def end_features(self, end: np.ndarray) -> np.ndarray:
+        """The features that depend only on where a segment ends."""
+        last = end - 1
+        closing, right = self.closing[last], self._beside(self.kind, last, 1)
+        return _slots(
+            14,
+            (self.word[last],),
+            (closing, right, self.kind[last]),
+            (closing, right, self._beside(self.gap, last, 2), self._beside(self.kind, last, 2)),
+        )
+
+    def _room(self, first: np.ndarray) -> np.ndarray:
+        """The size of the longest candidate that starts at each token."""
+        return np.minimum(self.first_of_row[self.row[first] + 1] - first, MAX_TOKENS)
 
     def _beside(self, values: np.ndarray, token: np.ndarray, step: int) -> np.ndarray:
         """The values of the tokens `step` further on, or 0 beyond the text."""
@@ -130,9 +151,10 @@ class Lattice:
 
     def _pattern(self, values: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
         """A hash of the values of each segment's tokens and of the gaps between them."""
-        origins, origin = np.unique(first, return_inverse=True)
+        new = changes(first)
+        origins, origin = first[new], np.cumsum(new) - 1
         prefixes = [_combined(values[origins])]
         for step in range(1, MAX_TOKENS):
             token = np.minimum(origins + step, len(values) - 1)
-            prefixes.append(_combined(prefixes[-1], self.gap[token], values[token]))
+            prefixes.append(mix(prefixes[-1] + 3 * values[token] + self.gap[token].view(np.uint64)))
         return np.stack(prefixes)[size - 1, origin]

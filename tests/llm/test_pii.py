@@ -10,11 +10,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelftide.llm import queries
+from shelftide.llm import queries, span_crf
 from shelftide.llm.corpus import read_table
 from shelftide.llm.pii import find_personal_data, pattern_spans
 from shelftide.llm.pii_examples import planted_examples
-from shelftide.llm.span_crf import best_labelling, expectations, train_span_model
+from shelftide.llm.span_crf import SpanModel, best_labelling, expectations, train_span_model
 from tests.compare import rows_of
 from tests.llm.corpora import by_id, corpus, sample_texts, table
 
@@ -123,11 +123,28 @@ def test_the_model_adds_what_the_patterns_miss_and_leaves_look_alikes(spark, mod
     ]
 
 
-def test_odd_examples_are_skipped(spark):
+def test_a_credential_of_letters_alone_is_found(spark, model):
+    # The passwords are made up for the test.
+    texts = {1: "password: kQzTrwPxab", 2: 'log in with passwd = "HvbnQWrtzuLk" and wait'}
+    found = by_id(find_personal_data(corpus(spark, texts), model, mask=True), "text")
+    assert found == {1: "password: [SECRET]", 2: 'log in with passwd = "[SECRET]" and wait'}
+
+
+def test_pruning_equals_scoring_every_segment(model, sample_dir, monkeypatch):
+    texts = [b"", *(text.encode()[:300] for text in sample_texts(sample_dir).values()), b" ", b"a", b"a b"]
+    noise = np.random.default_rng(0).uniform(-1.5, 0.8, model.weights.shape).astype(np.float32)
+    models = [model, SpanModel(model.kinds, noise, np.zeros_like(model.transitions))]
+    monkeypatch.setattr(span_crf, "_TOKENS_AT_ONCE", 1_001)
+    pruned = [sorted(each.decode(texts)) for each in models]
+    monkeypatch.setattr(SpanModel, "_promising", lambda self, lattice, floor: lattice.candidates())
+    assert all(pruned) and pruned == [sorted(each.decode(texts)) for each in models]
+
+
+def test_odd_examples_are_skipped_and_plain_words_are_learnt(spark):
     muddled = [None, ("n", 3, 6), ("n", 5, 6), ("n", None, 1)]
-    rows = [(None, None), ("no cue", [("name", 0, 2)]), ("id 77", None), ("id 7 8", muddled)]
+    rows = [(None, None), ("Jo came", [("name", 0, 2), ("name", 4, 6)]), ("id 77", None), ("id 7 8", muddled)]
     model = train_span_model(table(spark, rows, "text string, spans array<struct<kind: string, start: int, end: int>>"))
-    assert list(model.decode([b"", b"no cue", b"id 7 8"])) == [(2, "n", 3, 6)]
+    assert list(model.decode([b"", b"Jo came", b"id 7 8"])) == [(1, "name", 0, 2), (2, "n", 3, 6)]
 
 
 def test_the_report_on_the_samples(spark, sample_dir):
