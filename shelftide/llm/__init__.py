@@ -6,6 +6,9 @@
 - `quality`: a quality classifier. `pii`: a finder of personal data.
 - `positional_index`, `decontamination`: phrase search, and benchmark leaks found with it.
 - `mixing`: a training order that gives each source its weight.
+- `pieces`: SentencePiece tokens with their places in the original text, and decoding.
+- `manifest`: a Merkle manifest, with proofs and an audit of copies.
+- `phrase_counts`, `collocations`: frequent phrases, and those whose words belong together.
 - `queries`: each of these applied to a folder of tables.
 
 The rest of the library doesn't depend on this package.

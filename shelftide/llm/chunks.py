@@ -55,6 +55,12 @@ def joined(blobs: pa.Array, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(blobs.to_pylist()), dtype)
 
 
+def slices(data: bytes | np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of `data` between consecutive bounds, as a binary column that shares its memory."""
+    offsets = pa.array(bounds).cast(pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(data)])
+
+
 def release_memory() -> None:
     """Give freed memory back to the system. A Python worker outlives its task, and would keep its peak."""
     pa.default_memory_pool().release_unused()

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from shelftide.llm.arrays import changes, find, offsets_of, owners, portions, spread
 from shelftide.llm.chunks import Columns, map_chunks
 from shelftide.llm.corpus import as_bytes, text_bytes
-from shelftide.llm.scratch import keep
+from shelftide.llm.scratch import LARGE_ROWS, keep
 from shelftide.llm.words import LETTERS_AND_DIGITS, split_words
 
 SEGMENT_BYTES = 2 << 20
@@ -33,15 +33,6 @@ _TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _SEGMENTS = "doc_ids array<long>, doc_words array<long>, terms binary, counts binary, positions binary"
 _MATCHES = "doc_id long, phrase_id long, start long, end long"
 _CANDIDATES_AT_ONCE = 1 << 19
-# Parquet must look at the size after every row, since a row has megabytes. Hashes don't compress.
-_FILE_OPTIONS = {
-    "compression": "zstd",
-    "parquet.compression.codec.zstd.level": 1,
-    "parquet.enable.dictionary": False,
-    "parquet.block.size": 16 << 20,
-    "parquet.page.size.row.check.min": 1,
-    "parquet.page.size.row.check.max": 1,
-}
 
 
 def terms_of(text: Column) -> Column:
@@ -62,7 +53,7 @@ class PositionalIndex:
         A null text has no words, and a text of any length is indexed whole. Other columns are ignored, null
         and repeated ids follow `corpus.documents`, and no rows give an empty index.
         """
-        return cls(keep(map_chunks(text_bytes(docs), _invert, _SEGMENTS, segment_bytes), path, **_FILE_OPTIONS))
+        return cls(keep(map_chunks(text_bytes(docs), _invert, _SEGMENTS, segment_bytes), path, **LARGE_ROWS))
 
     @classmethod
     def open(cls, spark: SparkSession, *paths: str) -> "PositionalIndex":

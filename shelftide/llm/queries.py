@@ -1,4 +1,4 @@
-"""Ready-made reports on a folder of corpus tables, with one row per document.
+"""Ready-made reports on a folder of corpus tables, most with one row per document.
 
 They carry counts and digests instead of texts, so that two runs are cheap to store and compare. The operators
 behind them return the texts and spans themselves.
@@ -7,12 +7,16 @@ behind them return the texts and spans themselves.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelftide.llm.collocations import mine_collocations
 from shelftide.llm.corpus import read_table, single_spaced, word_count
 from shelftide.llm.decontamination import find_contamination
 from shelftide.llm.hash_index import exact_duplicates
 from shelftide.llm.line_dedup import remove_repeated_lines
+from shelftide.llm.manifest import Manifest
 from shelftide.llm.minhash import near_duplicates
 from shelftide.llm.mixing import Mix, mix_sources
+from shelftide.llm.piece_model import PieceModel
+from shelftide.llm.pieces import decoded, encode
 from shelftide.llm.pii import PATTERN_KINDS, find_personal_data
 from shelftide.llm.pii_examples import planted_examples
 from shelftide.llm.positional_index import PositionalIndex
@@ -108,6 +112,38 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def token_round_trip(spark: SparkSession, sf_dir: str, model_path: str | None = None) -> DataFrame:
+    """Each document's tokens with an end id, the bytes of its text that they span, and the text that they decode to."""
+    model = PieceModel.load(model_path)
+    return encode(read_table(spark, sf_dir, "documents"), model, add_eos=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(decoded("ids", model), 256).alias("decoded_sha256"),
+        F.zeroifnull(F.try_element_at("ends", F.lit(-2)) - F.col("starts")[0]).cast("long").alias("n_spanned"),
+    )
+
+
+def manifest_audit(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Each row's place in the manifest of `docs`, a digest of its proof, and whether `copy` has it unchanged."""
+    manifest = Manifest.build(docs)
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["before"], step["after"])), "")
+    return manifest.audit(copy).select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        F.lit(manifest.root).cast("string").alias("root"),
+        F.sha2(siblings, 256).alias("proof_sha256"),
+        "folded_root",
+        "verified",
+    )
+
+
+def top_collocations(spark: SparkSession, sf_dir: str, per_language: int = 2000) -> DataFrame:
+    """Each language's strongest phrases of two or three words that occur at least ten times."""
+    return mine_collocations(read_table(spark, sf_dir, "documents")).where(F.col("rank") <= per_language)
+
+
 def score_by_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score all documents with a model that learns from the labelled ones outside the held-out fold."""
     return score_quality(docs, train_quality_model(docs, labels.where(~held_out(F.col("doc_id")))))

@@ -15,10 +15,20 @@ from pyspark.sql import functions as F
 
 from shelftide.session import fresh_folder
 
-Stage = Callable[[DataFrame], DataFrame]
+Stage = Callable[..., DataFrame]
 
 BROADCAST_BYTES = 32 << 20
 
+# Options for a table whose rows may have megabytes: Parquet must look at the size after every row.
+LARGE_ROWS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+    "parquet.enable.dictionary": False,
+    "parquet.block.size": 16 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+}
+
 _WRITE_SETTINGS = {
     # Once a table is written, the shuffle files behind it only take up disk.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -76,7 +86,7 @@ def scratch(spark: SparkSession) -> Iterator[Stage]:
     """
     folder, numbers = fresh_folder(spark, "scratch"), count()
     try:
-        yield lambda frame: keep(frame, f"{folder}/{next(numbers)}")
+        yield lambda frame, **options: keep(frame, f"{folder}/{next(numbers)}", **options)
     finally:
         own = spark._jvm.org.apache.hadoop.fs.Path(folder)
         own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)

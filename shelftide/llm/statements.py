@@ -77,3 +77,33 @@ SELECT doc_id, any_value(len(words)) AS n_words, count(DISTINCT hit) AS n_hit, c
        count(hit) > 0 AS contaminated
 FROM texts LEFT JOIN hits USING (doc_id) WHERE doc_id IS NOT NULL GROUP BY doc_id
 """
+
+TOP_COLLOCATIONS_SQL = r"""
+WITH clauses AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+    FROM documents
+), occurrences AS (
+    SELECT lang, unnest([words[i:i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS words
+    FROM clauses, range(1, 4) widths(width)
+), counts AS (
+    SELECT lang, words, count(*) AS a FROM occurrences GROUP BY ALL
+), totals AS (
+    SELECT lang, sum(a)::BIGINT AS n FROM counts WHERE len(words) = 1 GROUP BY lang
+), candidates AS (
+    SELECT *, array_to_string(words, ' ') AS phrase FROM counts WHERE len(words) > 1 AND a >= 10
+), fragments AS (
+    SELECT lang, unnest([words[1:2], words[2:3]]) AS words, a FROM candidates WHERE len(words) = 3
+), scored AS (
+    SELECT c.lang, phrase, c.a, x.a AS l, y.a AS r, (1000000::HUGEINT * c.a * c.a // (l::HUGEINT * r))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS cut FROM candidates) c
+    JOIN counts x ON x.lang = c.lang AND x.words = c.words[:cut]
+    JOIN counts y ON y.lang = c.lang AND y.words = c.words[cut + 1:]
+    ANTI JOIN fragments f ON f.lang = c.lang AND f.words = c.words AND 100 * f.a >= 50 * c.a
+    QUALIFY row_number() OVER (PARTITION BY c.lang, phrase ORDER BY score, cut) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored JOIN totals USING (lang) QUALIFY rank <= 2000
+"""

@@ -41,6 +41,7 @@ REPORTS = {
     "repeated_lines": ("n_removed", [0, 0, 0, 30, 0, 0]),
     "benchmark_leaks": ("n_hit", [0, 0, 0, 0, 0, 2]),
     "personal_data": ("n_email", [0, 0, 1, 1, 0, 0]),
+    "token_round_trip": ("n_spanned", [0, 0, *[len(LONG.encode()) + 16] * 2, len(SHORT.encode()), 14]),
 }
 KEPT_BY_STAGE = {
     "quality": [1, 2, 3, 4, 5, 6],
