@@ -4,13 +4,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftide.functions.text import has_text
 from shelftide.operators.rollups import organic
 from shelftide.operators.trends import carried_over, same_variant
 from shelftide.schema import LISTING, SNAPSHOT
+from shelftide.session import pin_small
 
 PRODUCT = [*LISTING, "sku_id"]
 
@@ -19,14 +20,24 @@ def _priced_products(history: DataFrame) -> DataFrame:
     return organic(history).where((F.col("promo_price") > 0) & has_text("sku_id"))
 
 
+def _is_comparable() -> Column:
+    return F.expr("NOT is_sponsored AND promo_price > 0 AND prev_promo > 0") & same_variant()
+
+
+def matched_pairs(history: DataFrame, days: DataFrame) -> DataFrame:
+    """The history rows behind the links of `chained_price_index`. `days` are the history's `platform_days`."""
+    previous = F.lag("date").over(Window.partitionBy("platform").orderBy("date"))
+    steps = pin_small(days.withColumn("prev_date", previous))
+    return history.where(_is_comparable()).join(steps, steps.columns, "left_semi")
+
+
 def chained_price_index(history: DataFrame) -> DataFrame:
     """A chained Jevons index per platform, starting at 100.
 
     Each `link` is the geometric mean of the price ratios of the organic listings that show the same
     variant as on the platform's previous date.
     """
-    is_pair = F.expr("NOT is_sponsored AND promo_price > 0 AND prev_promo > 0") & same_variant()
-    log_ratio = F.when(is_pair, F.expr("ln(promo_price / prev_promo)"))
+    log_ratio = F.when(_is_comparable(), F.expr("ln(promo_price / prev_promo)"))
     snapshots = carried_over(history, {"pairs": F.count(log_ratio), "log_link": F.avg(log_ratio)})
     timeline = Window.partitionBy("platform").orderBy("date")
     consecutive = F.col("prev_date") == F.lag("date").over(timeline)

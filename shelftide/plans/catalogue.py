@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelftide.operators import brands, competition, models, sellers
+from shelftide.operators import brands, competition, models, sellers, skyline, spelling
 from shelftide.operators.snapshots import conform, listing_states
 from shelftide.plans import inputs
 from shelftide.schema import LISTING
@@ -39,6 +39,17 @@ def alias_discovery(spark: SparkSession, data_dir: str, min_branded: int = 3) ->
     return brands.discover_aliases(listings, inputs.aliases(spark, data_dir), min_branded)
 
 
+def misspelt_brands(spark: SparkSession, data_dir: str, min_listings: int = 3) -> DataFrame:
+    """A known brand for each listing whose brand field or title only nearly spells it."""
+    listings = _newest(spark, data_dir, "product_name", "brand_name")
+    return spelling.suggest_brands(listings, inputs.aliases(spark, data_dir), min_listings)
+
+
+def best_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's offers that no rival on their shelf matches in price, rating and sales while bettering one of them."""
+    return skyline.best_offers(inputs.observed(spark, data_dir))
+
+
 def seller_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seller accounts, grouped by the shop names that they shared or handed on."""
     return sellers.identity_groups(inputs.observed(spark, data_dir))

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelftide.jobs import collect, rebuild
+from shelftide.jobs import collect, rebuild, sweeps
 from shelftide.operators import changes, pages, responses, sightings, targets
 from shelftide.operators.calendar import platform_days
 from shelftide.operators.ranking import number_rows
@@ -87,6 +87,13 @@ def bucket_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     return sightings.bucket_yield(inputs.matched_archive(spark, data_dir))
 
 
+def sweep_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None, keep_pct: float = 95) -> DataFrame:
+    """Write a target list with few pages that still finds nearly all listings, and return each target's pages."""
+    store = Store(spark, out_dir)
+    sweeps.revise_targets(store, inputs.archive(spark, data_dir), inputs.target_list(spark, data_dir), keep_pct)
+    return store.read("sweep_plan").select("priority", "platform", "bucket", "pages_seen", "pages", "kept")
+
+
 def payload_rebuild(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, day: date | None = None
 ) -> DataFrame:

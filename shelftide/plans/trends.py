@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelftide.operators import indexes, trends
+from shelftide.operators import indexes, joint_cuts, population, resampling, timelines, trends
 from shelftide.operators.calendar import platform_days
 from shelftide.operators.history import build_history
 from shelftide.plans import inputs
@@ -64,3 +64,36 @@ def mix_adjusted_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly daily sales respond to a listing's own price, per shelf."""
     return indexes.price_elasticity(inputs.history(spark, data_dir))
+
+
+def price_move_intervals(spark: SparkSession, data_dir: str, level: float = 0.95) -> DataFrame:
+    """Each day's matched price move with error bars, which tell a market-wide move from a few sellers repricing."""
+    return resampling.price_move_intervals(_matched_pairs(spark, data_dir), level)
+
+
+def joint_price_cuts(
+    spark: SparkSession, data_dir: str, min_sellers: int = 3, min_days: int = 3, min_overlap_pct: int = 60
+) -> DataFrame:
+    """The groups of sellers who cut their prices on the same days again and again, with one row per member."""
+    cuts = joint_cuts.cut_days(_matched_pairs(spark, data_dir))
+    return joint_cuts.cutting_groups(cuts, min_sellers, min_days, min_overlap_pct)
+
+
+def regular_prices(spark: SparkSession, data_dir: str, change_cost: float = 2) -> DataFrame:
+    """The price at which each product regularly sells, and its real discount beside the one that the seller claims."""
+    return timelines.regular_prices(inputs.observed(spark, data_dir), change_cost)
+
+
+def daily_sales_estimate(spark: SparkSession, data_dir: str, reset_share: float = 0.5) -> DataFrame:
+    """Each listing's sales per calendar day, from a sold counter that dips, restarts and goes unseen for days."""
+    return timelines.daily_sales(inputs.observed(spark, data_dir), reset_share)
+
+
+def shelf_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shelf's estimated true size on every collection date, with real departures told apart from rotation."""
+    return population.shelf_population(inputs.observed(spark, data_dir))
+
+
+def _matched_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = inputs.scoped_rows(spark, data_dir)
+    return indexes.matched_pairs(build_history(rows), platform_days(rows))

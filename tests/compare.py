@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 # Results that involve logarithms or an unrounded sum or mean may differ in their last bits. All others must be equal.
 UNROUNDED = {"link", "price_index", "elasticity", "median_discount_pct", "rival_median", "price_ratio", "price_sum"}
+UNROUNDED |= {"units", "population", "population_se", "survival", "arrivals"}
 
 
 def run_sql(statement: str, data_dir: Path | str):
