@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelftide.llm.corpus import documents, packed, read_table, unpacked
 from shelftide.llm.decontamination import find_contamination
 from shelftide.llm.line_dedup import remove_repeated_lines
-from shelftide.llm.minhash import near_duplicates
+from shelftide.llm.minhash import near_duplicates_in_any
 from shelftide.llm.positional_index import PositionalIndex
 from shelftide.llm.queries import score_by_labels, standard_mix
 from shelftide.llm.scratch import keep, keep_for_join, scratch
@@ -45,8 +45,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near copies. Null and blank texts are in no group."""
-    return _without(docs, near_duplicates(docs).where("NOT kept"))
+    """Keep the document with the least id of each group of near copies. Null and blank texts are in no group.
+
+    Deleting repeated lines takes from a near copy just what it shares with its original. So the documents are
+    compared both as they are and as they were before they lost lines, which the `documents` table still shows.
+    """
+    with scratch(spark) as stage:
+        earlier = stage(_before_losing_lines(docs, read_table(spark, sf_dir, "documents")))
+        return _without(docs, near_duplicates_in_any(docs, earlier))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -84,6 +90,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return keep(last(spark, docs, sf_dir))
 
 
+def _before_losing_lines(docs: DataFrame, raw: DataFrame) -> DataFrame:
+    """The `raw` texts of those documents that have some words, and no line that their raw text lacks."""
+    now, raw = (documents(table.select("doc_id", "text")) for table in (docs, raw))
+    lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+    present = now.where(F.col("text").rlike(r"\S")).select("doc_id", lines.alias("present"))
+    both = present.join(raw.select("doc_id", lines.alias("raw")).hint("merge"), "doc_id")
+    traced = both.where("size(array_except(present, raw)) = 0").select("doc_id")
+    return raw.join(keep_for_join(traced), "doc_id", "left_semi")
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The other documents. The ids are written first, so that Spark broadcasts them if they are few."""
     return packed(documents(docs)).join(keep_for_join(dropped.select("doc_id")), "doc_id", "left_anti").select("row.*")

@@ -15,7 +15,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 from itertools import accumulate
 
 import numpy as np
@@ -109,6 +109,17 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_bytes:
         return keep(grouped.selectExpr("doc_id", "n_shingles", "component_id", "doc_id = component_id AS kept"))
 
 
+def near_duplicates_in_any(*versions: DataFrame) -> DataFrame:
+    """`near_duplicates` of documents that come in several versions, where a link in any version counts.
+
+    Returns only the documents that don't stay: each `doc_id` with its `component_id`.
+    """
+    copies = reduce(DataFrame.union, map(near_duplicates, versions)).where("NOT kept")
+    with scratch(versions[0].sparkSession) as stage:
+        groups = least_reachable(copies.selectExpr("doc_id AS a", "component_id AS b"), stage)
+        return keep(groups.where("node <> component").toDF("doc_id", "component_id"))
+
+
 def sketch(texts: DataFrame, minhash: MinHash) -> DataFrame:
     """Per row of `corpus.text_bytes`: `n_shingles`, a hash of the set, the packed `signature` and the `buckets`."""
     sketches = map_chunks(texts, partial(_sketch, minhash=minhash), _SKETCHES, 1 << 19)

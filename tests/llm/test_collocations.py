@@ -18,7 +18,8 @@ LAYOUT = "doc_id long, lang string, text string"
 
 def made_up(seed):
     draw = random.Random(seed)
-    parts = [*"abcdÉé", "A", "New York", "new\tyork  City", "x" * 70, "x" * 69 + "y", "a\x1cb", *(f"w{n}" for n in range(30))]
+    parts = [*"abcdÉé", "A", "New York", "new\tyork  City", "x" * 70, "x" * 69 + "y", "a\x1cb"]
+    parts += [f"w{n}" for n in range(30)]
     gaps = [" "] * 12 + [". ", ",", " ; ", "\n", "\r\n", "\v", "\t ", "!?:"]
     texts = ["".join(draw.choice(parts) + draw.choice(gaps) for _ in range(draw.randrange(90))) for _ in range(150)]
     languages = ["en", "en", "en", "de", "", None, "und"]
@@ -42,7 +43,8 @@ def plain_collocations(rows, min_count, max_words):
         totals[lang] += a
     candidates = [(lang, " ".join(words), a) for (lang, *words), a in counts.items() if words[1:] and a >= min_count]
     for lang, phrase, a in candidates:
-        longer = [b for other, text, b in candidates if other == lang and text != phrase and f" {phrase} " in f" {text} "]
+        others = [(text, b) for other, text, b in candidates if other == lang and text != phrase]
+        longer = [b for text, b in others if f" {phrase} " in f" {text} "]
         if 2 * max(longer, default=0) < a:
             words = phrase.split(" ")
             cuts = [(counts[lang, *words[:k]], counts[lang, *words[k:]]) for k in range(1, len(words))]
@@ -86,8 +88,9 @@ def test_a_fingerprint_depends_on_the_words_and_their_order_alone():
 
 def test_scores_are_exact_beyond_64_bits_and_equal_cuts_go_to_the_first(spark):
     huge = 10**15
-    counts = {"a": huge + 1, "b": huge, "a b": huge, "x": huge + 1, "y z": huge, "x y": huge, "z": huge + 2, "x y z": huge}
-    rows = [("en", phrase, phrase.count(" ") + 1, count, 9 * huge) for phrase, count in (counts | {"y": huge}).items()]
+    counts = dict.fromkeys(["b", "a b", "y", "x y", "y z", "x y z"], huge)
+    counts |= {"a": huge + 1, "x": huge + 1, "z": huge + 2}
+    rows = [("en", phrase, phrase.count(" ") + 1, count, 9 * huge) for phrase, count in counts.items()]
     ranked = rank_collocations(table(spark, rows, "lang string, phrase string, words int, count long, n long"))
     assert sorted(map(tuple, ranked.select("rank", "phrase", "l", "r", "score").collect())) == [
         (1, "a b", huge + 1, huge, 999_999),
@@ -96,10 +99,11 @@ def test_scores_are_exact_beyond_64_bits_and_equal_cuts_go_to_the_first(spark):
 
 
 def test_repeated_rows_long_texts_clashing_columns_and_no_rows(spark):
-    rows = [*[(1, None, "to be. " * 9)] * 2, (None, None, "to be. " * 20), (2, "en", "la " * 2_000_000), (3, None, None)]
+    rows = [*[(1, None, "to be. " * 9)] * 2, (None, None, "to be. " * 20)]
+    rows += [(2, "en", "la " * 2_000_000), (3, None, None)]
     clashing = {name: F.lit(name) for name in ["phrase", "count", "words", "block", "n", "a", "rank", "score"]}
     found = mine_collocations(table(spark, rows, LAYOUT).withColumns(clashing))
-    assert list(map(tuple, found.select("lang", "phrase", "a", "n").collect())) == [("en", "la la la", 1_999_998, 2_000_000)]
+    assert found.select("lang", "phrase", "a", "n").collect() == [("en", "la la la", 1_999_998, 2_000_000)]
     assert mine_collocations(table(spark, [], LAYOUT)).isEmpty()
 
 

@@ -106,7 +106,8 @@ def test_a_multiproof_holds_only_what_its_leaves_cannot_derive(spark, tmp_path):
 def test_an_audit_names_the_changed_missing_and_added_rows(spark):
     rows = [(doc_id, "web", "en", 2, f"T{doc_id}") for doc_id in range(40)] + [(40, "web", "", 0, "")]
     # The copy is damaged on purpose: a new text, another source, a null for an empty field and a further row.
-    damaged = [(0, "web", "en", 2, "t0"), (1, "news", "en", 2, "T1"), (40, "web", None, 0, ""), (99, "web", "en", 0, "")]
+    damaged = [(0, "web", "en", 2, "t0"), (1, "news", "en", 2, "T1"), (40, "web", None, 0, "")]
+    damaged.append((99, "web", "en", 0, ""))
     report = queries.manifest_audit(table(spark, rows, LAYOUT), table(spark, rows[3:40] + damaged, LAYOUT))
     found = by_id(report, "verified", "leaf", "folded_root")
     assert len(found) == 42

@@ -1,9 +1,10 @@
 import random
 
 import corpus_pipeline
+from shelftide.llm import scratch
 from shelftide.llm.corpus import SCHEMAS
 from tests.compare import rows_of
-from tests.llm.corpora import edited, prose, table
+from tests.llm.corpora import by_id, corpus, edited, prose, table
 
 
 def test_each_stage_takes_effect_and_clean_documents_come_through(spark, tmp_path):
@@ -12,7 +13,12 @@ def test_each_stage_takes_effect_and_clean_documents_come_through(spark, tmp_pat
     clean = {doc_id: " ".join(own) for doc_id, own in words.items()}
     footer, item = "This page was made up for the test, and so was its long footer.", " ".join(prose(draw, 12))
     junk = {doc_id: "!!! ".join(prose(draw, 60)).upper() for doc_id in range(100, 140)}
+    # Two near copies whose changed lines, once the shared ones are gone, no longer resemble the original.
+    lines = [" ".join(prose(draw, 30)) for _ in range(12)]
+    clean[5] = "\n".join(lines)
     texts = {
+        203: "\n".join(line + " more" * (number % 2) for number, line in enumerate(lines)),
+        204: "\n".join([*lines, " ".join(prose(draw, 20))]),
         **clean,
         **junk,
         1: f"{clean[1]}\n{footer}",
@@ -33,3 +39,13 @@ def test_each_stage_takes_effect_and_clean_documents_come_through(spark, tmp_pat
     assert {row["doc_id"]: row["text"] for row in mix} == clean | {1: texts[1]}
     assert all(row["n_chars"] == len(row["text"]) for row in mix)
     assert sorted(row["position"] for row in mix) == list(range(1, len(mix) + 1)) and len(mix) in (59, 60)
+
+
+def test_links_before_and_after_losing_lines_form_one_group_also_without_broadcasts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "BROADCAST_BYTES", 0)
+    body, note, other, new = (" ".join(prose(random.Random(seed), size)) for seed, size in enumerate((200, 9, 200, 50)))
+    raw = {0: body, 1: body, 2: f"{body}\n{note}", 3: f"{other}\n{note}", 4: body, 5: f"{body}\n", 6: body}
+    corpus(spark, raw).write.parquet(str(tmp_path / "documents.parquet"))
+    # 0 was dropped before. The texts of 4 to 7 weren't made from raw ones by deleting lines, or have no words left.
+    docs = corpus(spark, {1: body, 2: note, 3: note, 4: new, 5: "", 6: None, 7: other})
+    assert sorted(by_id(corpus_pipeline.drop_near_copies(spark, docs, str(tmp_path)), "text")) == [1, 4, 5, 6, 7]
