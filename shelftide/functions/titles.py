@@ -21,16 +21,25 @@ UNITS = {
     "มล": ("ml", 1),
 }
 
+# Each way of naming the pieces in a unit, with their form. Thai counts all pills alike, and most are capsules.
+FORMS = {
+    **dict.fromkeys(["capsule", "cap", "softgel", "แคปซูล", "เม็ด"], "capsule"),
+    **dict.fromkeys(["tablet", "tab"], "tablet"),
+    "sachet": "sachet",
+}
+
 # The leading lookaheads dismiss most positions before any lookbehind or alternative is tried.
 _SIZE = rf"(?=\d)(?<![\d.,])(\d{{1,6}}(?:,\d{{3}})?(?:\.\d{{1,3}})?) ?({'|'.join(UNITS)})(?![a-wyz])"
 _COUNT_AFTER = r"(?:(?<![a-z])x|pack of|แพ็ค) ?\d{1,4}(?!\d)"
 _COUNT_BEFORE = r"(?<![\d.,a-z])\d{1,4}[ -]?(?:pcs|pc|pieces|packs|pack|ชิ้น|แพ็ค|กล่อง|ซอง|x)(?![a-z]| of)"
 _PACK = rf"(?=[xpแ\d])(?:{_COUNT_AFTER}|{_COUNT_BEFORE})"
-_PIECES = r"(?=\d)(?<![\d.,])(\d{1,5})[ -]?(?:(?:capsule|cap|softgel|tablet|tab|sachet)s?(?![a-wyz])|เม็ด|แคปซูล)"
+_PIECES = rf"(?=\d)(?<![\d.,])(\d{{1,5}})[ -]?({'|'.join(FORMS)})(?:(?<![a-z])|s?(?![a-wyz]))"
 
 # Digits and lower-case Latin letters, accented ones included.
 _LATIN = r"[a-z0-9ß-öø-ɏ]"
 _THAI = f"[{THAI_CLASS}]"
+# A Thai syllable starts at a leading vowel, or else at a consonant that carries a vowel or a mark.
+_SYLLABLE_START = r"(?=[เ-ไ])|(?<![เ-ไ])(?=[ก-ฮ][\u0e30-\u0e3a\u0e47-\u0e4d])"
 
 
 def _unit_lookup(title: Column | str, part: int) -> Column:
@@ -60,6 +69,12 @@ def piece_count(title: Column | str) -> Column:
     return F.regexp_extract(title, _PIECES, 1).try_cast("int")
 
 
+def piece_form(title: Column | str) -> Column:
+    """What `piece_count` counts, as one of the `FORMS`."""
+    table = F.str_to_map(F.lit(",".join(map(":".join, FORMS.items()))))
+    return F.try_element_at(table, F.regexp_extract(title, _PIECES, 2))
+
+
 def _without_sizes(title: Column | str) -> Column:
     return F.regexp_replace(F.regexp_replace(title, _SIZE, " "), _PIECES, " ")
 
@@ -80,10 +95,10 @@ def latin_words(title: Column | str) -> Column:
     return F.array_distinct(F.regexp_extract_all(title, F.lit(rf"{_LATIN}+(?:(?<=\d)[.,]\d{_LATIN}*)*"), 0))
 
 
-def other_letters(title: Column | str) -> Column:
-    """The letters of Thai and all other scripts, sorted, so that neither spaces nor the order of words count."""
-    letters = F.regexp_extract_all(title, F.lit(rf"(?!{_LATIN})[\p{{L}}\p{{M}}\p{{N}}]"), 0)
-    return F.array_join(F.sort_array(letters), "")
+def other_words(title: Column | str) -> Column:
+    """The words of all other scripts. Thai is spaced at will, so it is joined up and then cut into syllables."""
+    syllables = F.regexp_replace(F.regexp_replace(title, f"(?<={_THAI}) +(?={_THAI})", ""), _SYLLABLE_START, " ")
+    return F.regexp_extract_all(syllables, F.lit(rf"[[\p{{L}}\p{{M}}\p{{N}}]&&[^{_LATIN}]]+"), 0)
 
 
 def terms(title: Column | str) -> Column:

@@ -1,5 +1,7 @@
 """Comparing prices between listings: against the shelf, and between offers of the same product."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,15 +12,14 @@ from shelftide.operators.ranking import accumulate
 from shelftide.operators.rollups import organic
 from shelftide.operators.summaries import Quantile, summarise
 from shelftide.schema import LISTING
-from shelftide.session import checkpoint, pin_small
-
-# Sales talk, which says nothing about what the product is.
-SALES_WORDS = ["sale", "new", "hot", "best", "top", "pick", "promo", "official", "genuine"]
-THAI_SALES_PHRASES = ["ของแท้", "พร้อมส่ง", "ส่งฟรี", "ราคาพิเศษ", "ลดราคา", "แนะนํา", "ขายดี"]
+from shelftide.session import checkpoint
 
-# A word is filler if it is on at least this many shelves, and on at least this share of all shelves.
-FILLER_SHELVES = 3
-FILLER_SHARE = 0.5
+# Sales talk, which says nothing about what the product is. Words such as "hot" can, so they count only in phrases.
+SALES_TALK = (
+    *("sale", "promo", "official", "genuine", "authentic", "premium", "fragrant", "delicious"),
+    *("hot sale", "flash sale", "hot deal", "top pick", "best seller", "new arrival", "free shipping", "ready to ship"),
+    *("[hot]", "[new]", "ของแท้", "พร้อมส่ง", "ส่งฟรี", "ราคาพิเศษ", "ลดราคา", "แนะนํา", "ขายดี"),
+)
 
 
 def own_price_gaps(flagged: DataFrame) -> DataFrame:
@@ -55,60 +56,47 @@ def own_price_gaps(flagged: DataFrame) -> DataFrame:
     )
 
 
-def _describe(listings: DataFrame, aliases: DataFrame | None) -> DataFrame:
-    """Add the `brand`, the pack, and the Latin `words` and other `letters` that say what the product is."""
+def _describe(listings: DataFrame, aliases: DataFrame | None, sales_talk: Sequence[str]) -> DataFrame:
+    """Add the `brand`, the pack, and the sorted `words` that say what the product is."""
     branded = listings.withColumns({"product_name": clean("product_name"), "matched_alias": F.lit("")})
     if aliases is not None:
         cleaned = branded.drop("matched_alias").withColumn("brand_raw", clean("brand_raw"))
         branded = resolve_brands(cleaned, aliases, every_title=True)
     plain = branded.withColumns({"title": F.lower("product_name"), "brand": F.lower(clean("brand_name"))})
     unbranded_title = F.expr("replace(title, coalesce(matched_alias, ''), ' ')")
-    wording = F.regexp_replace(titles.without_quantities(unbranded_title), "|".join(THAI_SALES_PHRASES), " ")
-    ignored = F.concat(titles.latin_words("brand"), F.lit(SALES_WORDS))
+    phrases = sorted(sales_talk, key=len, reverse=True)
+    talk = "|".join(rf"(?<![a-z0-9])\Q{text}\E(?![a-z0-9])" if text.isascii() else rf"\Q{text}\E" for text in phrases)
+    wording = F.regexp_replace(titles.without_quantities(unbranded_title), talk or "$", " ")
+    latin = F.array_except(titles.latin_words("wording"), titles.latin_words("brand"))
     return plain.withColumn("wording", wording).withColumns(
         {
             "sizes": titles.sizes("title"),
             "unit_size": titles.unit_size("title"),
             "unit": titles.unit("title"),
             "piece_count": titles.piece_count("title"),
+            "piece_form": titles.piece_form("title"),
             "pack_count": titles.pack_count("title"),
-            "words": F.array_except(titles.latin_words("wording"), ignored),
-            "letters": titles.other_letters(F.replace("wording", "brand")),
+            "words": F.sort_array(F.concat(latin, titles.other_words(F.replace("wording", "brand")))),
         }
     )
 
 
-def filler_words(offers: DataFrame) -> DataFrame:
-    """Each `word` that is spread over so many shelves that it can't name a product. A number never is."""
-    shelved = offers.where(has_text("subcategory"))
-    least = max(FILLER_SHELVES, FILLER_SHARE * shelved.select("subcategory").distinct().count())
-    spread = shelved.select("subcategory", F.explode("words").alias("word")).where("word NOT RLIKE '[0-9]'").distinct()
-    return spread.groupBy("word").count().where(F.col("count") >= least).select("word")
-
-
-def match_products(listings: DataFrame, aliases: DataFrame | None = None) -> DataFrame:
+def match_products(
+    listings: DataFrame, aliases: DataFrame | None = None, sales_talk: Sequence[str] = SALES_TALK
+) -> DataFrame:
     """Group listings of the same product and pack, and compare each one's price with the group's lowest.
 
-    Listings match if brand, sizes, piece count and pack count agree and their titles say the same, in any order
-    and however their Thai is spaced. Only sales talk and `filler_words` are overlooked, so any other word, and
-    any number, makes another product. With `aliases`, brands are resolved afresh, also from the titles.
-    Listings are grouped by a key, and never compared in pairs.
+    Listings match if brand, sizes, pieces and pack count agree and their titles say the same, in any order and
+    however their Thai is spaced. Only the `sales_talk`, given cleaned and in lower case, is overlooked, so any other
+    word, and any number, makes another product. With `aliases`, brands are resolved afresh, also from the titles.
+    Listings are grouped by a key that each has by itself, so no other listing ever changes a match.
     """
-    pack = ["unit_size", "unit", "piece_count", "pack_count"]
+    pack = ["unit_size", "unit", "piece_count", "piece_form", "pack_count"]
     shown = [*LISTING, "product_name", "brand_name", "seller_name", *pack, "promo_price"]
-    described = _describe(listings, aliases)
-    offers = checkpoint(described.select(*shown, "subcategory", "brand", "sizes", "words", "letters"))
-    telling = (
-        offers.select(*LISTING, F.explode("words").alias("word"))
-        .join(pin_small(filler_words(offers)), "word", "left_anti")
-        .groupBy(*LISTING)
-        .agg(F.sort_array(F.collect_set("word")).alias("telling"))
-    )
     # A title that says nothing leaves its listing alone.
-    product = F.to_json(F.struct("brand", "sizes", "piece_count", "pack_count", "telling", "letters"))
-    says_something = F.expr("telling IS NOT NULL OR letters <> ''")
-    key = F.md5(F.when(says_something, product).otherwise(F.to_json(F.struct(*LISTING))))
-    matched = checkpoint(offers.join(telling, LISTING, "left").select(key.alias("product_key"), *shown))
+    product = F.to_json(F.struct("brand", "sizes", "piece_count", "piece_form", "pack_count", "words"))
+    key = F.md5(F.when(F.size("words") > 0, product).otherwise(F.to_json(F.struct(*LISTING))))
+    matched = checkpoint(_describe(listings, aliases, sales_talk).select(key.alias("product_key"), *shown))
     groups = matched.groupBy("product_key").agg(
         F.count("*").alias("listings"),
         F.count_distinct(F.when(has_text("seller_name"), F.col("seller_name"))).alias("sellers"),

@@ -247,6 +247,15 @@ def test_precision_and_recall_on_labelled_near_misses(spark):
     assert all("Powdr" in " ".join(pair) for pair in pairs(truth) - found) and len(found) >= 0.85 * len(pairs(truth))
 
 
+def test_look_alikes_stay_apart_whatever_the_other_shelves_hold(spark):
+    titles = ["Matcha Powder 100g", "Matcha Powder Decaf 100g", "ยาดม 5g", "ยามด 5g", "Hot Chocolate 100g"]
+    titles += ["Chocolate 100g", "Zinc 30 capsules", "Zinc 30 sachets", "Zinc 30 tablets", "Top Coat", "Coat"]
+    rows = [listing(1, title, product_name=title) for title in titles]
+    rows += [listing(1, shelf, product_name=f"Decaf {shelf}", subcategory=shelf) for shelf in ("Coffee", "Cola")]
+    rows.append(listing(1, "advertised", product_name='[HOT] Chocolate 100g hot sale "top pick"'))
+    assert [group for group in grouped(match(spark, rows)) if len(group) > 1] == [{"Chocolate 100g", "advertised"}]
+
+
 def test_matches_are_not_chained_and_blank_titles_stand_alone(spark):
     titles = {"a": "green tea", "b": "green tea cup", "c": "green tea cup holder", "d": None, "e": "500g", "f": "500g"}
     groups = grouped(match(spark, [listing(1, key, product_name=title) for key, title in titles.items()]))
