@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # This holds every digit of a double from 0.01 up to 1e15, and leaves room for sums and interpolation.
 _EXACT = "decimal(33,18)"
 
+# Nine billion rows of at most so many cents still add up within 64 bits.
+_MAX_CENTS = 1e9
+
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -45,21 +48,30 @@ def relative_change(change: Column | str, base: Column | str) -> Column:
 
 
 def summands(name: str, value: Column, times: Column | None = None) -> dict[str, Column]:
-    """Two columns whose sums give the `total` of a double, or of its products with a whole number.
+    """Three columns whose sums give the `total` of a double, or of its products with a whole number.
 
-    The first is exact. The second takes the rare row that is too large for the first, so none is lost.
+    Nearly every row is a whole number of cents, which is far cheaper to add than a decimal. The second column takes
+    the other rows exactly, and the third the rare row that is too large for that, so none is lost.
     """
+    cents = F.rint(value * 100)
+    amount = cents if times is None else cents * times
+    plain = (cents / 100 == value) & (F.abs(amount) <= _MAX_CENTS)
     decimal = exact(value)
     if times is not None:
         usual = value.try_cast("decimal(27,15)") * times.try_cast("decimal(10,0)")
         large = F.try_multiply(value.try_cast("decimal(38,6)"), times.cast("decimal(19,0)"))
         decimal, value = F.coalesce(*(part.try_cast("decimal(33,15)") for part in (usual, large))), value * times
-    return {f"{name}_exact": decimal, f"{name}_huge": F.when(decimal.isNull(), value)}
+    return {
+        f"{name}_cents": F.when(plain, amount.cast("bigint")),
+        f"{name}_exact": F.when(~plain, decimal),
+        f"{name}_huge": F.when(~plain, F.when(decimal.isNull(), value)),
+    }
 
 
 def total(name: str, digits: int, divisor: Column | int = 1) -> Column:
     """The summed `summands` over a whole `divisor`, rounded; null without values."""
-    decimal, huge, divisor = F.col(f"{name}_exact"), F.col(f"{name}_huge"), F.lit(divisor)
+    plain, others = F.expr(f"{name}_cents * 0.01BD"), F.col(f"{name}_exact")
+    decimal, huge, divisor = F.coalesce(plain + others, plain, others), F.col(f"{name}_huge"), F.lit(divisor)
     approximate = F.try_divide(huge + F.zeroifnull(decimal), divisor)
     return rounded(F.when(huge.isNull(), F.try_divide(decimal, divisor)), approximate, digits)
 
