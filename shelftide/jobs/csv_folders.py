@@ -81,9 +81,9 @@ def export_snapshots(store: Store, rows: DataFrame) -> None:
 
 
 def _file_name() -> Column:
-    """The name of a row's file. Only what a path can't hold is escaped, and a % that would look like that."""
-    platform = F.regexp_replace("platform", "%(?=25|2F|3A|00)", "%25")
-    for character in "/:\0":
+    """The name of a row's file. What a path can't hold is escaped, as is %, so that no two platforms share one."""
+    platform = F.col("platform")
+    for character in "%/:\0":
         platform = F.replace(platform, F.lit(character), F.lit(f"%{ord(character):02X}"))
     return F.concat(F.col("date").cast("string"), F.lit("-"), platform, F.lit(".csv"))
 

@@ -1,5 +1,6 @@
 -- uses: kept_rows
-SELECT date || '-' || replace(replace(platform, '/', '%2F'), ':', '%3A') || '.csv' AS file_name, item_id,
+SELECT date || '-' || replace(replace(replace(platform, '%', '%25'), '/', '%2F'), ':', '%3A') || '.csv' AS file_name,
+       item_id,
        coalesce(product_name, '') AS product_name,
        coalesce(seller_name, '') AS seller_name,
        coalesce(array_to_string(platform_category_ids, '|'), '') AS platform_category_ids,
