@@ -9,14 +9,27 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from contextlib import suppress
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftide.errors import NoDataError
-from shelftide.jobs import collect, csv_folders, daily, history, publish, rebuild, snapshots, spreadsheets
-from shelftide.operators import csv_files, scope
+from shelftide.jobs import (
+    collect,
+    csv_folders,
+    daily,
+    history,
+    logs,
+    pages,
+    publish,
+    rebuild,
+    silence,
+    snapshots,
+    spreadsheets,
+    sweeps,
+)
+from shelftide.operators import csv_files
 from shelftide.operators.sightings import SITE_TEMPLATE
 from shelftide.plans import all_queries
 from shelftide.session import build_session, checkpoint
@@ -25,7 +38,6 @@ from shelftide.sources.filesystem import FileSystem
 from shelftide.sources.store import Store
 from shelftide.sources.tables import read_table, stream_table
 from shelftide.streaming import collection, observations
-from shelftide.streaming.sink import progress_folder
 
 log = logging.getLogger(__name__)
 
@@ -33,8 +45,12 @@ _ROW_STREAMS = {
     "history": observations.follow_history,
     "price-alerts": observations.follow_price_alerts,
     "market": observations.follow_market,
+    "silence": observations.follow_silence,
 }
 
+# What `show` can read off the tables that streams append to.
+_CURRENT_ROWS = {"listing_states": logs.listing_states, "live_snapshots": logs.live_snapshots}
+
 
 class Run:
     """One command with its inputs. An input comes from its own option or else from `--tables`."""
@@ -72,14 +88,15 @@ class Run:
             return folders.read_page_archive(self.spark, self.options.archive, self.options.date)
         return self._table("payload_files", "--archive or --tables")
 
-    def _lists(self) -> tuple[DataFrame, DataFrame]:
+    def _targets(self) -> DataFrame:
         if self.options.targets:
-            targets = folders.read_targets_csv(self.spark, self.options.targets)
-        else:
-            targets = self._table("targets", "--targets or --tables")
+            return folders.read_targets_csv(self.spark, self.options.targets)
+        return self._table("targets", "--targets or --tables")
+
+    def _lists(self) -> tuple[DataFrame, DataFrame]:
         if self.options.aliases:
-            return targets, folders.read_aliases_csv(self.spark, self.options.aliases)
-        return targets, self._table("brand_aliases", "--aliases or --tables")
+            return self._targets(), folders.read_aliases_csv(self.spark, self.options.aliases)
+        return self._targets(), self._table("brand_aliases", "--aliases or --tables")
 
     def _allow_list(self) -> DataFrame:
         if self.options.platforms is None and self.options.tables:
@@ -106,15 +123,15 @@ class Run:
         elif self.options.csv:
             publish.publish_from_folders(store, self._csv_files(), self._allow_list(), **choices)
         else:
-            publish.publish(store, self._rows(), self._allow_list(), **choices)
+            daily.publish_store(store, self._collected(), self._allow_list(), **choices)
 
     def history(self) -> None:
         """Build the stored history from all raw rows."""
-        history.rebuild_history(self._store(), self._rows(), self._allow_list())
+        history.rebuild_history(self._store(), self._collected(), self._allow_list())
 
     def backfill(self) -> None:
-        """Merge new or late raw rows into the stored history."""
-        changed = history.backfill(self._store(), self._new_rows().where(scope.is_allowed(self._allow_list())))
+        """Store new or late raw rows, and merge them into the stored history."""
+        changed = history.backfill(self._store(), self._table("snapshot_rows", "--tables"), self._allow_list())
         changed.groupBy("action").count().show()
 
     def refresh_csv(self) -> None:
@@ -162,8 +179,12 @@ class Run:
         """Keep stored tables current from a folder in which files land."""
         kind, landing, interval = self.options.kind, self.options.landing, self.options.interval
         if kind == "pages":
-            pages = folders.stream_page_archive(self.spark, landing, progress_folder(self._store(), "landed_pages"))
-            query = collection.follow_pages(pages, *self._lists(), self._store(), self.options.site, interval)
+            query = collection.follow_archive(landing, *self._lists(), self._store(), self.options.site, interval)
+        elif kind == "responses":
+            if self.options.archive is None:
+                raise NoDataError("following responses needs --archive")
+            sources = stream_table(self.spark, landing, "fetch_responses"), self.options.archive, *self._lists()
+            query = collection.follow_responses(*sources, self._store(), self.options.site, interval)
         elif kind == "walls":
             request_log = stream_table(self.spark, landing, "fetch_responses")
             query = collection.follow_walls(request_log, self._store(), interval=interval)
@@ -175,6 +196,29 @@ class Run:
             query = _ROW_STREAMS[kind](rows, self._allow_list(), self._store(), interval=interval)
         query.awaitTermination()
 
+    def archive(self) -> None:
+        """Write a table of result pages into an archive folder, and keep their snapshots."""
+        if self.options.archive is None:
+            raise NoDataError("archiving needs --archive")
+        files, merger = self._table("payload_files", "--tables"), pages.PageMerger(*self._lists(), self.options.site)
+        pages.archive_pages(self._store(), files, self.options.archive, merger)
+
+    def check_silence(self) -> int:
+        """Judge the followed platforms even though nothing has landed; exits with 1 if any is silent."""
+        still_silent = silence.check_silence(self._store(), self.options.through)
+        self._emit(still_silent)
+        return 0 if still_silent.isEmpty() else 1
+
+    def plan_sweep(self) -> None:
+        """Write a target list with few pages that still finds nearly all listings."""
+        store = self._store()
+        sweeps.revise_targets(store, self._archive(), self._targets(), self.options.keep_pct)
+        print(*store.locations("target_list"))
+
+    def compact(self) -> None:
+        """Drop the superseded rows of the tables that streams append to."""
+        logs.compact(self._store())
+
     def audit(self) -> int:
         """List the files that would get a data folder refused; exits with 1 if there are any."""
         offending = checkpoint(csv_files.offending_files(self._csv_files()))
@@ -194,6 +238,8 @@ class Run:
             print(*store.superseded(), sep="\n")
         elif name is None:
             print(*store, sep="\n")
+        elif name in _CURRENT_ROWS:
+            self._emit(_CURRENT_ROWS[name](store))
         elif store.is_table(name):
             self._emit(store.read(name))
         else:
@@ -244,16 +290,22 @@ def _parser() -> argparse.ArgumentParser:
     publishing = command(Run.publish, inputs, store, dated)
     publishing.add_argument("--with-csv", action="store_true", help="also write each table as one CSV file")
     publishing.add_argument("--from-history", action="store_true", help="use the history that the store keeps")
-    for plain in (Run.history, Run.backfill, Run.refresh_csv, Run.store_runs, Run.export_csv):
+    for plain in (Run.history, Run.backfill, Run.refresh_csv, Run.store_runs, Run.export_csv, Run.archive):
         command(plain, inputs, store)
     command(Run.collect, inputs, store, refresh).add_argument("--date", help="only this day's runs", **day)
     rebuilding = command(Run.rebuild, inputs, store, refresh)
     rebuilding.add_argument("--date", help="only this day's pages", **day)
     rebuilding.add_argument("--reshaped", action="store_true", help="also read titles and prices of reshaped pages")
     following = command(Run.follow, inputs, store)
-    following.add_argument("kind", choices=[*_ROW_STREAMS, "listing-states", "pages", "walls"])
+    following.add_argument("kind", choices=[*_ROW_STREAMS, "listing-states", "pages", "responses", "walls"])
     following.add_argument("landing", help="folder in which the new files land")
     following.add_argument("--interval", help="for example '5 minutes'; without it, stop when up to date")
+    checking = command(Run.check_silence, store, output)
+    checking.add_argument("--through", default=date.today() - timedelta(days=1), help="default: yesterday", **day)
+    planning = command(Run.plan_sweep, inputs, store)
+    planning.add_argument("--keep-pct", type=float, default=95, help="the share of the observations to keep")
+    planning.set_defaults(date=None)
+    command(Run.compact, store)
     command(Run.audit, inputs, output)
     querying = command(Run.query, inputs, output)
     querying.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")

@@ -98,6 +98,12 @@ def gate_verdicts(verdicts: DataFrame) -> DataFrame:
     )
 
 
+def refusals(verdicts: DataFrame, tried: DataFrame) -> DataFrame:
+    """The `tried` dates and platforms that have no passing snapshot among the `gate` rows, with the `reason`."""
+    refused = tried.join(verdicts, SNAPSHOT, "left").where("passed IS NOT TRUE")
+    return refused.selectExpr(*SNAPSHOT, "coalesce('mostly without ' || failed_field, 'no listings') AS reason")
+
+
 def passing(snapshots: DataFrame, verdicts: DataFrame, keys: Sequence[str] = SNAPSHOT) -> DataFrame:
     """The rows of the snapshots that passed the gate."""
     return snapshots.join(verdicts.where("passed").select(*keys), list(keys), "left_semi").select(*snapshots.columns)

@@ -18,6 +18,11 @@ def newest_first(*columns: str) -> list[Column]:
     return [F.desc(column) for column in columns]
 
 
+def is_late() -> Column:
+    """Whether a raw row arrived on a later day than it was collected for."""
+    return F.expr("date(loaded_at) > date")
+
+
 def deduplicate(rows: DataFrame) -> DataFrame:
     """One row per listing and day, so that reruns and repeated deliveries aren't counted twice."""
     return first_per(rows, [*BY_ITEM, "date"], newest_first(*VERSION))
@@ -36,6 +41,12 @@ def join_lists(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.concat_ws(LIST_SEPARATORS[name], name) for name in lists})
 
 
+def split_lists(rows: DataFrame) -> DataFrame:
+    """Turn the list columns back into lists, unless they still are."""
+    texts = [name for name, kind in rows.dtypes if name in LIST_SEPARATORS and kind == "string"]
+    return rows.withColumns({name: F.split(name, f"[{LIST_SEPARATORS[name]}]") for name in texts})
+
+
 def conform(rows: DataFrame) -> DataFrame:
     """Give missing values one form: '' for text, false for flags and null, never NaN, for numbers."""
     forms = {

@@ -19,9 +19,17 @@ def bucket() -> Column:
     return F.concat_ws("|", "slug", "query")
 
 
-def _file_token(text: str) -> Column:
-    safe = F.substring(F.regexp_replace(clean(text), f"[^A-Za-z0-9{THAI_CLASS}_-]+", "_"), 1, TOKEN_LENGTH)
-    return F.regexp_replace(safe, r"\A\z", "x")
+def _file_token() -> Column:
+    def token(text: str) -> Column:
+        safe = F.substring(F.regexp_replace(clean(text), f"[^A-Za-z0-9{THAI_CLASS}_-]+", "_"), 1, TOKEN_LENGTH)
+        return F.regexp_replace(safe, r"\A\z", "x")
+
+    return F.concat_ws("-", token("slug"), token("query"))
+
+
+def page_name() -> Column:
+    """The name under which a logged response is archived. A rerun on the same day gets the same one."""
+    return F.format_string("%s-%s-%s-p%s.json.gz", F.col("run_date").cast("string"), "platform", _file_token(), "page")
 
 
 def active_targets(targets: DataFrame, platform: str | None = None, contains: str | None = None) -> DataFrame:
@@ -45,7 +53,7 @@ def active_targets(targets: DataFrame, platform: str | None = None, contains: st
         "query",
         bucket().alias("bucket"),
         F.when(has_text("pages"), strip("pages").try_cast("int")).otherwise(1).alias("pages"),
-        F.concat_ws("-", _file_token("slug"), _file_token("query")).alias("file_token"),
+        _file_token().alias("file_token"),
     )
 
 

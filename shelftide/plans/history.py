@@ -1,11 +1,11 @@
 """The history of the allowed platforms and the changes in it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelftide.jobs.history import backfill, checked_scope, publish_changes, rebuild_history
 from shelftide.operators import calendar, changes, rollups, scope
 from shelftide.operators.history import PREVIOUS, latest_history
+from shelftide.operators.snapshots import is_late
 from shelftide.plans import inputs
 from shelftide.schema import HISTORY_COLUMNS, OBSERVATION
 from shelftide.sources.store import Store
@@ -38,11 +38,11 @@ def history_build(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def history_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the history of the rows that arrived on their day, merge in the late ones and return what changed."""
-    rows, store = inputs.scoped_rows(spark, data_dir), Store(spark, out_dir)
-    is_late = F.expr("date(loaded_at) > date")
-    backfill(store, rows.where(~is_late))
+    rows, allow_list = inputs.raw_rows(spark, data_dir), inputs.allow_list(spark, data_dir)
+    store = Store(spark, out_dir)
+    backfill(store, rows.where(~is_late()), allow_list)
     shown = ["action", "promo_price", "prev_date", "prev_promo", "promo_change", "units_sold_delta", "variant_changed"]
-    return backfill(store, rows.where(is_late)).select(*OBSERVATION, *shown)
+    return backfill(store, rows.where(is_late()), allow_list).select(*OBSERVATION, *shown)
 
 
 def organic_listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ WITH readings AS (
 ), stretches AS (
     SELECT *, sum(opens::INT) OVER (ORDER BY platform, item_id, date) AS stretch FROM readings
 ), means AS (
-    SELECT stretch, a.date AS since, b.date, avg(b.units_sold) OVER (PARTITION BY stretch, a.date ORDER BY b.date) AS mean
+    SELECT stretch, a.date AS since, b.date,
+           avg(b.units_sold) OVER (PARTITION BY stretch, a.date ORDER BY b.date) AS mean
     FROM stretches a JOIN stretches b USING (stretch)
     WHERE b.date >= a.date
 ), repaired AS (

@@ -16,8 +16,8 @@ WITH listings AS (
     HAVING date BETWEEN min(first_date) AND max(last_date)
 ), sizes AS (
     SELECT *, seen_before + (seen + 1) * missed / (seen_again + 1) AS marked, marked - seen_before + seen AS released,
-           if(seen_before > 0 AND seen_again > 0, greatest((seen + 1) * marked / (seen_before + 1), seen + missed), NULL)
-               AS population
+           if(seen_before > 0 AND seen_again > 0,
+              greatest((seen + 1) * marked / (seen_before + 1), seen + missed), NULL) AS population
     FROM counts
 ), rates AS (
     SELECT *, if(seen_again > 0 AND lead(seen_again) OVER w > 0, lead(marked) OVER w / released, NULL) AS survival,

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PIN_MAX_ROWS = 50_000
@@ -79,11 +79,15 @@ def pin_small(frame: DataFrame, max_rows: int = PIN_MAX_ROWS) -> DataFrame:
     return frame.sparkSession.createDataFrame(head, frame.schema)
 
 
+def row_bytes(frame: DataFrame) -> Column:
+    """An upper bound on the size of a row of a flat table."""
+    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in frame.dtypes if kind == "string"]
+    return sum(texts, F.lit(16 * len(frame.columns)))
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether a flat table, measured row by row, is small enough to send to every executor."""
-    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in frame.dtypes if kind == "string"]
-    size = frame.agg(F.sum(sum(texts, F.lit(16 * len(frame.columns))))).first()[0]
-    return (size or 0) <= BROADCAST_MAX_BYTES
+    return (frame.agg(F.sum(row_bytes(frame))).first()[0] or 0) <= BROADCAST_MAX_BYTES
 
 
 def key_filter(batch: DataFrame, key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:

@@ -3,15 +3,21 @@
 Spark's file sources hide empty files and names that start with '_' or '.', which are just what an audit must
 see, and one damaged archive would fail their job. So folders are listed and read through Arrow, which takes
 mounted paths and s3://, gs:// and hdfs:// URIs. A file is opened only if a query uses its content.
+
+An archive's pages lie directly in its folder or, so that days can be listed side by side and one day alone, in
+subfolders named by their date.
 """
 
 import gzip
-import json
+import os
+import re
 import sys
+import uuid
 import zlib
 from collections.abc import Callable, Iterator, Sequence
 from datetime import date
-from functools import cache
+from functools import cache, partial
+from itertools import islice
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -19,7 +25,6 @@ from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 from shelftide.operators.csv_files import text_records
 from shelftide.session import checkpoint
@@ -31,27 +36,46 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 FILES_PER_TASK = 500
 
 _TASK_BYTES = 32 << 20
+_NAMES_AT_ONCE = 10_000
 _LISTING = "uri string, inside string, size bigint, modified bigint"
 _MODIFIED_AT = "CAST(timestamp_micros(modified) AS timestamp_ntz)"
 
-
-def read_page_archive(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
-    """Every file in `folder`, or those of one day, like the `payload_files` table.
-
-    A file that isn't gzipped text, such as an empty or cut-off one, has a null body.
-    """
-    return _as_pages(_list_folders(spark, [FileSystem(spark, folder).uri(folder)], False, f"{day}-" if day else ""))
+_DAY = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
+# How a page's name becomes a path. A name that is too long for a file is continued in a subfolder.
+_ESCAPES = {"%": "%25", "/": "%2F", "\0": "%00"}
+_CONTINUED = "%/%"
+_NAME_BYTES = 250
 
 
-def stream_page_archive(spark: SparkSession, folder: str, ledger: str) -> DataFrame:
-    """`read_page_archive` for the files that land in `folder`, as a stream. A file that changes comes again.
+def read_page_archive(
+    spark: SparkSession, folder: str, day: date | None = None, known: DataFrame | None = None
+) -> DataFrame:
+    """Every file of the archive in `folder`, or those of one day, like the `payload_files` table.
 
-    `ledger` is a folder of the stream's own, in which it notes the files that it has found. It belongs with the
-    query's checkpoint.
+    A file that isn't gzipped text, such as an empty or cut-off one, has a null body. The files that `known` lists by
+    `file_name` and `landed_at` are left out unopened.
+    """
+    uri, prefix = FileSystem(spark, folder).uri(folder), str(day or "")
+    name = F.replace(F.regexp_replace("inside", f"^{_DAY}/", ""), F.lit(_CONTINUED))
+    for character, escaped in reversed(_ESCAPES.items()):
+        name = F.replace(name, F.lit(escaped), F.lit(character))
+    listing = _list_folders(spark, [uri], f"{_DAY}|.*%", prefix)
+    listing = listing.withColumns({"file_name": name, "landed_at": F.expr(_MODIFIED_AT)})
+    if day:
+        listing = listing.where(F.col("file_name").startswith(f"{day}-"))
+    if known is not None:
+        listing = listing.join(known, ["file_name", "landed_at"], "left_anti")
+    return _dealt_out(listing).select("file_name", _contents(_inflate).cast("string").alias("body"), "landed_at")
+
+
+def write_page_archive(pages: DataFrame, folder: str) -> None:
+    """Put each `body`, gzipped, into the archive in `folder`, in place of any page with the same `file_name`.
+
+    Names must be distinct. A page gets its name only when it is whole, and a null body gives an empty file.
     """
-    spark.dataSource.register(_LandingFiles)
-    uris = {name: FileSystem(spark, path).uri(path) for name, path in {"folder": folder, "ledger": ledger}.items()}
-    return _as_pages(spark.readStream.format(_LandingFiles.name()).options(**uris).load())
+    write = partial(_write_pages, uri=FileSystem(pages.sparkSession, folder).uri(folder))
+    contents = pages.select("file_name", F.col("body").cast("binary"))
+    contents.mapInArrow(write, "file_name string").write.format("noop").mode("append").save()
 
 
 def read_data_folders(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
@@ -63,12 +87,12 @@ def read_data_folders(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     names = [unquote(uri).rsplit("/", 1)[-1] for uri in uris]
     labels = names if len(set(names)) == len(names) else [quote(uri, safe="") for uri in uris]
     named = spark.createDataFrame(pa.table({"label": labels, "uri": uris}), "label string, uri string")
-    return _as_files(_list_folders(spark, uris, True).join(named, "uri"), F.concat_ws("/", "label", "inside"))
+    return _as_files(_dealt_out(_list_folders(spark, uris)).join(named, "uri"), F.concat_ws("/", "label", "inside"))
 
 
 def read_folders_below(spark: SparkSession, root: str) -> DataFrame:
     """`read_data_folders` for all the folders in `root`, however many there are."""
-    listing = _list_folders(spark, [FileSystem(spark, root).uri(root)], True)
+    listing = _dealt_out(_list_folders(spark, [FileSystem(spark, root).uri(root)]))
     return _as_files(listing.where(F.col("inside").contains("/")), F.col("inside"))
 
 
@@ -77,9 +101,31 @@ def _as_files(listing: DataFrame, path: Column) -> DataFrame:
     return listing.select(path.alias("path"), content, F.expr(f"{_MODIFIED_AT} AS modified_at"))
 
 
-def _as_pages(listing: DataFrame) -> DataFrame:
-    body = _contents(_inflate).cast("string").alias("body")
-    return listing.select(F.col("inside").alias("file_name"), body, F.expr(f"{_MODIFIED_AT} AS landed_at"))
+def _write_pages(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+    system, root = fs.FileSystem.from_uri(uri)
+    create_dir = cache(system.create_dir)
+    create_dir(f"{root}/_unfinished")
+    for batch in batches:
+        for name, body in zip(*batch.to_pydict().values()):
+            path, day = _page_path(name), re.match(_DAY, name)
+            if day and not system.get_file_info(f"{root}/{path}").is_file:
+                path = f"{day[0]}/{path}"
+            unfinished = f"{root}/_unfinished/{uuid.uuid4().hex}"
+            with system.open_output_stream(unfinished, compression=None) as file:
+                file.write(b"" if body is None else gzip.compress(body, compresslevel=3, mtime=0))
+            create_dir(f"{root}/{path}".rpartition("/")[0])
+            system.move(unfinished, f"{root}/{path}")
+        yield batch.select(["file_name"])
+
+
+def _page_path(name: str) -> str:
+    """A relative path that stays inside the archive, whatever the name."""
+    path = name.translate(str.maketrans(_ESCAPES))
+    if path in ("", ".", "..", "_unfinished"):
+        return _CONTINUED + path
+    if len(path.encode()) > _NAME_BYTES:
+        return _CONTINUED.join(re.findall(f"(?s).{{1,{_NAME_BYTES // 4}}}", path))
+    return path
 
 
 def _inflate(content: bytes) -> bytes | None:
@@ -104,78 +150,63 @@ def _contents(convert: Callable[[bytes], bytes | None]) -> Column:
     return F.arrow_udf(read_files, "binary").asNondeterministic()("uri", "inside")
 
 
-def _entries(uri: str, below: str | None = None) -> Iterator[tuple[str, str, int | None, int | None]]:
-    """The `_LISTING` rows of a folder, where a subfolder has no size; or those of everything `below` a subfolder."""
-    system, root = fs.FileSystem.from_uri(uri)
-    selector = fs.FileSelector(f"{root}/{below}", recursive=True) if below else fs.FileSelector(root)
-    for entry in system.get_file_info(selector):
-        facts = (entry.size, entry.mtime_ns // 1000) if entry.is_file else (None, None)
-        yield uri, entry.path.removeprefix(f"{root}/"), *facts
-
-
-def _list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the folders among `_LISTING` rows by what they hold."""
-    for batch in batches:
-        yield batch.drop_null()
-        for folder in batch.filter(batch["size"].is_null()).to_pylist():
-            if entries := list(_entries(folder["uri"], folder["inside"])):
-                yield pa.record_batch(list(map(list, zip(*entries))), schema=batch.schema)
-
+def _top_entries(uri: str, prefix: str) -> Iterator[tuple]:
+    """The `_LISTING` rows of the names in a folder that start with `prefix`. Those without a size await `_look_up`.
 
-def _list_folders(spark: SparkSession, uris: list[str], recursive: bool, prefix: str = "") -> DataFrame:
-    """List the folders once, subfolders side by side, and deal their files out in portions that suit a task."""
-    cores = spark.sparkContext.defaultParallelism
-    folders = spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
-    unlisted = folders.selectExpr("uri", "string(NULL) AS inside", "bigint(NULL) AS size", "bigint(NULL) AS modified")
-    listing = unlisted.mapInArrow(_list_files, _LISTING)
-    if recursive:
-        listing = listing.repartition(cores, "uri", "inside").mapInArrow(_list_files, _LISTING)
-    listing = checkpoint(listing.dropna().where(F.col("inside").startswith(prefix)))
-    files, size = listing.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
-    return listing.repartition(max(cores, files // FILES_PER_TASK, size // _TASK_BYTES), "uri", "inside")
+    A mounted folder is read name by name, and none of its files is looked at yet.
+    """
+    system, root = fs.FileSystem.from_uri(uri)
+    if system.type_name == "local":
+        with os.scandir(root) as entries:
+            yield from ((uri, entry.name, None, None) for entry in entries if entry.name.startswith(prefix))
+    else:
+        entries = system.get_file_info(fs.FileSelector(root))
+        yield from (_listed(uri, root, entry) for entry in entries if entry.base_name.startswith(prefix))
 
 
-class _LandingFiles(DataSource):
-    """A stream of the `_LISTING` rows of a folder's new and changed files."""
+def _listed(uri: str, root: str, entry: fs.FileInfo) -> tuple:
+    facts = (entry.size, entry.mtime_ns // 1000) if entry.is_file else (None, None)
+    return uri, entry.path.removeprefix(f"{root}/"), *facts
 
-    def schema(self) -> str:
-        return _LISTING
 
-    def streamReader(self, schema) -> DataSourceStreamReader:
-        return _LedgerReader(self.options["folder"], self.options["ledger"])
+def _look_up(batches: Iterator[pa.RecordBatch], subfolders: str, prefix: str) -> Iterator[pa.RecordBatch]:
+    """Replace the `_LISTING` rows that have no size by what they stand for: a folder's names, a file or all below."""
+    connect = cache(fs.FileSystem.from_uri)
 
+    def entries(uri: str, inside: str | None) -> Iterator[tuple]:
+        if inside is None:
+            return _top_entries(uri, prefix)
+        system, root = connect(uri)
+        found = [system.get_file_info(f"{root}/{inside}")]
+        if found[0].type == fs.FileType.Directory and re.fullmatch(subfolders, inside, re.DOTALL):
+            found = system.get_file_info(fs.FileSelector(found[0].path, recursive=True))
+        return (_listed(uri, root, entry) for entry in found if entry.is_file)
 
-class _LedgerReader(DataSourceStreamReader):
-    """Notes new files in numbered sheets of a ledger. An offset counts sheets, so a replayed batch is the same."""
+    for batch in batches:
+        yield batch.drop_null()
+        unknown = batch.filter(batch["size"].is_null()).to_pylist()
+        rows = (row for name in unknown for row in entries(name["uri"], name["inside"]))
+        while some := list(islice(rows, _NAMES_AT_ONCE)):
+            yield pa.record_batch(list(map(list, zip(*some))), schema=batch.schema)
 
-    def __init__(self, folder: str, ledger: str):
-        self.folder, self.ledger = folder, ledger
-        self.sheets, self.noted = 0, set()
 
-    def initialOffset(self) -> dict:
-        return {"sheets": 0}
+def _list_folders(spark: SparkSession, uris: list[str], subfolders: str = ".*", prefix: str = "") -> DataFrame:
+    """The files in the folders and in their `subfolders`, a pattern, whose top-level name starts with `prefix`.
 
-    def latestOffset(self) -> dict:
-        system, root = fs.FileSystem.from_uri(self.ledger)
-        system.create_dir(root)
-        while system.get_file_info(f"{root}/{self.sheets}.json").is_file:
-            self.noted.update(self.read(InputPartition(self.sheets)))
-            self.sheets += 1
-        landed = [file for file in _entries(self.folder) if None not in file and file not in self.noted]
-        starts = range(0, len(landed), FILES_PER_TASK)
-        for number, start in enumerate(starts, self.sheets):
-            with system.open_output_stream(f"{root}/{number}.unfinished") as sheet:
-                sheet.write(json.dumps(landed[start : start + FILES_PER_TASK]).encode())
-            system.move(f"{root}/{number}.unfinished", f"{root}/{number}.json")
-        return {"sheets": self.sheets + len(starts)}
+    One task per folder passes its names on. All tasks then look up the files and list the subfolders among them.
+    """
+    look_up = partial(_look_up, subfolders=subfolders, prefix=prefix)
+    folders = spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
+    unlisted = folders.selectExpr("uri", "string(NULL) AS inside", "bigint(NULL) AS size", "bigint(NULL) AS modified")
+    names = unlisted.mapInArrow(look_up, _LISTING).repartition(spark.sparkContext.defaultParallelism, "uri", "inside")
+    return names.mapInArrow(look_up, _LISTING)
 
-    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        return [InputPartition(number) for number in range(start["sheets"], end["sheets"])]
 
-    def read(self, partition: InputPartition) -> Iterator[tuple]:
-        system, root = fs.FileSystem.from_uri(self.ledger)
-        with system.open_input_stream(f"{root}/{partition.value}.json") as sheet:
-            return map(tuple, json.loads(sheet.read()))
+def _dealt_out(listing: DataFrame) -> DataFrame:
+    """Fix a listing, and deal its files out in portions that suit a task."""
+    listing, cores = checkpoint(listing), listing.sparkSession.sparkContext.defaultParallelism
+    files, size = listing.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
+    return listing.repartition(max(min(cores, files), 1, files // FILES_PER_TASK, size // _TASK_BYTES), "uri", "inside")
 
 
 def read_targets_csv(spark: SparkSession, path: str) -> DataFrame:

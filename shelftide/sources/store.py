@@ -4,25 +4,21 @@ Overwriting a folder in place shows readers half a table and loses the old one i
 every write goes to a new folder, `<table>/version=<id>/`, and a numbered JSON file in `_commits/`
 names the folders that are current. That file appears last, by a rename. Nothing is ever deleted, so
 a long query keeps the version that it started with. One job writes to a store at a time.
-
-A table that changes a little at a time is amended: the changed rows go to a further folder of their
-partition, and take the place of the older rows with the same key when the table is read.
 """
 
 import json
 import logging
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import count
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from shelftide.errors import NoDataError
-from shelftide.operators.ranking import first_per
 from shelftide.session import fresh_folder
 from shelftide.sources.filesystem import FileSystem
 
@@ -31,9 +27,6 @@ log = logging.getLogger(__name__)
 # A partition is identified by its values as text, for example ('2025-04-21', 'shop').
 Partition = tuple[str, ...]
 
-# With more amendments than this, a partition is compacted.
-MAX_AMENDMENTS = 8
-
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -47,14 +40,6 @@ def _partition(folder: str) -> Partition:
     return tuple("" if value == _EMPTY_VALUE else value for value in values)
 
 
-def _by_partition(folders: Iterable[str]) -> dict[Partition, list[str]]:
-    """Each partition's folders: its base, then its amendments from old to new."""
-    grouped = {}
-    for folder in folders:
-        grouped.setdefault(_partition(folder), []).append(folder)
-    return grouped
-
-
 class Store:
     """The tables under `root` as of its newest commit. Without a root, a new store in the shared folder."""
 
@@ -77,6 +62,26 @@ class Store:
         """False for a folder of other files, such as the report."""
         return "schema" in self._entry(name)
 
+    @property
+    def commits(self) -> int:
+        """How many commits came before."""
+        return self._number
+
+    def noted(self, name: str, fact: str) -> object:
+        """What a job has noted about a table; None if nothing."""
+        return self._entries.get(name, {}).get("notes", {}).get(fact)
+
+    def partition_columns(self, name: str) -> list[str]:
+        return self._entry(name)["partition_by"]
+
+    def partitions(self, name: str) -> set[Partition]:
+        """The partitions of a table that may not exist yet. This reads no data."""
+        return set(self.folder_counts(name))
+
+    def folder_counts(self, name: str) -> Counter[Partition]:
+        """How many folders each of the `partitions` has; more than one after an append."""
+        return Counter(map(_partition, self._current(name) if name in self else []))
+
     def locations(self, name: str, only: Iterable[Partition] | None = None) -> list[str]:
         """The folders that hold a table, or just some of its partitions."""
         return [f"{self.root}/{name}/{folder}" for folder in self._current(name, only)]
@@ -92,13 +97,13 @@ class Store:
 
     def read(self, name: str, only: Iterable[Partition] | None = None) -> DataFrame:
         """Read a table, or just some of its partitions."""
-        layers = _by_partition(self._current(name, only)).values()
-        rows = self._read_folders(name, [folders[0] for folders in layers])
-        if amendments := [folder for folders in layers for folder in folders[1:]]:
-            changed = self._read_folders(name, amendments)
-            unchanged = rows.join(changed, self._entry(name)["key"], "left_anti").select(*rows.columns)
-            return unchanged.union(self._newest(name, amendments))
-        return rows
+        entry = self._entry(name)
+        schema = StructType.fromJson(entry["schema"])
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
+        rows = reader.parquet(*self.locations(name, only)).to(schema)
+        # Spark reads an empty partition value back as null.
+        text_keys = [column for column in entry["partition_by"] if schema[column].dataType == StringType()]
+        return rows.fillna("", text_keys) if text_keys else rows
 
     def with_stored(self, name: str, rows: DataFrame, only: Iterable[Partition]) -> DataFrame:
         """`rows` together with some partitions of a table that may not exist yet."""
@@ -108,7 +113,11 @@ class Store:
     def commit(self) -> Iterator["Draft"]:
         """Publish everything that the block writes to the draft, or nothing if the block fails."""
         draft = Draft(self.spark, self.root)
+        before = json.dumps(draft._entries)
         yield draft
+        if json.dumps(draft._entries) == before:
+            self._number, self._entries = draft._number, draft._entries
+            return
         number = draft._number + 1
         pending = f"{self.root}/_commits/{uuid.uuid4().hex}.pending"
         self.files.write_text(pending, json.dumps({"number": number, "entries": draft._entries}))
@@ -125,21 +134,6 @@ class Store:
         wanted = None if only is None else set(only)
         return [folder for folder in self._entry(name)["folders"] if wanted is None or _partition(folder) in wanted]
 
-    def _read_folders(self, name: str, folders: Sequence[str], with_version: bool = False) -> DataFrame:
-        entry = self._entry(name)
-        schema = StructType.fromJson(entry["schema"])
-        schema = schema.add("version", "string") if with_version else schema
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
-        rows = reader.parquet(*[f"{self.root}/{name}/{folder}" for folder in folders]).to(schema)
-        # Spark reads an empty partition value back as null.
-        text_keys = [column for column in entry["partition_by"] if schema[column].dataType == StringType()]
-        return rows.fillna("", text_keys) if text_keys else rows
-
-    def _newest(self, name: str, folders: Sequence[str]) -> DataFrame:
-        """The last row written for each key in some folders of an amended table."""
-        rows = self._read_folders(name, folders, with_version=True)
-        return first_per(rows, self._entry(name)["key"], [F.desc("version")]).drop("version")
-
     def _folders(self, name: str, version: str, partition_by: Sequence[str]) -> list[str]:
         return self.files.glob(f"{self.root}/{name}", "/".join([version, *(f"{column}=*" for column in partition_by)]))
 
@@ -163,20 +157,23 @@ class Draft(Store):
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), arranged: bool = False) -> None:
         """Replace a whole table. Rows that are `arranged` by partition already are written without a shuffle."""
-        self._write(name, rows if arranged else _clustered(rows, partition_by), partition_by, keep=[])
+        self._write(name, rows if arranged else _clustered(rows, partition_by), partition_by)
+
+    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), arranged: bool = False) -> None:
+        """Add rows to a table, which may not exist yet."""
+        earlier = self._current(name) if name in self else []
+        self.write(name, rows, partition_by, arranged)
+        self._entries[name]["folders"][:0] = earlier
+
+    def note(self, name: str, fact: str, value: object) -> None:
+        """Record a JSON value with a table."""
+        self._entry(name).setdefault("notes", {})[fact] = value
 
     def show_only(self, name: str, columns: Sequence[str]) -> None:
         """Publish only these columns of a written table, without writing it again."""
         schema = StructType.fromJson(self._entry(name)["schema"])
         self._entries[name]["schema"] = StructType([schema[column] for column in columns]).jsonValue()
 
-    def clear(self, name: str, partitions: Iterable[Partition]) -> None:
-        """Stop publishing some partitions of a table, if there is one."""
-        if name in self:
-            cleared = set(partitions)
-            staying = [folder for folder in self._current(name) if _partition(folder) not in cleared]
-            self._entries[name]["folders"] = staying
-
     def replace_partitions(
         self,
         name: str,
@@ -190,29 +187,13 @@ class Draft(Store):
 
         With `order`, the files of each partition hold its rows in that order.
         """
-        self.clear(name, clear)
+        earlier = self._current(name) if name in self else []
         if not arranged:
             rows = rows.orderBy(*partition_by, *order) if order else _clustered(rows, partition_by)
-        self._write(name, rows, partition_by, self._current(name) if name in self else [])
-
-    def amend(self, name: str, rows: DataFrame, key: Sequence[str], partition_by: Sequence[str] = ()) -> None:
-        """Like `upsert` for one row per non-null key, but writes only `rows`.
-
-        Now and then a partition's amendments are merged. Its base joins in once they are half its size, so
-        the work of compacting stays in proportion to the changes.
-        """
-        earlier = self._current(name) if name in self else []
-        self._write(name, rows.hint("rebalance", *partition_by), partition_by, keep=[])
-        folders, merging = earlier + self._current(name), []
-        self._entries[name] |= {"folders": folders, "key": list(key)}
-        for base, *amendments in _by_partition(folders).values():
-            if len(amendments) > MAX_AMENDMENTS:
-                sizes = [self.files.folder_size(f"{self.root}/{name}/{folder}") for folder in (base, *amendments)]
-                merging += [base, *amendments] if 2 * sum(sizes[1:]) >= sizes[0] else amendments
-        if merging:
-            self.write(name, self._newest(name, merging), partition_by)
-            folders = [folder for folder in folders if folder not in merging] + self._current(name)
-            self._entries[name] |= {"folders": folders, "key": list(key)}
+        self._write(name, rows, partition_by)
+        replaced = self.partitions(name).union(clear)
+        staying = [folder for folder in earlier if _partition(folder) not in replaced]
+        self._entries[name]["folders"] = sorted(staying + self._current(name), key=_partition)
 
     def upsert(
         self,
@@ -240,14 +221,13 @@ class Draft(Store):
         """A folder name that sorts after those of all earlier writes, and that no failed run has used."""
         return f"version=v{self._number + 1:012d}-{next(self._writes):04d}-{uuid.uuid4().hex[:16]}"
 
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str], keep: list[str]) -> None:
+    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         version = self._new_version()
         rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{name}/{version}")
-        newest = _by_partition(keep) | _by_partition(self._folders(name, version, partition_by))
         self._entries[name] = self._entries.get(name, {}) | {
             "schema": rows.schema.toNullable().jsonValue(),
             "partition_by": list(partition_by),
-            "folders": [folder for partition in sorted(newest) for folder in newest[partition]],
+            "folders": sorted(self._folders(name, version, partition_by), key=_partition),
         }
 
 

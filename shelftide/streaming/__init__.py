@@ -2,5 +2,5 @@
 
 No query has a watermark, because a backfilled day may arrive weeks late and must still count. Each
 batch is one commit, and applying a batch twice changes nothing, so a restart neither loses nor
-repeats rows. Give each query a store of its own.
+repeats rows. Only one query or job may write to a store at a time.
 """

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelftide.operators import quality, responses, sightings, targets
-from shelftide.operators.brands import alias_table
-from shelftide.schema import OBSERVATION, SNAPSHOT
-from shelftide.session import checkpoint, key_filter, pin_small, run_together
-from shelftide.sources.store import Draft, Store, partitions_of
+from shelftide.jobs import pages
+from shelftide.operators import responses
+from shelftide.operators.sightings import SITE_TEMPLATE
+from shelftide.operators.targets import page_name
+from shelftide.session import checkpoint
+from shelftide.sources.store import Draft, Store
 from shelftide.streaming.sink import commit_each_batch
 
 
@@ -17,52 +18,63 @@ def follow_pages(
     target_list: DataFrame,
     brand_aliases: DataFrame,
     store: Store,
-    site_template: str = sightings.SITE_TEMPLATE,
+    site_template: str = SITE_TEMPLATE,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep `live_snapshots` equal to a rebuild from all result pages that have landed.
+    """Keep `jobs.logs.live_snapshots` equal to a rebuild from the newest copy of every result page that has landed."""
+    merger = pages.PageMerger(target_list, brand_aliases, site_template)
 
-    Each page is parsed once, and a batch cleans and writes only the listings on its pages. `first_sightings`
-    keeps a listing's first sighting per bucket, which is enough to give a late page its proper place, and
-    `live_listings` the merged rows. The gate tests a snapshot as a whole after every batch, so it can also
-    withdraw one; see `snapshot_verdicts` and `skipped_pages`.
+    def apply(draft: Draft, batch: DataFrame) -> None:
+        merger.merge(draft, pages.newest_pages(draft, batch))
+
+    return commit_each_batch(files, store, "live_snapshots", apply, interval)
+
+
+def follow_archive(
+    archive: str,
+    target_list: DataFrame,
+    brand_aliases: DataFrame,
+    store: Store,
+    site_template: str = SITE_TEMPLATE,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """`follow_pages` for a folder of gzipped pages that something else writes.
+
+    Spark's file stream would overlook an overwritten page. So the query only supplies the beat, and each batch
+    compares the folder's listing with the pages that the store knows.
     """
-    active, aliases = pin_small(targets.active_targets(target_list)), alias_table(brand_aliases)
-
-    def publish(draft: Draft, firsts: DataFrame, touched: set) -> None:
-        listings = sightings.normalise(sightings.merge_sightings(firsts), aliases, site_template=site_template)
-        changed = checkpoint(listings.select(*sightings.LISTING_COLUMNS))
-        draft.amend("live_listings", changed, OBSERVATION, SNAPSHOT)
-        verdicts = pin_small(quality.gate(quality.profile(draft.read("live_listings", touched))))
-
-        # A snapshot that is live already gets the changed rows; one that passes for the first time gets all of them.
-        earlier = draft.read("snapshot_verdicts") if "snapshot_verdicts" in draft else verdicts.limit(0)
-        staying = pin_small(quality.passing(verdicts, earlier))
-        admitted = partitions_of(verdicts.where("passed"), SNAPSHOT) - partitions_of(staying, SNAPSHOT)
-        live = quality.passing(changed, staying).unionByName(draft.read("live_listings", admitted))
-        draft.clear("live_snapshots", partitions_of(verdicts.where("NOT passed"), SNAPSHOT))
-        run_together(
-            draft.spark,
-            lambda: draft.amend("live_snapshots", live, OBSERVATION, SNAPSHOT),
-            lambda: draft.upsert("snapshot_verdicts", verdicts, SNAPSHOT),
-        )
+    merger = pages.PageMerger(target_list, brand_aliases, site_template)
+    beat = store.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+    return commit_each_batch(beat, store, None, lambda draft, _: pages.merge_archive(draft, archive, merger), interval)
+
+
+def follow_responses(
+    request_log: DataFrame,
+    archive: str,
+    target_list: DataFrame,
+    brand_aliases: DataFrame,
+    store: Store,
+    site_template: str = SITE_TEMPLATE,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Write every real result page of a request log into the folder `archive`, and keep its snapshots.
+
+    A page that was fetched later on the same day overwrites the earlier copy, in the folder and in
+    `jobs.logs.live_snapshots`. `unarchived_responses` lists the others with their `reason`: the verdict of a block
+    page or failure, or 'superseded' for a page of which a newer copy had come already.
+    """
+    merger = pages.PageMerger(target_list, brand_aliases, site_template)
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        pages = targets.match_pages(batch, active)
-        names = checkpoint(pages.select("file_name", "status", *SNAPSHOT))
-        touched = partitions_of(names.where("status = 'matched'"), SNAPSHOT)
-        firsts = checkpoint(sightings.first_per_bucket(sightings.archive_sightings(pages)))
-        if "first_sightings" in draft:
-            known = key_filter(firsts, OBSERVATION)(draft.read("first_sightings", touched))
-            firsts = checkpoint(sightings.first_per_bucket(firsts.unionByName(known)))
-        run_together(
-            draft.spark,
-            lambda: publish(draft, firsts, touched),
-            lambda: draft.amend("first_sightings", firsts, [*OBSERVATION, "bucket"], SNAPSHOT),
-            lambda: draft.amend("skipped_pages", targets.skipped_pages(names), ["file_name"]),
-        )
+        named = responses.classify(batch.withColumn("content", F.col("body"))).withColumn("file_name", page_name())
+        logged = ["response_id", "run_date", "file_name"]
+        judged = checkpoint(named.selectExpr(*logged, "verdict", "content AS body", "fetched_at AS landed_at"))
+        archived = pages.write_pages(draft, judged.where("verdict = 'ok'"), archive, merger)
+        reasons = judged.selectExpr(*logged, "IF(verdict = 'ok', 'superseded', verdict) AS reason").distinct()
+        others = checkpoint(reasons.join(archived.select("response_id"), "response_id", "left_anti"))
+        draft.upsert("unarchived_responses", others, ["response_id"], ["run_date"])
 
-    return commit_each_batch(files, store, "live_snapshots", apply, interval)
+    return commit_each_batch(request_log, store, "page_archive", apply, interval)
 
 
 def follow_walls(
@@ -70,16 +82,12 @@ def follow_walls(
 ) -> StreamingQuery:
     """Keep `wall_monitor`: good, blocked and failed responses per time window, platform and transport.
 
-    `response_verdicts` holds each response once, however often it was logged, and the windows that a batch
-    touches are counted again from it. Copies are dropped before they are shuffled.
+    Spark's state store remembers the responses and the counts, and a batch rewrites only its own days.
     """
 
-    def apply(draft: Draft, batch: DataFrame) -> None:
-        day = F.col("window_start").cast("date")
-        verdicts = checkpoint(responses.timed_verdicts(batch, window).withColumn("day", day))
-        draft.amend("response_verdicts", verdicts, ["response_id"], ["day"])
-        known = draft.read("response_verdicts", partitions_of(verdicts, ["day"]))
-        counts = responses.verdict_counts(key_filter(verdicts, responses.MONITORED)(known))
-        draft.upsert("wall_monitor", checkpoint(counts.withColumn("day", day)), responses.MONITORED, ["day"])
-
-    return commit_each_batch(request_log, store, "wall_monitor", apply, interval)
+    def apply(draft: Draft, changed: DataFrame) -> None:
+        dated = checkpoint(changed.withColumn("day", F.col("window_start").cast("date")))
+        draft.upsert("wall_monitor", dated, responses.MONITORED, ["day"])
+
+    counts = responses.verdict_counts(responses.timed_verdicts(request_log, window))
+    return commit_each_batch(counts, store, "wall_monitor", apply, interval)

@@ -8,7 +8,7 @@ from tests.builders import day, frame
 
 
 def estimates(spark, sightings):
-    rows = [{"date": day(on), "platform": "shop", "item_id": item, "subcategory": shelf} for on, item, shelf in sightings]
+    rows = [{"date": day(on), "platform": "shop", "item_id": item, "subcategory": name} for on, item, name in sightings]
     observed = frame(spark, "date date, platform string, item_id string, subcategory string", rows)
     return sorted(shelf_population(observed).where("subcategory = 'Tea'").collect())
 

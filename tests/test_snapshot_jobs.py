@@ -159,7 +159,9 @@ def test_the_latest_run_that_saw_a_listing_supplies_its_row(spark, tmp_path):
     ]
 
 
-def test_merging_in_any_order_equals_a_rebuild(spark, store):
+@pytest.mark.parametrize("broadcast_bytes", [history.BROADCAST_MAX_BYTES, 0])
+def test_merging_in_any_order_equals_a_rebuild(spark, store, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(history, "BROADCAST_MAX_BYTES", broadcast_bytes)
     rows = awkward.snapshot_rows(seed=11)
     deliveries = [[row for row in rows[::2] if row["date"].day in days] for days in ({3, 4}, {8}, {1, 9}, {2, 5})]
     for delivery in [*deliveries, [], rows[1::2]]:

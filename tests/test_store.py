@@ -64,19 +64,20 @@ def test_an_upsert_rewrites_only_its_partitions(spark, store):
 
 
 @pytest.mark.parametrize("partition_by", [[], ["shelf"]])
-def test_amendments_replace_rows_and_are_compacted_in_proportion(spark, store, monkeypatch, partition_by):
-    monkeypatch.setattr("shelftide.sources.store.MAX_AMENDMENTS", 2)
-    prices, bases = {}, []
-    for batch, size in enumerate([20_000, 3, 2, 1, 0, 20_000, 2]):
-        changed = {("a", item): item + batch for item in range(size)}
-        prices |= changed
+def test_appended_rows_stay_until_their_partition_is_replaced(spark, store, partition_by):
+    for rows in ([("a", 1, 10)], [], [("a", 1, 20)]):
         with store.commit() as draft:
-            rows = table(spark, *[(*key, price) for key, price in changed.items()])
-            draft.amend("prices", rows, ["shelf", "item"], partition_by)
-        assert stored(store) == sorted((*key, price) for key, price in prices.items())
-        assert len(store.locations("prices")) <= 3
-        bases.append(store.locations("prices")[0])
-    assert len(set(bases[:5])) == 1 and bases[-1] != bases[0]
+            draft.append("prices", table(spark, *rows), partition_by)
+    assert stored(store) == [("a", 1, 10), ("a", 1, 20)]
+    with store.commit() as draft:
+        draft.replace_partitions("prices", table(spark, ("a", 2, 30)), partition_by)
+    assert stored(store) == [("a", 2, 30)]
+
+
+def test_a_job_that_changes_nothing_makes_no_commit(spark, store):
+    with store.commit():
+        pass
+    assert Store(spark, store.root).commits == 0
 
 
 @pytest.mark.parametrize("partition_by", [[], ["shelf"]])

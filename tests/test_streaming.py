@@ -1,16 +1,16 @@
 """Each stream must end where the batch query does, whatever the arrival order, across restarts and replays."""
 
-import gzip
 import random
 from contextlib import contextmanager
+from datetime import date
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelftide.jobs import logs
 from shelftide.operators.snapshots import join_lists
 from shelftide.plans import sql
-from shelftide.sources.folders import stream_page_archive
 from shelftide.sources.store import Store
 from shelftide.sources.tables import read_table, stream_table
 from shelftide.streaming import collection, observations
@@ -20,6 +20,8 @@ from tests.compare import assert_matches_sql, run_sql
 
 ALLOW_LIST = ["dashboard_platforms"]
 
+follow_silence = partial(observations.follow_silence, through=date(2025, 4, 21))
+
 # The stored table, with its stream, that stream's input, its static inputs and the statement to equal.
 STREAMS = {
     "history": (observations.follow_history, "snapshot_rows", ALLOW_LIST, "history_build"),
@@ -28,7 +30,9 @@ STREAMS = {
     "listing_states": (observations.follow_listing_states, "snapshot_rows", [], "listing_states"),
     "live_snapshots": (collection.follow_pages, "payload_files", ["targets", "brand_aliases"], "rebuilt_snapshots"),
     "wall_monitor": (collection.follow_walls, "fetch_responses", [], "verdict_counts"),
+    "silence_alerts": (follow_silence, "snapshot_rows", ALLOW_LIST, "silence_alerts"),
 }
+READERS = {"listing_states": logs.listing_states, "live_snapshots": logs.live_snapshots}
 
 
 class StopsAfterCommit(Store):
@@ -59,8 +63,12 @@ def check_stream(spark, awkward_dir, folder, table):
     catch_up(Store(spark, root))
 
     columns = run_sql(sql.statement(statement), awkward_dir).column_names
-    stored = join_lists(Store(spark, root).read(table))
-    assert_matches_sql(stored.select(*columns), sql.statement(statement), awkward_dir)
+    for _ in ("as appended", "compacted"):
+        store = Store(spark, root)
+        stored = join_lists(READERS[table](store) if table in READERS else store.read(table))
+        assert_matches_sql(stored.select(*columns), sql.statement(statement), awkward_dir)
+        logs.compact(store)
+    assert all(count == 1 for name in [*logs.KEYS, "baselines"] for count in store.folder_counts(name).values())
 
 
 @pytest.mark.parametrize("table", STREAMS)
@@ -87,28 +95,10 @@ def test_a_snapshot_that_passed_can_still_be_withdrawn(spark, store, tmp_path):
         land(tmp_path / "landing", "payload_files", list(pages))
         stream = stream_table(spark, str(tmp_path / "landing"), "payload_files")
         collection.follow_pages(stream, *lists, store).awaitTermination()
-        return store.read("live_snapshots").count()
+        return logs.live_snapshots(store).count()
 
     assert listings_after(page(1, "green", 1, item("a")), page(1, "unknown", 1)) == 1
     assert listings_after(page(1, "green", 2, item("b", name=None), item("c", name=None))) == 0
-    assert [row.failed_field for row in store.read("snapshot_verdicts").collect()] == ["product_name"]
+    assert [row.failed_field for row in store.read("live_verdicts").collect()] == ["product_name"]
     assert [row.status for row in store.read("skipped_pages").collect()] == ["no_target"]
     assert listings_after(page(1, "green", 3, item("d"))) == 4
-
-
-def test_a_streamed_archive_sees_every_file_once_and_a_finished_upload_again(spark, tmp_path):
-    def catch_up(contents):
-        for name, content in contents.items():
-            (tmp_path / "pages" / name).write_bytes(content)
-        seen = []
-        pages = stream_page_archive(spark, str(tmp_path / "pages"), str(tmp_path / "ledger")).drop("landed_at")
-        writer = pages.writeStream.foreachBatch(lambda batch, _: seen.extend(map(tuple, batch.collect())))
-        writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
-        return sorted(seen)
-
-    (tmp_path / "pages").mkdir()
-    packed = gzip.compress(b"{}")
-    # The last two files are damaged on purpose.
-    contents = {".x": packed, "_x": packed, "cut": packed[:-5], "empty": b""}
-    assert catch_up(contents) == [(".x", "{}"), ("_x", "{}"), ("cut", None), ("empty", None)]
-    assert catch_up({"empty": packed, "new": packed}) == [("empty", "{}"), ("new", "{}")]

@@ -48,7 +48,8 @@ def check_plan(spark, task_places):
     pick = random.Random(task_places).choice
     columns = {"platform": ["shop", "Shop", "mall"], "item_id": list(map(str, range(30))), "page": [0, 1, 1, 2, 4]}
     rows = [{"date": day(1), **{name: pick(values) for name, values in columns.items()}} for _ in range(150)]
-    rows = [row | {"priority": 10 * (row["platform"] == "mall") + int(row["item_id"]) // 8 + pick([0, 1])} for row in rows]
+    for row in rows:
+        row["priority"] = 10 * (row["platform"] == "mall") + int(row["item_id"]) // 8 + pick([0, 1])
     sightings = frame(spark, "date date, platform string, item_id string, page int, priority bigint", rows)
     assert by_target(plan_sweeps(sightings, 85, task_places)) == plain_greedy(rows, 85)
 

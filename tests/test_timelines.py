@@ -42,7 +42,8 @@ def test_regular_prices_equal_trying_every_sequence(spark, change_cost):
 
 def test_a_short_cut_is_a_real_discount_and_a_lasting_one_is_the_new_price(spark):
     prices = [100] * 5 + [80] * 3 + [100] * 5 + [50] * 5
-    others = [listing(30, "a", 70, sku_id="large", retail_price=None), listing(31, "a", 0), listing(32, "a", sku_id=" ")]
+    others = [listing(30, "a", 70, sku_id="large", retail_price=None)]
+    others += [listing(31, "a", 0), listing(32, "a", sku_id=" ")]
     rows = observed(spark, "price", {"a": prices}).union(frame(spark, "snapshot_rows", others))
     found = series(timelines.regular_prices(rows), "regular_price", "real_discount_pct", "list_markup_pct")
     usual = [(100, 0, 100)] * 5
