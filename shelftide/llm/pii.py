@@ -7,7 +7,7 @@ addresses, credentials, and numbers that stand side by side. Documents are read
 
 import re
 import string
-from bisect import bisect_left
+from bisect import bisect_right
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -38,12 +38,12 @@ Finding = tuple[str, int, int, bool]
 def find_personal_data(docs: DataFrame, model: SpanModel, mask: bool = False) -> DataFrame:
     """Each `doc_id` with its `spans`: `kind`, `start` and `end` in code points, and whether found `by_pattern`.
 
-    All spans of the patterns are reported, and those of the model that overlap none of them. They are ordered
+    All spans of the patterns are reported, and those of the model that lie within none of them. They are ordered
     by kind, `PATTERN_KINDS` first, and then by start. With `mask`, the `text` follows, with `[EMAIL]` and the like
     in their place. A null text is empty, and a text of any length is read whole. Other columns are ignored, null
     and repeated ids follow `corpus.documents`, and no rows give no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.kinds, model.weights, model.transitions))
+    shared = docs.sparkSession.sparkContext.broadcast((model.kinds, model.weights, model.transitions, model.max_tokens))
     kinds = list(dict.fromkeys([*PATTERN_KINDS, *model.kinds]))
 
     def inspect(chunk: pa.RecordBatch) -> Iterator[Columns]:
@@ -95,7 +95,7 @@ def _is_phone(match: bytes) -> bool:
 def _with_guesses(certain: list[Finding], guessed: list[Finding]) -> list[Finding]:
     certain.sort(key=lambda span: span[1])
     starts, reached = [span[1] for span in certain], [0, *accumulate((span[2] for span in certain), max)]
-    return certain + [span for span in guessed if reached[bisect_left(starts, span[2])] <= span[1]]
+    return certain + [span for span in guessed if reached[bisect_right(starts, span[1])] < span[2]]
 
 
 def _in_code_points(text: bytes, spans: list[Finding]) -> list[Finding]:

@@ -1,13 +1,13 @@
 """Labelled examples for the personal-data model, for corpora that nobody has annotated.
 
-Invented entities are put into passages of the corpus itself, beside look-alikes that identify nobody: dates,
+Invented entities are put into sentences of the corpus itself, beside look-alikes that identify nobody: dates,
 versions, prices and the like. All values are random, so the model learns forms and no real person's data.
 """
 
 import random
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -68,15 +68,16 @@ _ALPHABETS = {
     "u": string.ascii_uppercase + string.digits,
     "m": string.ascii_letters + string.digits,
 }
-_PASSAGE_WORDS = 8
+_SENTENCE_END = re.compile(r"(?<=[.!?])\s|\n")
 # Letters with any marks around them, or marks alone: the model must also see the tables and markup that hold no entity.
 _HARMLESS = re.compile(r"[^\w@=]*+[^\W\d_]*+[^\w@=]*+")
 
 
-def planted_examples(docs: DataFrame, count: int = MAX_EXAMPLES, seed: int = 0) -> DataFrame:
-    """About `count` rows of `text` and `spans`, made from passages of as many documents as there are, up to `count`.
+def planted_examples(docs: DataFrame, count: int = MAX_EXAMPLES, seed: int = 0, max_chars: int = 160) -> DataFrame:
+    """About `count` rows of `text` and `spans`, made from sentences of as many documents as there are, up to `count`.
 
-    Words that could be personal data themselves are left out of the passages. No documents give no examples.
+    Each row has a whole sentence or line, without the words that could be personal data themselves. It is drawn from
+    those of at most `max_chars` characters, which bounds the sample. No documents give no examples.
     """
     texts = text_bytes(docs)
     chosen = keep(texts.select("doc_id").orderBy(F.xxhash64("doc_id", F.lit(seed))).limit(count))
@@ -85,19 +86,19 @@ def planted_examples(docs: DataFrame, count: int = MAX_EXAMPLES, seed: int = 0)
     def plant(chunk: pa.RecordBatch) -> Iterator[Columns]:
         examples = []
         for row in chunk.to_pylist():
-            words = [word for word in row["text"].decode(errors="replace").split() if _HARMLESS.fullmatch(word)]
+            sentences = _SENTENCE_END.split(row["text"].decode(errors="replace"))
+            short = [sentence.split() for sentence in sentences if 0 < len(sentence.strip()) <= max_chars] or [[]]
             draw = random.Random(f"{seed} {row['doc_id']}")
-            examples += [example(words, draw) for _ in range(each)]
+            examples += [example(filter(_HARMLESS.fullmatch, words), draw) for words in draw.choices(short, k=each)]
         yield dict(zip(("text", "spans"), zip(*examples)))
 
     layout = "text string, spans array<struct<kind: string, start: long, end: long>>"
     return map_chunks(texts.join(F.broadcast(chosen), "doc_id"), plant, layout)
 
 
-def example(words: list[str], draw: random.Random) -> tuple[str, list[Entity]]:
-    """A few consecutive `words` with one or two entities or look-alikes among them, at times side by side."""
-    start = draw.randrange(max(len(words) - _PASSAGE_WORDS, 0) + 1)
-    parts = [(None, word[:40]) for word in words[start : start + _PASSAGE_WORDS]]
+def example(words: Iterable[str], draw: random.Random) -> tuple[str, list[Entity]]:
+    """The `words` with one or two entities or look-alikes among them, at times side by side."""
+    parts = [(None, word) for word in words]
     place = draw.randint(0, len(parts))
     for _ in range(draw.randint(1, 2)):
         place = place if draw.random() < 0.4 else draw.randint(0, len(parts))

@@ -6,6 +6,7 @@ another. Training maximises the likelihood of the given labellings among all. De
 boundaries and types are chosen together: a phone number followed by a card number is cut in the right place.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -13,10 +14,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelftide.llm.arrays import find, portions
-from shelftide.llm.span_features import FEATURE_BITS, JOINT_FEATURES, MAX_TOKENS, Lattice
+from shelftide.llm.arrays import find, offsets_of, portions
+from shelftide.llm.span_features import FEATURE_BITS, JOINT_FEATURES, MAX_TOKENS, Lattice, overlapping_parts
+
+log = logging.getLogger(__name__)
 
 MAX_EXAMPLES = 3_000
+PART_BYTES = 2 << 20
 
 _BATCH_BYTES = 5_000
 _LEARNING_RATE = 0.4
@@ -31,27 +35,41 @@ Entity = tuple[str, int, int]
 
 @dataclass(frozen=True)
 class SpanModel:
-    """A weight per feature slot and kind, and the score of each kind directly after each other."""
+    """A weight per feature slot and kind, the score of each kind directly after each other, and the longest entity."""
 
     kinds: tuple[str, ...]
     weights: np.ndarray
     transitions: np.ndarray
+    max_tokens: int = MAX_TOKENS
+
+    def decode(self, texts: Sequence[bytes], part_bytes: int = PART_BYTES) -> Iterator[tuple[int, str, int, int]]:
+        """The entities of each text's best labelling: its index, their kind, and their start and end in bytes.
 
-    def decode(self, texts: Sequence[bytes]) -> Iterator[tuple[int, str, int, int]]:
-        """The entities of each text's best labelling: its index, their kind, and their start and end in bytes."""
-        lattice, by_text = Lattice(texts), {}
+        Segments are scored `part_bytes` at a time, which bounds the memory and doesn't affect the result.
+        """
+        cut = (overlapping_parts(text, part_bytes, self.max_tokens) for text in texts)
+        parts = np.array([(row, *part) for row, own in enumerate(cut) for part in own], np.int64).reshape(-1, 5)
         # An entity that scores less than its two transitions could add is never part of the best labelling.
-        floor = -2 * self.transitions.max(initial=0)
-        for first, end in self._promising(lattice, floor):
-            scores = _scores(self.weights, lattice.features(first, end))
-            segment, kind = np.nonzero(scores > floor)
-            columns = lattice.row[first[segment]], end[segment], first[segment], kind, scores[segment, kind]
-            for row, *entity in zip(*(column.tolist() for column in columns)):
-                by_text.setdefault(row, []).append(entity)
+        floor, by_text, extents, earlier_tokens = -2 * self.transitions.max(initial=0), {}, {}, 0
+        for some in portions(parts[:, 2] - parts[:, 1], part_bytes):
+            rows, lows, highs, leads, spares = parts[some].T
+            lattice = Lattice([texts[row][low:high] for row, low, high in zip(rows, lows, highs)], self.max_tokens)
+            own_first, own_end = lattice.first_of_row[:-1] + leads, lattice.first_of_row[1:] - spares
+            numbers = earlier_tokens + offsets_of(own_end - own_first)
+            to_token, to_byte, earlier_tokens = numbers[:-1] - own_first, lows - lattice.offsets[:-1], numbers[-1]
+            for first, end in self._promising(lattice, floor):
+                scores, part = _scores(self.weights, lattice.features(first, end)), lattice.row[first]
+                scores[(first < own_first[part]) | (first >= own_end[part])] = -np.inf
+                segment, kind = np.nonzero(scores > floor)
+                first, end, part = first[segment], end[segment], part[segment]
+                places = lattice.starts[first] + to_byte[part], lattice.ends[end - 1] + to_byte[part]
+                columns = rows[part], *places, end + to_token[part], first + to_token[part], kind, scores[segment, kind]
+                for row, low, high, *entity in zip(*(column.tolist() for column in columns)):
+                    by_text.setdefault(row, []).append(entity)
+                    extents[entity[1], entity[0]] = low, high
         for row, entities in sorted(by_text.items()):
-            offset = lattice.offsets[row]
             for first, end, kind in best_labelling(entities, self.transitions):
-                yield row, self.kinds[kind], int(lattice.starts[first] - offset), int(lattice.ends[end - 1] - offset)
+                yield row, self.kinds[kind], *extents[first, end]
 
     def _promising(self, lattice: Lattice, floor: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The candidates from every token at which one starts whose score could exceed `floor` for some kind.
@@ -64,15 +82,15 @@ class SpanModel:
         for start in range(0, total, _TOKENS_AT_ONCE):
             stop = min(start + _TOKENS_AT_ONCE, total)
             samples, group = lattice.alike(start, stop)
-            by_shape = np.full((MAX_TOKENS, len(samples), len(self.kinds)), -np.inf, np.float32)
+            by_shape = np.full((self.max_tokens, len(samples), len(self.kinds)), -np.inf, np.float32)
             for first, end in lattice.candidates(samples):
                 scores = _scores(self.weights, lattice.shape_features(first, end))
                 by_shape[end - first - 1, group[first - start]] = scores
             by_start = _scores(self.weights, lattice.start_features(np.arange(start, stop)))
-            ends = np.minimum(np.arange(start + 1, stop + MAX_TOKENS), total)
+            ends = np.minimum(np.arange(start + 1, stop + self.max_tokens), total)
             by_end, lacking = _scores(self.weights, lattice.end_features(ends)), (needed - by_start).astype(np.float32)
             possible = np.zeros(stop - start, bool)
-            for step in range(MAX_TOKENS):
+            for step in range(self.max_tokens):
                 reached = by_shape[step].take(group, axis=0) + by_end[step : step + stop - start] > lacking
                 possible[np.flatnonzero(reached) // len(self.kinds)] = True
             yield from lattice.candidates(start + np.flatnonzero(possible))
@@ -101,26 +119,30 @@ def best_labelling(entities: Sequence[Sequence], transitions: np.ndarray) -> lis
     return chosen[::-1]
 
 
-def train_span_model(examples: DataFrame, max_examples: int = MAX_EXAMPLES, epochs: int = 4) -> SpanModel:
+def train_span_model(
+    examples: DataFrame, max_examples: int = MAX_EXAMPLES, epochs: int = 4, max_tokens: int = MAX_TOKENS
+) -> SpanModel:
     """Fit a model to at most `max_examples` rows of `text` and `spans` (`kind`, `start`, `end` in code points).
 
     The rows, which should be sentences or short passages, are chosen and ordered by a hash, so the model doesn't
-    depend on partitions. Null texts and spans are skipped, as is a span that overlaps an earlier one or is no
-    candidate segment. Without any spans the model finds nothing.
+    depend on partitions. Null texts and spans are skipped. So are, with a warning that counts them, the spans that
+    have more than `max_tokens` tokens, cut a token or overlap an earlier one. Without spans the model finds nothing.
     """
     entities = "transform(spans, span -> (span.kind, span.start, span.end)) AS spans"
     usable = examples.dropna(subset="text").selectExpr("text", entities)
     sample = usable.orderBy(F.xxhash64("text", "spans")).limit(max_examples).collect()
     rows = [(text, [span for span in map(tuple, spans or ()) if None not in span]) for text, spans in sample]
-    return fit(rows, epochs)
+    return fit(rows, epochs, max_tokens)
 
 
-def fit(examples: Sequence[tuple[str, Sequence[Entity]]], epochs: int) -> SpanModel:
+def fit(examples: Sequence[tuple[str, Sequence[Entity]]], epochs: int, max_tokens: int = MAX_TOKENS) -> SpanModel:
     """Raise the likelihood of the examples by AdaGrad steps on small batches."""
     kinds = tuple(sorted({kind for _, spans in examples for kind, _, _ in spans}))
     weights, transitions = np.zeros((1 << FEATURE_BITS, len(kinds)), np.float32), np.zeros((len(kinds), len(kinds)))
     sizes = np.array([len(text) for text, _ in examples])
-    batches = [_Batch(examples[some], kinds) for some in portions(sizes, _BATCH_BYTES)] if kinds else []
+    batches = [_Batch(examples[some], kinds, max_tokens) for some in portions(sizes, _BATCH_BYTES)] if kinds else []
+    if skipped := sum(len(spans) for _, spans in examples) - sum(int(batch.truth.sum()) for batch in batches):
+        log.warning("%d spans aren't learnt: over %d tokens, inside a token or overlapping", skipped, max_tokens)
     weight_squares, transition_squares = np.full_like(weights, 0.01), np.ones_like(transitions)
     for batch in [batch for batch in batches if len(batch.slots)] * epochs:
         by_slot, by_transition = batch.gradient(weights, transitions)
@@ -128,7 +150,7 @@ def fit(examples: Sequence[tuple[str, Sequence[Entity]]], epochs: int) -> SpanMo
         weights[batch.slots] += _LEARNING_RATE * by_slot / np.sqrt(weight_squares[batch.slots])
         transition_squares += by_transition**2
         transitions += _LEARNING_RATE * by_transition / np.sqrt(transition_squares)
-    return SpanModel(kinds, weights, transitions)
+    return SpanModel(kinds, weights, transitions, max_tokens)
 
 
 def expectations(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -177,15 +199,15 @@ def _scores(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
 class _Batch:
     """The candidates of some examples, with their features and the true labelling."""
 
-    def __init__(self, examples: Sequence[tuple[str, Sequence[Entity]]], kinds: Sequence[str]):
-        lattice, nothing = Lattice([text.encode() for text, _ in examples]), np.zeros((2, 0), np.int64)
+    def __init__(self, examples: Sequence[tuple[str, Sequence[Entity]]], kinds: Sequence[str], max_tokens: int):
+        lattice, nothing = Lattice([text.encode() for text, _ in examples], max_tokens), np.zeros((2, 0), np.int64)
         first, end = np.concatenate([nothing, *lattice.candidates()], axis=1)
         features = lattice.features(first, end)
         self.slots, places = np.unique(features, return_inverse=True)
         self.features = np.asfortranarray(places.reshape(features.shape), np.int32)
         row = lattice.row[first]
         self.cell = (first - lattice.first_of_row[row], end - first - 1, slice(None), row)
-        self.shape = (np.diff(lattice.first_of_row).max(), MAX_TOKENS, len(kinds), len(examples))
+        self.shape = (np.diff(lattice.first_of_row).max(), max_tokens, len(kinds), len(examples))
 
         self.truth, self.true_pairs = np.zeros((len(first), len(kinds)), bool), np.zeros((len(kinds), len(kinds)))
         extents = (lattice.starts[first] << 32) | lattice.ends[end - 1]

@@ -1,11 +1,13 @@
 """The candidate segments of a text, and the features by which the semi-Markov model scores each as a whole.
 
-A token is a run of letters and digits, or one punctuation mark. Every segment of at most `MAX_TOKENS` tokens
+A token is a run of letters and digits, or one punctuation mark. Every segment of at most `max_tokens` tokens
 within one text is a candidate.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import islice
 
 import numpy as np
 
@@ -20,6 +22,19 @@ JOINT_FEATURES = 2
 _SPELT_MARKS = b"at dot"
 _CANDIDATES_AT_ONCE = 1 << 15
 _CONTEXT_TOKENS = 4
+_TOKEN = re.compile(rb"[A-Za-z0-9\x80-\xff]+|\S")
+
+
+def overlapping_parts(text: bytes, size: int, max_tokens: int) -> Iterator[tuple[int, int, int, int]]:
+    """Parts of about `size` bytes: each one's start and end, and how many of its first and last tokens aren't its own.
+
+    Every token is the own of one part, which holds all that the segments starting at that token depend on.
+    """
+    start, lead, margin = 0, 0, max_tokens + _CONTEXT_TOKENS
+    while len(shared := list(islice(_TOKEN.finditer(text, start + size), 1, 2 * margin + 1))) == 2 * margin:
+        yield start, shared[-1].end(), lead, margin
+        start, lead = shared[0].start(), margin
+    yield start, len(text), lead, 0
 
 
 def _combined(*parts: np.ndarray) -> np.ndarray:
@@ -34,7 +49,8 @@ def _slots(first_number: int, *templates: tuple[np.ndarray, ...]) -> np.ndarray:
 class Lattice:
     """The tokens of several texts. A segment is the tokens from `first` up to `end`."""
 
-    def __init__(self, texts: Sequence[bytes]):
+    def __init__(self, texts: Sequence[bytes], max_tokens: int = MAX_TOKENS):
+        self.max_tokens = max_tokens
         data, self.offsets = concatenate(texts)
         letter, visible = (np.frombuffer(data.translate(table), bool) for table in (LETTERS_AND_DIGITS, NOT_BLANK))
         joined = letter[1:] & letter[:-1]
@@ -72,10 +88,10 @@ class Lattice:
 
     def alike(self, start: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
         """Group a range of tokens by the shapes of their candidates: a token of each group, and each token's group."""
-        ahead = slice(start, stop + MAX_TOKENS - 1)
+        ahead = slice(start, stop + self.max_tokens - 1)
         digits = np.diff(self.digits_before[start : ahead.stop + 1])
         shapes = _combined(self.form[ahead], 8 * digits + 2 * self.gap[ahead] + self.closing[ahead])
-        windows = window_hashes(np.pad(shapes, (0, ahead.stop - start - len(shapes))), MAX_TOKENS)
+        windows = window_hashes(np.pad(shapes, (0, ahead.stop - start - len(shapes))), self.max_tokens)
         tokens = np.arange(start, stop)
         distinct, group = np.unique(_combined(windows, self._room(tokens)), return_inverse=True)
         samples = np.empty(len(distinct), np.int64)
@@ -133,7 +149,7 @@ class Lattice:
 
     def _room(self, first: np.ndarray) -> np.ndarray:
         """The size of the longest candidate that starts at each token."""
-        return np.minimum(self.first_of_row[self.row[first] + 1] - first, MAX_TOKENS)
+        return np.minimum(self.first_of_row[self.row[first] + 1] - first, self.max_tokens)
 
     def _beside(self, values: np.ndarray, token: np.ndarray, step: int) -> np.ndarray:
         """The values of the tokens `step` further on, or 0 beyond the text."""
@@ -154,7 +170,7 @@ class Lattice:
         new = changes(first)
         origins, origin = first[new], np.cumsum(new) - 1
         prefixes = [_combined(values[origins])]
-        for step in range(1, MAX_TOKENS):
+        for step in range(1, self.max_tokens):
             token = np.minimum(origins + step, len(values) - 1)
             prefixes.append(mix(prefixes[-1] + 3 * values[token] + self.gap[token].view(np.uint64)))
         return np.stack(prefixes)[size - 1, origin]

@@ -140,6 +140,26 @@ def test_pruning_equals_scoring_every_segment(model, sample_dir, monkeypatch):
     assert all(pruned) and pruned == [sorted(each.decode(texts)) for each in models]
 
 
+def test_decoding_in_parts_equals_decoding_whole_texts(model):
+    texts = [b"", "é so +1 (269) 555-3296 4524132264652876, bob at example dot com; ".encode() * 20, b"x" * 500, b"a b"]
+    noise = np.random.default_rng(0).uniform(-1.2, 0.9, model.weights.shape).astype(np.float32)
+    for each in (model, SpanModel(model.kinds, noise, model.transitions)):
+        assert list(each.decode(texts, part_bytes=37)) == list(each.decode(texts)) != []
+
+
+def test_a_span_beyond_the_bound_is_reported_and_a_larger_bound_learns_it(caplog):
+    examples = [("key " + "a-" * 10 + "z end", [("secret", 4, 25)])]
+    assert list(span_crf.fit(examples, 9).decode([examples[0][0].encode()])) == []
+    assert "1 spans aren't learnt" in caplog.text
+    assert list(span_crf.fit(examples, 9, max_tokens=24).decode([examples[0][0].encode()])) == [(0, "secret", 4, 25)]
+
+
+def test_a_model_span_that_reaches_beyond_a_pattern_is_masked_to_its_end(spark):
+    text = "use ann@example.org:hunter2 now"
+    model = span_crf.fit([(text, [("login", 4, 27)])], 9)
+    assert by_id(find_personal_data(corpus(spark, {1: text}), model, mask=True), "text") == {1: "use [LOGIN] now"}
+
+
 def test_odd_examples_are_skipped_and_plain_words_are_learnt(spark):
     muddled = [None, ("n", 3, 6), ("n", 5, 6), ("n", None, 1)]
     rows = [(None, None), ("Jo came", [("name", 0, 2), ("name", 4, 6)]), ("id 77", None), ("id 7 8", muddled)]
