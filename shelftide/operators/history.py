@@ -92,9 +92,9 @@ def find_revisions(stored: DataFrame, stored_baselines: DataFrame, incoming: Dat
 
     Each has its new comparison and an `action`: 'inserted' for a new listing and day, 'replaced' where
     the incoming row wins and 'recomputed' where only the predecessor changed. A row that is already
-    stored changes nothing.
+    stored changes nothing. Incoming rows keep all their columns; a recomputed one has only those of a baseline.
 
-    No text is read, and no stored date before `start`. A listing's last row before that is either quoted
+    No stored text is read, and no date before `start`. A listing's last row before that is either quoted
     in the previous values of its next stored row or, if it has none, still in `stored_baselines`.
     """
     recent = stored.where(F.col("date") >= start)
@@ -102,7 +102,7 @@ def find_revisions(stored: DataFrame, stored_baselines: DataFrame, incoming: Dat
         *LISTING, *[F.col(name).alias(source) for name, source in PREVIOUS.items()]
     )
     known = union_snapshots(recent.select(*BASELINE_COLUMNS), quoted, stored_baselines.where(F.col("date") < start))
-    candidates = union_snapshots(known, incoming.selectExpr(*BASELINE_COLUMNS, "true AS _incoming"))
+    candidates = union_snapshots(known, incoming.selectExpr("*", "true AS _incoming"))
 
     # At most two candidates per listing and day, so one shuffle by listing can serve both windows.
     contest = Window.partitionBy(*BY_ITEM, "date").orderBy(*newest_first(*VERSION), F.asc_nulls_first("_incoming"))
@@ -117,15 +117,17 @@ def find_revisions(stored: DataFrame, stored_baselines: DataFrame, incoming: Dat
         .when(F.lag("_incoming").over(by_listing()), "recomputed")
     )
     revised = compare(winners.withColumn("action", action)).where("action IS NOT NULL")
-    return revised.select(*OBSERVATION, "action", "promo_price", *COMPARED)
+    return revised.selectExpr(*incoming.columns, *COMPARED, "action")
 
 
-def apply_revisions(stored: DataFrame, incoming: DataFrame, revisions: DataFrame) -> DataFrame:
-    """The `stored` history rows of the revised dates, as they are after `find_revisions`."""
-    updates = revisions.select(*OBSERVATION, "action", F.struct(*COMPARED).alias("_revised"))
-    candidates = union_snapshots(stored, incoming.withColumn("_incoming", F.lit(True)))
-    survivors = candidates.join(updates, OBSERVATION, "left").where(
-        "(_incoming IS TRUE) = ((action IN ('inserted', 'replaced')) IS TRUE)"
-    )
-    comparisons = {name: F.expr(f"IF(action IS NULL, {name}, _revised.{name})") for name in COMPARED}
-    return survivors.withColumns(comparisons).select(*stored.columns)
+def corrections(revisions: DataFrame) -> DataFrame:
+    """What the `find_revisions` change about rows that are stored. A batch that only adds new days has none."""
+    return revisions.where("action <> 'inserted'").selectExpr(*OBSERVATION, "action", *COMPARED)
+
+
+def apply_corrections(stored: DataFrame, corrected: DataFrame) -> DataFrame:
+    """The `stored` history rows after their `corrections`: without the replaced ones, and compared anew."""
+    updates = corrected.selectExpr(*OBSERVATION, "action", f"struct({', '.join(COMPARED)}) AS _revised")
+    survivors = stored.join(updates, OBSERVATION, "left").where("action IS DISTINCT FROM 'replaced'")
+    comparisons = {name: f"IF(action IS NULL, {name}, _revised.{name}) AS {name}" for name in COMPARED}
+    return survivors.selectExpr(*[comparisons.get(name, name) for name in stored.columns])
