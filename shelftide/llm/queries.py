@@ -25,6 +25,12 @@ from shelftide.llm.span_crf import train_span_model
 from shelftide.llm.spans import covered
 from shelftide.llm.substring_dedup import remove_repeated_passages
 from shelftide.llm.suffix_dedup import remove_repeated_bytes
+from shelftide.llm.url_lists import judge_captures
+
+
+def judged_captures(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each row of `captures` with the verdict of the `list_entries` as they stood when it was fetched."""
+    return judge_captures(read_table(spark, sf_dir, "captures"), read_table(spark, sf_dir, "list_entries"))
 
 
 def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 import random
 from collections import Counter
-from itertools import cycle
+from itertools import accumulate, cycle
 
 import pytest
 
@@ -70,3 +70,17 @@ def test_every_prefix_of_the_order_has_the_given_weights(spark):
 
 def test_the_report_on_the_samples(spark, sample_dir):
     check_standard_report(rows_of(queries.source_mix(spark, sample_dir)))
+
+
+def test_the_order_is_that_of_a_plain_fair_queue(docs):
+    uses = docs.selectExpr("*", "explode(array(1, 2)) AS epoch").selectExpr("*", "xxhash64(doc_id, epoch, 0) AS draw")
+    uses, queued, timed = sorted(uses.collect(), key=lambda use: (use.epoch, use.draw)), Counter(), []
+    sources = sorted({use.source for use in uses}, key=lambda source: (source is None, source or ""))
+    weights = dict(zip(sources, cycle([5, 2, 1])))
+    for turn, use in enumerate(uses):
+        queued[use.source] += (size := len((use.text or "").split()))
+        timed.append((queued[use.source] / weights[use.source], turn, use.doc_id, use.epoch, size))
+    timed.sort()
+    spent = accumulate(size for *_, size in timed)
+    expected = [use[2:] for use, words in zip(timed, spent) if words <= 1.5 * queued.total() / 2]
+    assert queries.standard_mix(docs).order.orderBy("position").select("doc_id", "epoch", "size").collect() == expected

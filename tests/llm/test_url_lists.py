@@ -3,6 +3,7 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import functions as F
 
+from shelftide.llm import queries
 from shelftide.llm.url_lists import judge_captures, validity_intervals
 from tests.compare import rows_of
 from tests.llm.corpora import at_once, table
@@ -96,3 +97,12 @@ def test_odd_captures_clashing_columns_and_empty_tables(spark):
     assert len(judged) == len(unlisted) == len(cases) and not nothing
     assert all(row["blocked"] == row["expected"] and row["time"] == "theirs" != row["pattern"] for row in judged)
     assert not any(row["blocked"] or row["n_active"] for row in unlisted)
+
+
+def test_the_report_reads_captures_and_lists_from_a_folder(spark, tmp_path):
+    entries = [("spam", "a.test", "block", 1, None), ("spam", "a.test", "remove", 3, None)]
+    entries_of(spark, entries).write.parquet(str(tmp_path / "list_entries.parquet"))
+    captures = [("https://www.a.test/x", hour(time)) for time in range(4)]
+    table(spark, captures, CAPTURES).write.parquet(str(tmp_path / "captures.parquet"))
+    judged = queries.judged_captures(spark, str(tmp_path)).orderBy("fetched_at")
+    assert [row.blocked for row in judged.collect()] == [False, True, True, False]
