@@ -6,23 +6,25 @@ the commonest word is spread over all segments.
 
 A search takes the phrases to the segments. For each phrase it starts from the list of the rarest word,
 shifts it by that word's offset in the phrase, and intersects it with the other lists from rare to common.
+
+A few phrases are broadcast. Many are routed by a join with a directory of the terms, and pairs of adjacent
+terms, in each segment. A phrase then only meets the segments that hold its rarest pair, so the work follows the
+corpus plus the phrases rather than their product.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftide.llm.arrays import changes, find, offsets_of, owners, portions, spread
+from shelftide.llm.arrays import changes, find, offsets_of, owners, portions, spread, window_hashes
 from shelftide.llm.chunks import Columns, map_chunks
 from shelftide.llm.corpus import as_bytes, text_bytes
-from shelftide.llm.scratch import LARGE_ROWS, keep
+from shelftide.llm.scratch import LARGE_ROWS, Stage, keep, scratch
 from shelftide.llm.words import LETTERS_AND_DIGITS, split_words
 
 SEGMENT_BYTES = 2 << 20
@@ -34,6 +36,9 @@ _SEGMENTS = "doc_ids array<long>, doc_words array<long>, terms binary, counts bi
 _MATCHES = "doc_id long, phrase_id long, start long, end long"
 _CANDIDATES_AT_ONCE = 1 << 19
 
+# The distinct terms of some phrases, and per phrase length their ids and a matrix of places among those terms.
+_Compiled = tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]
+
 
 def terms_of(text: Column) -> Column:
     """The words of a text as the index splits them, still in their own case."""
@@ -68,19 +73,74 @@ class PositionalIndex:
         """All occurrences of the phrases (`phrase_id`, `text`): `doc_id`, `phrase_id` and the words `start` to `end`.
 
         An occurrence has the phrase's words in order, with at most `slop` other words among them in all.
-        From each start the shortest is reported. A phrase without words or id matches nothing. The phrases
-        are broadcast in blocks of about `block_bytes`, and each block reads the index once.
+        From each start the shortest is reported. A phrase without words or id matches nothing. Phrases of up to
+        `block_bytes` in all are broadcast; more are routed in blocks of about that size, with the same result.
         """
         if slop < 0:
             raise ValueError("slop must not be negative")
         phrases = phrases.select(F.col("phrase_id").cast("long"), as_bytes("text").alias("text")).dropna()
-        blocks = math.ceil((phrases.agg(F.sum(F.length("text") + 8)).first()[0] or 1) / block_bytes)
-        found = []
-        for number in range(blocks):
-            block = phrases.where(F.pmod(F.xxhash64("phrase_id", "text"), F.lit(blocks)) == number).distinct().toArrow()
-            shared = phrases.sparkSession.sparkContext.broadcast(_compile(block))
-            found.append(map_chunks(self.segments, partial(_search, phrases=shared, slop=slop), _MATCHES))
-        return reduce(DataFrame.union, found)
+        if (phrases.agg(F.sum(_phrase_bytes())).first()[0] or 0) <= block_bytes:
+            shared = phrases.sparkSession.sparkContext.broadcast(_compile(phrases.distinct().toArrow()))
+            return map_chunks(self.segments, lambda chunk: _search(chunk, shared.value, slop), _MATCHES)
+        with scratch(phrases.sparkSession) as stage:
+            segments = self.segments.withColumn("segment", F.col("doc_ids")[0])
+            blocks = _in_blocks(_route(stage(phrases.distinct()), segments, slop, stage), block_bytes, stage)
+            visits = segments.join(blocks.hint("merge"), "segment")
+            return keep(map_chunks(visits, partial(_search_blocks, slop=slop), _MATCHES))
+
+
+def _phrase_bytes() -> Column:
+    return F.length("text") + 8
+
+
+def _route(phrases: DataFrame, segments: DataFrame, slop: int, stage: Stage) -> DataFrame:
+    """Each phrase with every `segment` that holds one of its rarest keys. See `_phrase_keys` for how many count."""
+    phrases = phrases.withColumn("phrase", F.xxhash64("text"))
+    wordings = phrases.select("phrase", "text").distinct()
+    keys = stage(map_chunks(wordings, partial(_phrase_keys, slop=slop), "phrase long, key long, needed long"))
+    directory = map_chunks(segments, _segment_keys, "segment long, key long")
+    directory = stage(directory.join(stage(keys.select("key").distinct()), "key", "left_semi"))
+    counted = keys.join(stage(directory.groupBy("key").count()), "key", "left")
+
+    by_rarity = F.sort_array(F.collect_list(F.struct(F.zeroifnull("count").alias("count"), "key")))
+    ranked = counted.groupBy("phrase", "needed").agg(by_rarity.alias("keys"))
+    rarest = stage(ranked.select("phrase", F.inline(F.slice("keys", 1, F.col("needed")))).where("count > 0"))
+    routes = stage(rarest.join(directory, "key").select("phrase", "segment").distinct())
+    return stage(routes.join(phrases, "phrase").drop("phrase"))
+
+
+def _in_blocks(routed: DataFrame, block_bytes: int, stage: Stage) -> DataFrame:
+    """The `phrases` of each `segment`, in as many lists as it takes to keep each at about `block_bytes`."""
+    loads = stage(routed.groupBy("segment").agg(F.ceil(F.sum(_phrase_bytes()) / block_bytes).alias("blocks")))
+    block = F.pmod(F.xxhash64("phrase_id", "text"), "blocks").alias("block")
+    lists = routed.join(loads, "segment").groupBy("segment", block)
+    return lists.agg(F.collect_list(F.struct("phrase_id", "text")).alias("phrases")).drop("block")
+
+
+def _phrase_keys(chunk: pa.RecordBatch, slop: int) -> Iterator[Columns]:
+    """The keys of each phrase. Of any `needed` ones, a segment in which the phrase occurs holds at least one.
+
+    A word put into a phrase parts one adjacent pair, so one of any `slop` + 1 pairs is intact. A phrase that
+    hasn't so many pairs goes by its terms, which must all be there.
+    """
+    words = split_words(chunk["text"].to_pylist(), LETTERS_AND_DIGITS, lower=True)
+    pair_counts, pairs = words.windows(2, min_words=slop + 2)
+    term_counts = np.where(pair_counts > 0, 0, words.counts)
+    terms = words.hashes()[spread(words.first[:-1], term_counts)]
+    for counts, keys, needed in ((pair_counts, pairs, slop + 1), (term_counts, terms, 1)):
+        phrase = np.repeat(chunk["phrase"].to_numpy(), counts)
+        yield {"phrase": phrase, "key": keys.view(np.int64), "needed": np.full(len(keys), needed)}
+
+
+def _segment_keys(chunk: pa.RecordBatch) -> Iterator[Columns]:
+    """The distinct terms and adjacent pairs of each segment."""
+    for segment in chunk.to_pylist():
+        terms, postings = np.frombuffer(segment["terms"], np.uint64), _Postings(segment)
+        in_order = np.empty(len(postings.positions), np.uint64)
+        in_order[postings.positions] = np.repeat(terms, postings.counts)
+        keys = np.sort(np.concatenate([terms, window_hashes(in_order, 2)]))
+        keys = keys[changes(keys)].view(np.int64)
+        yield {"segment": np.full(len(keys), segment["segment"]), "key": keys}
 
 
 def _invert(chunk: pa.RecordBatch) -> Iterator[Columns]:
@@ -109,8 +169,7 @@ def _from_significance(planes: bytes) -> np.ndarray:
     return np.stack(list(np.frombuffer(planes, np.uint8).reshape(4, -1)), axis=1).view("<u4").ravel()
 
 
-def _compile(phrases: pa.Table) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-    """The distinct terms of a block, and per phrase length the ids and a matrix of places among those terms."""
+def _compile(phrases: pa.Table) -> _Compiled:
     words = split_words(phrases["text"].to_pylist(), LETTERS_AND_DIGITS, lower=True)
     vocabulary, places = np.unique(words.hashes(), return_inverse=True)
     ids, by_length = phrases["phrase_id"].to_numpy(), []
@@ -123,10 +182,10 @@ def _compile(phrases: pa.Table) -> tuple[np.ndarray, list[tuple[np.ndarray, np.n
 class _Postings:
     """The position lists of one segment."""
 
-    def __init__(self, counts: np.ndarray, gaps: np.ndarray):
-        self.counts = counts.astype(np.int64)
+    def __init__(self, segment: dict):
+        self.counts = _from_significance(segment["counts"]).astype(np.int64)
         self.first = offsets_of(self.counts)
-        self.positions = np.cumsum(gaps, dtype=np.uint32).astype(np.int64)
+        self.positions = np.cumsum(_from_significance(segment["positions"]), dtype=np.uint32).astype(np.int64)
         self._ordered = np.append((owners(self.counts) << 33) | self.positions, np.iinfo(np.int64).max >> 1)
 
     def next_position(self, term: np.ndarray, position: np.ndarray) -> np.ndarray:
@@ -162,11 +221,17 @@ class _Postings:
         return phrase, start, end
 
 
-def _search(chunk: pa.RecordBatch, phrases: Broadcast, slop: int) -> Iterator[Columns]:
-    vocabulary, by_length = phrases.value
+def _search_blocks(chunk: pa.RecordBatch, slop: int) -> Iterator[Columns]:
+    segments = chunk.drop_columns("phrases")
+    for row, block in enumerate(chunk["phrases"]):
+        yield from _search(segments.slice(row, 1), _compile(pa.Table.from_struct_array(block.values)), slop)
+
+
+def _search(chunk: pa.RecordBatch, phrases: _Compiled, slop: int) -> Iterator[Columns]:
+    vocabulary, by_length = phrases
     for segment in chunk.to_pylist():
         term, known = find(np.frombuffer(segment["terms"], np.uint64), vocabulary)
-        postings = _Postings(_from_significance(segment["counts"]), _from_significance(segment["positions"]))
+        postings = _Postings(segment)
         doc_ids, bounds = np.array(segment["doc_ids"], np.int64), offsets_of(segment["doc_words"])
         for ids, places in by_length:
             possible = np.flatnonzero(known[places].all(axis=1))

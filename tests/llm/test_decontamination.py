@@ -1,14 +1,17 @@
+import hashlib
 import random
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from shelftide.llm import queries
 from shelftide.llm.decontamination import find_contamination
-from shelftide.llm.positional_index import PositionalIndex
+from shelftide.llm.positional_index import PHRASE_BLOCK_BYTES, PositionalIndex
 from shelftide.llm.statements import BENCHMARK_LEAKS_SQL
 from tests.compare import assert_matches_sql
-from tests.llm.corpora import ODD_TEXTS, by_id, corpus, numbered, patchwork, table
+from tests.llm.corpora import ODD_TEXTS, by_id, corpus, numbered, patchwork, prose, sample_texts, table
+from tests.work import measured
 
 
 def words_of(text):
@@ -26,19 +29,39 @@ def brute_force(texts, phrases, slop):
                     yield doc_id, phrase_id, start, ends[-1]
 
 
+@pytest.mark.parametrize("block_bytes", [500, PHRASE_BLOCK_BYTES], ids=["routed", "broadcast"])
 @pytest.mark.parametrize("slop", [0, 1, 3])
-def test_search_equals_brute_force(spark, tmp_path, slop):
+def test_search_equals_brute_force(spark, tmp_path, slop, block_bytes):
     draw, lists = random.Random(slop), patchwork(slop, 40, 25, 9)
     texts = numbered([draw.choice([" ", ", ", "-\n"]).join(words) for words in lists] + ODD_TEXTS)
     phrases = [" ".join(words[draw.randint(0, 3) :][: draw.randint(1, 7)]) for words in lists]
     phrases += [None, "...", "w0 unheard", "a a a", "é"]
     PositionalIndex.build(corpus(spark, texts), str(tmp_path / "index"), segment_bytes=1_500)
     index = PositionalIndex.open(spark, str(tmp_path / "index"))
-    found = index.search(table(spark, enumerate(phrases), "phrase_id long, text string"), slop, block_bytes=500)
+    found = index.search(table(spark, enumerate(phrases), "phrase_id long, text string"), slop, block_bytes)
     assert index.segments.count() > 3
     assert sorted(map(tuple, found.collect())) == sorted(brute_force(texts, phrases, slop))
 
 
+def test_routed_phrases_only_meet_the_segments_that_could_hold_them(spark):
+    draw = random.Random(0)
+    # Each of the 200 segments has most of the vocabulary, so single terms would rule out next to none.
+    lists = [prose(draw, 600, 400) for _ in range(200)]
+    index = PositionalIndex.build(corpus(spark, dict(enumerate(map(" ".join, lists)))), segment_bytes=1)
+    places = [(doc_id, start) for doc_id in range(200) for start in range(0, 500, 10)]
+    wordings = [" ".join(lists[doc_id][start : start + 10]) for doc_id, start in places]
+    phrases = table(spark, enumerate(wordings), "phrase_id long, text string")
+    with measured(spark) as work:
+        found = sorted(map(tuple, index.search(phrases, block_bytes=2_000).collect()))
+    assert found == [(doc_id, number, start, start + 10) for number, (doc_id, start) in enumerate(places)]
+    assert max(work.shuffled, work.written) < len(places) * len(lists) / 3
+
+
+def test_routing_to_an_empty_index_finds_nothing(spark):
+    phrases = table(spark, [(1, "some words"), (1, "some words"), (2, "?")], "phrase_id long, text string")
+    assert PositionalIndex.build(corpus(spark, {1: None})).search(phrases, block_bytes=1).isEmpty()
+
+
 def test_windows_short_items_and_odd_items(spark):
     item = "one two three four five six seven eight nine ten eleven"
     texts = {
@@ -61,5 +84,24 @@ def test_windows_short_items_and_odd_items(spark):
     assert not any(by_id(find_contamination(index, benchmark.limit(0)), "hit").values())
 
 
+def test_the_report_equals_brute_force(spark, sample_dir):
+    items_of, expected = {}, {}
+    for item in pq.read_table(f"{sample_dir}/benchmark.parquet").to_pylist():
+        words = tuple(words_of(item["text"]))
+        for start in range(max(len(words) - 9, bool(words))):
+            items_of.setdefault(words[start : start + 10], set()).add(str(item["item_id"]))
+    widths = set(map(len, items_of))
+    for doc_id, text in sample_texts(sample_dir).items():
+        words, hit, items = tuple(words_of(text)), set(), set()
+        for start, width in ((start, width) for width in widths for start in range(len(words) - width + 1)):
+            if holders := items_of.get(words[start : start + width]):
+                hit.update(range(start, start + width))
+                items |= holders
+        digest = hashlib.sha256(",".join(sorted(items)).encode()).hexdigest()
+        expected[doc_id] = (len(words), len(hit), len(items), digest, bool(hit))
+    report = queries.benchmark_leaks(spark, sample_dir)
+    assert by_id(report, *report.columns[1:]) == expected
+
+
 def test_the_report_equals_its_statement(spark, sample_dir):
     assert_matches_sql(queries.benchmark_leaks(spark, sample_dir), BENCHMARK_LEAKS_SQL, sample_dir)
