@@ -9,6 +9,7 @@ No bucket is expanded into pairs. Equal sets are merged first. Then each member
 with its first member, which connects a group of any size. Buckets that still hold several components are
 finished in tiles of bounded size, which report only links that join two components. A bucket that needs
 several tiles is thinned out first, since boilerplate can fill it with documents that link with nothing.
+One that stays large is split again, by an exact prefix filter on its members' rarest shingles.
 """
 
 import math
@@ -20,7 +21,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftide.llm.arrays import GOLDEN, changes, find, mix, offsets_of, owners, runs, spread, window_hashes
@@ -36,6 +37,8 @@ _SKETCHES = "doc_id long, n_shingles long, set_sum long, set_mix long, signature
 _LINKS = "a long, b long"
 # What a member of a tile costs besides its text. It limits the members, and so the pairs, of a tile.
 _MEMBER_BYTES = 1024
+# A bucket's tiles grow with the square of the blocks outside its largest component. With more, it is split.
+_MAX_OUTER_BLOCKS = 4
 
 
 @dataclass(frozen=True)
@@ -234,13 +237,22 @@ def _unsettled(
 ) -> tuple[DataFrame, DataFrame]:
     """The `labels` once the crowded buckets are thinned out, and the tiles in which components may still link."""
     members, layout = _lay_out(followers, labels, candidates, block_bytes, stage)
-    crowded = F.col("inner") + F.col("outer") > 2
+    crowded, oversized = F.col("inner") + F.col("outer") > 2, F.col("outer") > _MAX_OUTER_BLOCKS
+
+    def members_of(buckets: Column) -> DataFrame:
+        return members.join(layout.where(buckets), "bucket", "left_semi")
+
+    def replacing(buckets: Column, new: DataFrame) -> tuple[DataFrame, DataFrame]:
+        others = members_of(~buckets).select("bucket", "doc_id")
+        return _lay_out(others.union(new.select(others.columns)), labels, candidates, block_bytes, stage)
+
     if not layout.where(crowded).isEmpty():
-        hopeful = _thin_out(members.join(layout.where(crowded), "bucket", "left_semi"), candidates, minhash, stage)
+        hopeful = _thin_out(members_of(crowded), candidates, minhash, stage)
         further = _links_to_first(hopeful.where("apart"), candidates, minhash)
         labels = least_reachable(further.union(labels.where("node <> component")), stage)
-        others = members.join(layout.where(~crowded), "bucket", "left_semi").select("bucket", "doc_id")
-        members, layout = _lay_out(others.union(hopeful.select(others.columns)), labels, candidates, block_bytes, stage)
+        members, layout = replacing(crowded, hopeful)
+        if not layout.where(oversized).isEmpty():
+            members, layout = replacing(oversized, _split_by_prefix(members_of(oversized), candidates, minhash, stage))
     return labels, _tiles(members, layout).join(candidates, "doc_id")
 
 
@@ -271,14 +283,7 @@ def _thin_out(members: DataFrame, candidates: DataFrame, minhash: MinHash, stage
     intersection, so at best a partner has all its other shingles and the fewest own ones in the bucket. The new
     first member is nearest to what the members share, as an original is among its edited copies.
     """
-
-    def list_shingles(chunk: pa.RecordBatch) -> Iterator[Columns]:
-        shingles, first = shingle_sets(chunk["text"].to_pylist(), minhash.shingle_words)
-        row, (doc_id, component) = owners(np.diff(first)), numbers(chunk, "doc_id", "component")
-        yield {"doc_id": doc_id[row], "component": component[row], "shingle": shingles.view(np.int64)}
-
-    texts = stage(members.select("doc_id", "component").distinct().join(candidates.drop("signature"), "doc_id"))
-    shingles = map_chunks(texts, list_shingles, "doc_id long, component long, shingle long")
+    shingles = _shingles_of(members, candidates, minhash, stage)
     holders = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component) AS several"))
     marked = shingles.join(stage(holders.where("several")), "shingle", "left").groupBy("doc_id")
     sizes = marked.agg(F.count("several").alias("shared"), F.count_if(F.isnull("several")).alias("own"))
@@ -294,6 +299,43 @@ def _thin_out(members: DataFrame, candidates: DataFrame, minhash: MinHash, stage
     )
 
 
+def _split_by_prefix(members: DataFrame, candidates: DataFrame, minhash: MinHash, stage: Stage) -> DataFrame:
+    """A new `bucket` for each rare shingle, such that any two linked members share one (Xiao et al., 2008).
+
+    All sets are put in one order, rarest shingle first. Where two sets first meet, the shingles `before` are in
+    their union alone, and at best the `rest` is in both. A member joins the buckets of only those shingles at which
+    that could still make a link. Shingles with the same members, as those of one passage, are one bucket.
+    """
+    shingles = _shingles_of(members, candidates, minhash, stage)
+    holders = stage(shingles.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1"))
+    whole_set = Window.partitionBy("doc_id")
+    before = F.row_number().over(whole_set.orderBy(F.asc_nulls_first("holders"), "shingle")) - 1
+    places = {"before": before.cast("long"), "rest": F.count("*").over(whole_set) - before}
+    placed = shingles.join(holders, "shingle", "left").withColumns(places).where("holders IS NOT NULL")
+    prefixes = stage(placed.where(minhash.linked(F.col("rest"), F.expr("2 * rest + before"))))
+
+    partners = stage(prefixes.groupBy("shingle").agg(F.min("before").alias("fewest")))
+    at_best = minhash.linked(F.col("rest"), F.expr("2 * rest + before + fewest"))
+    hopeful = prefixes.join(partners, "shingle").where(at_best)
+    named = hopeful.groupBy("shingle").agg(
+        F.bit_xor(F.xxhash64("doc_id")).alias("bucket"), F.expr("min(component) < max(component) AS several")
+    )
+    buckets = stage(named.where("several").groupBy("bucket").agg(F.min("shingle").alias("shingle")))
+    return hopeful.join(buckets, "shingle")
+
+
+def _shingles_of(members: DataFrame, candidates: DataFrame, minhash: MinHash, stage: Stage) -> DataFrame:
+    """Every `shingle` of each member, once however many buckets the member is in."""
+
+    def list_shingles(chunk: pa.RecordBatch) -> Iterator[Columns]:
+        shingles, first = shingle_sets(chunk["text"].to_pylist(), minhash.shingle_words)
+        row, (doc_id, component) = owners(np.diff(first)), numbers(chunk, "doc_id", "component")
+        yield {"doc_id": doc_id[row], "component": component[row], "shingle": shingles.view(np.int64)}
+
+    texts = stage(members.select("doc_id", "component").distinct().join(candidates.drop("signature"), "doc_id"))
+    return map_chunks(texts, list_shingles, "doc_id long, component long, shingle long")
+
+
 def _tiles(members: DataFrame, layout: DataFrame) -> DataFrame:
     """Deal out the buckets in the `layout` so that any two members of different components share a `tile`.
 

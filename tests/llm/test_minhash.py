@@ -74,6 +74,24 @@ def test_pages_that_share_boilerplate_are_not_compared_with_each_other(spark):
     assert work.shuffled < 250 * len(texts)
 
 
+def ring_of_pages(count):
+    """Pages on one template that each share a teaser with either neighbour, so that none has much of its own."""
+    draw = random.Random(count)
+    template = prose(draw, 80, 10**7)
+    teasers = [prose(draw, 16 if page % 10 else 40, 10**7) for page in range(count)]
+    return {page: " ".join(teasers[page - 1] + template + teasers[page]) for page in range(count)}
+
+
+def test_a_bucket_that_thinning_cannot_empty_is_shuffled_in_proportion_to_its_size(spark):
+    shuffled = []
+    for texts in map(ring_of_pages, (200, 800)):
+        texts |= {-page: f"{texts[page]} once more" for page in range(7, len(texts), 20)}
+        with measured(spark) as work:
+            check(spark, texts, block_bytes=4_000)
+        shuffled.append(work.shuffled)
+    assert shuffled[1] < 5 * shuffled[0], shuffled
+
+
 def test_links_are_found_in_buckets_whose_first_member_links_with_nobody(spark):
     draw, texts = random.Random(3), {}
     for group in range(150):
