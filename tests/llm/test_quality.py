@@ -1,6 +1,7 @@
 import math
 import random
 import zlib
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -23,6 +24,31 @@ def test_an_update_follows_the_published_formulas():
     assert z[0] == pytest.approx(-0.5 + gradient - (math.sqrt(0.25 + gradient**2) - 0.5) / 0.5 * 0.125)
 
 
+def test_the_scores_equal_learning_one_weight_at_a_time(spark):
+    draw, ftrl = random.Random(1), Ftrl()
+    texts = {n: " ".join(prose(draw, draw.randint(0, 8), 12 + 30 * (n % 2))) or None for n in range(60)}
+    labels = table(spark, [(n, n % 2) for n in texts], "doc_id long, quality int")
+    order = [row.doc_id for row in labels.orderBy(F.xxhash64("doc_id")).collect() if zlib.crc32(b"%d" % row.doc_id) % 5]
+    features = {n: dict(zip(*hashed_ngrams([(text or "").encode()], 18)[1:])) for n, text in texts.items()}
+    z, squares = defaultdict(float), defaultdict(float)
+
+    def weight(slot):
+        excess = math.copysign(max(abs(z[slot]) - ftrl.l1, 0), z[slot])
+        return -excess / ((ftrl.beta + math.sqrt(squares[slot])) / ftrl.alpha + ftrl.l2)
+
+    def score(doc_id):
+        return 1 / (1 + math.exp(-sum(weight(slot) * value for slot, value in features[doc_id].items())))
+
+    for doc_id in order * math.ceil(ftrl.min_updates / len(order)) * ftrl.sweeps:
+        error = score(doc_id) - doc_id % 2
+        for slot, value in features[doc_id].items():
+            grown = squares[slot] + (error * value) ** 2
+            z[slot] += error * value - (math.sqrt(grown) - math.sqrt(squares[slot])) / ftrl.alpha * weight(slot)
+            squares[slot] = grown
+    found = by_id(queries.score_by_labels(corpus(spark, texts), labels), "score")
+    assert found == pytest.approx({doc_id: score(doc_id) for doc_id in texts}, abs=1e-5)
+
+
 def test_features_have_unit_length_and_never_cross_texts():
     texts = [b"", b"one", b"Two words, two WORDS", b"end"]
     first, slots, values = hashed_ngrams(texts, 18)
@@ -39,7 +65,7 @@ def test_held_out_accuracy_on_the_samples(spark, data_root):
     for row in rows:
         assert row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 5 == 0)
         assert 0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.3)
-    for label, least in ((0, 0.7), (1, 0.98)):
+    for label, least in ((0, 0.98), (1, 0.98)):
         unseen = [row for row in rows if row["held_out"] and row["quality"] == label]
         assert np.mean([row["predicted"] == label for row in unseen]) > least
 
