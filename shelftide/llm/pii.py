@@ -2,7 +2,8 @@
 
 Validated patterns find the plain cases: email addresses, IPv4 addresses, card numbers and international phone
 numbers. A semi-Markov model (`span_crf`) adds what they miss, such as national phone formats, disguised
-addresses, credentials, and numbers that stand side by side. Documents are read once and never shuffled.
+addresses, credentials, bank accounts, street addresses, names and birth dates beside a cue such as "Dr." or "born",
+and numbers that stand side by side. Documents are read once and never shuffled.
 """
 
 import re
@@ -73,7 +74,7 @@ def pattern_spans(text: bytes) -> Iterator[Finding]:
         if start < domain.start():
             yield "email", start, domain.end(), True
             free_from = domain.end()
-    for kind, pattern, valid in (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone)):
+    for kind, pattern, valid in (("ip", _IP, _is_ip), ("card", _CARD, is_card), ("phone", _PHONE, _is_phone)):
         yield from ((kind, *match.span(), True) for match in pattern.finditer(text) if valid(match[0]))
 
 
@@ -81,7 +82,8 @@ def _is_ip(match: bytes) -> bool:
     return all(int(part.lstrip(b"0")[:4] or 0) <= 255 for part in match.split(b"."))
 
 
-def _is_card(match: bytes) -> bool:
+def is_card(match: bytes) -> bool:
+    """Whether digits, with any spaces and hyphens, are 13 to 19 and pass the Luhn check."""
     digits = match.translate(None, b" -").decode()
     if not 13 <= len(digits) <= 19:
         return False

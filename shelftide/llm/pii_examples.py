@@ -15,20 +15,30 @@ from pyspark.sql import functions as F
 
 from shelftide.llm.chunks import Columns, map_chunks
 from shelftide.llm.corpus import text_bytes
+from shelftide.llm.pii import is_card
 from shelftide.llm.scratch import keep
 from shelftide.llm.span_crf import MAX_EXAMPLES, Entity
 
-# In a form, # is a digit, % a digit from 1, {n} a number up to 255 and {w} a word. {h8}, {u8} and {m8} are eight
-# hexadecimal, upper-case or mixed characters. The entity is the part between the guillemets, or else all of it.
+# In a form, # is a digit, % a digit from 1, {n} a number up to 255, {w} a word, {W} a capitalised one and {p} a
+# password with punctuation. {h8}, {u8}, {c8} and {m8} are eight hexadecimal, upper-case, capital or mixed characters,
+# and {a|b} is a or b. The entity is the part between the guillemets, or else all of it.
+_MONTH = "{January|February|March|April|May|June|July|August|September|October|November|December}"
+_DATES = ["19##-0%-1#", "1#/0%/19##", "0%/2#/19##", "1#.0%.19##", f"1# {_MONTH} 19##", f"% {_MONTH} 19##"]
+_DATES += [f"{_MONTH} %, 19##", f"{_MONTH} 2#, 19##"]
+_STREET = "{Street|Road|Avenue|Lane|Drive|Boulevard|St|Rd|Ave}"
+_DOMAIN = "{com|org|net|edu}"
+_PASSWORD = "{password|password|passwd|pwd|passphrase|PASSWORD}"
+_KEY = "{secret|token|api_key|apikey|API_KEY|access_token|client_secret}"
 ENTITY_FORMS = {
     "email": [
         *("{w}@{w}.com", "{w}.{w}@{w}.org", "{w}.##@{w}#.{w}.com", "{w}_{w}#@{w}.co.uk", "{w}##@{w}-{w}.net"),
-        *("{w} at {w} dot com", "{w} dot {w} at {w} dot org", "{w} [at] {w} [dot] com", "{w}(at){w}(dot)net"),
-        "{w} @ {w}.com",
+        *(start + _DOMAIN for start in ("{w} at {w} dot ", "{w} dot {w} at {w} dot ", "{w} [at] {w} [dot] ")),
+        *(start + _DOMAIN for start in ("{w} at {w} dot ", "{w}(at){w}(dot)", "{w} @ {w}.")),
     ],
     "ip": [
         *("{n}.{n}.{n}.{n}", "«{n}.{n}.{n}.{n}»:%###"),
         *("2001:{h3}:{h4}:{h4}:{h4}:{h4}:{h3}:{h4}", "fe80::{h4}:{h4}:{h4}:{h4}"),
+        *("2001:{h3}::%", "2###:{h4}:{h4}::{h4}", "{fd|fe}{h2}::{h2}"),
     ],
     "card": [
         *("%###############", "%### #### #### ####", "3### ###### #####"),
@@ -42,7 +52,19 @@ ENTITY_FORMS = {
     "secret": [
         *("AKIA{u16}", "ghp_{m36}", "password=«{h16}»", "password: «{m10}»", 'passwd = "«{m12}»"', "secret=«{h32}»"),
         *('token = "«{h40}»"', "token=«{m24}»", "api_key: «{h32}»", "Bearer «{m40}»"),
+        *(_PASSWORD + rest for rest in ("{=|: }«{p}»", '{=|: | = }"«{p}»"', "{=|: }«{m10}»", "{=|: | is }«{w}%#»")),
+        *("{c2}_PASSWORD=«{p}»", "password is «{p}»", _KEY + "{=|: }«{m32}»", "sk_live_{m24}"),
     ],
+    "iban": [
+        *("DE## #### #### #### #### ##", "GB## {c4} #### #### #### ##", "NL## {c4} #### #### ##"),
+        *("FR## #### #### #### #### #### ###", "ES## #### #### #### #### ####", "{c2}####################"),
+    ],
+    "address": [f"{number} {name} {_STREET}" for number in ("%", "%#", "%##", "%###") for name in ("{W}", "{W} {W}")],
+    "name": [
+        *("{Mr|Mrs|Ms|Dr|Prof}{.|} «{W} {W}»", "{Name|name|Patient|Customer|Signed}: «{W} {W}»", "Dear «{W} {W}»"),
+        *("{My|my|her|his|their} name is «{W} {W}»", "«{W} {W}»{, born| was born| (born|, DOB}"),
+    ],
+    "birth_date": ["{born|born on|DOB|DOB:|date of birth:|date of birth is|birthday:} " + f"«{day}»" for day in _DATES],
 }
 LEAD_INS = {
     "email": ["email: ", "contact ", "write to ", "mailto:"],
@@ -50,7 +72,8 @@ LEAD_INS = {
     "card": ["card ", "card number: ", "Visa "],
     "phone": ["call ", "phone: ", "Tel. ", "fax "],
     "national_id": ["SSN ", "SSN: ", "social security number "],
-    "secret": [""],
+    "iban": ["IBAN ", "IBAN: ", "account "],
+    "address": ["lives at ", "address: ", "ship to "],
 }
 LOOK_ALIKES = [
     *("%", "%#", "%##", "%###", "%####", "%#####", "%#######", "19##", "(20##)", "19##-20##", "[%#]", "%#th", "#.##"),
@@ -62,10 +85,21 @@ LOOK_ALIKES = [
     *("{h8}-{h4}-{h4}-{h4}-{h12}", "0x{h8}", "{u4}", "{w}#", "{w}_#", "https://{w}.com/{w}/%###", "{w}.com"),
     *("@{w}", "{w} at {w}", "the dot {w}", "at % {w}", "a dot", "{w} = %##", "token {w} %"),
 ]
+# Harmless text that has an entity's cue without its form, or its form without the cue or the check sum.
+NEAR_MISSES = [
+    *(_PASSWORD + rest for rest in (": {w} {w}", ": {w}", " is {w}", " {w}", ": {W} {w}")),
+    *("{w} at {w} dot {w}", "{w} at {w} dot {w}", "{w} dot {w} at {w}", _KEY + "{:| is|} {w}", "{w}::{w}", "{w}-{m4}!"),
+    *("{order|tracking|serial|invoice} number %###############", "%###############", "%### #### #### ####"),
+    *("{W} {W}", "{in|the|of|is|to} {W} {W}", "{W} {W} {W}", "{w}: {W} {W}", "{w}. {W} {W}", "{W} {W}{,| was} {w}"),
+    *("{W} {W}.", "{W} {W} {W} {W}", "{W}. {W} {W}", "{w}.\n{W} {W}", "{w}, {W} {W}", "({W} {W})", "{W} {W}:"),
+    *("%# {W} {W}", "%### {W} {W}", "% {W} {w}", "{W} " + _STREET, "name{:| is} {w} {w}", "born in 19##", "{c4}-%###"),
+    *("{on |on |date: |due |is |}" + day for day in _DATES),
+]
 
 _ALPHABETS = {
     "h": "0123456789abcdef",
     "u": string.ascii_uppercase + string.digits,
+    "c": string.ascii_uppercase,
     "m": string.ascii_letters + string.digits,
 }
 _SENTENCE_END = re.compile(r"(?<=[.!?])\s|\n")
@@ -115,11 +149,22 @@ def example(words: Iterable[str], draw: random.Random) -> tuple[str, list[Entity
 def _invent(draw: random.Random) -> tuple[str | None, str]:
     ending = draw.choice(["", "", "", "", ".", ",", ";"])
     if draw.random() < 0.45:
-        return None, _fill(draw.choice(LOOK_ALIKES), draw) + ending
+        form = draw.choice(draw.choice([LOOK_ALIKES, NEAR_MISSES]))
+        return None, next(text for text in _fillings(form, draw) if not _holds_card(text)) + ending
     (kind,) = draw.choices(list(ENTITY_FORMS), [len(forms) + 2 for forms in ENTITY_FORMS.values()])
     form = draw.choice(ENTITY_FORMS[kind])
     form = form if "«" in form else draw.choice(["«{}»"] * 12 + ["<«{}»>", "(«{}»)", '"«{}»"']).replace("{}", form)
-    return kind, (draw.choice(LEAD_INS[kind]) if draw.random() < 0.3 else "") + _fill(form, draw) + ending
+    text = next(text for text in _fillings(form, draw) if kind != "card" or _holds_card(text))
+    return kind, (draw.choice(LEAD_INS.get(kind, [""])) if draw.random() < 0.3 else "") + text + ending
+
+
+def _holds_card(text: str) -> bool:
+    return is_card(re.sub("[^0-9]", "", text).encode())
+
+
+def _fillings(form: str, draw: random.Random) -> Iterator[str]:
+    while True:
+        yield _fill(form, draw)
 
 
 def _fill(form: str, draw: random.Random) -> str:
@@ -133,7 +178,15 @@ def _fill(form: str, draw: random.Random) -> str:
                 return str(draw.randrange(256))
             case "w":
                 return "".join(draw.choices(string.ascii_lowercase, k=draw.randint(3, 9)))
+            case "W":
+                return _fill("{w}", draw).capitalize()
+            case "p":
+                pieces = draw.choices(["{m4}", "{m6}", "{w}#", "{W}##", "{W}", "{h5}"], k=draw.randint(2, 3))
+                joined = draw.choice("--_!#$%*+&").join(_fill(piece, draw) for piece in pieces)
+                return joined + _fill("{!|!|$|||}", draw)
+            case choices if "|" in choices:
+                return draw.choice(choices.split("|"))
             case code:
                 return "".join(draw.choices(_ALPHABETS[code[0]], k=int(code[1:])))
 
-    return re.sub(r"[#%]|\{\w+\}", value, form)
+    return re.sub(r"[#%]|\{[^{}]+\}", value, form)

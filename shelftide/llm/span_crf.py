@@ -15,11 +15,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftide.llm.arrays import find, offsets_of, portions
-from shelftide.llm.span_features import FEATURE_BITS, JOINT_FEATURES, MAX_TOKENS, Lattice, overlapping_parts
+from shelftide.llm.span_features import (
+    CANDIDATES_AT_ONCE,
+    FEATURE_BITS,
+    JOINT_FEATURES,
+    MAX_TOKENS,
+    Lattice,
+    overlapping_parts,
+)
 
 log = logging.getLogger(__name__)
 
-MAX_EXAMPLES = 3_000
+MAX_EXAMPLES = 6_000
 PART_BYTES = 2 << 20
 
 _BATCH_BYTES = 5_000
@@ -81,17 +88,16 @@ class SpanModel:
         total = len(lattice.starts) if self.kinds else 0
         for start in range(0, total, _TOKENS_AT_ONCE):
             stop = min(start + _TOKENS_AT_ONCE, total)
-            samples, group = lattice.alike(start, stop)
-            by_shape = np.full((self.max_tokens, len(samples), len(self.kinds)), -np.inf, np.float32)
-            for first, end in lattice.candidates(samples):
-                scores = _scores(self.weights, lattice.shape_features(first, end))
-                by_shape[end - first - 1, group[first - start]] = scores
+            first, end, groups = lattice.alike(start, stop)
+            by_shape = np.full((len(first) + 1, len(self.kinds)), -np.inf, np.float32)
+            for some in portions(np.ones_like(first), CANDIDATES_AT_ONCE):
+                by_shape[some] = _scores(self.weights, lattice.shape_features(first[some], end[some]))
             by_start = _scores(self.weights, lattice.start_features(np.arange(start, stop)))
             ends = np.minimum(np.arange(start + 1, stop + self.max_tokens), total)
             by_end, lacking = _scores(self.weights, lattice.end_features(ends)), (needed - by_start).astype(np.float32)
             possible = np.zeros(stop - start, bool)
             for step in range(self.max_tokens):
-                reached = by_shape[step].take(group, axis=0) + by_end[step : step + stop - start] > lacking
+                reached = by_shape.take(groups[step], axis=0) + by_end[step : step + stop - start] > lacking
                 possible[np.flatnonzero(reached) // len(self.kinds)] = True
             yield from lattice.candidates(start + np.flatnonzero(possible))
 
@@ -145,9 +151,9 @@ def fit(examples: Sequence[tuple[str, Sequence[Entity]]], epochs: int, max_token
         log.warning("%d spans aren't learnt: over %d tokens, inside a token or overlapping", skipped, max_tokens)
     weight_squares, transition_squares = np.full_like(weights, 0.01), np.ones_like(transitions)
     for batch in [batch for batch in batches if len(batch.slots)] * epochs:
-        by_slot, by_transition = batch.gradient(weights, transitions)
-        weight_squares[batch.slots] += by_slot**2
-        weights[batch.slots] += _LEARNING_RATE * by_slot / np.sqrt(weight_squares[batch.slots])
+        slots, by_slot, by_transition = batch.gradient(weights, transitions)
+        weight_squares[slots] += by_slot**2
+        weights[slots] += _LEARNING_RATE * by_slot / np.sqrt(weight_squares[slots])
         transition_squares += by_transition**2
         transitions += _LEARNING_RATE * by_transition / np.sqrt(transition_squares)
     return SpanModel(kinds, weights, transitions, max_tokens)
@@ -160,8 +166,8 @@ def expectations(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarra
     """
     tokens, widest, kinds, texts = scores.shape
     # The last state stands for an outside token, before and after which there is no transition score.
-    links = np.pad(transitions, (0, 1))[:, :, None]
-    arrive = np.full((tokens + 1, kinds + 1, texts), _IMPOSSIBLE)
+    links = np.pad(transitions, (0, 1))[:, :, None].astype(scores.dtype)
+    arrive = np.full((tokens + 1, kinds + 1, texts), _IMPOSSIBLE, scores.dtype)
     enter = arrive.copy()
     arrive[0, kinds] = 0
     for at in range(tokens):
@@ -171,7 +177,7 @@ def expectations(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarra
         arrive[at + 1, kinds] = enter[at, kinds]
     total = _log_sum(arrive[tokens])
 
-    onward = np.zeros((tokens + widest + 1, kinds + 1, texts))
+    onward = np.zeros((tokens + widest + 1, kinds + 1, texts), scores.dtype)
     entities, pairs = np.empty_like(scores), np.zeros_like(transitions)
     for at in reversed(range(tokens)):
         completed = scores[at] + onward[at + 1 : at + 1 + widest, :kinds]
@@ -193,7 +199,10 @@ def _log_sum(values: np.ndarray) -> np.ndarray:
 
 
 def _scores(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    return sum(weights.take(slots, axis=0) for slots in features.T)
+    total = np.zeros((len(features), weights.shape[1]), weights.dtype)
+    for slots in features.T:
+        total += weights.take(slots, axis=0)
+    return total
 
 
 class _Batch:
@@ -222,13 +231,14 @@ class _Batch:
                         self.true_pairs[last_kind, kinds.index(name)] += 1
                     last_end, last_kind = end[segment], kinds.index(name)
 
-    def gradient(self, weights: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The gradient of the log-likelihood for the weights in `slots`, and for the transitions."""
-        scores = np.full(self.shape, _IMPOSSIBLE)
-        scores[self.cell] = _scores(weights[self.slots], self.features)
+    def gradient(self, weights: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The slots that affect the log-likelihood, its gradient for their weights, and that for the transitions."""
+        scores = np.full(self.shape, _IMPOSSIBLE, np.float32)
+        scores[self.cell] = _scores(weights.take(self.slots, axis=0), self.features)
         entities, pairs = expectations(scores, transitions)
         surprise = self.truth - entities[self.cell]
         notable = np.abs(surprise).sum(axis=1) > 1e-6
-        slots, width = self.features[notable].ravel(), self.features.shape[1]
-        by_kind = [np.bincount(slots, np.repeat(column, width), len(self.slots)) for column in surprise[notable].T]
-        return np.stack(by_kind, axis=1), self.true_pairs - pairs
+        places, width = self.features[notable].ravel(), self.features.shape[1]
+        moved = np.flatnonzero(np.bincount(places))
+        by_kind = [np.bincount(places, np.repeat(column, width))[moved] for column in surprise[notable].T]
+        return self.slots[moved], np.stack(by_kind, axis=1), self.true_pairs - pairs

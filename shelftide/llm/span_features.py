@@ -11,16 +11,25 @@ from itertools import islice
 
 import numpy as np
 
-from shelftide.llm.arrays import GOLDEN, changes, mix, offsets_of, owners, portions, spread, window_hashes
+from shelftide.llm.arrays import GOLDEN, changes, find, mix, offsets_of, owners, portions, spread, window_hashes
 from shelftide.llm.words import LETTERS_AND_DIGITS, NOT_BLANK, SHAPES, Words, concatenate, split_words
 
 MAX_TOKENS = 16
 FEATURE_BITS = 18
 # How many features pair a segment's outline with a word before it. All others are of its shape, start or end alone.
 JOINT_FEATURES = 2
+CANDIDATES_AT_ONCE = 1 << 15
 
 _SPELT_MARKS = b"at dot"
-_CANDIDATES_AT_ONCE = 1 << 15
+# Words that share a weight as cues: before a name, around a birth date, before a credential, and at the end of a
+# street or a domain. The model learns what each class means.
+_CUES = [
+    b"mr mrs ms miss dr prof dear name patient customer signed",
+    b"born birth birthday dob",
+    b"password passwd pwd passphrase secret token key apikey bearer",
+    b"street road avenue lane drive boulevard st rd ave blvd",
+    b"com org net edu gov",
+]
 _CONTEXT_TOKENS = 4
 _TOKEN = re.compile(rb"[A-Za-z0-9\x80-\xff]+|\S")
 
@@ -46,6 +55,28 @@ def _slots(first_number: int, *templates: tuple[np.ndarray, ...]) -> np.ndarray:
     return (np.stack(hashes) >> (64 - FEATURE_BITS)).astype(np.int32).T
 
 
+def _one_of_each(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place of each distinct value, and which of these each value is."""
+    distinct, group = np.unique(values, return_inverse=True)
+    places = np.empty(len(distinct), np.int64)
+    places[group] = np.arange(len(values))
+    return places, group
+
+
+def _cue_classes(words: np.ndarray) -> np.ndarray:
+    """Each hashed word's class in `_CUES`, from 1; 0 for other words."""
+    cues = split_words(_CUES)
+    order = np.argsort(cues.hashes())
+    place, known = find(cues.hashes()[order], words)
+    return np.where(known, owners(cues.counts)[order][place] + 1, 0).astype(np.uint8)
+
+
+def _luhn_sums(digits: np.ndarray) -> np.ndarray:
+    """Running check sums. Row `p` doubles the digits at places of parity `p`, as a number that ends before one does."""
+    doubled, parity = 2 * digits - 9 * (digits > 4), np.arange(len(digits)) % 2
+    return np.stack([offsets_of(np.where(parity == row, doubled, digits)) for row in (0, 1)])
+
+
 class Lattice:
     """The tokens of several texts. A segment is the tokens from `first` up to `end`."""
 
@@ -66,48 +97,68 @@ class Lattice:
         self.row = owners(tokens.counts)
         digits, capitals, length = count("9"), count("A"), ends - starts
         self.is_word, self.digits_before = letter[self.starts], offsets_of(digits)
+        self.cue, self._long_numbers_before = _cue_classes(self.word), offsets_of(digits > 3)
+        self._luhn_sums = _luhn_sums(np.frombuffer(data, np.uint8)[shapes == ord("9")] - ord("0"))
 
         # A token's kind is the mark or spelt-out word itself, or which of digits, capitals and small letters it has.
+        # A word whose only capital is its first letter is a kind of its own.
         mixture = (digits > 0) + 2 * (capitals > 0) + 4 * (length > digits + capitals)
         literal = ~self.is_word | np.isin(self.word, split_words([_SPELT_MARKS]).hashes())
-        self.kind = np.where(literal, self.word, np.where(digits > 0, mixture, 4).astype(np.uint64))
+        capitalised = (digits == 0) & (capitals == 1) & (shapes[starts] == ord("A"))
+        self.kind = np.where(literal, self.word, np.where(capitalised, 8, mixture).astype(np.uint64))
         # A number's form has its length, a mixture's the order of its length, and a word's neither.
         scale = np.where(digits == length, np.minimum(length, 20), (digits > 0) * np.frexp(length)[1])
         self.form = _combined(self.kind, scale)
         self.outline = np.where(literal, self.word, GOLDEN)
         # What precedes a token: another token, a space, or more such as a line break.
         self.gap = np.where(visible[self.starts - 1], 0, np.where(shapes[self.starts - 1] == ord(" "), 1, 2))
-        self.closing = np.append(self.gap[1:] > 0, True)
+        self.closing, self._gaps_before = np.append(self.gap[1:] > 0, True), offsets_of(self.gap > 0)
 
     def candidates(self, tokens: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """All candidates, or those that start at `tokens`, some thousands at a time and in the order of those."""
         tokens = np.arange(len(self.starts)) if tokens is None else tokens
         counts = self._room(tokens)
-        for some in portions(counts, _CANDIDATES_AT_ONCE):
+        for some in portions(counts, CANDIDATES_AT_ONCE):
             yield np.repeat(tokens[some], counts[some]), spread(tokens[some] + 1, counts[some])
 
-    def alike(self, start: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
-        """Group a range of tokens by the shapes of their candidates: a token of each group, and each token's group."""
-        ahead = slice(start, stop + self.max_tokens - 1)
-        digits = np.diff(self.digits_before[start : ahead.stop + 1])
-        shapes = _combined(self.form[ahead], 8 * digits + 2 * self.gap[ahead] + self.closing[ahead])
-        windows = window_hashes(np.pad(shapes, (0, ahead.stop - start - len(shapes))), self.max_tokens)
-        tokens = np.arange(start, stop)
-        distinct, group = np.unique(_combined(windows, self._room(tokens)), return_inverse=True)
-        samples = np.empty(len(distinct), np.int64)
-        samples[group] = tokens
-        return samples, group
+    def alike(self, start: int, stop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Group the candidates that start in a range of tokens by all that their `shape_features` depend on.
+
+        Returns the `first` and `end` of one of each group, and the group by size and token: -1 beyond the text.
+        """
+        ahead, room = slice(start, stop + self.max_tokens - 1), self._room(np.arange(start, stop))
+        spelling = np.where(np.diff(self.digits_before[start : ahead.stop + 1]) > 0, self.word[ahead], 0)
+        shapes = _combined(self.form[ahead] + spelling, 2 * self.gap[ahead] + self.closing[ahead])
+        shapes = np.pad(shapes, (0, ahead.stop - start - len(shapes)))
+        samples, sample_of = _one_of_each(_combined(window_hashes(shapes, self.max_tokens), room))
+
+        # Even tokens whose longest candidates differ mostly agree in the shorter ones.
+        stand_in, prefix = np.empty((self.max_tokens, len(samples)), np.int64), GOLDEN
+        steps = np.arange(self.max_tokens)[:, None]
+        fits = steps < room[samples]
+        for step in range(self.max_tokens):
+            prefix = mix(prefix + shapes[samples + step]) * fits[step]
+            chosen, group = _one_of_each(prefix)
+            stand_in[step] = chosen[group]
+        sample, step = np.nonzero((fits & (stand_in == np.arange(len(samples)))).T)
+        groups = np.full(stand_in.shape, -1, np.int32)
+        groups[step, sample] = np.arange(len(sample))
+        first = start + samples[sample]
+        return first, first + step + 1, groups[steps, stand_in].take(sample_of, axis=1)
 
     def features(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
         """The hash slots of each segment's features, one per column."""
         outline = self._pattern(self.outline, first, end - first)
-        joint = _slots(17, *((keyword, outline) for keyword in self._words_before(first)))
+        joint = _slots(60, *((keyword, outline) for keyword in self._words_before(first)))
         return np.hstack([self.shape_features(first, end), self.start_features(first), self.end_features(end), joint])
 
     def shape_features(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """The features that depend only on the forms of a segment's tokens and the gaps around them."""
+        """The features that depend only on the forms of a segment's tokens, their digits and the gaps around them."""
         last, size = end - 1, end - first
-        digits = np.minimum(self.digits_before[end] - self.digits_before[first], 24)
+        low, high = self.digits_before[first], self.digits_before[end]
+        digits, gaps = np.minimum(high - low, 24), self._gaps_before[end] - self._gaps_before[first + 1]
+        check_sum = self._luhn_sums[high & 1, high] - self._luhn_sums[high & 1, low]
+        as_card = np.where((13 <= digits) & (digits <= 19), 1 + (check_sum % 10 == 0), 0)
         outline, kinds = self._pattern(self.outline, first, size), self._pattern(self.kind, first, size)
         form = self._pattern(self.form, first, size)
         return _slots(
@@ -119,32 +170,42 @@ class Lattice:
             (form,),
             (digits,),
             (kinds, digits),
+            (kinds, self._long_numbers_before[end] > self._long_numbers_before[first]),
             (form, self.gap[first] > 0, self.closing[last]),
             (self.form[first], np.minimum(size, 2)),
             (self.form[last], np.minimum(size, 2)),
+            (gaps, self.closing[last]),
+            (as_card,),
         )
 
     def start_features(self, first: np.ndarray) -> np.ndarray:
         """The features that depend only on where a segment starts."""
         opening, left = self.gap[first] > 0, self._beside(self.kind, first, -1)
-        keyword, _ = self._words_before(first)
+        keyword, second = self._words_before(first)
         return _slots(
-            10,
+            20,
             (self.word[first],),
             (opening, left, self.kind[first]),
             (opening, left, self._beside(self.gap, first, -1), self._beside(self.kind, first, -2)),
             (keyword,),
+            (second,),
+            (_cue_classes(keyword), _cue_classes(second)),
         )
 
     def end_features(self, end: np.ndarray) -> np.ndarray:
         """The features that depend only on where a segment ends."""
         last = end - 1
         closing, right = self.closing[last], self._beside(self.kind, last, 1)
+        words = (self._beside(self.word, last, step) for step in (1, 2))
+        following = np.where(self._beside(self.is_word, last, 1) > 0, *words)
         return _slots(
-            14,
+            40,
             (self.word[last],),
             (closing, right, self.kind[last]),
             (closing, right, self._beside(self.gap, last, 2), self._beside(self.kind, last, 2)),
+            (self.cue[last], self.kind[last]),
+            (_cue_classes(following),),
+            (closing, self._beside(self.closing, last, 1)),
         )
 
     def _room(self, first: np.ndarray) -> np.ndarray:

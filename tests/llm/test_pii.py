@@ -17,6 +17,7 @@ from shelftide.llm.pii_examples import planted_examples
 from shelftide.llm.span_crf import SpanModel, best_labelling, expectations, train_span_model
 from tests.compare import rows_of
 from tests.llm.corpora import by_id, corpus, sample_texts, table
+from tests.llm.sentences import labelled
 
 
 def luhn(digits):
@@ -123,6 +124,29 @@ def test_the_model_adds_what_the_patterns_miss_and_leaves_look_alikes(spark, mod
     ]
 
 
+def test_precision_and_recall_on_hand_written_sentences(model):
+    texts, entities = labelled()
+    found = {(row, kind, texts[row][start:end]) for row, kind, start, end in model.decode(texts)}
+    assert len(found & entities) >= 0.9 * max(len(found), len(entities)), found ^ entities
+
+
+def test_a_cue_needs_its_form_and_a_card_its_check_sum(spark, model):
+    clean = [
+        "Enter your password: then press the button",
+        "we met at noon dot product was covered",
+        "order number 1234567890123456 shipped",
+    ]
+    masked = {
+        "export DB_PASSWORD=s3cr3t-Pa55!": "export DB_PASSWORD=[SECRET]",
+        "ping 2001:db8::1 first": "ping [IP] first",
+        "pay NL91 ABNA 0417 1643 00 today": "pay [IBAN] today",
+        "Jane Roe, born 1975-04-19, of 221 Elm Road": "[NAME], born [BIRTH_DATE], of [ADDRESS]",
+        **dict(zip(clean, clean)),
+    }
+    found = by_id(find_personal_data(corpus(spark, dict(enumerate(masked))), model, mask=True), "text")
+    assert found == dict(enumerate(masked.values()))
+
+
 def test_a_credential_of_letters_alone_is_found(spark, model):
     # The passwords are made up for the test.
     texts = {1: "password: kQzTrwPxab", 2: 'log in with passwd = "HvbnQWrtzuLk" and wait'}
