@@ -9,6 +9,7 @@ boundaries and types are chosen together: a phone number followed by a card numb
 import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -96,9 +97,12 @@ class SpanModel:
             ends = np.minimum(np.arange(start + 1, stop + self.max_tokens), total)
             by_end, lacking = _scores(self.weights, lattice.end_features(ends)), (needed - by_start).astype(np.float32)
             possible = np.zeros(stop - start, bool)
-            for step in range(self.max_tokens):
-                reached = by_shape.take(groups[step], axis=0) + by_end[step : step + stop - start] > lacking
-                possible[np.flatnonzero(reached) // len(self.kinds)] = True
+            # Each part's best kind rules out most segments before the kinds are looked at one by one.
+            top_shape, top_end, top_start = (reduce(np.maximum, part.T) for part in (by_shape, by_end, -lacking))
+            for step, group in enumerate(groups):
+                left = np.flatnonzero(top_shape[group] + top_end[step : step + stop - start] > -top_start)
+                best = by_shape.take(group[left], axis=0) + by_end.take(left + step, axis=0)
+                possible[left[np.flatnonzero(best > lacking.take(left, axis=0)) // len(self.kinds)]] = True
             yield from lattice.candidates(start + np.flatnonzero(possible))
 
 

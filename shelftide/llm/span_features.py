@@ -52,7 +52,7 @@ def _combined(*parts: np.ndarray) -> np.ndarray:
 
 def _slots(first_number: int, *templates: tuple[np.ndarray, ...]) -> np.ndarray:
     hashes = [_combined(np.full(1, number), *parts) for number, parts in enumerate(templates, first_number)]
-    return (np.stack(hashes) >> (64 - FEATURE_BITS)).astype(np.int32).T
+    return np.stack([each >> (64 - FEATURE_BITS) for each in hashes]).view(np.int64).T
 
 
 def _one_of_each(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -113,6 +113,12 @@ class Lattice:
         # What precedes a token: another token, a space, or more such as a line break.
         self.gap = np.where(visible[self.starts - 1], 0, np.where(shapes[self.starts - 1] == ord(" "), 1, 2))
         self.closing, self._gaps_before = np.append(self.gap[1:] > 0, True), offsets_of(self.gap > 0)
+        factors = np.array([[GOLDEN], [pow(int(GOLDEN), -1, 1 << 64)]], np.uint64)
+        powers, self._inverse_powers = np.cumprod(np.repeat(factors, len(starts), axis=1), axis=1)
+        self._outlines, self._kinds, self._forms = (
+            (values, np.cumsum(mix(3 * values + self.gap.view(np.uint64)) * powers))
+            for values in (self.outline, self.kind, self.form)
+        )
 
     def candidates(self, tokens: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """All candidates, or those that start at `tokens`, some thousands at a time and in the order of those."""
@@ -148,7 +154,7 @@ class Lattice:
 
     def features(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
         """The hash slots of each segment's features, one per column."""
-        outline = self._pattern(self.outline, first, end - first)
+        outline = self._pattern(self._outlines, first, end - 1)
         joint = _slots(60, *((keyword, outline) for keyword in self._words_before(first)))
         return np.hstack([self.shape_features(first, end), self.start_features(first), self.end_features(end), joint])
 
@@ -159,8 +165,8 @@ class Lattice:
         digits, gaps = np.minimum(high - low, 24), self._gaps_before[end] - self._gaps_before[first + 1]
         check_sum = self._luhn_sums[high & 1, high] - self._luhn_sums[high & 1, low]
         as_card = np.where((13 <= digits) & (digits <= 19), 1 + (check_sum % 10 == 0), 0)
-        outline, kinds = self._pattern(self.outline, first, size), self._pattern(self.kind, first, size)
-        form = self._pattern(self.form, first, size)
+        outline, kinds = self._pattern(self._outlines, first, last), self._pattern(self._kinds, first, last)
+        form = self._pattern(self._forms, first, last)
         return _slots(
             0,
             (size,),
@@ -226,12 +232,7 @@ class Lattice:
             nearest = np.where(is_word, self._beside(self.word, first, step), nearest)
         return nearest, second
 
-    def _pattern(self, values: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
-        """A hash of the values of each segment's tokens and of the gaps between them."""
-        new = changes(first)
-        origins, origin = first[new], np.cumsum(new) - 1
-        prefixes = [_combined(values[origins])]
-        for step in range(1, self.max_tokens):
-            token = np.minimum(origins + step, len(values) - 1)
-            prefixes.append(mix(prefixes[-1] + 3 * values[token] + self.gap[token].view(np.uint64)))
-        return np.stack(prefixes)[size - 1, origin]
+    def _pattern(self, tokens: tuple[np.ndarray, np.ndarray], first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """A hash of the values of each segment's tokens and of the gaps between them, from a prefix polynomial."""
+        values, prefixes = tokens
+        return values[first] + (prefixes[last] - prefixes[first]) * self._inverse_powers[first]
