@@ -21,6 +21,9 @@ log = logging.getLogger(__name__)
 
 CATCH_ALL_SHELF = "General Search"
 
+# How many pairs of a title and a shelf one term may give in one task.
+PAIRS_PER_LANE = 1_000_000
+
 PRICE_INPUTS = ["product_name", "brand_name", "category", "subcategory"]
 
 
@@ -70,15 +73,29 @@ def _term_values(titled: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _common_terms(values: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The terms that pair too many titles and shelves for one task, with the number of `lanes` to deal them over."""
+    uses = values.groupBy("term").agg(F.count("*").alias("titles")).join(vocabulary, "term")
+    return pin_small(uses.selectExpr("term", f"ceil(titles * shelves / {PAIRS_PER_LANE}) AS lanes").where("lanes > 1"))
+
+
 def _likeliest_shelves(wordings: DataFrame, weights: DataFrame, shelves: DataFrame, smoothing: float) -> DataFrame:
     """Each `wording` with a known term, its best `shelf` and that shelf's share of the probability.
 
     A shelf's score starts as if it had seen none of the known terms; a `weight` is the gain from one that it has seen.
     """
-    vocabulary = checkpoint(weights.select("term").distinct())
-    title = Window.partitionBy("wording")
-    known = _term_values(wordings, "wording").join(vocabulary, "term").withColumn("known", F.sum("value").over(title))
-    gains = known.join(weights, "term").groupBy("wording", "shelf")
+    vocabulary = checkpoint(weights.groupBy("term").agg(F.count("*").alias("shelves")))
+    values, title, lane = _term_values(wordings, "wording"), Window.partitionBy("wording"), ["term", "lane"]
+    common = _common_terms(values, vocabulary)
+    lanes = F.coalesce("lanes", F.lit(1))
+
+    def in_every_lane(terms: DataFrame) -> DataFrame:
+        numbers = F.explode(F.sequence(F.lit(0), lanes - 1))
+        return terms.join(common, "term", "left").withColumn("lane", numbers).drop("lanes")
+
+    dealt = values.join(common, "term", "left").withColumn("lane", F.pmod(F.xxhash64("wording"), lanes))
+    known = dealt.join(in_every_lane(vocabulary), lane, "left_semi").withColumn("known", F.sum("value").over(title))
+    gains = known.join(in_every_lane(weights), lane).groupBy("wording", "shelf")
     unseen = -F.ln(F.col("mass") / smoothing + vocabulary.count())
     # Rounding takes off the noise from the order of the additions, so that ties go by name.
     score = F.round(F.ln("listings") + F.col("known") * unseen + F.col("gain"), 9)
