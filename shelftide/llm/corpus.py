@@ -1,5 +1,6 @@
 """The corpus tables, and the rule that says which rows are one document."""
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 
 from shelftide.llm.scratch import keep
 
+log = logging.getLogger(__name__)
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
@@ -27,14 +30,18 @@ def documents(rows: DataFrame) -> DataFrame:
     """One row per `doc_id`, with all its columns.
 
     A row without an id can't be referred to and is left out. Rows that share an id are one document,
-    not copies of each other; if they differ, the one with the greatest text stands for it. Clean input
-    costs a scan of the id column and is returned as it is.
+    not copies of each other; if they differ, the one with the greatest text stands for it. A warning
+    counts the rows that go for either reason. Clean input costs a scan of the id column and is returned as it is.
     """
+    odd = rows.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL")
+    losses = odd.selectExpr("sum(if(doc_id IS NULL, count, 0))", "sum(if(doc_id IS NULL, 0, count - 1))")
+    ((without_id, surplus),) = losses.collect()
+    if without_id or surplus:
+        log.warning("left out %d rows without a doc_id and %d that repeat another row's", without_id, surplus)
     rows = rows.where(F.col("doc_id").isNotNull())
-    repeated = rows.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    if not repeated.count():
+    if not surplus:
         return rows
-    repeated = keep(repeated)
+    repeated = keep(odd.select("doc_id").dropna())
     chosen = (
         packed(rows.join(repeated, "doc_id", "left_semi"))
         .groupBy("doc_id")

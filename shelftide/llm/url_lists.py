@@ -68,6 +68,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     Every row comes back, repeated ones too, with `host`, `blocked`, `n_active` and the deciding entry's `action`,
     `list_name`, `pattern`, `valid_from` and `valid_to`; these replace columns of the same name. A row without a
     readable URL or time matches nothing and isn't blocked, and neither is any row if there are no entries.
+    A URL of any length is judged; it is looked up by no more labels and steps than the longest pattern has.
     """
     intervals = keep(_on_grid(validity_intervals(entries)))
     grids = keep(intervals.groupBy("pattern").agg(F.collect_set("grid").alias("grids")))
