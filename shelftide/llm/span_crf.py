@@ -21,6 +21,7 @@ from shelftide.llm.span_features import (
     FEATURE_BITS,
     JOINT_FEATURES,
     MAX_TOKENS,
+    PATTERN_FEATURES,
     Lattice,
     overlapping_parts,
 )
@@ -82,17 +83,18 @@ class SpanModel:
     def _promising(self, lattice: Lattice, floor: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The candidates from every token at which one starts whose score could exceed `floor` for some kind.
 
-        The bound adds the true scores of a segment's start, end and shape, which many segments share, and the
-        largest weight for each remaining feature. So leaving the others out never changes the best labelling.
+        The bound adds the true scores of a segment's start and end, a bound for its shape, which many segments share,
+        and the largest weight for each remaining feature. So leaving the others out never changes the best labelling.
         """
         needed = floor - JOINT_FEATURES * self.weights.max(axis=0) - _ROUNDING
         total = len(lattice.starts) if self.kinds else 0
+        best_kind = reduce(np.maximum, self.weights.T, np.float32(-np.inf))
         for start in range(0, total, _TOKENS_AT_ONCE):
             stop = min(start + _TOKENS_AT_ONCE, total)
             first, end, groups = lattice.alike(start, stop)
             by_shape = np.full((len(first) + 1, len(self.kinds)), -np.inf, np.float32)
             for some in portions(np.ones_like(first), CANDIDATES_AT_ONCE):
-                by_shape[some] = _scores(self.weights, lattice.shape_features(first[some], end[some]))
+                by_shape[some] = self._shape_bounds(lattice, first[some], end[some], best_kind)
             by_start = _scores(self.weights, lattice.start_features(np.arange(start, stop)))
             ends = np.minimum(np.arange(start + 1, stop + self.max_tokens), total)
             by_end, lacking = _scores(self.weights, lattice.end_features(ends)), (needed - by_start).astype(np.float32)
@@ -105,6 +107,12 @@ class SpanModel:
                 possible[left[np.flatnonzero(best > lacking.take(left, axis=0)) // len(self.kinds)]] = True
             yield from lattice.candidates(start + np.flatnonzero(possible))
 
+    def _shape_bounds(self, lattice: Lattice, first: np.ndarray, end: np.ndarray, best_kind: np.ndarray) -> np.ndarray:
+        """At least each kind's score for the segments' shapes: a pattern counts with the weight of its `best_kind`."""
+        patterns, samples, sample_of = lattice.patterns(first, end)
+        others = np.delete(lattice.shape_features(first[samples], end[samples]), PATTERN_FEATURES, axis=1)
+        return _scores(self.weights, others).take(sample_of, axis=0) + sum(map(best_kind.take, patterns))[:, None]
+
 
 def best_labelling(entities: Sequence[Sequence], transitions: np.ndarray) -> list[tuple[int, int, int]]:
     """Viterbi decoding over scored entities (`end`, `first`, `kind`, `score`): the chosen (`first`, `end`, `kind`)."""

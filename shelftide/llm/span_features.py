@@ -11,13 +11,15 @@ from itertools import islice
 
 import numpy as np
 
-from shelftide.llm.arrays import GOLDEN, changes, find, mix, offsets_of, owners, portions, spread, window_hashes
+from shelftide.llm.arrays import GOLDEN, find, mix, offsets_of, owners, portions, spread, window_hashes
 from shelftide.llm.words import LETTERS_AND_DIGITS, NOT_BLANK, SHAPES, Words, concatenate, split_words
 
 MAX_TOKENS = 16
 FEATURE_BITS = 18
 # How many features pair a segment's outline with a word before it. All others are of its shape, start or end alone.
 JOINT_FEATURES = 2
+# Which shape features spell a segment out token by token. The others take few values.
+PATTERN_FEATURES = (2, 3, 4, 6, 7, 8)
 CANDIDATES_AT_ONCE = 1 << 15
 
 _SPELT_MARKS = b"at dot"
@@ -56,11 +58,17 @@ def _slots(first_number: int, *templates: tuple[np.ndarray, ...]) -> np.ndarray:
 
 
 def _one_of_each(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A place of each distinct value, and which of these each value is."""
-    distinct, group = np.unique(values, return_inverse=True)
-    places = np.empty(len(distinct), np.int64)
-    places[group] = np.arange(len(values))
-    return places, group
+    """At least one place of each distinct hash, and which of these stands for each value.
+
+    Nothing is sorted. The few values that lose their slot of a hash table to another stand for themselves.
+    """
+    bits, own = len(values).bit_length() + 2, np.arange(len(values), dtype=np.int32)
+    table, slots = np.empty(1 << bits, np.int32), (values >> (64 - bits)).view(np.int64)
+    table[slots] = own
+    stand_in = table.take(slots)
+    stand_in = np.where(values.take(stand_in) == values, stand_in, own)
+    chosen = stand_in == own
+    return np.flatnonzero(chosen), (np.cumsum(chosen) - 1).take(stand_in)
 
 
 def _cue_classes(words: np.ndarray) -> np.ndarray:
@@ -94,7 +102,10 @@ class Lattice:
 
         tokens = Words(lowered, self.offsets, starts, ends, np.searchsorted(starts, self.offsets))
         self.starts, self.ends, self.word, self.first_of_row = starts, ends, tokens.hashes(), tokens.first
-        self.row = owners(tokens.counts)
+        self.row, every = owners(tokens.counts), np.arange(len(starts))
+        # How many tokens of its text precede and follow each token, as far as any feature looks.
+        self._earlier = np.minimum(every - tokens.first[self.row], _CONTEXT_TOKENS).astype(np.int8)
+        self._later = np.minimum(tokens.first[1:][self.row] - 1 - every, _CONTEXT_TOKENS).astype(np.int8)
         digits, capitals, length = count("9"), count("A"), ends - starts
         self.is_word, self.digits_before = letter[self.starts], offsets_of(digits)
         self.cue, self._long_numbers_before = _cue_classes(self.word), offsets_of(digits > 3)
@@ -155,11 +166,21 @@ class Lattice:
     def features(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
         """The hash slots of each segment's features, one per column."""
         outline = self._pattern(self._outlines, first, end - 1)
-        joint = _slots(60, *((keyword, outline) for keyword in self._words_before(first)))
+        joint = _slots(60, *((keyword, outline) for keyword in self._words_before(self.word, first)))
         return np.hstack([self.shape_features(first, end), self.start_features(first), self.end_features(end), joint])
 
     def shape_features(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
         """The features that depend only on the forms of a segment's tokens, their digits and the gaps around them."""
+        return _slots(0, *self._shape_templates(first, end))
+
+    def patterns(self, first: np.ndarray, end: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+        """The slots of the `PATTERN_FEATURES`, a few segments, and for each the one with its other shape features."""
+        templates = dict(enumerate(self._shape_templates(first, end)))
+        slots = [_slots(number, templates.pop(number))[:, 0] for number in PATTERN_FEATURES]
+        others = (part.astype(np.uint64, copy=False) for parts in templates.values() for part in parts)
+        return slots, *_one_of_each(mix(reduce(lambda total, part: total * GOLDEN + part, others)))
+
+    def _shape_templates(self, first: np.ndarray, end: np.ndarray) -> tuple[tuple[np.ndarray, ...], ...]:
         last, size = end - 1, end - first
         low, high = self.digits_before[first], self.digits_before[end]
         digits, gaps = np.minimum(high - low, 24), self._gaps_before[end] - self._gaps_before[first + 1]
@@ -167,8 +188,7 @@ class Lattice:
         as_card = np.where((13 <= digits) & (digits <= 19), 1 + (check_sum % 10 == 0), 0)
         outline, kinds = self._pattern(self._outlines, first, last), self._pattern(self._kinds, first, last)
         form = self._pattern(self._forms, first, last)
-        return _slots(
-            0,
+        return (
             (size,),
             (np.zeros_like(size),),
             (outline,),
@@ -187,7 +207,7 @@ class Lattice:
     def start_features(self, first: np.ndarray) -> np.ndarray:
         """The features that depend only on where a segment starts."""
         opening, left = self.gap[first] > 0, self._beside(self.kind, first, -1)
-        keyword, second = self._words_before(first)
+        keyword, second = self._words_before(self.word, first)
         return _slots(
             20,
             (self.word[first],),
@@ -195,22 +215,22 @@ class Lattice:
             (opening, left, self._beside(self.gap, first, -1), self._beside(self.kind, first, -2)),
             (keyword,),
             (second,),
-            (_cue_classes(keyword), _cue_classes(second)),
+            self._words_before(self.cue, first),
         )
 
     def end_features(self, end: np.ndarray) -> np.ndarray:
         """The features that depend only on where a segment ends."""
         last = end - 1
         closing, right = self.closing[last], self._beside(self.kind, last, 1)
-        words = (self._beside(self.word, last, step) for step in (1, 2))
-        following = np.where(self._beside(self.is_word, last, 1) > 0, *words)
+        cues = (self._beside(self.cue, last, step) for step in (1, 2))
+        following = np.where(self._beside(self.is_word, last, 1), *cues)
         return _slots(
             40,
             (self.word[last],),
             (closing, right, self.kind[last]),
             (closing, right, self._beside(self.gap, last, 2), self._beside(self.kind, last, 2)),
             (self.cue[last], self.kind[last]),
-            (_cue_classes(following),),
+            (following,),
             (closing, self._beside(self.closing, last, 1)),
         )
 
@@ -220,16 +240,16 @@ class Lattice:
 
     def _beside(self, values: np.ndarray, token: np.ndarray, step: int) -> np.ndarray:
         """The values of the tokens `step` further on, or 0 beyond the text."""
-        other = np.clip(token + step, 0, len(values) - 1)
-        return np.where((other == token + step) & (self.row[other] == self.row[token]), values[other], 0)
+        inside = (self._later if step > 0 else self._earlier).take(token) >= abs(step)
+        return values.take(token + step, mode="clip") * inside
 
-    def _words_before(self, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The last two words among the few tokens before each segment, past marks such as `= "`."""
-        nearest = second = np.zeros(len(first), np.uint64)
+    def _words_before(self, values: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The values of the last two words among the few tokens before each segment, past marks such as `= "`."""
+        nearest = second = np.zeros(len(first), values.dtype)
         for step in range(-_CONTEXT_TOKENS, 0):
-            is_word = self._beside(self.is_word, first, step) > 0
+            is_word = self._beside(self.is_word, first, step)
             second = np.where(is_word, nearest, second)
-            nearest = np.where(is_word, self._beside(self.word, first, step), nearest)
+            nearest = np.where(is_word, self._beside(values, first, step), nearest)
         return nearest, second
 
     def _pattern(self, tokens: tuple[np.ndarray, np.ndarray], first: np.ndarray, last: np.ndarray) -> np.ndarray:
