@@ -25,6 +25,8 @@ class Work:
     read_by_stage: Counter = field(default_factory=Counter)
     shuffled: int = 0
     written: int = 0
+    shuffled_bytes: int = 0
+    written_bytes: int = 0
 
     def passes_over(self, rows: int) -> int:
         """How often a table of so many rows was read, if all other tables are much smaller."""
@@ -47,3 +49,5 @@ def measured(spark: SparkSession) -> Iterator[Work]:
                 work.read_by_stage[task["Stage ID"]] += metrics["Input Metrics"]["Records Read"]
                 work.shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
                 work.written += metrics["Output Metrics"]["Records Written"]
+                work.shuffled_bytes += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+                work.written_bytes += metrics["Output Metrics"]["Bytes Written"]
