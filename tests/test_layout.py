@@ -1,8 +1,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shelftide.jobs import history
 from shelftide.operators import layout
 from shelftide.operators.history import build_history, dealt_history
+from shelftide.sources.store import Store
 from tests import awkward
 from tests.builders import frame, listing
 from tests.compare import assert_same_frames
@@ -28,3 +30,20 @@ def test_neither_a_large_platform_nor_a_much_copied_row_fills_one_task(spark):
     dealt = layout.deal(layout.thin(rows, sizes), sizes, ["platform"])
     shares = [count for _, count in dealt.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(shares) == len(market) + 1 and max(shares) <= layout.MAX_TASK_ROWS
+
+
+def test_large_batches_make_the_same_revisions_as_small_ones(spark, store, tmp_path, monkeypatch):
+    rows, by_listing = awkward.snapshot_rows(seed=11), Store(spark, str(tmp_path / "other"))
+    deliveries = [[row for row in rows[::2] if row["date"].day in days] for days in ({1, 3, 4}, {8}, {2, 5, 9})]
+    for delivery in [*deliveries, rows[1::2] * 2]:
+        revisions = []
+        for merged, bulk_rows in ((by_listing, 10**9), (store, 1)):
+            monkeypatch.setattr(history, "MIN_BULK_ROWS", bulk_rows)
+            revised = history.backfill(merged, frame(spark, "snapshot_rows", delivery))
+            revisions.append(revised.select("date", "platform", "item_id", "action", "prev_date", "promo_change"))
+        assert_same_frames(*revisions)
+
+    everything, before = frame(spark, "snapshot_rows", rows), store.locations("history")
+    assert_same_frames(store.read("history"), build_history(everything).select(*history.STORED_COLUMNS))
+    assert history.backfill(store, everything).isEmpty()
+    assert store.locations("history") == before and store.read("history").columns == history.STORED_COLUMNS

@@ -6,7 +6,7 @@ import pytest
 
 from shelftide.jobs import daily, history
 from shelftide.operators import layout
-from shelftide.plans import inputs
+from shelftide.plans import all_queries, inputs
 from shelftide.sources.folders import allow_list
 from tests.builders import at, day, listing, write_tables
 from tests.work import measured
@@ -14,6 +14,11 @@ from tests.work import measured
 DAYS, LISTINGS, URL_BYTES = 12, 40, 6_000
 TEXT_BYTES = DAYS * LISTINGS * URL_BYTES
 
+# How often each query may shuffle the text of the raw rows.
+SHUFFLES = {
+    "history_backfill": 2,
+}
+
 
 def noise(seed, size):
     """Text that is made up for the test, and that a shuffle can't compress."""
@@ -24,6 +29,7 @@ def noise(seed, size):
 def wordy_dir(spark, tmp_path, monkeypatch):
     """Rows that are nearly all text, handled like those of a large market. One listing always arrives late."""
     monkeypatch.setattr(layout, "MIN_FILE_ROWS", 1)
+    monkeypatch.setattr(history, "MIN_BULK_ROWS", 1)
     rows = [
         listing(on, number, url=noise(f"{on}-{number}", URL_BYTES), loaded_at=at(on + (number == 0), 9))
         for on in range(1, DAYS + 1)
@@ -38,3 +44,10 @@ def test_publishing_a_fed_store_shuffles_its_text_once(spark, store, wordy_dir):
         daily.publish_store(store, None, allow_list(spark, []), day(DAYS))
     assert work.shuffled_bytes < 1.5 * TEXT_BYTES
     assert store.read("products_master").count() == DAYS * LISTINGS
+
+
+@pytest.mark.parametrize("name", SHUFFLES)
+def test_shuffles_of_the_text(spark, wordy_dir, name):
+    with measured(spark) as work:
+        assert all_queries()[name](spark, wordy_dir).collect()
+    assert work.shuffled_bytes < (SHUFFLES[name] + 0.5) * TEXT_BYTES
