@@ -17,6 +17,7 @@ TEXT_BYTES = DAYS * LISTINGS * URL_BYTES
 # How often each query may shuffle the text of the raw rows.
 SHUFFLES = {
     "history_backfill": 2,
+    "recover_and_publish": 1,
 }
 
 
