@@ -18,6 +18,7 @@ TEXT_BYTES = DAYS * LISTINGS * URL_BYTES
 SHUFFLES = {
     "history_backfill": 2,
     "recover_and_publish": 1,
+    "collect_and_publish": 1,
 }
 
 
