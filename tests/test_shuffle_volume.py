@@ -19,6 +19,7 @@ SHUFFLES = {
     "history_backfill": 2,
     "recover_and_publish": 1,
     "collect_and_publish": 1,
+    "publish_csv": 2,
 }
 
 
