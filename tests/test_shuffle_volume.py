@@ -8,7 +8,9 @@ from shelftide.jobs import daily, history
 from shelftide.operators import layout
 from shelftide.plans import all_queries, inputs
 from shelftide.sources.folders import allow_list
-from tests.builders import at, day, listing, write_tables
+from shelftide.sources.tables import stream_table
+from shelftide.streaming.observations import follow_history, follow_price_alerts
+from tests.builders import at, day, land, listing, write_tables
 from tests.work import measured
 
 DAYS, LISTINGS, URL_BYTES = 12, 40, 6_000
@@ -54,3 +56,14 @@ def test_shuffles_of_the_text(spark, wordy_dir, name):
     with measured(spark) as work:
         assert all_queries()[name](spark, wordy_dir).collect()
     assert work.shuffled_bytes < (SHUFFLES[name] + 0.5) * TEXT_BYTES
+
+
+@pytest.mark.parametrize("follow", [follow_history, follow_price_alerts])
+def test_a_stream_shuffles_the_text_of_new_days_once(spark, store, wordy_dir, tmp_path, follow):
+    rows, landing = inputs.raw_rows(spark, wordy_dir).toArrow().to_pylist(), tmp_path / "landing"
+    with measured(spark) as work:
+        for batch in (rows[: len(rows) // 2], rows[len(rows) // 2 :]):
+            land(landing, "snapshot_rows", batch)
+            follow(stream_table(spark, str(landing), "snapshot_rows"), allow_list(spark, []), store).awaitTermination()
+    assert work.shuffled_bytes < 1.5 * TEXT_BYTES
+    assert store.read("history").where("prev_date IS NOT NULL").count() == (DAYS - 1) * LISTINGS
