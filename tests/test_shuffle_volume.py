@@ -22,6 +22,7 @@ SHUFFLES = {
     "recover_and_publish": 1,
     "collect_and_publish": 1,
     "publish_csv": 2,
+    "report_export": 1,
 }
 
 
