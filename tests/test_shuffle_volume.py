@@ -23,6 +23,7 @@ SHUFFLES = {
     "collect_and_publish": 1,
     "publish_csv": 2,
     "report_export": 1,
+    "report_meta": 1,
 }
 
 
