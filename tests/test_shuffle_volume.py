@@ -24,6 +24,7 @@ SHUFFLES = {
     "publish_csv": 2,
     "report_export": 1,
     "report_meta": 1,
+    "publish_tables": 1,
 }
 
 
