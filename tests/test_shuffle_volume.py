@@ -25,6 +25,7 @@ SHUFFLES = {
     "report_export": 1,
     "report_meta": 1,
     "publish_tables": 1,
+    "rebuild_and_refresh": 1,
 }
 
 
