@@ -26,6 +26,7 @@ SHUFFLES = {
     "report_meta": 1,
     "publish_tables": 1,
     "rebuild_and_refresh": 1,
+    "history_build": 1,
 }
 
 
