@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from shelftide.errors import NoDataError
 from shelftide.jobs import spreadsheets
 from shelftide.jobs.history import write_history_and_changes
-from shelftide.operators import csv_files
-from shelftide.operators.calendar import platform_days
-from shelftide.operators.snapshots import observations, shelf_sort
+from shelftide.operators import csv_files, layout
+from shelftide.operators.snapshots import shelf_sort
 from shelftide.schema import SNAPSHOT_COLUMNS
 from shelftide.session import pin_small, run_together
 from shelftide.sources import text_files
@@ -69,13 +68,17 @@ def export_snapshots(store: Store, rows: DataFrame) -> None:
 
     Each snapshot is one file in shelf order, whatever its size.
     """
-    snapshots = observations(rows).select(*SNAPSHOT_COLUMNS)
-    ordered = snapshots.withColumn("file", F.md5(_file_name())).orderBy("file", *shelf_sort())
-    parts = text_files.write_parts(ordered.select("file", spreadsheets.record(snapshots)), ["file"])
+    days = pin_small(layout.snapshot_sizes(rows))
+    sizes = days.collect()
+    snapshots = layout.dealt_observations(rows, sizes).select(*SNAPSHOT_COLUMNS)
+    # A finished record is smaller to sort than its fields.
+    records = snapshots.withColumns({"file": F.md5(_file_name()), "record": spreadsheets.record(snapshots)})
+    with layout.sortable_scans(rows, sizes):
+        parts = text_files.write_parts(records.orderBy("file", *shelf_sort()).select("file", "record"), ["file"])
 
     own_parts = F.concat(F.lit(f"{parts}/file="), F.md5(_file_name()))
     pieces = F.array(F.struct(F.lit(spreadsheets.header(snapshots)), own_parts, F.lit(0))).cast(text_files.PIECES)
-    files = pin_small(platform_days(rows)).select(_file_name().alias("name"), pieces.alias("pieces"))
+    files = days.select(_file_name().alias("name"), pieces.alias("pieces"))
     with store.commit() as draft:
         text_files.assemble(files, draft.new_folder("csv_export") + "/raw")
 

@@ -1,10 +1,11 @@
 """Jobs that write whole rows shuffle their text as seldom as they can."""
 
 import random
+from pathlib import Path
 
 import pytest
 
-from shelftide.jobs import daily, history
+from shelftide.jobs import csv_folders, daily, history
 from shelftide.operators import layout
 from shelftide.plans import all_queries, inputs
 from shelftide.sources.folders import allow_list
@@ -72,3 +73,10 @@ def test_a_stream_shuffles_the_text_of_new_days_once(spark, store, wordy_dir, tm
             follow(stream_table(spark, str(landing), "snapshot_rows"), allow_list(spark, []), store).awaitTermination()
     assert work.shuffled_bytes < 1.5 * TEXT_BYTES
     assert store.read("history").where("prev_date IS NOT NULL").count() == (DAYS - 1) * LISTINGS
+
+
+def test_an_export_does_not_write_its_files_out_twice(spark, store, wordy_dir):
+    with measured(spark) as work:
+        csv_folders.export_snapshots(store, inputs.raw_rows(spark, wordy_dir))
+    exported = sum(file.stat().st_size for file in Path(store.locations("csv_export")[0], "raw").iterdir())
+    assert exported > TEXT_BYTES and work.written_bytes < 0.7 * exported
