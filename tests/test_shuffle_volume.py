@@ -28,6 +28,7 @@ SHUFFLES = {
     "publish_tables": 1,
     "rebuild_and_refresh": 1,
     "history_build": 1,
+    "snapshot_gate": 1,
 }
 
 
