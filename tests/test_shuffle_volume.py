@@ -29,6 +29,7 @@ SHUFFLES = {
     "rebuild_and_refresh": 1,
     "history_build": 1,
     "snapshot_gate": 1,
+    "snapshot_write": 1,
 }
 
 
