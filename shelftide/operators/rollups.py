@@ -30,6 +30,7 @@ ROLLUP_MEASURES = [
     "promo_penetration_pct",
 ]
 
+_ROLLUP_INPUTS = ["promo_price", "discount_pct", "rating", "review_count", "units_sold", "units_sold_delta"]
 _COVERAGE = {"brands": "brand_name", "sellers": "seller_name"}
 
 
@@ -75,10 +76,11 @@ def share_of_shelf(observed: DataFrame, key: str) -> DataFrame:
 def rollup(history: DataFrame, key: str, within: Sequence[str] = ("date",), stored: bool = False) -> DataFrame:
     """Prices, promotions, demand and share of shelf per date and value of `key`, platforms pooled.
 
-    `stored` says that the history is cheap to read again.
+    `stored` says that the history is cheap to read again. Otherwise the few columns that count are kept first.
     """
-    rows = organic(history)
-    groups = (summarise_stored if stored else summarise)(
+    rows = organic(history).select(*within, key, *_ROLLUP_INPUTS)
+    rows = rows if stored else checkpoint(rows)
+    groups = summarise_stored(
         rows,
         [*within, key],
         quantiles={"median_promo_price": Quantile("promo_price", 0.5), "min_promo_price": Quantile("promo_price", 0)},
@@ -106,7 +108,7 @@ def rollup(history: DataFrame, key: str, within: Sequence[str] = ("date",), stor
         _revenue(),
         percent("promoted", "rows").alias("promo_penetration_pct"),
     )
-    counts = rows.withColumn("sku_count", F.lit(1)) if stored else measures
+    counts = rows.withColumn("sku_count", F.lit(1))
     return _with_share(measures, key, within, counts).select(*within, key, *ROLLUP_MEASURES)
 
 

@@ -6,12 +6,12 @@ from pathlib import Path
 import pytest
 
 from shelftide.jobs import csv_folders, daily, history
-from shelftide.operators import layout
+from shelftide.operators import layout, rollups
 from shelftide.plans import all_queries, inputs
 from shelftide.sources.folders import allow_list
 from shelftide.sources.tables import stream_table
 from shelftide.streaming.observations import follow_history, follow_price_alerts
-from tests.builders import at, day, land, listing, write_tables
+from tests.builders import at, day, frame, land, listing, write_tables
 from tests.work import measured
 
 DAYS, LISTINGS, URL_BYTES = 12, 40, 6_000
@@ -82,3 +82,12 @@ def test_an_export_does_not_write_its_files_out_twice(spark, store, wordy_dir):
         csv_folders.export_snapshots(store, inputs.raw_rows(spark, wordy_dir))
     exported = sum(file.stat().st_size for file in Path(store.locations("csv_export")[0], "raw").iterdir())
     assert exported > TEXT_BYTES and work.written_bytes < 0.7 * exported
+
+
+def test_a_rollup_of_small_sellers_keeps_no_row_per_price(spark):
+    rows = [listing(1, number, number, seller_name=f"Shop {number // 10}") for number in range(1_000)]
+    observed = frame(spark, "snapshot_rows", rows).selectExpr("*", "1L AS units_sold_delta")
+    with measured(spark) as work:
+        sellers = rollups.rollup(observed, "seller_name").collect()
+    assert sorted(seller.median_promo_price for seller in sellers) == [first + 4.5 for first in range(0, 1_000, 10)]
+    assert work.shuffled < 3 * len(sellers)
