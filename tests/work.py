@@ -36,7 +36,8 @@ class Work:
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Work]:
     """Add up the tasks of the block. The figures are there once it has ended."""
-    (log,) = Path(unquote(urlsplit(spark.conf.get("spark.eventLog.dir")).path)).glob("*.inprogress")
+    folder = spark.sparkContext.getConf().get("spark.eventLog.dir")
+    (log,) = Path(unquote(urlsplit(folder).path)).glob("*.inprogress")
     events, work = spark.sparkContext._jsc.sc().listenerBus(), Work()
     events.waitUntilEmpty()
     start = log.stat().st_size
