@@ -7,16 +7,22 @@ from pyspark.sql import functions as F
 
 from shelftide.jobs import history
 from shelftide.operators import layout
+from shelftide.plans import all_queries
 from shelftide.sources.folders import allow_list
 from shelftide.sources.tables import stream_table
 from shelftide.streaming.observations import follow_history
-from tests.builders import frame, land, listing
+from tests.builders import frame, land, listing, write_tables
 from tests.compare import assert_same_frames
 from tests.work import measured
 
 ROWS = 3_000
 TEXTS = "sku_id product_name brand_raw seller_id category currency units_sold_raw location url".split()
 
+# The bytes that each query may shuffle for one of the `short_texts`, which hold about 45 bytes that don't compress.
+ROW_BYTES = {
+    "publish_csv": 220,
+}
+
 
 @pytest.fixture
 def short_texts(monkeypatch):
@@ -54,3 +60,11 @@ def test_a_stream_shuffles_short_texts_in_few_bytes(spark, store, short_texts, t
             follow_history(stream, allow_list(spark, []), store).awaitTermination()
     assert work.shuffled_bytes < 160 * ROWS
     assert store.read("history").count() == len(short_texts)
+
+
+@pytest.mark.parametrize("name", ROW_BYTES)
+def test_a_query_shuffles_short_texts_in_few_bytes(spark, short_texts, tmp_path, name):
+    data_dir = write_tables(tmp_path / "in", snapshot_rows=short_texts)
+    with measured(spark) as work:
+        assert all_queries()[name](spark, data_dir).collect()
+    assert work.shuffled_bytes < ROW_BYTES[name] * ROWS
