@@ -21,6 +21,7 @@ TEXTS = "sku_id product_name brand_raw seller_id category currency units_sold_ra
 # The bytes that each query may shuffle for one of the `short_texts`, which hold about 45 bytes that don't compress.
 ROW_BYTES = {
     "publish_csv": 220,
+    "report_export": 105,
 }
 
 
