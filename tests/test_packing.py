@@ -22,6 +22,7 @@ TEXTS = "sku_id product_name brand_raw seller_id category currency units_sold_ra
 ROW_BYTES = {
     "publish_csv": 220,
     "report_export": 105,
+    "report_meta": 105,
 }
 
 
