@@ -23,6 +23,7 @@ ROW_BYTES = {
     "publish_csv": 220,
     "report_export": 105,
     "report_meta": 105,
+    "publish_tables": 95,
 }
 
 
