@@ -24,6 +24,7 @@ ROW_BYTES = {
     "report_export": 105,
     "report_meta": 105,
     "publish_tables": 95,
+    "rebuild_and_refresh": 95,
 }
 
 
