@@ -25,6 +25,7 @@ ROW_BYTES = {
     "report_meta": 105,
     "publish_tables": 95,
     "rebuild_and_refresh": 95,
+    "history_build": 95,
 }
 
 
