@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from shelftide.operators import blocks
 from shelftide.operators.packing import pack, unpack
 from shelftide.operators.snapshots import conform, deduplicate
 from shelftide.schema import BY_ITEM, SNAPSHOT
@@ -25,6 +26,9 @@ TASK = "_task"
 MAX_TASK_ROWS = 300_000
 MIN_TASK_ROWS = 10_000
 
+# From so many rows on, shuffling them in `blocks` is worth starting Python on the executors.
+MIN_BLOCKED_ROWS = 300_000
+
 # Smaller files than this are worth another shuffle to avoid.
 MIN_FILE_ROWS = 1_000
 
@@ -91,8 +95,12 @@ def deal(rows: DataFrame, sizes: Sequence[Row], within: Sequence[str]) -> DataFr
     same_group = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in within]
     placed = rows.join(F.broadcast(rows.sparkSession.createDataFrame(places)), same_group, "left")
     task = F.expr(f"int(zeroifnull(_end - 1 - pmod(xxhash64(item_id), _size)) * {tasks} DIV {max(groups.total(), 1)})")
+    numbered = placed.select(*rows.columns, task.alias(TASK))
+    if groups.total() >= MIN_BLOCKED_ROWS:
+        return blocks.repartition_by_id(numbered, tasks, TASK)
+
     texts = [name for name, kind in rows.dtypes if kind == "string" and name not in BY_ITEM]
-    numbered = pack(placed.select(*rows.columns, task.alias(TASK)), texts)
+    numbered = pack(numbered, texts)
     if "date" not in within:
         # A listing repeats most of its text from day to day, which the shuffle compresses if its rows are neighbours.
         numbered = numbered.sortWithinPartitions(*BY_ITEM, "date")

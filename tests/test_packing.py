@@ -28,6 +28,11 @@ ROW_BYTES = {
     "history_build": 95,
 }
 
+# The same for a table that is large enough to travel in blocks of columns.
+BLOCKED_ROW_BYTES = {
+    "publish_csv": 175,
+}
+
 
 @pytest.fixture
 def short_texts(monkeypatch):
@@ -73,3 +78,12 @@ def test_a_query_shuffles_short_texts_in_few_bytes(spark, short_texts, tmp_path,
     with measured(spark) as work:
         assert all_queries()[name](spark, data_dir).collect()
     assert work.shuffled_bytes < ROW_BYTES[name] * ROWS
+
+
+@pytest.mark.parametrize("name", BLOCKED_ROW_BYTES)
+def test_a_query_shuffles_a_large_table_in_fewer_bytes(spark, short_texts, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(layout, "MIN_BLOCKED_ROWS", 1)
+    data_dir = write_tables(tmp_path / "in", snapshot_rows=short_texts)
+    with measured(spark) as work:
+        assert all_queries()[name](spark, data_dir).collect()
+    assert work.shuffled_bytes < BLOCKED_ROW_BYTES[name] * ROWS
