@@ -10,7 +10,7 @@ from shelftide.operators import layout
 from shelftide.plans import all_queries
 from shelftide.sources.folders import allow_list
 from shelftide.sources.tables import stream_table
-from shelftide.streaming.observations import follow_history
+from shelftide.streaming.observations import follow_history, follow_price_alerts
 from tests.builders import frame, land, listing, write_tables
 from tests.compare import assert_same_frames
 from tests.work import measured
@@ -87,3 +87,16 @@ def test_a_query_shuffles_a_large_table_in_fewer_bytes(spark, short_texts, tmp_p
     with measured(spark) as work:
         assert all_queries()[name](spark, data_dir).collect()
     assert work.shuffled_bytes < BLOCKED_ROW_BYTES[name] * ROWS
+
+
+def test_a_stream_of_alerts_shuffles_large_batches_in_fewer_bytes(spark, store, short_texts, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "MIN_BLOCKED_ROWS", 1)
+    landing, cut = tmp_path / "landing", listing(2, 1, 50, sku_id=short_texts[1]["sku_id"])
+    with measured(spark) as work:
+        for batch in (short_texts[: ROWS // 2], [*short_texts[ROWS // 2 :], cut]):
+            land(landing, "snapshot_rows", batch)
+            stream = stream_table(spark, str(landing), "snapshot_rows")
+            follow_price_alerts(stream, allow_list(spark, []), store).awaitTermination()
+    assert work.shuffled_bytes < 90 * ROWS
+    assert store.read("history").count() == len(short_texts) + 1
+    assert [alert.item_id for alert in store.read("price_alerts").collect()] == ["1"]
