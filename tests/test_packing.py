@@ -31,6 +31,7 @@ ROW_BYTES = {
 # The same for a table that is large enough to travel in blocks of columns.
 BLOCKED_ROW_BYTES = {
     "publish_csv": 175,
+    "report_export": 60,
 }
 
 
