@@ -32,6 +32,7 @@ ROW_BYTES = {
 BLOCKED_ROW_BYTES = {
     "publish_csv": 175,
     "report_export": 60,
+    "report_meta": 60,
 }
 
 
