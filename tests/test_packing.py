@@ -33,6 +33,7 @@ BLOCKED_ROW_BYTES = {
     "publish_csv": 175,
     "report_export": 60,
     "report_meta": 60,
+    "publish_tables": 55,
 }
 
 
