@@ -34,6 +34,7 @@ BLOCKED_ROW_BYTES = {
     "report_export": 60,
     "report_meta": 60,
     "publish_tables": 55,
+    "rebuild_and_refresh": 55,
 }
 
 
