@@ -35,6 +35,7 @@ BLOCKED_ROW_BYTES = {
     "report_meta": 60,
     "publish_tables": 55,
     "rebuild_and_refresh": 55,
+    "history_build": 55,
 }
 
 
