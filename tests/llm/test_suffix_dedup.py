@@ -86,6 +86,23 @@ def test_a_repeat_counts_from_exactly_400_bytes_and_never_across_documents(spark
     }
 
 
+def test_texts_are_cut_without_a_python_worker_also_within_a_character(spark):
+    # Made-up texts. The Thai letters differ only in their last byte, so the repeats end within a character.
+    texts = {
+        1: "a shared passage ก",
+        2: "a shared passage ข",
+        3: "".join(f"{chr(0x4E00 + 65 * number)} between all letters " for number in range(300)),
+        4: "z" * 40,
+        5: "nothing to cut in here",
+        6: None,
+    }
+    found = remove_repeated_bytes(corpus(spark, texts), 16)
+    assert by_id(found, "removed", "kept") == brute_force(texts, 16)
+    assert by_id(found, "kept")[1] == "ก".encode()[2:]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "EvalPython" not in plan and "MapInArrow" not in plan
+
+
 def test_the_report_on_the_samples(spark, data_root):
     texts = sample_texts(data_root / "sf0.001")
     sizes = {doc_id: len(text.encode()) for doc_id, text in texts.items()}
